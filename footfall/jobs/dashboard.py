@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.errors import TotalsDiffer
 from footfall.operators.star import Star
 from footfall.reports import sales, traffic
 from footfall.runtime import staged
@@ -17,10 +18,6 @@ CHART_ROW = record(chart=TEXT, label=TEXT, value=NUMBER)
 VIEW_CHARTS = ("page", "device", "day", "total")
 
 
-class TotalsDiffer(Exception):
-    """The charts disagree on the number of page views, so a join lost or multiplied some."""
-
-
 def refresh_dashboard(star: Star, first_day: date, last_day: date, output: str) -> DataFrame:
     """Replace the reports under ``output``, one folder per chart, for a range of whole UTC days.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.errors import BadArgument
 from footfall.functions.keys import token
 from footfall.functions.web import grid_cell
 from footfall.operators.star import unique_sessions
@@ -49,7 +50,7 @@ def export_user_sample(
     run, and a higher rate keeps those of a lower one.
     """
     if not 0 <= rate <= 1:
-        raise ValueError(f"rate must lie between 0 and 1: {rate}")
+        raise BadArgument(f"rate must lie between 0 and 1: {rate}")
     digits = F.substring(token("user_id", salt), 1, _DRAW_DIGITS)
     draw = F.conv(digits, 16, 10).cast("bigint") / 16**_DRAW_DIGITS
     return saved(visits.where(draw < rate), output)

@@ -1,14 +1,15 @@
 """Jobs that correct or tidy stored tables. Stop the streams that append to a table first."""
 
+import re
 from collections.abc import Collection
 from dataclasses import replace
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import fs
+from footfall.errors import BadArgument, TableMismatch
 from footfall.functions.events import event_values
 from footfall.functions.times import month_of
 from footfall.operators import routing
@@ -16,7 +17,7 @@ from footfall.operators.joins import Dimension
 from footfall.operators.parsing import is_valid, parse_visits
 from footfall.runtime import concurrently, staged
 from footfall.schemas import EVENT_TABLES, SESSIONS
-from footfall.sinks.tables import Layout, Table, TableMismatch, read_folder
+from footfall.sinks.tables import Layout, Table, read_folder
 from footfall.sinks.warehouse import Warehouse
 
 
@@ -25,7 +26,8 @@ def backfill_month(lines: DataFrame, warehouse: Warehouse, month: str) -> None:
 
     The month is emptied if no event falls in it. No file of another month is touched.
     """
-    month = f"{datetime.strptime(month, '%Y-%m'):%Y-%m}"
+    if not re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", month):
+        raise BadArgument(f"month must look like 2025-04: {month}")
     tables = {name: warehouse.table(name).as_stored() for name in EVENT_TABLES}
     for name, table in tables.items():
         table.check_schema(warehouse.table(name).schema)

@@ -17,7 +17,7 @@ def redriven_id(run_id: str) -> str:
     return f"{run_id}-redriven"
 
 
-def redrive(dead_letters: DeadLetters, run_id: str, warehouse: Warehouse) -> DataFrame:
+def redrive_run(dead_letters: DeadLetters, run_id: str, warehouse: Warehouse) -> DataFrame:
     """Repair one run's dead letters and append what they yield to the star tables, once.
 
     What is still bad is written last, as the dead letters of :func:`redriven_id`, and marks the

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.errors import NotConverged
 from footfall.operators.joins import HOT_KEYS, fits_broadcast, lookup
 from footfall.runtime import cached, checkpointed
 
@@ -18,10 +19,6 @@ EDGES_PER_SHARD = 1_000_000
 Step = Callable[[DataFrame], DataFrame]
 
 
-class NotConverged(Exception):
-    """An iteration used up its steps while its values were still moving."""
-
-
 @contextmanager
 def messenger(edges: DataFrame, values_per_node: int = 1) -> Iterator[Step]:
     """Prepare ``edges``, with columns ``src`` and ``dst``, for being joined again and again.

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StructField, StructType
 
+from footfall.errors import TooManyNewFields
 from footfall.functions import json_values as js
 from footfall.functions.times import parse_time
 from footfall.runtime import checkpointed
@@ -26,10 +27,6 @@ _SCALAR_TYPES = {"BIGINT": INTEGER, "BOOLEAN": BooleanType(), "TIME": TIME}
 Path = tuple[str | None, ...]
 
 
-class TooManyNewFields(Exception):
-    """Clients send more unknown names than a table should have columns, such as ids as names."""
-
-
 def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     """``rows`` under ``schema``, matched by exact name, with null for what is absent or unfit."""
     return rows.select(_conform(F.struct("*"), rows.schema, schema).alias("row")).select("row.*")

@@ -47,7 +47,8 @@ def slice_events(
     session_id: str | None = None,
 ) -> DataFrame:
     """The events of a range of days, for one user or session."""
-    return star.slice_events(datasets.star(spark, data_dir), first_day, last_day, user_id, session_id)
+    tables = datasets.star(spark, data_dir, first_day, last_day)
+    return star.slice_events(tables, first_day, last_day, user_id, session_id)
 
 
 SLICE_EVENTS_SQL = f"""

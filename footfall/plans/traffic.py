@@ -140,8 +140,9 @@ def dashboard_refresh_job(
     output: str | None = None,
 ) -> DataFrame:
     """The dashboard's charts for a range of days, stored and read back."""
+    star = datasets.star(spark, data_dir, first_day, last_day)
     output = output or scratch_folder(spark, "dashboard")
-    return refresh_dashboard(datasets.star(spark, data_dir), first_day, last_day, output)
+    return refresh_dashboard(star, first_day, last_day, output)
 
 
 _IN_RANGE = "timestamp::DATE BETWEEN '2025-02-01' AND '2025-03-15'"

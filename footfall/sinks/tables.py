@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall import fs
+from footfall.errors import BadArgument, TableMismatch, UnfinishedRewrite
 from footfall.functions.times import LABEL_LENGTHS, period_of
 from footfall.runtime import Stage, concurrently, no_rows
 from footfall.schemas import TEXT, record
@@ -31,14 +32,6 @@ UNDATED = "undated"
 MAX_ROWS_PER_FILE = 10_000_000
 
 
-class TableMismatch(Exception):
-    """A write was refused because the stored table has another schema or layout."""
-
-
-class UnfinishedRewrite(Exception):
-    """A table was used while a rewrite of it is running, or after one was cut short."""
-
-
 @dataclass(frozen=True)
 class Layout:
     """How a table's rows are arranged in files.
@@ -54,7 +47,7 @@ class Layout:
 
     def __post_init__(self):
         if self.grain is not None and self.grain not in LABEL_LENGTHS:
-            raise ValueError(f"grain must be None or one of {list(LABEL_LENGTHS)}: {self.grain}")
+            raise BadArgument(f"grain must be None or one of {list(LABEL_LENGTHS)}: {self.grain}")
         keys = [self.cluster_by] if isinstance(self.cluster_by, str) else self.cluster_by
         object.__setattr__(self, "cluster_by", tuple(keys))
 

@@ -5,15 +5,22 @@
 * ``push_requests``: the pushed envelopes, one row per request.
 * ``lake_visits``: the nested lake, one row per visit.
 * ``dw_sessions``, ``dw_pageviews``, ``dw_cart_adds``, ``dw_purchases``: the star tables.
+
+If the folder holds a ``lake`` or a ``warehouse`` that the loading jobs keep, the lake and star
+tables are read from there instead.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall import schemas
+from footfall import fs, schemas
+from footfall.operators.inference import conformed
 from footfall.operators.star import Star
 from footfall.runtime import spread
+from footfall.sinks.warehouse import Warehouse, lake_table
 from footfall.sources import feeds
 from footfall.sources.files import VISIT_FILE_SUFFIX
 
@@ -26,16 +33,23 @@ STAR_NAMES = {
 }
 
 
-def star(spark: SparkSession, data_dir: str) -> Star:
-    return Star.of(
+def star(
+    spark: SparkSession, data_dir: str, first_day: date | None = None, last_day: date | None = None
+) -> Star:
+    if fs.exists(spark, f"{data_dir}/warehouse"):
+        return Warehouse(spark, f"{data_dir}/warehouse").read(first_day, last_day)
+    tables = Star.of(
         {
             table: _read(spark, data_dir, name, schemas.STAR[table])
             for table, name in STAR_NAMES.items()
         }
     )
+    return tables.between(first_day, last_day)
 
 
 def lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    if fs.exists(spark, f"{data_dir}/lake"):
+        return conformed(lake_table(spark, f"{data_dir}/lake").read(), schemas.VISIT)
     return _read(spark, data_dir, "lake_visits", schemas.VISIT)
 
 

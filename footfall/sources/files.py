@@ -11,7 +11,9 @@ from footfall.runtime import no_rows
 from footfall.schemas import TEXT, record
 
 VISIT_FILE_SUFFIX = ".jsonl"
-ARCHIVE_FOLDER = "archive"
+
+# The underscore keeps a scan of the raw location from listing the archives below it.
+ARCHIVE_FOLDER = "_archive"
 
 # An archive is partitioned by the start of its windows, as in "window=2025-05-31T18-05-00Z".
 ARCHIVE_WINDOW = "window"

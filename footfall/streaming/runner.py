@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall import fs
+from footfall.errors import BadArgument, JobDrained
 from footfall.functions.times import micros
 from footfall.runtime import cached, is_local, no_rows, settings
 from footfall.sinks.keyed import KeyedTable
@@ -28,10 +29,6 @@ _POLL_SECONDS = 1
 log = logging.getLogger(__name__)
 
 
-class JobDrained(Exception):
-    """A drained job was started again. Its windows are closed for good: use a new checkpoint."""
-
-
 @dataclass(frozen=True)
 class Batch:
     """A micro-batch's number, and a name for its output. A replay gets the same two."""
@@ -118,7 +115,7 @@ class StreamJob:
     def add(self, name: str, writer: DataStreamWriter, every: timedelta | None = None) -> None:
         """Add an output. While following the feed it runs ``every`` so often, if that is given."""
         if name in self._outputs:
-            raise ValueError(f"The job has an output named {name} already")
+            raise BadArgument(f"The job has an output named {name} already")
         writer = writer.queryName(f"{name}-{self.id}")
         self._outputs[name] = writer.option("checkpointLocation", f"{self.checkpoint}/{name}"), every
 
@@ -189,7 +186,7 @@ class StreamJob:
 
     def _refuse_if_drained(self) -> None:
         if self._is_drained():
-            raise JobDrained(f"The job at {self.checkpoint} was drained")
+            raise JobDrained(f"The job at {self.checkpoint} was drained; start with a new checkpoint")
 
     def _run(self, every: timedelta | None) -> None:
         queries = []
