@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup
@@ -37,15 +37,11 @@ def segment_users(star: Star, output: str, segments: int = 5) -> DataFrame:
 
 
 def _cluster(points: DataFrame, segments: int) -> DataFrame:
-    if points.isEmpty():
-        return points.withColumn("segment", F.lit(0))
+    if points.count() <= segments:
+        return points.withColumn("segment", F.row_number().over(Window.orderBy("counts")) - 1)
     vectors = points.withColumn("features", array_to_vector("point"))
-    starts = [
-        partial(
-            KMeans(k=segments, weightCol="users", predictionCol="segment", maxIter=100, tol=1e-3, seed=seed).fit,
-            vectors,
-        )
-        for seed in range(_STARTS)
-    ]
-    best = min(concurrently(points.sparkSession, starts), key=lambda model: model.summary.trainingCost)
-    return best.transform(vectors)
+    settings = {"k": segments, "weightCol": "users", "maxIter": 100, "tol": 1e-3, "solver": "row"}
+    starts = [partial(KMeans(seed=seed, **settings).fit, vectors) for seed in range(_STARTS)]
+    fits = concurrently(points.sparkSession, starts)
+    best = min(fits, key=lambda model: model.summary.trainingCost)
+    return best.transform(vectors).withColumnRenamed("prediction", "segment")

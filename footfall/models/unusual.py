@@ -27,19 +27,30 @@ def find_unusual_visits(visits: DataFrame, output: str, share: float = 0.01) ->
 
 
 def train(features: DataFrame) -> DataFrame:
-    """Per ``measure`` and ``bin``, its ``surprise``: minus the logarithm of its share of visits."""
-    all_visits = F.sum("visits").over(Window.partitionBy("measure"))
+    """Per ``measure`` and ``bin``, its ``surprise``: minus the logarithm of its density.
+
+    A bin's share of the visits is spread over the empty bins that part it from its nearest
+    neighbour, so a value far from all others is rarer than one just beside them.
+    """
+    histogram, own = Window.partitionBy("measure"), F.nullif("bin", F.lit(MAX_BIN))
+    in_order = histogram.orderBy("bin")
+    width = F.least(own - F.lag(own).over(in_order), F.lead(own).over(in_order) - own)
+    density = F.col("visits") / F.sum("visits").over(histogram) / F.coalesce(width, F.lit(1))
     return (
         features.select(*[bin_.alias(name) for name, bin_ in _bins().items()])
         .unpivot([], None, "measure", "bin")
         .groupBy("measure", "bin")
         .agg(F.count("*").alias("visits"))
-        .withColumn("surprise", F.log(all_visits / F.col("visits")))
+        .withColumn("surprise", -F.log(density))
     )
 
 
 def score(features: DataFrame, histograms: DataFrame) -> DataFrame:
-    """Add up each visit's surprises. An unseen bin counts as twice as rare as the rarest seen."""
+    """Score each visit by its greatest surprise plus its mean one.
+
+    The measures rise together, so a plain sum would rank any long visit above one that is absurd
+    in a single respect. An unseen bin counts as twice as rare as the rarest seen.
+    """
     # MAX_BIN bounds the histograms to a few hundred rows.
     entries = F.collect_list(F.struct(F.struct("measure", "bin"), "surprise"))
     surprises = histograms.select(F.map_from_entries(entries)).scalar()
@@ -53,14 +64,16 @@ def score(features: DataFrame, histograms: DataFrame) -> DataFrame:
         )
         for name, bin_ in _bins().items()
     ]
+    rarest = F.array_max("parts")
+    total = F.aggregate("parts", F.lit(0.0), lambda sum_, part: sum_ + part["surprise"])
     return features.withColumn("parts", F.array(*parts)).select(
         *KEY_FIELDS,
         "started_at",
         "page_views",
         "duration_seconds",
         "cart_value",
-        F.aggregate("parts", F.lit(0.0), lambda sum_, part: sum_ + part["surprise"]).alias("score"),
-        F.array_max("parts")["measure"].alias("rarest_measure"),
+        (rarest["surprise"] + total / len(parts)).alias("score"),
+        rarest["measure"].alias("rarest_measure"),
     )
 
 

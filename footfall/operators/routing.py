@@ -5,7 +5,7 @@ up as one session or one dead letter, and each event of a valid visit as one eve
 letter. ``carry`` names further columns to keep, such as a line's origin.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import event_fields
@@ -18,7 +18,12 @@ EVENT_LEVEL = "event"
 
 def lake_rows(visits: DataFrame) -> DataFrame:
     """Every line that is one JSON object, valid or not, under the declared nested schema."""
-    events = F.arrays_zip(F.col("events.event").alias("event"))
+
+    def without_verdict(element: Column) -> Column:
+        was_object = element["reason"].isNull() | element["payload"].startswith("{")
+        return F.when(was_object, F.struct(element["event"].alias("event")))
+
+    events = F.transform("events", without_verdict)
     return visits.where(is_json_object()).select(*SESSION_FIELDS, events.alias("events"))
 
 

@@ -37,8 +37,8 @@ def read_raw_location(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """``window_start`` and ``line`` of everything that streams archived in a raw location."""
-    archives = _archives(spark, folder) or [no_rows(spark, _ARCHIVE)]
-    return reduce(DataFrame.unionByName, archives).select(
+    archives = [scan for scan in _archives(spark, folder) if ARCHIVE_WINDOW in scan.columns]
+    return reduce(DataFrame.unionByName, archives, no_rows(spark, _ARCHIVE)).select(
         F.to_timestamp(ARCHIVE_WINDOW, ARCHIVE_WINDOW_PATTERN).alias("window_start"),
         F.col("value").alias("line"),
     )
@@ -105,6 +105,4 @@ def numbered(lines: DataFrame) -> DataFrame:
 def _archives(spark: SparkSession, folder: str) -> list[DataFrame]:
     """One scan per archive, since Spark honours a sink's commit log only at the root of a scan."""
     root = f"{folder}/{ARCHIVE_FOLDER}"
-    return [
-        spark.read.schema(_ARCHIVE).text(f"{root}/{name}") for name in fs.names_in(spark, root)
-    ]
+    return [spark.read.text(f"{root}/{name}") for name in fs.names_in(spark, root)]

@@ -91,15 +91,20 @@ class StreamJob:
     ) -> DataFrame:
         """``rows`` under the job's watermark, which :meth:`drain` can move to the end of time.
 
-        ``disorder`` is how far ``time`` can be out of order even if deliveries are not. Filter
-        the rows before this call, or Spark would filter out the signal to drain along with them.
+        ``disorder`` is how far ``time`` can be out of order even if deliveries are not.
         """
         fs.make_folder(self.spark, self._end_folder)
         end = self.spark.readStream.text(self._end_folder).select(F.lit(_END_OF_TIME).alias(time))
+        is_data = F.col(time) < _END_OF_TIME
+        # Tying every column to the time does two things. No later filter can be pushed below the
+        # watermark, where it would drop the end signal. And columns are nullable with or without
+        # that signal in the batch, so the schema of the state does not change when it arrives.
+        tied = {name: F.when(is_data, F.col(name)) for name in rows.columns if name != time}
         return (
             rows.unionByName(end, allowMissingColumns=True)
             .withWatermark(time, interval(self.lateness + disorder))
-            .where(F.col(time) < _END_OF_TIME)
+            .where(is_data)
+            .withColumns(tied)
         )
 
     def settled(
