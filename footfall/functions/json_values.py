@@ -5,8 +5,6 @@ a whole list at its first odd element. Values are therefore kept as ``VARIANT``,
 only for an absent name, until their type has been looked at.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -23,19 +21,15 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from footfall.functions.binding import let
 from footfall.functions.times import parse_time
 
 MEMBERS = MapType(StringType(), VariantType())
 ELEMENTS = ArrayType(VariantType())
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` evaluated once however often ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def json_object(text: Column, shape: StructType | MapType) -> Column:
-    """``text`` as a struct or map of type ``shape``, or null unless it is exactly one JSON object.
+def document(text: Column) -> Column:
+    """``text`` parsed for :func:`root` and :func:`element`, or null unless it is one JSON value.
 
     Spark's parsers stop after the first value and ignore the rest. The text is therefore parsed
     as the head of a list that ends with its own hash: the hash is found in second place only if
@@ -45,12 +39,26 @@ def json_object(text: Column, shape: StructType | MapType) -> Column:
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     return let(
         F.try_parse_json(sealed),
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "bigint") == seal, pair.try_cast(ArrayType(shape))[0]
-        ),
+        lambda pair: F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, pair),
     )
 
 
+def root(parsed: Column, shape: StructType | MapType) -> Column:
+    """A document as a struct or map of type ``shape``, or null if it is not an object."""
+    return parsed.try_cast(ArrayType(shape))[0]
+
+
+def element(parsed: Column, name: str, index: Column) -> Column:
+    """One element of the list that a document holds under ``name``."""
+    path = F.concat(F.lit(f"$[0].{name}["), index.cast("string"), F.lit("]"))
+    return F.try_variant_get(parsed, path, "variant")
+
+
+def json_object(text: Column, shape: StructType | MapType) -> Column:
+    """``text`` as a struct or map of type ``shape``, or null unless it is one JSON object."""
+    return root(document(text), shape)
+
+
 def member(value: Column, path: str) -> Column:
     """The value at a dotted path below an object, SQL null if there is no such name."""
     return F.try_variant_get(value, f"$.{path}", "variant")
@@ -60,6 +68,15 @@ def is_string(value: Column) -> Column:
     return F.schema_of_variant(value) == "STRING"
 
 
+def is_number(value: Column) -> Column:
+    return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+
+
+def is_integer(value: Column) -> Column:
+    """Whether the value is a number that has no fraction or exponent and fits in 64 bits."""
+    return F.schema_of_variant(value) == "BIGINT"
+
+
 def as_string(value: Column) -> Column:
     """A JSON string's content. Only strings cast to binary, so anything else reads as null."""
     return value.try_cast("binary").cast("string")
@@ -71,10 +88,8 @@ def as_text(value: Column) -> Column:
     text = value.try_cast("string")
     # A variant prints 97.0 as 97, but still types it as a decimal.
     whole_decimal = kind.endswith(",0)") & text.try_cast("bigint").isNotNull()
-    return F.coalesce(
-        as_string(value),
-        F.when(whole_decimal, F.concat(text, F.lit(".0"))).when(~kind.endswith(">"), text),
-    )
+    other = F.when(whole_decimal, F.concat(text, F.lit(".0"))).when(~kind.endswith(">"), text)
+    return F.when(value.isNotNull(), F.coalesce(as_string(value), other))
 
 
 def as_time(value: Column) -> Column:
@@ -82,12 +97,11 @@ def as_time(value: Column) -> Column:
 
 
 def as_number(value: Column) -> Column:
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, value.try_cast("double"))
+    return F.when(is_number(value), value.try_cast("double"))
 
 
 def as_integer(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return F.when(is_integer(value), value.try_cast("bigint"))
 
 
 def as_boolean(value: Column) -> Column:

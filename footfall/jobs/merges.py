@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions import money
 from footfall.operators import routing
-from footfall.operators.parsing import parse_visits
+from footfall.operators.parsing import parse_sessions
 from footfall.operators.star import SESSION_ATTRIBUTES
 from footfall.runtime import checkpointed, concurrently, staged
 from footfall.schemas import PURCHASES
@@ -33,7 +33,7 @@ def upsert_sessions(lines: DataFrame, table: Table, dead_letters: DeadLetters) -
     table.recover()
     table = table.as_stored()
     stored = table.read()
-    with staged(parse_visits(lines).drop("events")) as parsed:
+    with staged(parse_sessions(lines)) as parsed:
         visits = numbered(parsed)
         incoming, _ = concurrently(
             table.spark,
@@ -61,7 +61,7 @@ def merge_orders(lines: DataFrame, table: Table, quarantine: Table, load_id: str
     table = table.as_stored()
     stored = table.read()
     has_id = F.col("order_id").isNotNull()
-    with staged(routing.event_rows(parse_visits(lines), PURCHASES)) as incoming:
+    with staged(routing.star_table(lines, PURCHASES)) as incoming:
         orders, *_ = concurrently(
             table.spark,
             [

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from footfall.functions import json_values as js
+from footfall.functions.binding import let
 from footfall.functions.encoding import from_base64, to_base64, utf8_text
 from footfall.schemas import record
 
@@ -27,7 +28,7 @@ def decode_push_requests(requests: DataFrame) -> DataFrame:
     """Replace ``body`` by the text that its ``message.data`` holds as base64."""
     data = js.as_string(pushed_message("data")["data"])
     return (
-        requests.withColumn("line", utf8_text(js.let(data, from_base64)))
+        requests.withColumn("line", utf8_text(let(data, from_base64)))
         .withColumn("undecoded", F.when(F.col("line").isNull(), F.col("body")))
         .drop("body")
     )

@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, Str
 
 from footfall.errors import TooManyNewFields
 from footfall.functions import json_values as js
+from footfall.functions.binding import let
 from footfall.functions.times import parse_time
 from footfall.runtime import checkpointed
 from footfall.schemas import INTEGER, NUMBER, TEXT, TIME
@@ -74,7 +75,7 @@ def _new_kinds(schema: StructType, lines: DataFrame) -> dict[Path, Counter]:
     One pass picks out the unknown members. Only those are then opened, a level at a time.
     """
     root = F.array().cast("array<string>")
-    found = js.let(
+    found = let(
         js.json_object(F.col("line"), js.MEMBERS),
         lambda members: _unknown_members(members, schema, root),
     )
@@ -113,7 +114,7 @@ def _unknown_members(members: Column, known: StructType, path: Column) -> Column
 
 def _unknown_below(value: Column, known: DataType, path: Column) -> Column:
     if isinstance(known, StructType):
-        return js.let(value.try_cast(js.MEMBERS), lambda m: _unknown_members(m, known, path))
+        return let(value.try_cast(js.MEMBERS), lambda m: _unknown_members(m, known, path))
     if isinstance(known, ArrayType):
         per_element = F.transform(
             value.try_cast(js.ELEMENTS),

@@ -4,16 +4,29 @@ Nothing is dropped here and nothing is shuffled, so batch jobs and streams share
 counts as present even if its value is null, and a record gets the first reason that applies.
 """
 
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Collection, Iterable
+from functools import lru_cache, partial, reduce
 from operator import or_
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from footfall.functions import json_values as js
+from footfall.functions.binding import let
 from footfall.functions.keys import session_key
-from footfall.schemas import DETAILS, EVENT, KEY_FIELDS, REQUIRED_DETAILS, SESSION_FIELDS, TEXT, VISIT
+from footfall.schemas import (
+    DETAILS,
+    EVENT,
+    INTEGER,
+    KEY_FIELDS,
+    REQUIRED_DETAILS,
+    SESSION_FIELDS,
+    TEXT,
+    TIME,
+    record,
+)
 
 # Why a visit is rejected.
 BAD_ENCODING = "bad_encoding"
@@ -26,8 +39,14 @@ BAD_EVENTS = "bad_events"
 UNKNOWN_EVENT_TYPE = "unknown_event_type"
 BAD_VALUE = "bad_value"
 
+_SENT_ELEMENT = js.untyped(record(event=EVENT))
+_SENT_SESSION = dict.fromkeys(SESSION_FIELDS, VariantType())
 
-def parse_visits(lines: DataFrame) -> DataFrame:
+# Casting to this tells whether a value is a list, without looking at what the list holds.
+_ANY_LIST = ArrayType(record())
+
+
+def parse_visits(lines: DataFrame, details: Iterable[str] = DETAILS.names) -> DataFrame:
     """Replace the ``line`` column by the visit it holds. Other columns pass through.
 
     A null line stands for input that could not be decoded, and an optional ``undecoded`` column
@@ -37,22 +56,16 @@ def parse_visits(lines: DataFrame) -> DataFrame:
     * ``reason`` and ``payload``, the offending text, both null for a valid visit;
     * the same two fields in every element of ``events``;
     * ``session_key``, null for a rejected visit.
+
+    Spark cannot prune work inside the events, so name the ``details`` you need if that is not all
+    of them. The verdicts are the same either way.
     """
-    line = F.col("line")
-    original = F.coalesce(line, "undecoded") if "undecoded" in lines.columns else line
-    document = js.json_object(line, js.untyped(VISIT))
-    # Filters on a generator's output stay above it. Below a projection each would parse anew.
-    visit = F.inline(F.transform(F.array(document), lambda sent: _checked_visit(line, sent)))
-    return (
-        lines.select("*", visit)
-        .withColumns(
-            {
-                "session_key": F.when(is_valid(), session_key()),
-                "payload": F.when(~is_valid(), original),
-            }
-        )
-        .drop("line", "undecoded")
-    )
+    return _parsed(lines, frozenset(details))
+
+
+def parse_sessions(lines: DataFrame) -> DataFrame:
+    """Like :func:`parse_visits` without ``events``, which are most of its cost."""
+    return _parsed(lines, None)
 
 
 def is_valid() -> Column:
@@ -67,50 +80,75 @@ def is_json_object() -> Column:
 
 def checked_event(element: Column) -> Column:
     """One variant element of ``events`` as a struct of ``event``, ``reason`` and ``payload``."""
+    return let(
+        element.try_cast(_SENT_ELEMENT),
+        lambda sent: _checked_event(sent["event"], element, DETAILS.names),
+    )
 
-    def with_verdict(sent: Column, event: Column) -> Column:
-        return js.let(
-            _event_reason(element, sent, event),
-            lambda reason: F.struct(
-                event.alias("event"),
-                reason.alias("reason"),
-                F.when(reason.isNotNull(), F.to_json(element)).alias("payload"),
-            ),
-        )
 
-    return js.let(
-        F.try_variant_get(element, "$.event", js.untyped(EVENT).simpleString()),
-        lambda sent: js.let(js.typed(sent, EVENT), lambda event: with_verdict(sent, event)),
-    )
+def _parsed(lines: DataFrame, details: frozenset[str] | None) -> DataFrame:
+    original = F.coalesce("line", "undecoded") if "undecoded" in lines.columns else F.col("line")
+    visit = _checked_visit(lines.sparkSession.sparkContext, details)
+    verdict = {"session_key": F.when(is_valid(), session_key()), "payload": F.when(~is_valid(), original)}
+    # Filters on a generator's output stay above it. Below a projection each would parse anew.
+    return lines.select("*", F.inline(F.array(visit))).withColumns(verdict).drop("line", "undecoded")
 
 
-def _checked_visit(line: Column, sent: Column) -> Column:
-    def with_events(elements: Column) -> Column:
+@lru_cache
+def _checked_visit(context: SparkContext, details: frozenset[str] | None) -> Column:
+    """The struct that ``line`` becomes. It takes long to build, and is kept for each ``context``."""
+    line = F.col("line")
+    shape = record(**_SENT_SESSION, events=_ANY_LIST if details is None else ArrayType(_SENT_ELEMENT))
+
+    def checked(document: Column, sent: Column) -> Column:
+        no_list = sent["events"].isNull()
+        no_events = no_list & js.root(document, js.MEMBERS)["events"].isNull()
         reason = (
             F.when(line.isNull(), BAD_ENCODING)
             .when(sent.isNull(), MALFORMED_JSON)
-            .when(_any(sent[name].isNull() for name in VISIT.names), MISSING_FIELD)
+            .when(no_events | _any(sent[name].isNull() for name in SESSION_FIELDS), MISSING_FIELD)
             .when(_any(~js.is_string(sent[name]) for name in KEY_FIELDS), BAD_KEY_FIELD)
-            .when(elements.isNull(), BAD_EVENTS)
-        )
-        return F.struct(
-            *[js.as_text(sent[name]).alias(name) for name in SESSION_FIELDS],
-            F.transform(elements, checked_event).alias("events"),
-            reason.alias("reason"),
+            .when(no_list, BAD_EVENTS)
         )
+        fields = [js.as_text(sent[name]).alias(name) for name in SESSION_FIELDS]
+        if details is not None:
+            events = F.transform(
+                sent["events"],
+                lambda e, n: _checked_event(e["event"], js.element(document, "events", n), details),
+            )
+            fields.append(events.alias("events"))
+        return F.struct(*fields, reason.alias("reason"))
+
+    return let(
+        js.document(line),
+        lambda document: let(js.root(document, shape), partial(checked, document)),
+    )
+
+
+def _checked_event(sent: Column, element: Column, details: Collection[str]) -> Column:
+    """``sent`` holds the event's fields as variants. The whole ``element`` is read only if bad."""
+    kind = record(event_type=TEXT, timestamp=TIME)
+    if details:
+        kind.add("details", StructType([field for field in DETAILS if field.name in details]))
 
-    return js.let(sent["events"].try_cast(js.ELEMENTS), with_events)
+    def with_verdict(event: Column, reason: Column) -> Column:
+        payload = F.when(reason.isNotNull(), F.to_json(element))
+        return F.struct(event.alias("event"), reason.alias("reason"), payload.alias("payload"))
+
+    return let(
+        js.typed(sent, kind),
+        lambda event: let(_event_reason(sent, event, element), partial(with_verdict, event)),
+    )
 
 
-def _event_reason(element: Column, sent: Column, event: Column) -> Column:
-    """Judge an event from its fields as ``sent`` (variants) and as typed in ``event``."""
+def _event_reason(sent: Column, event: Column, element: Column) -> Column:
     reason = F.when(sent["event_type"].isNull() | sent["timestamp"].isNull(), MISSING_FIELD)
-    sent_details, details = sent["details"], event["details"]
-    bad_time = _misfit(sent["timestamp"], event["timestamp"])
+    details = sent["details"]
+    bad_time = event["timestamp"].isNull() & ~F.is_variant_null(sent["timestamp"])
     for event_type, required in REQUIRED_DETAILS.items():
-        absent = _any(sent_details[name].isNull() for name in required)
-        strict = [name for name in required if DETAILS[name].dataType != TEXT]
-        bad = _any([bad_time, *(_misfit(sent_details[name], details[name]) for name in strict)])
+        absent = _any(details[name].isNull() for name in required)
+        strict = [DETAILS[name] for name in required if DETAILS[name].dataType != TEXT]
+        bad = _any([bad_time, *(_misfit(details[field.name], field.dataType) for field in strict)])
         reason = reason.when(
             event["event_type"] == event_type, F.when(absent, MISSING_FIELD).when(bad, BAD_VALUE)
         )
@@ -118,8 +156,12 @@ def _event_reason(element: Column, sent: Column, event: Column) -> Column:
     return reason.when(no_details, MISSING_FIELD).otherwise(UNKNOWN_EVENT_TYPE)
 
 
-def _misfit(sent: Column, value: Column) -> Column:
-    return value.isNull() & ~F.is_variant_null(sent)
+def _misfit(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, ArrayType):
+        fits = value.try_cast(_ANY_LIST).isNotNull()
+    else:
+        fits = js.is_integer(value) if kind == INTEGER else js.is_number(value)
+    return ~fits & ~F.is_variant_null(value)
 
 
 def _any(conditions: Iterable[Column]) -> Column:

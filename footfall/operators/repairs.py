@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from footfall.functions import json_values as js
+from footfall.functions.binding import let
 from footfall.operators import routing
 from footfall.operators.parsing import MISSING_FIELD, checked_event, parse_visits
 from footfall.schemas import EVENT_TABLES, PAGE_VIEW, SESSIONS, record
@@ -70,15 +71,15 @@ def _repair_visit(text: Column) -> Column:
     opened = F.regexp_replace(text, r"\}\s*\z", "")
     is_empty = text.rlike(r"\A\s*\{\s*\}")
     return F.when(is_empty, text).otherwise(
-        F.concat(opened, js.let(optional, absent_members), F.lit("}"))
+        F.concat(opened, let(optional, absent_members), F.lit("}"))
     )
 
 
 def _retry(payload: Column) -> Column:
     """Check an event's repaired JSON. If it is still bad it keeps its original payload."""
-    repaired = js.let(js.let(F.try_parse_json(payload), _wrapped), _with_referrer)
-    return js.let(
-        js.let(repaired, checked_event),
+    repaired = let(let(F.try_parse_json(payload), _wrapped), _with_referrer)
+    return let(
+        let(repaired, checked_event),
         lambda event: event.withField("payload", F.when(event["reason"].isNotNull(), payload)),
     )
 

@@ -1,6 +1,6 @@
 """Split parsed visits into lake rows, star-table rows and dead letters.
 
-Every function takes the output of :func:`footfall.operators.parsing.parse_visits`. Each line ends
+``visits`` is the output of :func:`footfall.operators.parsing.parse_visits`. Each line ends
 up as one session or one dead letter, and each event of a valid visit as one event row or one dead
 letter. ``carry`` names further columns to keep, such as a line's origin.
 """
@@ -9,8 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import event_fields
-from footfall.operators.parsing import is_json_object, is_valid
-from footfall.schemas import DEAD_LETTER, EVENT_TABLES, SESSION_FIELDS, SESSIONS, STAR
+from footfall.operators.parsing import is_json_object, is_valid, parse_sessions, parse_visits
+from footfall.schemas import (
+    DEAD_LETTER,
+    EVENT_TABLES,
+    REQUIRED_DETAILS,
+    SESSION_FIELDS,
+    SESSIONS,
+    STAR,
+)
 
 SESSION_LEVEL = "session"
 EVENT_LEVEL = "event"
@@ -34,11 +41,13 @@ def session_rows(visits: DataFrame, *carry: str) -> DataFrame:
 def event_rows(visits: DataFrame, table: str, *carry: str) -> DataFrame:
     """The valid events that belong in one event table. ``event_index`` may be carried too."""
     _, *fields = STAR[table].names
-    return (
-        _events(visits, "event_type", *fields)
-        .where(is_valid() & (F.col("event_type") == EVENT_TABLES[table]))
-        .select(*STAR[table].names, *carry)
-    )
+    return valid_events(visits, EVENT_TABLES[table], *fields).select(*STAR[table].names, *carry)
+
+
+def valid_events(visits: DataFrame, event_type: str, *fields: str) -> DataFrame:
+    """The valid events of one type: their ``fields``, ``event_index`` and their visit's columns."""
+    events = _events(visits, "event_type", *fields)
+    return events.where(is_valid() & (F.col("event_type") == event_type))
 
 
 def star_rows(visits: DataFrame) -> dict[str, DataFrame]:
@@ -47,6 +56,13 @@ def star_rows(visits: DataFrame) -> dict[str, DataFrame]:
     return {SESSIONS: session_rows(visits), **events}
 
 
+def star_table(lines: DataFrame, table: str) -> DataFrame:
+    """The rows for a single star table, from unparsed ``lines``. No more is parsed than it needs."""
+    if table == SESSIONS:
+        return session_rows(parse_sessions(lines))
+    return event_rows(parse_visits(lines, REQUIRED_DETAILS[EVENT_TABLES[table]]), table)
+
+
 def rejected_visits(visits: DataFrame) -> DataFrame:
     """One dead letter per unusable line. None of that line's events is looked at."""
     return as_dead_letters(visits.where(~is_valid()), SESSION_LEVEL)

@@ -4,10 +4,9 @@ A visit that is loaded twice, or a session that is resumed, repeats its key in `
 join therefore goes through :func:`unique_sessions`, so that events are never multiplied.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
 from datetime import UTC, date, datetime, time
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,26 +31,39 @@ COUNT_NAMES = {
 }
 
 
-@dataclass(frozen=True)
 class Star:
-    """The rows of the four star tables, wherever they were read from."""
+    """The rows of the four star tables. ``read`` opens one by name, when it is first needed."""
 
-    sessions: DataFrame
-    pageviews: DataFrame
-    cart_adds: DataFrame
-    purchases: DataFrame
+    def __init__(self, read: Callable[[str], DataFrame]):
+        self.table = cache(read)
 
     @classmethod
     def of(cls, tables: Mapping[str, DataFrame]) -> "Star":
-        return cls(*(tables[name] for name in schemas.STAR))
+        return cls(lambda name: tables[name])
+
+    @property
+    def sessions(self) -> DataFrame:
+        return self.table(schemas.SESSIONS)
+
+    @property
+    def pageviews(self) -> DataFrame:
+        return self.table(schemas.PAGEVIEWS)
+
+    @property
+    def cart_adds(self) -> DataFrame:
+        return self.table(schemas.CART_ADDS)
+
+    @property
+    def purchases(self) -> DataFrame:
+        return self.table(schemas.PURCHASES)
 
     @property
     def tables(self) -> dict[str, DataFrame]:
-        return {schemas.SESSIONS: self.sessions, **self.event_tables}
+        return {name: self.table(name) for name in schemas.STAR}
 
     @property
     def event_tables(self) -> dict[str, DataFrame]:
-        return dict(zip(schemas.EVENT_TABLES, (self.pageviews, self.cart_adds, self.purchases)))
+        return {name: self.table(name) for name in schemas.EVENT_TABLES}
 
     def between(self, first_day: date | None, last_day: date | None) -> "Star":
         """All sessions, and the events of a range of whole UTC days. ``None`` is an open end."""
@@ -60,7 +72,9 @@ class Star:
             in_range &= F.col("timestamp") >= datetime.combine(first_day, time.min, UTC)
         if last_day:
             in_range &= F.col("timestamp") <= datetime.combine(last_day, time.max, UTC)
-        return Star(self.sessions, *(rows.where(in_range) for rows in self.event_tables.values()))
+        return Star(
+            lambda name: self.sessions if name == schemas.SESSIONS else self.table(name).where(in_range)
+        )
 
     def events(self) -> DataFrame:
         """All events as ``event_type``, ``session_key``, ``timestamp`` and ``detail``."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.operators import decoding, routing
-from footfall.operators.parsing import parse_visits
+from footfall.operators.parsing import parse_sessions, parse_visits
 from footfall.operators.star import Star, with_item_count
 from footfall.plans import sql
 from footfall.reports import inventory
@@ -17,7 +17,7 @@ from footfall.streaming.visits import page_view_markers
 
 def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One keyed session row per valid visit in the raw files."""
-    return routing.session_rows(_visits(spark, data_dir))
+    return routing.star_table(datasets.visit_lines(spark, data_dir), schemas.SESSIONS)
 
 
 SESSIONS_SQL = f"WITH {sql.CHECKED_FILES} SELECT {sql.SESSION_COLUMNS} FROM valid_visits"
@@ -38,7 +38,7 @@ FROM valid_visits GROUP BY ALL
 
 def pageview_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid page views in the raw files."""
-    return routing.event_rows(_visits(spark, data_dir), schemas.PAGEVIEWS)
+    return routing.star_table(datasets.visit_lines(spark, data_dir), schemas.PAGEVIEWS)
 
 
 PAGEVIEW_EVENTS_SQL = f"""
@@ -49,7 +49,7 @@ SELECT session_key, {sql.PAGEVIEW_FIELDS} FROM valid_events WHERE event_type = '
 
 def addtocart_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid cart additions in the raw files."""
-    return routing.event_rows(_visits(spark, data_dir), schemas.CART_ADDS)
+    return routing.star_table(datasets.visit_lines(spark, data_dir), schemas.CART_ADDS)
 
 
 ADDTOCART_EVENTS_SQL = f"""
@@ -60,7 +60,8 @@ SELECT session_key, {sql.CART_ADD_FIELDS} FROM valid_events WHERE event_type = '
 
 def purchase_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid purchases in the raw files, with their amounts as sent and their items counted."""
-    return with_item_count(routing.event_rows(_visits(spark, data_dir), schemas.PURCHASES))
+    lines = datasets.visit_lines(spark, data_dir)
+    return with_item_count(routing.star_table(lines, schemas.PURCHASES))
 
 
 PURCHASE_EVENTS_SQL = f"""
@@ -71,7 +72,8 @@ SELECT session_key, {sql.PURCHASE_FIELDS} FROM valid_events WHERE event_type = '
 
 def invalid_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unusable line with its reason, written as dead letters and read back."""
-    letters = _set_aside(routing.rejected_visits(_visits(spark, data_dir)))
+    visits = parse_sessions(datasets.visit_lines(spark, data_dir))
+    letters = _set_aside(routing.rejected_visits(visits))
     return letters.select("file_name", "line_no", "reason", "payload")
 
 
@@ -84,7 +86,8 @@ FROM visits WHERE visit_reason IS NOT NULL
 
 def invalid_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bad event of a valid visit with its reason, written as dead letters and read back."""
-    letters = _set_aside(routing.rejected_events(_visits(spark, data_dir)))
+    visits = parse_visits(datasets.visit_lines(spark, data_dir), details=())
+    letters = _set_aside(routing.rejected_events(visits))
     return letters.select("file_name", "line_no", "event_index", "session_key", "reason", "payload")
 
 
@@ -99,7 +102,8 @@ FROM elements WHERE visit_reason IS NULL AND event_reason IS NOT NULL
 
 def route_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw files split five ways from one parse: into four tables and the dead letters."""
-    visits = saved(_visits(spark, data_dir), scratch_folder(spark, "visits"))
+    parsed = parse_visits(datasets.visit_lines(spark, data_dir))
+    visits = saved(parsed, scratch_folder(spark, "visits"))
     return inventory.short_listing(Star.of(routing.star_rows(visits)), routing.dead_letters(visits))
 
 
@@ -125,10 +129,6 @@ SELECT message_id, publish_time, event_type FROM elements WHERE event_type = 'pa
 """
 
 
-def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_visits(datasets.visit_lines(spark, data_dir))
-
-
 def _set_aside(letters: DataFrame) -> DataFrame:
     spark, run_id = letters.sparkSession, new_run_id()
     folder = DeadLetters(spark, scratch_folder(spark, "dead-letters"))

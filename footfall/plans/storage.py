@@ -33,7 +33,7 @@ def append_table(spark: SparkSession, data_dir: str, output: str | None = None)
         "pushes": decoding.decode_push_requests(datasets.push_requests(spark, data_dir)),
     }
     for load_id, lines in feeds.items():
-        table.append(routing.session_rows(parse_visits(lines)), load_id)
+        table.append(routing.star_table(lines, SESSIONS), load_id)
     return table.read()
 
 
@@ -73,7 +73,7 @@ CLUSTERED_WRITE_SQL = f"SELECT {sql.SESSION_COLUMNS} FROM dw_sessions"
 def write_dead_letters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the raw files' rejects to a folder named for the run, and count them by reason."""
     letters, run_id = DeadLetters(spark, output or scratch_folder(spark, "dead-letters")), new_run_id()
-    with staged(parse_visits(datasets.visit_lines(spark, data_dir))) as visits:
+    with staged(parse_visits(datasets.visit_lines(spark, data_dir), details=())) as visits:
         letters.write(routing.dead_letters(visits), run_id)
     by_reason = letters.read(run_id).groupBy("file_name", "level", "reason")
     return by_reason.agg(F.count("*").alias("records"))

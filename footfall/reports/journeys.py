@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import money
+from footfall.functions.binding import let
 from footfall.functions.counts import length_or_zero
 from footfall.functions.events import count_events, events_of, first_time, last_time
-from footfall.functions.json_values import let
 from footfall.functions.times import micros, micros_between, seconds_between, window_start
 from footfall.operators.joins import lookup
 from footfall.operators.ordered import exact_medians, with_neighbours

@@ -44,8 +44,8 @@ class Warehouse:
 
     def read(self, first_day: date | None = None, last_day: date | None = None) -> Star:
         """The star tables. With dates, just those days' events, and no other month is opened."""
-        rows = {name: table.read(first_day, last_day) for name, table in self.tables.items()}
-        return Star.of(rows).between(first_day, last_day)
+        months = Star(lambda name: self.table(name).read(first_day, last_day))
+        return months.between(first_day, last_day)
 
     def replace(self, rows: Mapping[str, DataFrame], force: bool = False) -> None:
         concurrently(self.spark, self.replacements(rows, force))

@@ -38,12 +38,7 @@ def star(
 ) -> Star:
     if fs.exists(spark, f"{data_dir}/warehouse"):
         return Warehouse(spark, f"{data_dir}/warehouse").read(first_day, last_day)
-    tables = Star.of(
-        {
-            table: _read(spark, data_dir, name, schemas.STAR[table])
-            for table, name in STAR_NAMES.items()
-        }
-    )
+    tables = Star(lambda table: _read(spark, data_dir, STAR_NAMES[table], schemas.STAR[table]))
     return tables.between(first_day, last_day)
 
 

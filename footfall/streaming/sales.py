@@ -10,23 +10,12 @@ from footfall.functions import money
 from footfall.functions.counts import sum_of, sum_or_zero
 from footfall.functions.events import valid_events_of
 from footfall.functions.times import day_of
-from footfall.operators import routing
 from footfall.operators.ordered import as_of
 from footfall.runtime import concurrently, staged
-from footfall.schemas import (
-    CART_ADD,
-    CART_ADDS,
-    INTEGER,
-    NUMBER,
-    PURCHASE,
-    PURCHASES,
-    TEXT,
-    TIME,
-    record,
-)
+from footfall.schemas import CART_ADD, INTEGER, NUMBER, PURCHASE, TEXT, TIME, record
 from footfall.sinks.tables import Layout, Table
 from footfall.streaming.runner import Batch, StreamJob, windows
-from footfall.streaming.visits import parsed_messages, valid_visits
+from footfall.streaming.visits import valid_events, valid_visits
 
 QUARTER_HOUR = timedelta(minutes=15)
 TREND_SPAN = timedelta(hours=1)
@@ -54,7 +43,7 @@ def report_sales(job: StreamJob, messages: DataFrame, folder: str) -> Table:
     sales = Table(job.spark, f"{folder}/sales", _SALES, Layout("day", time_column="window_end"))
     arrival = ["publish_time", "message_id", "event_index"]
     purchases = (
-        routing.event_rows(parsed_messages(messages), PURCHASES, *arrival)
+        valid_events(messages, PURCHASE, "order_id", "amount", "items")
         .where(F.col("order_id").isNotNull())
         .select(*_ORDER_KEY, *arrival, "amount", sum_of(F.col("items.quantity")).alias("units"))
     )
@@ -82,7 +71,7 @@ def report_sales(job: StreamJob, messages: DataFrame, folder: str) -> Table:
 def rank_trending_products(job: StreamJob, messages: DataFrame, folder: str) -> Table:
     """Append the most carted products of the last hour, every quarter hour. Messages count once."""
     additions = (
-        routing.event_rows(parsed_messages(messages), CART_ADDS, "message_id", "publish_time", "event_index")
+        valid_events(messages, CART_ADD, "product_id")
         .where(F.col("product_id").isNotNull())
         .select("message_id", "event_index", "publish_time", "product_id")
     )
@@ -110,7 +99,7 @@ def track_cart_recovery(job: StreamJob, messages: DataFrame, folder: str) -> Tab
     )
     is_bought, published = F.col("is_bought"), F.col("publish_time")
     signals = (
-        valid_visits(messages)
+        valid_visits(messages, "product_id", "items")
         .select("message_id", "publish_time", "user_id", F.inline(_product_signals()))
         .withColumn("due_at", F.when(is_bought, published).otherwise(published + RECOVERY_WAIT))
     )

@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 
 from footfall import fs
 from footfall.functions.events import event_fields
-from footfall.operators import routing
 from footfall.operators.parsing import is_valid
 from footfall.reports.traffic import visits_by_url
 from footfall.runtime import concurrently
-from footfall.schemas import INTEGER, NUMBER, PAGE_VIEW, PAGEVIEWS, TIME, record
+from footfall.schemas import INTEGER, NUMBER, PAGE_VIEW, TIME, record
 from footfall.sinks.keyed import KeyedTable
 from footfall.sinks.tables import Layout, Table
 from footfall.streaming.runner import Batch, StreamJob, windows
-from footfall.streaming.visits import claimed_page_views, parsed_messages
+from footfall.streaming.visits import claimed_page_views, parsed_messages, valid_events
 
 MINUTE = timedelta(minutes=1)
 METRIC_PREFIX = "stats:pageviews:"
@@ -84,7 +83,7 @@ def read_metric_lines(spark: SparkSession, metrics: str) -> DataFrame:
 
 def keep_clicks_per_page(job: StreamJob, messages: DataFrame, folder: str) -> KeyedTable:
     """Keep the number of valid page views per URL current. Every delivery counts."""
-    views = routing.event_rows(parsed_messages(messages), PAGEVIEWS)
+    views = valid_events(messages, PAGE_VIEW, "page_url")
     return job.upsert_to(folder, "clicks_per_page", visits_by_url(views), "url")
 
 

@@ -50,7 +50,7 @@ def keep_user_totals(job: StreamJob, messages: DataFrame, folder: str) -> KeyedT
     amounts = F.transform(valid_events_of(PURCHASE, "amount")["amount"], money.cents)
     counts = COUNT_NAMES.values()
     totals = (
-        valid_visits(messages)
+        valid_visits(messages, "amount")
         .withColumn("revenue", money.sum_of(amounts))
         .select("message_id", "publish_time", "user_id", "device_type", *counts, "revenue")
         .dropDuplicates(["message_id"])

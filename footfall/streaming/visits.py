@@ -8,6 +8,7 @@ from footfall.functions import json_values as js
 from footfall.functions.counts import length_or_zero
 from footfall.functions.encoding import utf8_text
 from footfall.functions.events import count_valid_events
+from footfall.operators import routing
 from footfall.operators.decoding import decode_messages
 from footfall.operators.parsing import is_valid, parse_visits
 from footfall.operators.star import COUNT_NAMES
@@ -16,14 +17,20 @@ from footfall.schemas import PAGE_VIEW, record
 _EVENT_TYPES = record(events=ArrayType(record(event=record(event_type=BinaryType()))))
 
 
-def parsed_messages(messages: DataFrame) -> DataFrame:
-    return parse_visits(decode_messages(messages))
+def parsed_messages(messages: DataFrame, *details: str) -> DataFrame:
+    """Each message as a parsed visit, whose events hold only the named ``details``."""
+    return parse_visits(decode_messages(messages), details)
 
 
-def valid_visits(messages: DataFrame) -> DataFrame:
+def valid_events(messages: DataFrame, event_type: str, *details: str) -> DataFrame:
+    """One row per valid event of a type, with its message's columns and the named ``details``."""
+    return routing.valid_events(parsed_messages(messages, *details), event_type, *details)
+
+
+def valid_visits(messages: DataFrame, *details: str) -> DataFrame:
     """The valid visits, with ``page_views``, ``cart_adds`` and ``purchases``: their valid events."""
     counts = {name: count_valid_events(event_type) for event_type, name in COUNT_NAMES.items()}
-    return parsed_messages(messages).where(is_valid()).withColumns(counts)
+    return parsed_messages(messages, *details).where(is_valid()).withColumns(counts)
 
 
 def claimed_page_views() -> Column:
