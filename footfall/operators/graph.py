@@ -1,84 +1,69 @@
 """Iteration over graphs that are too large for one machine and have very uneven degrees."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.errors import NotConverged
-from footfall.operators.joins import HOT_KEYS, fits_broadcast, lookup
+from footfall.operators import joins
+from footfall.operators.joins import lookup
 from footfall.runtime import cached, checkpointed
 
 # This many steps are planned and run as one query before lineage is cut.
-STEPS_PER_CHECKPOINT = 5
+STEPS_PER_CHECKPOINT = 6
+MAX_STEPS = 1_000_000
 
 # A node with more outgoing edges than this is dealt out over several tasks.
 EDGES_PER_SHARD = 1_000_000
 
-Step = Callable[[DataFrame], DataFrame]
 
-
-@contextmanager
-def messenger(edges: DataFrame, values_per_node: int = 1) -> Iterator[Step]:
-    """Prepare ``edges``, with columns ``src`` and ``dst``, for being joined again and again.
-
-    Yields a function that joins rows with a ``node`` column to the edges leaving that node. The
-    edges are shuffled once and stay where they are. If the nodes are few enough to broadcast, the
-    edges lie by ``dst`` and gathering there needs no shuffle either. Otherwise they lie by
-    ``src``, with each hub's edges split into shards that all get a copy of its row.
+def propagate(
+    edges: DataFrame,
+    values: DataFrame,
+    updates: Sequence[Column],
+    steps: int | None = None,
+    sends: Column | None = None,
+    lane: str | None = None,
+) -> DataFrame:
+    """Send the ``values`` of each ``node`` along ``edges``, from ``src`` to ``dst``, repeatedly.
+
+    In a step each edge is joined to the values of its ``src``, and kept if ``sends`` holds. The
+    aggregates ``updates`` then give each ``dst`` its new values. This goes on for ``steps``, or
+    else until the update named ``moved`` is false everywhere. Values that differ in the column
+    ``lane`` travel independently of one another.
     """
     edges = checkpointed(edges)
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    if fits_broadcast(nodes, copies=values_per_node):
-        with cached(edges.repartition("dst")) as placed:
-            yield lambda values: placed.join(F.broadcast(values.withColumnRenamed("node", "src")), "src")
-        return
-    degrees = edges.groupBy("src").agg(F.ceil(F.count("*") / EDGES_PER_SHARD).alias("shards"))
-    hubs = checkpointed(degrees.where("shards > 1").orderBy(F.desc("shards"), "src").limit(HOT_KEYS))
-
-    def with_shards(rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(hubs), "src", "left").fillna({"shards": 1})
-
-    def to_every_shard(values: DataFrame) -> DataFrame:
-        shards = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-        return with_shards(values.withColumnRenamed("node", "src")).withColumn("shard", shards).drop("shards")
-
-    sharded = with_shards(edges).withColumn("shard", F.pmod(F.xxhash64("dst"), "shards")).drop("shards")
-    place = ["src", "shard"]
-    with cached(sharded.repartition(*place).sortWithinPartitions(*place)) as placed:
-        yield lambda values: placed.join(to_every_shard(values), place).drop("shard")
-
-
-def repeat(step: Step, values: DataFrame, times: int) -> DataFrame:
-    for done in range(1, times + 1):
-        values = step(values)
-        if done % STEPS_PER_CHECKPOINT == 0 or done == times:
-            values = checkpointed(values)
-    return values
-
-
-def repeat_until_settled(step: Step, values: DataFrame, max_steps: int | None = None) -> DataFrame:
-    """Apply ``step`` until it leaves the column ``moved`` true in no row."""
-    steps = 0
-    while max_steps is None or steps < max_steps:
-        values = repeat(step, values, STEPS_PER_CHECKPOINT)
-        steps += STEPS_PER_CHECKPOINT
-        if values.where("moved").isEmpty():
-            return values.drop("moved")
-    raise NotConverged(f"Values were still moving after {steps} steps")
-
-
-def with_loops(edges: DataFrame, weight: float) -> DataFrame:
-    """``edges`` and one edge of ``weight`` from each node to itself, marked ``is_loop``.
+    names, node_id = _node_ids(edges)
+    edges = edges.withColumns({"src": node_id("src"), "dst": node_id("dst")})
+    values = values.withColumn("node", node_id("node"))
+    lanes = [lane] if lane else []
+    copies = values.select(lane).distinct().count() if lane else 1
+    place = _by_target if joins.fits_broadcast(names.select("node"), copies) else _by_source
+    with place(edges) as send:
+        for step in range(1, (MAX_STEPS if steps is None else steps) + 1):
+            received = send(values.withColumnRenamed("node", "src"))
+            received = received if sends is None else received.where(sends)
+            values = received.groupBy(F.col("dst").alias("node"), *lanes).agg(*updates)
+            if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
+                values = checkpointed(values)
+                if steps is None and values.where("moved").isEmpty():
+                    break
+        else:
+            if steps is None:
+                raise NotConverged(f"Values were still moving after {MAX_STEPS} steps")
+    return values.join(names, "node").drop("node", "moved").withColumnRenamed("name", "node")
+
+
+def with_loops(edges: DataFrame) -> DataFrame:
+    """``edges`` and one edge of ``weight`` 0 from each node to itself, marked ``is_loop``.
 
     A node hears its own value over its loop. A step can thus keep or compare that value without a
     second join, and nodes that no edge leads to stay in the result.
     """
-    node = F.col("node")
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    loops = nodes.select(node.alias("src"), node.alias("dst"), F.lit(weight).alias("weight"))
-    return edges.withColumn("is_loop", F.lit(False)).unionByName(loops.withColumn("is_loop", F.lit(True)))
+    loops = _nodes(edges).select("name", "name", F.lit(0), F.lit(True))
+    return edges.select("src", "dst", "weight", F.lit(False).alias("is_loop")).union(loops)
 
 
 def step_chances(steps: DataFrame) -> DataFrame:
@@ -96,34 +81,30 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
     dead ends land evenly, like all others, so they only scale the scores: it is enough to let
     that weight leak and to normalise at the end.
     """
-    edges = with_loops(step_chances(checkpointed(links)), 0.0)
+    edges = with_loops(step_chances(checkpointed(links)))
     score = 1 + damping * F.sum(F.col("weight") * F.col("score"))
     before = F.sum(F.when(F.col("is_loop"), F.col("score")))
-    updates = [score.alias("score"), (F.abs(score - before) > tolerance * score).alias("moved")]
-    start = edges.where("is_loop").select(F.col("src").alias("node"), F.lit(1.0).alias("score"))
-    with messenger(edges) as send:
-        scores = repeat_until_settled(
-            lambda values: send(values).groupBy(F.col("dst").alias("node")).agg(*updates), start
-        )
-    return scores.withColumn("score", F.col("score") / scores.select(F.sum("score")).scalar())
+    scores = propagate(
+        edges,
+        edges.where("is_loop").select(F.col("src").alias("node"), F.lit(1.0).alias("score")),
+        [score.alias("score"), (F.abs(score - before) > tolerance * score).alias("moved")],
+    )
+    total = scores.select(F.sum("score")).scalar()
+    return scores.select("node", (F.col("score") / total).alias("score"))
 
 
 def distances(links: DataFrame, start: str) -> DataFrame:
     """The ``depth`` of each ``node`` that can be reached from ``start`` over ``src`` to ``dst``."""
-    origin = links.sparkSession.range(1).select(F.lit(start).alias("node"), F.lit(0).alias("depth"))
-    links = links.select("src", "dst").union(origin.select("node", "node"))
-    edges = with_loops(checkpointed(links.distinct()).withColumn("weight", F.lit(1)), 0)
-    updates = [
-        F.min(F.col("depth") + F.col("weight")).alias("depth"),
-        (~F.bool_or("is_loop")).alias("moved"),
-    ]
-    # Only a node that was just reached has news for its neighbours.
-    is_news = F.col("is_loop") | F.col("moved")
-    with messenger(edges) as send:
-        return repeat_until_settled(
-            lambda known: send(known).where(is_news).groupBy(F.col("dst").alias("node")).agg(*updates),
-            origin.withColumn("moved", F.lit(True)),
-        )
+    origin = links.sparkSession.range(0, 1, 1, 1).select(F.lit(start).alias("node"))
+    links = links.select("src", "dst").union(origin.select("node", "node")).distinct()
+    depths = propagate(
+        with_loops(checkpointed(links).withColumn("weight", F.lit(1))),
+        origin.withColumns({"depth": F.lit(0), "moved": F.lit(True)}),
+        [F.min(F.col("depth") + F.col("weight")).alias("depth"), (~F.bool_or("is_loop")).alias("moved")],
+        # Only a node that was just reached has news for its neighbours.
+        sends=F.col("is_loop") | F.col("moved"),
+    )
+    return depths.select("node", "depth")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -138,8 +119,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     def least_neighbours(edges: DataFrame) -> DataFrame:
         return edges.groupBy("node").agg(F.min("root").alias("least"))
 
-    ordered = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
-    edges = checkpointed(ordered.where(node != root).distinct())
+    ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
+    edges = checkpointed(links.select(*ends).where(node != root).distinct())
     while True:
         lifted = lookup(edges, least_neighbours(edges).toDF("root", "least"), "root").select(
             node, F.coalesce(least, root).alias("root"), least.isNotNull().alias("moved")
@@ -152,3 +133,45 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         if edges.where("moved").isEmpty():
             return edges.drop("moved")
+
+
+def _nodes(edges: DataFrame) -> DataFrame:
+    return edges.select(F.explode(F.array("src", "dst")).alias("name")).distinct()
+
+
+def _node_ids(edges: DataFrame) -> tuple[DataFrame, Callable[[str], Column]]:
+    """Each ``name`` with the id that stands for it as a ``node``, and the way to get such an id.
+
+    Steps are much cheaper on 64-bit hashes than on URLs. If two hashes collide the names are used.
+    """
+    names = checkpointed(_nodes(edges))
+    is_unique = names.agg(F.count_distinct(F.xxhash64("name")) == F.count("*")).first()[0]
+    node_id = F.xxhash64 if is_unique else F.col
+    return names.withColumn("node", node_id("name")), node_id
+
+
+@contextmanager
+def _by_target(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For values that fit a broadcast. Edges lie by ``dst``, so a step shuffles nothing."""
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    with cached(edges.repartition(cores, "dst")) as placed:
+        placed.count()
+        yield lambda values: placed.join(F.broadcast(values), "src")
+
+
+@contextmanager
+def _by_source(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For values of any size. Edges lie by ``src``, a hub's in shards that each get its values."""
+    degrees = edges.groupBy("src").agg(F.ceil(F.count("*") / EDGES_PER_SHARD).alias("shards"))
+    hubs = degrees.where(F.col("shards") > 1).orderBy(F.desc("shards"), "src").limit(joins.HOT_KEYS)
+    hubs = F.broadcast(checkpointed(hubs))
+    shards, place = F.coalesce("shards", F.lit(1)), ["src", "shard"]
+
+    def in_shard(rows: DataFrame, shard: Column) -> DataFrame:
+        return rows.join(hubs, "src", "left").withColumn("shard", shard).drop("shards")
+
+    sharded = in_shard(edges, F.pmod(F.xxhash64("dst"), shards))
+    every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
+    with cached(sharded.repartition(*place).sortWithinPartitions(*place)) as placed:
+        placed.count()
+        yield lambda values: placed.join(in_shard(values, every_shard), place)

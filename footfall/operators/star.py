@@ -153,13 +153,18 @@ def purchase_items(purchases: DataFrame) -> DataFrame:
 
 
 def sold_items(purchases: DataFrame) -> DataFrame:
-    """Like :func:`purchase_items`, without positions and without null elements."""
+    """Like :func:`purchase_items`, without positions and without null elements.
+
+    Telling a null element from an item of nulls makes Spark read every field of the items.
+    """
     order = ["session_key", "timestamp", "order_id"]
-    return (
-        purchases.select(*order, F.explode("items").alias("item"))
-        .where(F.col("item").isNotNull())
-        .select(*order, "item.*")
-    )
+    return purchases.select(*order, F.inline(F.array_compact("items")))
+
+
+def sold_products(purchases: DataFrame) -> DataFrame:
+    """The items that name a product, as just ``product_id``. No other field of them is read."""
+    products = F.explode(F.array_compact("items.product_id")).alias("product_id")
+    return purchases.select("session_key", "timestamp", "order_id", products)
 
 
 def with_item_count(purchases: DataFrame) -> DataFrame:

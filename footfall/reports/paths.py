@@ -59,12 +59,8 @@ def page_conversion_chance(visits: DataFrame, steps: int = 20) -> DataFrame:
         .agg(F.count("*").alias("count"), F.count_if(F.col("bought") & F.isnull("dst")).alias("buys"))
     )
     states, edges = _chain(moves)
-    with graph.messenger(edges) as send:
-        chances = graph.repeat(
-            lambda values: send(values).groupBy(F.col("dst").alias("node")).agg(_chance_to_buy()),
-            states.select("node", F.col("buy_now").alias("chance")),
-            steps - 1,
-        )
+    first_step = states.select("node", F.col("buy_now").alias("chance"))
+    chances = graph.propagate(edges, first_step, [_chance_to_buy()], steps - 1)
     return states.join(chances, "node").select("node", "leaving", "chance").toDF("url", "views", "chance")
 
 
@@ -187,7 +183,7 @@ def _without_each_in_tasks(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
 def _without_each_by_joins(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For edges of any size: the walkers are rows, one for each ``removed`` source and state."""
-    forward = edges.withColumns({"src": F.col("dst"), "dst": F.col("src")})
+    forward = edges.withColumns({"src": F.col("dst"), "dst": F.col("src"), "target": F.col("src")})
     flow = F.col("walkers") * F.col("weight")
     walkers = F.zeroifnull(F.sum(F.when(~F.col("is_loop"), flow)))
     updates = [
@@ -198,11 +194,6 @@ def _without_each_by_joins(edges: DataFrame, sources: DataFrame) -> DataFrame:
     start = sources.toDF("removed").withColumns(
         {"node": F.lit(START), "walkers": F.lit(1.0), "bought": F.lit(0.0)}
     )
-    with graph.messenger(forward, values_per_node=sources.count()) as send:
-
-        def step(rows: DataFrame) -> DataFrame:
-            allowed = send(rows).where(F.col("dst") != F.col("removed"))
-            return allowed.groupBy("removed", F.col("dst").alias("node")).agg(*updates)
-
-        ended = graph.repeat_until_settled(step, start, MAX_WALK)
+    is_allowed = F.col("target") != F.col("removed")
+    ended = graph.propagate(forward, start, updates, sends=is_allowed, lane="removed")
     return ended.groupBy(F.col("removed").alias("node")).agg(F.sum("bought").alias("chance_without"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.events import events_of
 from footfall.operators.joins import lookup
-from footfall.operators.star import sold_items
+from footfall.operators.star import sold_products
 from footfall.runtime import checkpointed
 from footfall.schemas import PAGE_VIEW
 
@@ -23,8 +23,8 @@ NARROW_BASKET = 32
 def baskets(purchases: DataFrame) -> DataFrame:
     """The sorted, distinct ``products`` of each order, however often the order was submitted."""
     return (
-        sold_items(purchases)
-        .dropna(subset=["order_id", "product_id"])
+        sold_products(purchases)
+        .dropna(subset="order_id")
         .groupBy("session_key", "order_id")
         .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
         .select("products")

@@ -13,8 +13,10 @@ from footfall.functions.counts import length_or_zero, sum_or_zero
 from footfall.functions.events import count_events, event_fields, event_values, events_of
 from footfall.functions.keys import key_text, session_key
 from footfall.functions.web import is_readable_location
+from footfall.operators.joins import lookup
 from footfall.operators.ordered import with_sum_ahead
-from footfall.operators.star import Star
+from footfall.operators.star import Star, counts_per_key
+from footfall.runtime import checkpointed
 from footfall.schemas import CART_ADD, KEY_FIELDS, PAGE_VIEW, PURCHASE
 
 
@@ -206,7 +208,10 @@ def suspected_bot_sessions(
     pageviews: DataFrame, min_views: int = 20, span: timedelta = timedelta(seconds=60)
 ) -> DataFrame:
     """The sessions with at least ``min_views`` distinct page views within any one ``span``."""
-    views = pageviews.where(F.col("timestamp").isNotNull()).distinct()
+    timed = pageviews.where(F.col("timestamp").isNotNull())
+    # Most sessions have too few views in all, and are ruled out before any view is shuffled.
+    busy = counts_per_key(timed, "views").where(F.col("views") >= min_views)
+    views = checkpointed(lookup(timed, busy, "session_key", "left_semi").distinct())
     instants = views.groupBy("session_key", "timestamp").agg(F.count("*").alias("views"))
     peaks = (
         with_sum_ahead(instants, ["session_key"], "timestamp", "views", span, "burst")

@@ -12,7 +12,7 @@ from footfall.functions.web import DIRECT, host
 from footfall.operators.joins import Dimension
 from footfall.operators.lake import events_by_type
 from footfall.operators.ordered import as_of, with_neighbours, with_running_max
-from footfall.operators.star import Star, sold_items, unique_sessions
+from footfall.operators.star import Star, sold_items, sold_products, unique_sessions
 from footfall.runtime import checkpointed
 from footfall.schemas import CART_ADD
 
@@ -122,7 +122,7 @@ def abandoned_carts(
     """Per product, the cart additions that their session did not go on to buy in time."""
     keys = ["session_key", "product_id"]
     additions = cart_adds.dropna(subset=["product_id", "timestamp"]).distinct()
-    bought = sold_items(purchases).select(*keys, "timestamp").dropna()
+    bought = sold_products(purchases).select(*keys, "timestamp").dropna()
     probes = additions.select(*keys, "timestamp", _line_value().alias("value"))
     is_abandoned = F.col("match").isNull()
     return (
@@ -142,10 +142,13 @@ def purchase_attribution(
 ) -> DataFrame:
     """Credit each purchase to the last outside site that sent its user, in any session."""
     users = Dimension(unique_sessions(star.sessions, "user_id"), "session_key")
-    outside = star.pageviews.withColumn("source", host(F.col("referrer_url"))).where(
-        F.col("timestamp").isNotNull() & (F.col("source") != own_host.lower())
+    own_pages = F.col("referrer_url").startswith(f"https://{own_host}/")
+    outside = (
+        star.pageviews.where(F.col("timestamp").isNotNull() & ~own_pages)
+        .select("session_key", "timestamp", host(F.col("referrer_url")).alias("source"))
+        .where(F.col("source") != own_host.lower())
     )
-    touches = users.join(outside, "inner").select("user_id", "timestamp", "source")
+    touches = users.join(checkpointed(outside), "inner").drop("session_key")
     orders = checkpointed(users.join(star.purchases.distinct()).select("user_id", "timestamp", "amount"))
     traceable = F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()
     return (

@@ -136,7 +136,8 @@ class Table:
     def replace_period(self, rows: DataFrame, period: str) -> None:
         """Make those of ``rows`` that fall in one period, if any, that period's whole content."""
         self._require_settled()
-        self._writable(rows)._write_period(rows, period)
+        stored = self._writable(rows)
+        stored._write_period(rows.where(stored.layout.period() == period), period)
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Add ``rows`` in the stored layout, creating the table if need be.
@@ -146,10 +147,8 @@ class Table:
         """
         self._require_settled()
         stored = self._writable(rows)
-        layout = stored.layout
-        # Rebalancing sizes the files without the extra sampling pass that range partitions need.
-        sized = stored._labelled(rows, load_id).hint("rebalance", *layout.folder_columns)
-        stored._writer(sized, "dynamic").partitionBy(*layout.folder_columns).parquet(self.path)
+        writer = stored._writer(rows, load_id).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*stored.layout.folder_columns).parquet(self.path)
 
     def rewrite(self, rows: DataFrame, periods: Sequence[str] | None = None) -> None:
         """Replace the table, or some of its periods, by rows that may be derived from it.
@@ -162,7 +161,9 @@ class Table:
         self.check_schema(rows.schema)
         if periods is not None:
             self.check_replaceable()
-            rows = rows.where(self.layout.period().isin(list(periods)))
+            rows = self._labelled(rows, BASE_LOAD).where(F.col(self.layout.grain).isin(*periods))
+            if set(periods) >= set(self.periods()):
+                periods = None
         stage = Stage(rows)
         plan = {"source": stage.path, "periods": periods, **self._description()}
         fs.write_text(self.spark, _plan_file(self.path), json.dumps(plan))
@@ -180,12 +181,13 @@ class Table:
             return
         plan = json.loads(text)
         table = cls._described(spark, path, plan)
-        rows = spark.read.schema(table.schema).parquet(plan["source"])
+        staged, columns = spark.read.parquet(plan["source"]), table.schema
         if plan["periods"] is None:
-            table._write_all(rows)
+            table._write_all(staged.to(columns))
         else:
-            table.describe()
-            concurrently(spark, [partial(table._write_period, rows, p) for p in plan["periods"]])
+            period = F.col(table.layout.grain)
+            parts = {label: staged.where(period == label).to(columns) for label in plan["periods"]}
+            concurrently(spark, [partial(table._write_period, parts[label], label) for label in parts])
         table._settle()
 
     def describe(self) -> None:
@@ -231,12 +233,12 @@ class Table:
 
     def _write_all(self, rows: DataFrame) -> None:
         self.describe()
-        writer = self._writer(self._clustered(rows), "static")
-        writer.partitionBy(*self.layout.folder_columns).parquet(self.path)
+        self._writer(rows, BASE_LOAD).partitionBy(*self.layout.folder_columns).parquet(self.path)
 
     def _write_period(self, rows: DataFrame, period: str) -> None:
-        writer = self._writer(self._clustered(rows.where(self.layout.period() == period)), "static")
-        writer.partitionBy(LOAD_ID).parquet(self._period_folder(period))
+        # Within its folder, a period is a table without time partitions.
+        inside = Table(self.spark, self._period_folder(period), self.schema, Layout(None, self.layout.cluster_by))
+        inside._writer(rows, BASE_LOAD).partitionBy(LOAD_ID).parquet(inside.path)
 
     def _period_folder(self, period: str) -> str:
         return f"{self.path}/{self.layout.grain}={period}"
@@ -245,24 +247,22 @@ class Table:
         periods = {name: self.layout.period() for name in self.layout.period_columns}
         return rows.withColumns({**periods, LOAD_ID: F.lit(load_id)})
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+    def _writer(self, rows: DataFrame, load_id: str) -> DataFrameWriter:
         """Give each task one range of periods and keys, so that files do not overlap."""
         layout = self.layout
-        rows = self._labelled(rows, BASE_LOAD)
-        if not layout.cluster_by:
-            return rows.hint("rebalance", layout.grain) if layout.grain else rows
-        # The input partition comes last in the range key, which lets one hot key span many tasks.
-        return (
-            rows.withColumn("_origin", F.spark_partition_id())
-            .repartitionByRange(*layout.period_columns, *layout.cluster_by, "_origin")
-            .drop("_origin")
-        )
-
-    def _writer(self, rows: DataFrame, overwrite: str) -> DataFrameWriter:
-        if self.layout.cluster_by:
-            rows = rows.sortWithinPartitions(*self.layout.folder_columns, *self.layout.cluster_by)
+        rows = self._labelled(rows, load_id)
+        if layout.cluster_by:
+            # The input partition ends the range key, which lets one hot key span many tasks.
+            rows = (
+                rows.withColumn("_origin", F.spark_partition_id())
+                .repartitionByRange(*layout.period_columns, *layout.cluster_by, "_origin")
+                .drop("_origin")
+                .sortWithinPartitions(*layout.folder_columns, *layout.cluster_by)
+            )
+        elif layout.grain:
+            rows = rows.hint("rebalance", layout.grain)
         return rows.write.mode("overwrite").options(
-            partitionOverwriteMode=overwrite, maxRecordsPerFile=MAX_ROWS_PER_FILE
+            partitionOverwriteMode="static", maxRecordsPerFile=MAX_ROWS_PER_FILE
         )
 
 
