@@ -20,7 +20,13 @@ def batch_load(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the lake and the star tables from raw files and archives, setting rejects aside."""
     layout = replace(EVENT_LAYOUT, grain=args.grain)
     run_id = run_batch_load(
-        spark, args.source, args.dead_letters, args.lake, args.warehouse, args.force_recreate, layout
+        spark,
+        args.source,
+        args.dead_letters,
+        args.lake,
+        args.warehouse,
+        args.force_recreate,
+        layout,
     )
     print(f"Loaded. Rejects are in {args.dead_letters}/{run_id}")
 
@@ -30,7 +36,9 @@ def batch_load(spark: SparkSession, args: Namespace) -> None:
     o.LAKE,
     o.WAREHOUSE,
     o.FORCE,
-    o.option("--key-algorithm", "hash for session keys", choices=["sha1", "sha256"], default="sha1"),
+    o.option(
+        "--key-algorithm", "hash for session keys", choices=["sha1", "sha256"], default="sha1"
+    ),
 )
 def elt(spark: SparkSession, args: Namespace) -> None:
     """Load the lake under an inferred schema, and rebuild the star tables without validation."""
@@ -40,7 +48,9 @@ def elt(spark: SparkSession, args: Namespace) -> None:
 @commands.command(o.SOURCE, o.DEAD_LETTERS, o.WAREHOUSE, o.CHECKPOINT)
 def incremental_load(spark: SparkSession, args: Namespace) -> None:
     """Append the files that arrived since the last run to the star tables."""
-    ledger = run_incremental_load(spark, args.source, args.dead_letters, args.warehouse, args.checkpoint)
+    ledger = run_incremental_load(
+        spark, args.source, args.dead_letters, args.warehouse, args.checkpoint
+    )
     print(f"Loaded. The ledger is in {ledger.path}")
 
 

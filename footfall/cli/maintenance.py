@@ -38,7 +38,8 @@ def merge_orders(spark: SparkSession, args: Namespace) -> None:
     """Merge the purchases of raw files into a table with one row per order."""
     table = Table(spark, args.table, STAR[PURCHASES], EVENT_LAYOUT)
     quarantine = replace(table, path=args.quarantine, layout=Layout())
-    orders = merges.merge_orders(read_visit_files(spark, args.source), table, quarantine, args.load_id)
+    lines = read_visit_files(spark, args.source)
+    orders = merges.merge_orders(lines, table, quarantine, args.load_id)
     orders.groupBy("action").count().show()
 
 
@@ -53,7 +54,9 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     o.location("--table", "table or plain Parquet folder"),
     o.location("--target", "where to write; in place by default", required=False),
     o.grain("day"),
-    o.option("--cluster-by", "columns to sort by", nargs="*", default=["session_key"], metavar="COLUMN"),
+    o.option(
+        "--cluster-by", "columns to sort by", nargs="*", default=["session_key"], metavar="COLUMN"
+    ),
     o.option("--keep-copies", "do not drop identical rows", action="store_true"),
 )
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -62,10 +65,13 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     maintenance.compact(spark, args.table, layout, args.target, not args.keep_copies)
 
 
-@commands.command(o.LAKE, o.WAREHOUSE, o.option("user_ids", "whose data", nargs="+", metavar="USER_ID"))
+@commands.command(
+    o.LAKE, o.WAREHOUSE, o.option("user_ids", "whose data", nargs="+", metavar="USER_ID")
+)
 def purge(spark: SparkSession, args: Namespace) -> None:
     """Delete users from the lake and the star tables."""
-    maintenance.purge_users(lake_table(spark, args.lake), Warehouse(spark, args.warehouse), args.user_ids)
+    lake, warehouse = lake_table(spark, args.lake), Warehouse(spark, args.warehouse)
+    maintenance.purge_users(lake, warehouse, args.user_ids)
 
 
 @commands.command(o.DEAD_LETTERS, o.WAREHOUSE, o.option("run_id", "a folder in --dead-letters"))

@@ -59,6 +59,10 @@ OUTPUT = location("--output", "folder for the result")
 FORCE = option(
     "--force-recreate", "replace tables even if their schema or layout differs", action="store_true"
 )
-LOAD_ID = option("--load-id", "a name for these files; a rerun under it adds nothing twice", required=True)
-FIRST_DAY = option("--first-day", "first UTC day, YYYY-MM-DD", type=date.fromisoformat, required=True)
+LOAD_ID = option(
+    "--load-id", "a name for these files; a rerun under it adds nothing twice", required=True
+)
+FIRST_DAY = option(
+    "--first-day", "first UTC day, YYYY-MM-DD", type=date.fromisoformat, required=True
+)
 LAST_DAY = option("--last-day", "last UTC day, included", type=date.fromisoformat, required=True)

@@ -19,14 +19,17 @@ from footfall.sinks.warehouse import Warehouse, lake_table
 
 commands = o.Commands()
 
-_SAVE = o.location("--save", "new folder for the whole result; else its top is shown", required=False)
+_SAVE = o.location(
+    "--save", "new folder for the whole result; else its top is shown", required=False
+)
 
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
     """The functions of ``(spark, data_dir)`` in :mod:`footfall.plans`, by name."""
     found = {}
     for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
+        module = importlib.import_module(entry.name)
+        for name, function in inspect.getmembers(module, inspect.isfunction):
             is_own = function.__module__ == entry.name and not name.startswith("_")
             if is_own and "data_dir" in inspect.signature(function).parameters:
                 found[name] = function
@@ -59,13 +62,16 @@ def events(spark: SparkSession, args: Namespace) -> None:
     _deliver(slice_events(star, *days, args.user_id, args.session_id, args.session_key), args.save)
 
 
-@commands.command(o.WAREHOUSE, o.location("--salt-file", "file that holds the secret salt"), o.OUTPUT)
+@commands.command(
+    o.WAREHOUSE, o.location("--salt-file", "file that holds the secret salt"), o.OUTPUT
+)
 def export_sessions(spark: SparkSession, args: Namespace) -> None:
     """Publish sessions with pseudonymous ids and coarse locations."""
     salt = fs.read_text(spark, args.salt_file).strip()
     if not salt:
         raise BadArgument(f"{args.salt_file} is missing or empty")
-    exports.export_shared_sessions(Warehouse(spark, args.warehouse).read().sessions, salt, args.output)
+    sessions = Warehouse(spark, args.warehouse).read().sessions
+    exports.export_shared_sessions(sessions, salt, args.output)
 
 
 @commands.command(
@@ -76,13 +82,16 @@ def export_sessions(spark: SparkSession, args: Namespace) -> None:
 )
 def export_sample(spark: SparkSession, args: Namespace) -> None:
     """Write all visits of a repeatable share of the users as a smaller lake."""
-    exports.export_user_sample(lake_table(spark, args.lake).read(), args.output, args.rate, args.salt)
+    visits = lake_table(spark, args.lake).read()
+    exports.export_user_sample(visits, args.output, args.rate, args.salt)
 
 
 @commands.command(
     o.option("name", f"one of: {', '.join(_QUERIES)}", choices=_QUERIES, metavar="NAME"),
     o.location("--data", "dataset folder, or the folder that holds lake/ and warehouse/"),
-    o.option("--set", "a parameter of the query", action="append", default=[], metavar="NAME=VALUE"),
+    o.option(
+        "--set", "a parameter of the query", action="append", default=[], metavar="NAME=VALUE"
+    ),
     _SAVE,
 )
 def query(spark: SparkSession, args: Namespace) -> None:

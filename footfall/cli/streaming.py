@@ -18,7 +18,11 @@ from footfall.streaming.runner import DEFAULT_LATENESS, StreamJob
 commands = o.Commands()
 
 _KAFKA = "kafka://"
-_RUN_UNTIL = {"stopped": StreamJob.follow, "caught-up": StreamJob.catch_up, "drained": StreamJob.drain}
+_RUN_UNTIL = {
+    "stopped": StreamJob.follow,
+    "caught-up": StreamJob.catch_up,
+    "drained": StreamJob.drain,
+}
 _MONITORS = {
     "clicks-per-page": traffic.keep_clicks_per_page,
     "event-time-counts": traffic.count_by_event_time,
@@ -46,7 +50,9 @@ def _seconds(flag: str, help: str, default: timedelta) -> o.Option:
 
 _MESSAGES = o.location("--source", f"folder of Parquet deliveries, or {_KAFKA}SERVERS/TOPIC")
 _RAW = o.location("--raw", "raw location to archive into; the batch load's --source")
-_ARCHIVE_INTERVAL = _seconds("--archive-interval", "length of an archive window", ingest.ARCHIVE_INTERVAL)
+_ARCHIVE_INTERVAL = _seconds(
+    "--archive-interval", "length of an archive window", ingest.ARCHIVE_INTERVAL
+)
 _RUNNING = (
     o.CHECKPOINT,
     o.option(
@@ -55,7 +61,9 @@ _RUNNING = (
         choices=_RUN_UNTIL,
         default="stopped",
     ),
-    o.option("--batch-limit", "most files, or Kafka messages, per micro-batch", type=int, metavar="N"),
+    o.option(
+        "--batch-limit", "most files, or Kafka messages, per micro-batch", type=int, metavar="N"
+    ),
 )
 _WINDOWED = (
     _seconds("--lateness", "how long a window waits for late deliveries", DEFAULT_LATENESS),
@@ -77,7 +85,12 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     """Archive a message feed, append it to the star tables and count page views per minute."""
     with _job(spark, args) as job:
         ingest.add_main_outputs(
-            job, _messages(spark, args), args.raw, *_stores(spark, args), args.metrics, args.archive_interval
+            job,
+            _messages(spark, args),
+            args.raw,
+            *_stores(spark, args),
+            args.metrics,
+            args.archive_interval,
         )
 
 
@@ -86,7 +99,9 @@ def archive(spark: SparkSession, args: Namespace) -> None:
     """Only archive a message feed, for the batch load to replay."""
     with _job(spark, args) as job:
         letters = DeadLetters(spark, args.dead_letters)
-        ingest.archive_messages(job, _messages(spark, args), args.raw, args.archive_interval, letters)
+        ingest.archive_messages(
+            job, _messages(spark, args), args.raw, args.archive_interval, letters
+        )
 
 
 @commands.command(_MESSAGES, o.WAREHOUSE, o.DEAD_LETTERS, *_RUNNING)
@@ -97,7 +112,10 @@ def pull_subscriber(spark: SparkSession, args: Namespace) -> None:
 
 
 @commands.command(
-    o.location("--source", "folder of Parquet push requests"), o.WAREHOUSE, o.DEAD_LETTERS, *_RUNNING
+    o.location("--source", "folder of Parquet push requests"),
+    o.WAREHOUSE,
+    o.DEAD_LETTERS,
+    *_RUNNING,
 )
 def push_subscriber(spark: SparkSession, args: Namespace) -> None:
     """Unwrap pushed envelopes and append their visits to the star tables."""
@@ -107,7 +125,9 @@ def push_subscriber(spark: SparkSession, args: Namespace) -> None:
 
 
 @commands.command(
-    o.option("tables", f"any of: {', '.join(_MONITORS)}", nargs="+", choices=_MONITORS, metavar="TABLE"),
+    o.option(
+        "tables", f"any of: {', '.join(_MONITORS)}", nargs="+", choices=_MONITORS, metavar="TABLE"
+    ),
     _MESSAGES,
     o.OUTPUT,
     o.location("--warehouse", "star tables, for new-vs-returning", required=False),

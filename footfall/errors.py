@@ -13,6 +13,10 @@ class TableMismatch(FootfallError):
     """A write was refused because the stored table has another schema or layout."""
 
 
+class ForeignFolder(FootfallError):
+    """A result was to be written to a folder that holds something else."""
+
+
 class UnfinishedRewrite(FootfallError):
     """A table was used while a rewrite of it is running, or after one was cut short."""
 

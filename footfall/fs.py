@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` that serves ``path``, and the path as a Hadoop ``Path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -16,8 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def same_path(spark: SparkSession, one: str, other: str) -> bool:
     """Whether two spellings, such as a relative path and a URI, name the same place."""
-    qualified = [system.makeQualified(at) for system, at in (resolve(spark, p) for p in (one, other))]
-    return qualified[0].equals(qualified[1])
+
+    def qualified(path: str) -> str:
+        system, location = resolve(spark, path)
+        return system.makeQualified(location).toString()
+
+    return qualified(one) == qualified(other)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -11,6 +11,7 @@ from footfall.operators.star import Star
 from footfall.reports import sales, traffic
 from footfall.runtime import staged
 from footfall.schemas import NUMBER, TEXT, record
+from footfall.sinks.results import publish
 
 CHART_ROW = record(chart=TEXT, label=TEXT, value=NUMBER)
 
@@ -25,9 +26,7 @@ def refresh_dashboard(star: Star, first_day: date, last_day: date, output: str)
     """
     with staged(charts(star.between(first_day, last_day))) as rows:
         check_totals(rows)
-        writer = rows.hint("rebalance", "chart").write.option("partitionOverwriteMode", "static")
-        writer.parquet(output, mode="overwrite", partitionBy="chart")
-    return read_dashboard(rows.sparkSession, output)
+        return publish(rows.hint("rebalance", "chart"), output, partition_by="chart")
 
 
 def read_dashboard(spark: SparkSession, output: str) -> DataFrame:
@@ -62,6 +61,7 @@ def check_totals(rows: DataFrame) -> None:
 
 def _points(report: DataFrame, label: Column | str, **value_by_chart: str) -> DataFrame:
     points = [
-        F.struct(F.lit(chart), label, value).cast(CHART_ROW) for chart, value in value_by_chart.items()
+        F.struct(F.lit(chart), label, value).cast(CHART_ROW)
+        for chart, value in value_by_chart.items()
     ]
     return report.select(F.inline(F.array(*points)))

@@ -7,7 +7,7 @@ from footfall.errors import BadArgument
 from footfall.functions.keys import token
 from footfall.functions.web import grid_cell
 from footfall.operators.star import unique_sessions
-from footfall.runtime import saved
+from footfall.sinks.results import publish
 
 MIN_USERS_PER_CELL = 5
 
@@ -38,7 +38,7 @@ def export_shared_sessions(
         "device_type",
         *[F.when(F.col("users").isNotNull(), F.col(name)).alias(name) for name in cell],
     )
-    return saved(shared, output)
+    return publish(shared, output)
 
 
 def export_user_sample(
@@ -53,4 +53,4 @@ def export_user_sample(
         raise BadArgument(f"rate must lie between 0 and 1: {rate}")
     digits = F.substring(token("user_id", salt), 1, _DRAW_DIGITS)
     draw = F.conv(digits, 16, 10).cast("bigint") / 16**_DRAW_DIGITS
-    return saved(visits.where(draw < rate), output)
+    return publish(visits.where(draw < rate), output)

@@ -14,7 +14,9 @@ from footfall.sinks.warehouse import lake_table
 from footfall.sources.files import read_inferred, read_visit_files
 
 
-def load_declared(spark: SparkSession, source: str, lake: str, force_recreate: bool = False) -> Table:
+def load_declared(
+    spark: SparkSession, source: str, lake: str, force_recreate: bool = False
+) -> Table:
     """Replace the lake by a folder's ``*.jsonl`` files, under the declared visit schema."""
     table = lake_table(spark, lake)
     table.replace(objects_as(read_visit_files(spark, source), table.schema), force_recreate)

@@ -89,9 +89,8 @@ def _session_changes(visits: DataFrame, stored: DataFrame) -> DataFrame:
     )
     old, new = F.col("old"), F.col("new")
     action = F.when(old.isNull(), INSERTED).when(old == new, UNCHANGED).otherwise(UPDATED)
-    return latest.join(stored.select("session_key", row.alias("old")), "session_key", "left").select(
-        "session_key", "new.*", action.alias("action")
-    )
+    both = latest.join(stored.select("session_key", row.alias("old")), "session_key", "left")
+    return both.select("session_key", "new.*", action.alias("action"))
 
 
 def _merged_orders(table: Table, stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -100,8 +99,9 @@ def _merged_orders(table: Table, stored: DataFrame, incoming: DataFrame) -> Data
         incoming.withColumn("is_stored", F.lit(False))
     )
     is_stored, period = F.col("is_stored"), table.layout.period()
-    action = F.when(F.col("stored_versions") == 0, INSERTED).when(is_stored, KEPT).otherwise(UPDATED)
-    changes = ~is_stored | (F.col("stored_versions") > 1)
+    stored_versions = F.col("stored_versions")
+    action = F.when(stored_versions == 0, INSERTED).when(is_stored, KEPT).otherwise(UPDATED)
+    changes = ~is_stored | (stored_versions > 1)
     return (
         versions.where(F.col("order_id").isNotNull())
         .groupBy(*ORDER_KEY)

@@ -1,11 +1,9 @@
 """Give a run's dead letters a second chance."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from footfall.operators import repairs, routing
+from footfall.reports.inventory import stacked
 from footfall.runtime import checkpointed
 from footfall.schemas import STAR
 from footfall.sinks.dead_letters import DeadLetters
@@ -28,10 +26,10 @@ def redrive_run(dead_letters: DeadLetters, run_id: str, warehouse: Warehouse) ->
     recovered = repairs.recovered_rows(visits)
     load_id = redriven_id(run_id)
     if not dead_letters.is_complete(load_id):
-        warehouse.append({name: recovered[name].select(*STAR[name].names) for name in STAR}, load_id)
+        star_rows = {name: rows.select(*STAR[name].names) for name, rows in recovered.items()}
+        warehouse.append(star_rows, load_id)
         hopeless = letters.where(~repairs.is_repairable())
         dead_letters.write(hopeless.unionByName(routing.dead_letters(visits)), load_id)
-    labelled = [rows.withColumn("table_name", F.lit(name)) for name, rows in recovered.items()]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled).select(
+    return stacked(recovered).select(
         *repairs.ORIGIN, "event_index", "table_name", "session_key", "timestamp"
     )

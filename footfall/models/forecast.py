@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import day_of, hour_of, start_of
 from footfall.models.quality import report_quality
-from footfall.runtime import saved
+from footfall.sinks.results import publish
 
 HOUR = timedelta(hours=1)
 LEVEL_DAYS = 21
@@ -27,10 +27,10 @@ def forecast_traffic(
     the week before.
     """
     hours = hourly_views(pageviews, learn_from, forecast_from + timedelta(days))
-    same_hour_of_week = Window.partitionBy(F.dayofweek(day_of("hour")), _time_of_day()).orderBy("hour")
-    forecast = saved(
+    weekly = Window.partitionBy(F.weekday(day_of("hour")), _time_of_day()).orderBy("hour")
+    forecast = publish(
         _with_forecast(hours, forecast_from)
-        .withColumn("week_before", F.lag("actual", default=0).over(same_hour_of_week))
+        .withColumn("week_before", F.lag("actual", default=0).over(weekly))
         .where(F.col("hour") >= start_of(forecast_from)),
         f"{output}/forecast",
     )

@@ -14,7 +14,8 @@ from footfall.functions.times import start_of
 from footfall.functions.web import traffic_source
 from footfall.models.quality import report_quality
 from footfall.operators.joins import lookup
-from footfall.runtime import checkpointed, saved
+from footfall.runtime import checkpointed
+from footfall.sinks.results import publish
 
 PREDICTIONS = 3
 
@@ -33,9 +34,10 @@ def predict_next_pages(pageviews: DataFrame, holdout_from: date, output: str) ->
         .groupBy("referrer_url", F.col("page_url").alias("next_url"), is_later)
         .agg(F.count("*").alias("moves"))
     )
-    model = saved(train(moves.where(~F.col("is_later"))), f"{output}/model")
+    model = publish(train(moves.where(~F.col("is_later"))), f"{output}/model")
     later = moves.where("is_later")
-    predictions = saved(predict(model, later.select("referrer_url").distinct()), f"{output}/predictions")
+    referrers = later.select("referrer_url").distinct()
+    predictions = publish(predict(model, referrers), f"{output}/predictions")
     report_quality(pageviews.sparkSession, output, evaluate(predictions, later))
     return predictions
 
@@ -43,7 +45,8 @@ def predict_next_pages(pageviews: DataFrame, holdout_from: date, output: str) ->
 def train(moves: DataFrame) -> DataFrame:
     """Per ``context``, its most frequent ``next_url`` values and the ``vote`` it gives each."""
     in_context = moves.select("next_url", "moves", F.inline(_contexts()))
-    totals = in_context.groupBy("context").agg((F.max("weight") / (F.sum("moves") + _DOUBT)).alias("unit"))
+    vote_per_move = F.max("weight") / (F.sum("moves") + _DOUBT)
+    totals = in_context.groupBy("context").agg(vote_per_move.alias("vote_per_move"))
     order = Window.partitionBy("context").orderBy(F.desc("moves"), "next_url")
     return (
         in_context.groupBy("context", "next_url")
@@ -51,13 +54,14 @@ def train(moves: DataFrame) -> DataFrame:
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= 2 * PREDICTIONS)
         .join(totals, "context")
-        .select("context", "next_url", (F.col("moves") * F.col("unit")).alias("vote"))
+        .select("context", "next_url", (F.col("moves") * F.col("vote_per_move")).alias("vote"))
     )
 
 
 def predict(model: DataFrame, referrers: DataFrame) -> DataFrame:
     """``rank`` and ``next_url`` of the best-voted pages for each ``referrer_url``, seen or not."""
-    ballots = model.groupBy("context").agg(F.collect_list(F.struct("next_url", "vote")).alias("ballot"))
+    ballot = F.collect_list(F.struct("next_url", "vote"))
+    ballots = model.groupBy("context").agg(ballot.alias("ballot"))
     order = Window.partitionBy("referrer_url").orderBy(F.desc("votes"), "next_url")
     return (
         lookup(referrers.select("referrer_url", F.inline(_contexts())), ballots, "context", "inner")
@@ -88,9 +92,8 @@ def _contexts() -> Column:
         "host": traffic_source(url),
         "site": F.lit(""),
     }
-    return F.array(
-        *[
-            F.struct(F.concat(F.lit(f"{level} "), contexts[level]).alias("context"), F.lit(weight).alias("weight"))
-            for level, weight in _LEVEL_WEIGHTS.items()
-        ]
-    )
+    weighted = [
+        F.struct(F.concat(F.lit(f"{level} "), contexts[level]), F.lit(weight))
+        for level, weight in _LEVEL_WEIGHTS.items()
+    ]
+    return F.array(*weighted).cast("array<struct<context:string,weight:double>>")

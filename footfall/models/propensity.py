@@ -18,6 +18,7 @@ from footfall.functions.web import browser, traffic_source
 from footfall.models.quality import report_quality
 from footfall.operators.star import Star, counts_per_key, unique_sessions
 from footfall.runtime import checkpointed
+from footfall.sinks.results import claim
 
 TRAITS = ["source", "channel", "section", "device_type", "browser"]
 
@@ -32,8 +33,10 @@ def train_and_score(star: Star, holdout_from: date, output: str) -> DataFrame:
     """
     sessions = checkpointed(session_starts(star))
     is_held_out = F.col("started_at") >= start_of(holdout_from)
-    train(sessions.where(~is_held_out)).write().overwrite().save(f"{output}/model")
-    scored = score(sessions.where(is_held_out), PipelineModel.load(f"{output}/model"))
+    path = f"{output}/model"
+    claim(sessions.sparkSession, path)
+    train(sessions.where(~is_held_out)).write().overwrite().save(path)
+    scored = score(sessions.where(is_held_out), PipelineModel.load(path))
     report_quality(sessions.sparkSession, output, evaluate(scored))
     return scored
 
@@ -69,14 +72,16 @@ def train(sessions: DataFrame) -> PipelineModel:
         F.col("id").cast("double").alias("label"), F.lit(0.5).alias("weight")
     )
     examples = (
-        sessions.select(*TRAITS, F.col("purchased").cast("double").alias("label"), F.lit(1.0).alias("weight"))
+        sessions.withColumns({"label": F.col("purchased").cast("double"), "weight": F.lit(1.0)})
         .unionByName(prior, allowMissingColumns=True)
         .groupBy(*TRAITS, "label")
         .agg(F.sum("weight").alias("weight"))
     )
     stages = [
         FeatureHasher(inputCols=TRAITS, outputCol="features", numFeatures=_HASHED_FEATURES),
-        LogisticRegression(weightCol="weight", regParam=1e-3, standardization=False, maxIter=40, tol=1e-5),
+        LogisticRegression(
+            weightCol="weight", regParam=1e-3, standardization=False, maxIter=40, tol=1e-5
+        ),
     ]
     return Pipeline(stages=stages).fit(checkpointed(examples))
 
@@ -91,6 +96,7 @@ def evaluate(scored: DataFrame) -> dict:
     bought, others = F.col("bought"), F.col("others")
     outscored = F.sum(others).over(Window.orderBy("step")) - others / 2
     sessions = F.sum(bought + others)
+    comparisons = F.sum(bought).cast("double") * F.sum(others)
     return (
         scored.groupBy(F.floor(F.col("score") * _SCORE_STEPS).alias("step"))
         .agg(
@@ -101,7 +107,7 @@ def evaluate(scored: DataFrame) -> dict:
         .withColumn("outscored", outscored)
         .agg(
             F.zeroifnull(sessions).alias("sessions"),
-            F.try_divide(F.sum(bought * F.col("outscored")), F.sum(bought) * 1.0 * F.sum(others)).alias("auc"),
+            F.try_divide(F.sum(bought * F.col("outscored")), comparisons).alias("auc"),
             (F.sum("scores") / sessions).alias("mean_score"),
             (F.sum(bought) / sessions).alias("purchase_rate"),
         )

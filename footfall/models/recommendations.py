@@ -13,8 +13,9 @@ from footfall.functions.times import start_of
 from footfall.models.quality import report_quality
 from footfall.operators.joins import lookup
 from footfall.operators.star import Star, unique_sessions
-from footfall.runtime import checkpointed, no_rows, saved
+from footfall.runtime import checkpointed, no_rows
 from footfall.schemas import NUMBER, SMALL_INTEGER, TEXT, record
+from footfall.sinks.results import publish
 
 RECOMMENDATIONS = 10
 FACTORS = 16
@@ -41,7 +42,7 @@ def recommend_products(star: Star, holdout_from: date, output: str) -> DataFrame
         .groupBy("user_id", "product_id")
         .agg(F.bool_or("is_early").alias("is_early"))
     )
-    recommendations = saved(recommend(carted.where("is_early")), f"{output}/recommendations")
+    recommendations = publish(recommend(carted.where("is_early")), f"{output}/recommendations")
     report_quality(carted.sparkSession, output, evaluate(recommendations, carted))
     return recommendations
 
@@ -73,7 +74,11 @@ def evaluate(recommendations: DataFrame, carted: DataFrame) -> dict:
             (F.bool_or("is_early") & ~F.bool_and("is_early")).alias("is_judged"),
             (F.count("rank") > 0).alias("is_hit"),
         )
-        .agg(judged.alias("judged_users"), hits.alias("hits"), F.try_divide(hits, judged).alias("hit_rate"))
+        .agg(
+            judged.alias("judged_users"),
+            hits.alias("hits"),
+            F.try_divide(hits, judged).alias("hit_rate"),
+        )
         .first()
         .asDict()
     )
@@ -90,7 +95,7 @@ def _factorise(users: DataFrame, blocks: int) -> tuple[DataFrame, DataFrame]:
     part = F.struct("product_id", F.pmod(F.xxhash64("user"), "parts").alias("number"))
     pairs = lookup(pairs, parts, "product_id").select("user", part.alias("part"))
     items = _with_ids(pairs.select("part").distinct())
-    ratings = pairs.join(items, "part").select("user", F.col("id").alias("item"), F.lit(1.0).alias("rating"))
+    ratings = pairs.join(items, "part").withColumns({"item": F.col("id"), "rating": F.lit(1.0)})
     model = ALS(
         rank=FACTORS,
         maxIter=6,
@@ -106,7 +111,9 @@ def _factorise(users: DataFrame, blocks: int) -> tuple[DataFrame, DataFrame]:
     return users.join(model.userFactors, "id"), products
 
 
-def _best_per_block(users: DataFrame, products: DataFrame, user_blocks: int, count: int) -> DataFrame:
+def _best_per_block(
+    users: DataFrame, products: DataFrame, user_blocks: int, count: int
+) -> DataFrame:
     """Each user's ``count`` best unseen products in every block of the catalogue.
 
     A task multiplies one block of users by one block of products, and only the winners leave it.

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from footfall.operators.joins import lookup
 from footfall.operators.star import COUNT_NAMES, Star
 from footfall.reports.audience import user_activity
-from footfall.runtime import checkpointed, concurrently, saved
+from footfall.runtime import checkpointed, concurrently
+from footfall.sinks.results import publish
 
 COUNTS = ["session_keys", *COUNT_NAMES.values()]
 
@@ -25,14 +26,15 @@ def segment_users(star: Star, output: str, segments: int = 5) -> DataFrame:
     users share their counts with many others, and k-means sees each such point once, by weight.
     """
     users = checkpointed(user_activity(star)).withColumn("counts", F.struct(*COUNTS))
-    point = F.array(*[F.log1p(f"counts.{name}") for name in COUNTS])
-    points = checkpointed(users.groupBy("counts").agg(F.count("*").alias("users"), point.alias("point")))
+    point = F.array(*[F.log1p(f"counts.{name}") for name in COUNTS]).alias("point")
+    points = checkpointed(users.groupBy("counts").agg(F.count("*").alias("users"), point))
     clustered = _cluster(points, segments)
     centre = [
         (F.sum(F.col("point")[i] * F.col("users")) / F.sum("users")).alias(f"log_{name}")
         for i, name in enumerate(COUNTS)
     ]
-    saved(clustered.groupBy("segment").agg(F.sum("users").alias("users"), *centre), f"{output}/segments")
+    summary = clustered.groupBy("segment").agg(F.sum("users").alias("users"), *centre)
+    publish(summary, f"{output}/segments")
     return lookup(users, clustered.select("counts", "segment"), "counts").drop("counts")
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.reports.journeys import visit_features
-from footfall.runtime import checkpointed, saved
+from footfall.runtime import checkpointed
 from footfall.schemas import KEY_FIELDS
+from footfall.sinks.results import publish
 
 MAX_BIN = 64
 
@@ -21,7 +22,7 @@ def find_unusual_visits(visits: DataFrame, output: str, share: float = 0.01) ->
     The histograms are stored under ``output``.
     """
     features = checkpointed(visit_features(visits).drop("landing_url", "entry_referrer"))
-    scored = score(features, saved(train(features), f"{output}/histograms"))
+    scored = score(features, publish(train(features), f"{output}/histograms"))
     threshold = scored.select(F.percentile_approx("score", 1 - share)).scalar()
     return scored.withColumn("is_unusual", F.col("score") > threshold)
 
@@ -55,15 +56,13 @@ def score(features: DataFrame, histograms: DataFrame) -> DataFrame:
     entries = F.collect_list(F.struct(F.struct("measure", "bin"), "surprise"))
     surprises = histograms.select(F.map_from_entries(entries)).scalar()
     unseen = histograms.select(F.max("surprise") + F.log(F.lit(2))).scalar()
-    parts = [
-        F.struct(
-            F.coalesce(
-                F.try_element_at(surprises, F.struct(F.lit(name).alias("measure"), bin_.alias("bin"))), unseen
-            ).alias("surprise"),
-            F.lit(name).alias("measure"),
-        )
-        for name, bin_ in _bins().items()
-    ]
+
+    def part(name: str, bin_: Column) -> Column:
+        measure = F.lit(name).alias("measure")
+        known = F.try_element_at(surprises, F.struct(measure, bin_.alias("bin")))
+        return F.struct(F.coalesce(known, unseen).alias("surprise"), measure)
+
+    parts = [part(name, bin_) for name, bin_ in _bins().items()]
     rarest = F.array_max("parts")
     total = F.aggregate("parts", F.lit(0.0), lambda sum_, part: sum_ + part["surprise"])
     return features.withColumn("parts", F.array(*parts)).select(

@@ -74,7 +74,7 @@ def step_chances(steps: DataFrame) -> DataFrame:
     )
 
 
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
+def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The ``score`` of each ``node``, from the ``count`` of links per ``src`` and ``dst``.
 
     It runs until no score changes by more than the fraction ``tolerance`` in a step. Jumps from
@@ -97,10 +97,11 @@ def distances(links: DataFrame, start: str) -> DataFrame:
     """The ``depth`` of each ``node`` that can be reached from ``start`` over ``src`` to ``dst``."""
     origin = links.sparkSession.range(0, 1, 1, 1).select(F.lit(start).alias("node"))
     links = links.select("src", "dst").union(origin.select("node", "node")).distinct()
+    depth, is_new = F.min(F.col("depth") + F.col("weight")), ~F.bool_or("is_loop")
     depths = propagate(
         with_loops(checkpointed(links).withColumn("weight", F.lit(1))),
         origin.withColumns({"depth": F.lit(0), "moved": F.lit(True)}),
-        [F.min(F.col("depth") + F.col("weight")).alias("depth"), (~F.bool_or("is_loop")).alias("moved")],
+        [depth.alias("depth"), is_new.alias("moved")],
         # Only a node that was just reached has news for its neighbours.
         sends=F.col("is_loop") | F.col("moved"),
     )

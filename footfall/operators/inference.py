@@ -108,7 +108,8 @@ def _unknown_members(members: Column, known: StructType, path: Column) -> Column
     found = [_member_values(unknown, path)]
     for field in known:
         if isinstance(field.dataType, StructType | ArrayType):
-            found.append(_unknown_below(members[field.name], field.dataType, _step(path, field.name)))
+            below = _step(path, field.name)
+            found.append(_unknown_below(members[field.name], field.dataType, below))
     return F.flatten(F.array_compact(F.array(*found)))
 
 
@@ -142,7 +143,10 @@ def _step(path: Column, step: Column | str | None) -> Column:
 
 
 def _widen(
-    known: DataType | None, path: Path, kinds: Mapping[Path, Counter], reserved: Collection[str] = ()
+    known: DataType | None,
+    path: Path,
+    kinds: Mapping[Path, Counter],
+    reserved: Collection[str] = (),
 ) -> DataType | None:
     """The type at ``path`` with all that was found below it, or ``None`` if it holds nothing."""
     kind = _first_type(kinds.get(path)) if known is None else known

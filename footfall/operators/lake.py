@@ -16,7 +16,8 @@ from footfall.schemas import DETAILS, EVENT_TABLES, KEY_FIELDS, SESSION_FIELDS,
 def unnest_events(visits: DataFrame) -> DataFrame:
     """One wide row per element of ``events``, whatever its type. Items are only counted."""
     details = F.col("element.event.details")
-    return visits.select(*KEY_FIELDS, F.posexplode("events").alias("event_index", "element")).select(
+    elements = visits.select(*KEY_FIELDS, F.posexplode("events").alias("event_index", "element"))
+    return elements.select(
         *KEY_FIELDS,
         "event_index",
         "element.event.event_type",

@@ -72,16 +72,13 @@ def with_sum_ahead(
     at = F.unix_micros(time)
     joins_at = at - micros(span)
     own_slice, earlier_slice = (_time_slice(p, max(SLICE, span)) for p in (at, joins_at))
-
-    def change(time_slice: Column, position: Column, sign: int) -> Column:
-        return F.struct(time_slice.alias("_slice"), position.alias("_at"), F.lit(sign).alias("_sign"))
-
-    changes = F.array(
-        change(own_slice, at, -1), change(own_slice, joins_at, 1), change(earlier_slice, joins_at, 1)
-    )
+    leaves = F.struct(own_slice, at, F.lit(-1))
+    joins = [F.struct(time_slice, joins_at, F.lit(1)) for time_slice in (own_slice, earlier_slice)]
+    changes = F.when(own_slice == earlier_slice, F.array(leaves, joins[0]))
+    changes = changes.otherwise(F.array(leaves, *joins))
     in_order = Window.partitionBy(*keys, "_slice").orderBy("_at", "_sign")
     return (
-        rows.select("*", F.inline(F.slice(changes, 1, F.when(own_slice == earlier_slice, 2).otherwise(3))))
+        rows.select("*", F.inline(changes).alias("_slice", "_at", "_sign"))
         .withColumn(name, F.sum(F.col("_sign") * F.col(value)).over(in_order) + F.col(value))
         .where(F.col("_sign") < 0)
         .select(*rows.columns, name)
@@ -131,11 +128,12 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     ``total`` all of them.
     """
     number = F.col(value).cast("double")
+    magnitude = F.signum(number) * F.log1p(F.abs(number))
     counts = (
         rows.where(number.isNotNull())
         .groupBy(*keys, value)
         .agg(F.count("*").alias("ties"))
-        .withColumn("_slice", F.floor(F.signum(number) * F.log1p(F.abs(number)) * _VALUE_SLICES_PER_E))
+        .withColumn("_slice", F.floor(magnitude * _VALUE_SLICES_PER_E))
     )
     by_key = Window.partitionBy(*keys)
     slices = (
@@ -165,7 +163,8 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     """The ``median`` of each key that has values, without holding them in memory together."""
     middle = (F.col("total") - 1) / 2
     lower, upper = value_at(value, F.floor(middle)), value_at(value, F.ceil(middle))
-    return ranked_values(rows, keys, value).groupBy(*keys).agg(((lower + upper) / 2).alias("median"))
+    median = ((lower + upper) / 2).alias("median")
+    return ranked_values(rows, keys, value).groupBy(*keys).agg(median)
 
 
 def _running(

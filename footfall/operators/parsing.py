@@ -89,16 +89,21 @@ def checked_event(element: Column) -> Column:
 def _parsed(lines: DataFrame, details: frozenset[str] | None) -> DataFrame:
     original = F.coalesce("line", "undecoded") if "undecoded" in lines.columns else F.col("line")
     visit = _checked_visit(lines.sparkSession.sparkContext, details)
-    verdict = {"session_key": F.when(is_valid(), session_key()), "payload": F.when(~is_valid(), original)}
     # Filters on a generator's output stay above it. Below a projection each would parse anew.
-    return lines.select("*", F.inline(F.array(visit))).withColumns(verdict).drop("line", "undecoded")
+    return (
+        lines.select("*", F.inline(F.array(visit)))
+        .withColumn("session_key", F.when(is_valid(), session_key()))
+        .withColumn("payload", F.when(~is_valid(), original))
+        .drop("line", "undecoded")
+    )
 
 
 @lru_cache
 def _checked_visit(context: SparkContext, details: frozenset[str] | None) -> Column:
-    """The struct that ``line`` becomes. It takes long to build, and is kept for each ``context``."""
+    """The struct that ``line`` becomes. It is slow to build, so it is kept per ``context``."""
     line = F.col("line")
-    shape = record(**_SENT_SESSION, events=_ANY_LIST if details is None else ArrayType(_SENT_ELEMENT))
+    sent_events = _ANY_LIST if details is None else ArrayType(_SENT_ELEMENT)
+    shape = record(**_SENT_SESSION, events=sent_events)
 
     def checked(document: Column, sent: Column) -> Column:
         no_list = sent["events"].isNull()

@@ -57,7 +57,7 @@ def star_rows(visits: DataFrame) -> dict[str, DataFrame]:
 
 
 def star_table(lines: DataFrame, table: str) -> DataFrame:
-    """The rows for a single star table, from unparsed ``lines``. No more is parsed than it needs."""
+    """The rows for one star table from unparsed ``lines``, parsing no more than it needs."""
     if table == SESSIONS:
         return session_rows(parse_sessions(lines))
     return event_rows(parse_visits(lines, REQUIRED_DETAILS[EVENT_TABLES[table]]), table)

@@ -72,9 +72,11 @@ class Star:
             in_range &= F.col("timestamp") >= datetime.combine(first_day, time.min, UTC)
         if last_day:
             in_range &= F.col("timestamp") <= datetime.combine(last_day, time.max, UTC)
-        return Star(
-            lambda name: self.sessions if name == schemas.SESSIONS else self.table(name).where(in_range)
-        )
+
+        def read(name: str) -> DataFrame:
+            return self.sessions if name == schemas.SESSIONS else self.table(name).where(in_range)
+
+        return Star(read)
 
     def events(self) -> DataFrame:
         """All events as ``event_type``, ``session_key``, ``timestamp`` and ``detail``."""

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.reports import estimates
-from footfall.runtime import saved, scratch_folder
+from footfall.runtime import scratch_folder
+from footfall.sinks.results import publish
 from footfall.sources import datasets
 
 
 def approx_unique_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unique users per day, per month and overall, from daily summaries that are stored first."""
     summaries = estimates.daily_user_summaries(datasets.star(spark, data_dir))
-    return estimates.unique_users(saved(summaries, output or scratch_folder(spark, "daily-users")))
+    stored = publish(summaries, output or scratch_folder(spark, "daily-users"))
+    return estimates.unique_users(stored)
 
 
 def approx_time_on_page(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +20,9 @@ def approx_time_on_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.time_on_page(datasets.star(spark, data_dir).pageviews)
 
 
-def approx_heavy_referrers(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
+def approx_heavy_referrers(
+    spark: SparkSession, data_dir: str, min_share: float = 0.002
+) -> DataFrame:
     """The referrer URLs that send the most page views."""
     return estimates.heavy_referrers(datasets.star(spark, data_dir).pageviews, min_share)
 

@@ -111,7 +111,9 @@ def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.page_rank(datasets.star(spark, data_dir).pageviews)
 
 
-def click_depth(spark: SparkSession, data_dir: str, start: str = "https://shop.example/") -> DataFrame:
+def click_depth(
+    spark: SparkSession, data_dir: str, start: str = "https://shop.example/"
+) -> DataFrame:
     """The fewest clicks from the start page to each page."""
     return paths.click_depth(datasets.star(spark, data_dir).pageviews, start)
 

@@ -24,7 +24,8 @@ def next_page_prediction(
 ) -> DataFrame:
     """The three pages most likely to follow each referrer of the held-out moves."""
     output = output or scratch_folder(spark, "next-page")
-    return next_page.predict_next_pages(datasets.star(spark, data_dir).pageviews, holdout_from, output)
+    pageviews = datasets.star(spark, data_dir).pageviews
+    return next_page.predict_next_pages(pageviews, holdout_from, output)
 
 
 def product_recommendations(

@@ -199,7 +199,8 @@ PUSH_DELIVERY_REPORT_SQL = f"""
 WITH headers AS (
     SELECT *, json_extract_string(doc, '$.message.messageId') AS message_id,
         {sql.json_time("doc", "message.publishTime")} AS published,
-        (json_type(doc, '$.message.messageId') = 'VARCHAR' AND published NOTNULL) IS TRUE AS readable
+        (json_type(doc, '$.message.messageId') = 'VARCHAR' AND published NOTNULL) IS TRUE
+            AS readable
     FROM (SELECT *, {sql.json_object("body")} AS doc FROM push_requests)
 ),
 deliveries AS (

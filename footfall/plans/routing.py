@@ -9,7 +9,7 @@ from footfall.operators.parsing import parse_sessions, parse_visits
 from footfall.operators.star import Star, with_item_count
 from footfall.plans import sql
 from footfall.reports import inventory
-from footfall.runtime import saved, scratch_folder
+from footfall.runtime import Stage, scratch_folder
 from footfall.sinks.dead_letters import DeadLetters, new_run_id
 from footfall.sources import datasets
 from footfall.streaming.visits import page_view_markers
@@ -102,8 +102,7 @@ FROM elements WHERE visit_reason IS NULL AND event_reason IS NOT NULL
 
 def route_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw files split five ways from one parse: into four tables and the dead letters."""
-    parsed = parse_visits(datasets.visit_lines(spark, data_dir))
-    visits = saved(parsed, scratch_folder(spark, "visits"))
+    visits = Stage(parse_visits(datasets.visit_lines(spark, data_dir))).rows
     return inventory.short_listing(Star.of(routing.star_rows(visits)), routing.dead_letters(visits))
 
 

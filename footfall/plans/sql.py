@@ -34,7 +34,8 @@ def json_object(text: str) -> str:
 
 def json_text(value: str, path: str) -> str:
     at = f"{value}, '$.{path}'"
-    return f"CASE WHEN json_type({at}) NOT IN ('OBJECT', 'ARRAY') THEN json_extract_string({at}) END"
+    is_scalar = f"json_type({at}) NOT IN ('OBJECT', 'ARRAY')"
+    return f"CASE WHEN {is_scalar} THEN json_extract_string({at}) END"
 
 
 def json_time(value: str, path: str) -> str:
@@ -110,7 +111,9 @@ PUSHED_LINES = rf"""lines AS (
     SELECT request_id, received_at,
         CASE WHEN json_type(data) = 'VARCHAR'
             THEN try(decode(from_base64(regexp_replace(data ->> '$', '\s', '', 'g')))) END AS line
-    FROM (SELECT *, json_extract({json_object("body")}, '$.message.data') AS data FROM push_requests)
+    FROM (
+        SELECT *, json_extract({json_object("body")}, '$.message.data') AS data FROM push_requests
+    )
 )"""
 
 # From ``lines``: all ``visits`` and all ``elements`` of their events, each with its verdict, and

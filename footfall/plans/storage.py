@@ -72,7 +72,8 @@ CLUSTERED_WRITE_SQL = f"SELECT {sql.SESSION_COLUMNS} FROM dw_sessions"
 
 def write_dead_letters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the raw files' rejects to a folder named for the run, and count them by reason."""
-    letters, run_id = DeadLetters(spark, output or scratch_folder(spark, "dead-letters")), new_run_id()
+    letters = DeadLetters(spark, output or scratch_folder(spark, "dead-letters"))
+    run_id = new_run_id()
     with staged(parse_visits(datasets.visit_lines(spark, data_dir), details=())) as visits:
         letters.write(routing.dead_letters(visits), run_id)
     by_reason = letters.read(run_id).groupBy("file_name", "level", "reason")

@@ -195,10 +195,12 @@ WITH {_MINUTES}
 SELECT window_end, page_views, recent / 30 AS baseline
 FROM (
     SELECT *, min(window_end) OVER () AS first_end,
-        sum(page_views) OVER (ORDER BY epoch(window_end) RANGE 1800 PRECEDING) - page_views AS recent
+        sum(page_views) OVER (ORDER BY epoch(window_end) RANGE 1800 PRECEDING) - page_views
+            AS recent
     FROM minutes
 )
-WHERE page_views >= 20 AND page_views * 10 > recent AND window_end >= first_end + INTERVAL 30 MINUTES
+WHERE page_views >= 20 AND page_views * 10 > recent
+    AND window_end >= first_end + INTERVAL 30 MINUTES
 """
 
 
@@ -255,7 +257,8 @@ additions AS (
     FROM valid_events WHERE event_type = 'add_item_to_cart' AND product_id IS NOT NULL
 )
 SELECT window_end,
-    (row_number() OVER (PARTITION BY window_end ORDER BY count(*) DESC, product_id))::INTEGER AS rank,
+    (row_number() OVER (PARTITION BY window_end ORDER BY count(*) DESC, product_id))::INTEGER
+        AS rank,
     product_id, count(*) AS cart_adds
 FROM additions GROUP BY window_end, product_id QUALIFY rank <= 5
 """
@@ -325,7 +328,8 @@ def stream_user_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_USER_TOTALS_UPSERT_SQL = f"""
 WITH {_PER_MESSAGE}
 SELECT user_id, count(*) AS visits, sum(viewed)::BIGINT AS page_views,
-    sum(carted)::BIGINT AS cart_adds, sum(bought)::BIGINT AS purchases, sum(spent)::DOUBLE AS revenue,
+    sum(carted)::BIGINT AS cart_adds, sum(bought)::BIGINT AS purchases,
+    sum(spent)::DOUBLE AS revenue,
     min(publish_time) AS first_seen, max(publish_time) AS last_seen,
     last(device_type ORDER BY publish_time, message_id) AS last_device
 FROM per_message GROUP BY ALL
@@ -339,10 +343,10 @@ def stream_new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_NEW_VS_RETURNING_SQL = f"""
-WITH {_PER_MESSAGE}
+WITH {_PER_MESSAGE},
+buyers AS (SELECT user_id FROM dw_sessions SEMI JOIN dw_purchases USING (session_key))
 SELECT date_trunc('hour', publish_time) AS hour,
-    CASE WHEN user_id IN (SELECT user_id FROM dw_sessions SEMI JOIN dw_purchases USING (session_key))
-        THEN 'buyer'
+    CASE WHEN user_id IN (FROM buyers) THEN 'buyer'
         WHEN user_id IN (SELECT user_id FROM dw_sessions) THEN 'returning' ELSE 'new' END AS status,
     count(*) AS visits, sum(viewed)::BIGINT AS page_views, sum(bought)::BIGINT AS purchases
 FROM per_message GROUP BY 1, 2

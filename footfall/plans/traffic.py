@@ -121,7 +121,9 @@ def peak_concurrent_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PEAK_CONCURRENT_VISITS_SQL = f"""
 WITH {sql.LAKE_EVENTS},
-spans AS (SELECT visit, min(timestamp) AS opens, max(timestamp) AS closes FROM lake_events GROUP BY 1),
+spans AS (
+    SELECT visit, min(timestamp) AS opens, max(timestamp) AS closes FROM lake_events GROUP BY 1
+),
 crowds AS (
     SELECT a.visit, a.opens, count(*) AS crowd
     FROM spans a JOIN spans b ON a.opens BETWEEN b.opens AND b.closes GROUP BY ALL

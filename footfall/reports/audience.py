@@ -63,6 +63,7 @@ def rolling_active_users(star: Star, spans: tuple[int, ...] = ACTIVE_SPANS) -> D
 def cohort_retention(star: Star) -> DataFrame:
     """Of the users first seen in each week, how many are active in each later one."""
     weeks_since = (F.datediff("week", "cohort_week") / 7).cast("int")
+    cohort_size = F.max("users").over(Window.partitionBy("cohort_week"))
     return (
         user_views(star, week_of("timestamp"))
         .groupBy("user_id")
@@ -70,7 +71,7 @@ def cohort_retention(star: Star) -> DataFrame:
         .select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
         .groupBy("cohort_week", weeks_since.alias("weeks_since"))
         .agg(F.count("*").alias("users"))
-        .withColumn("share", F.col("users") / F.max("users").over(Window.partitionBy("cohort_week")))
+        .withColumn("share", F.col("users") / cohort_size)
     )
 
 
@@ -133,7 +134,7 @@ def user_activity(star: Star) -> DataFrame:
 
 
 def user_statuses(star: Star) -> DataFrame:
-    """The ``status`` of each known user: ``buyer`` if any of their sessions bought, or ``returning``."""
+    """Each known user's ``status``: ``buyer`` if a session of theirs bought, else ``returning``."""
     has_bought = F.count("purchases") > 0
     return (
         star.sessions.select("session_key", "user_id")
@@ -152,14 +153,18 @@ def linked_user_groups(sessions: DataFrame) -> DataFrame:
     """
     named = sessions.where(F.col("user_id") != "")
     machine = F.unhex(F.sha2(F.concat_ws("@", "geolocation", "user_agent"), 256))
-    uses = (
+    uses = checkpointed(
         named.where((F.col("user_agent") != "") & is_readable_location(F.col("geolocation")))
         .select(machine.alias("machine"), "user_id")
         .distinct()
     )
-    first_users = uses.groupBy("machine").agg(F.min("user_id").alias("first"), F.count("*").alias("n"))
-    links = lookup(uses, first_users.where(F.col("n") > 1), "machine", "inner")
-    groups = connected_components(links.select("user_id", "first")).toDF("user_id", "group_id")
+    shared_machines = (
+        uses.groupBy("machine")
+        .agg(F.min("user_id").alias("least_user"), F.count("*").alias("users"))
+        .where(F.col("users") > 1)
+    )
+    links = lookup(uses, shared_machines, "machine", "inner").select("user_id", "least_user")
+    groups = connected_components(links).toDF("user_id", "group_id")
     sizes = groups.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     members = (
         named.select("user_id")

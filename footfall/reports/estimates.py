@@ -37,7 +37,8 @@ def unique_users(
 ) -> DataFrame:
     """Page views and estimated users per day, per month and in all, from daily summaries alone."""
     day = F.col("day").cast("string")
-    periods = {"day": day, "month": F.substring(day, 1, LABEL_LENGTHS["month"]), "all": F.lit("all")}
+    month = F.substring(day, 1, LABEL_LENGTHS["month"])
+    periods = {"day": day, "month": month, "all": F.lit("all")}
     return (
         summaries.where(F.col("day").between(first_day.isoformat(), last_day.isoformat()))
         .withColumns(periods)
@@ -73,7 +74,7 @@ def heavy_referrers(pageviews: DataFrame, min_share: float = 0.002) -> DataFrame
     counters = referred.groupBy(counter.alias("counter")).agg(F.count("*").alias("views"))
     total = counters.select(F.sum("views")).scalar()
     # At most 1 / min_share counters can hold such a share.
-    heavy = counters.select("counter", "views", total.alias("total_views")).where(_has_share(min_share))
+    heavy = counters.withColumn("total_views", total).where(_has_share(min_share))
     return (
         referred.join(F.broadcast(heavy.drop("views")), counter == F.col("counter"))
         .groupBy("referrer_url", "total_views")

@@ -48,7 +48,7 @@ def schema_census(lines: DataFrame) -> DataFrame:
                 pending.extend((f"{path}.{name}", child) for name, child in value.items())
             elif isinstance(value, list):
                 pending.extend((f"{path}[]", child) for child in value)
-        return Counter((path, type(value)) for path, value in pending)
+        return Counter((path, _JSON_TYPES[type(value)]) for path, value in pending)
 
     def count_shapes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -57,11 +57,11 @@ def schema_census(lines: DataFrame) -> DataFrame:
                 for (path, kind), times in shape_of(line).items():
                     occurrences[file_name, path, kind] += times
                     holders[file_name, path, kind] += 1
-            counts = [
-                (name, path.encode(errors="replace").decode(), _JSON_TYPES[kind], n, holders[name, path, kind])
-                for (name, path, kind), n in occurrences.items()
-            ]
-            yield pd.DataFrame(counts, columns=_CENSUS.names)
+            rows = [(*key, times, holders[key]) for key, times in occurrences.items()]
+            counts = pd.DataFrame(rows, columns=_CENSUS.names)
+            # JSON can spell half a surrogate pair, which UTF-8 cannot hold.
+            paths = counts["path"].map(lambda path: path.encode(errors="replace").decode())
+            yield counts.assign(path=paths)
 
     return (
         lines.select("file_name", "line")

@@ -61,7 +61,8 @@ def rows_by_key(star: Star) -> DataFrame:
     """Per session key, its number of rows in each table and the time of its last event."""
     names = dict(zip(star.tables, ("sessions", "page_views", "cart_adds", "purchases")))
     counts = [F.count_if(F.col("table_name") == table).alias(name) for table, name in names.items()]
-    return stacked(star.tables).groupBy("session_key").agg(*counts, F.max("timestamp").alias("last_event"))
+    last_event = F.max("timestamp").alias("last_event")
+    return stacked(star.tables).groupBy("session_key").agg(*counts, last_event)
 
 
 def before_and_after(before: DataFrame, after: DataFrame, *keys: str) -> DataFrame:
@@ -71,8 +72,9 @@ def before_and_after(before: DataFrame, after: DataFrame, *keys: str) -> DataFra
     """
     further = [name for name in after.columns if name not in (*keys, "row_count")]
     earlier = before.select(*keys, F.col("row_count").alias("rows_before"))
+    later = after.withColumnRenamed("row_count", "rows_after")
     return (
-        earlier.unionByName(after.withColumnRenamed("row_count", "rows_after"), allowMissingColumns=True)
+        earlier.unionByName(later, allowMissingColumns=True)
         .groupBy(*keys)
         .agg(*[F.zeroifnull(F.sum(n)).alias(n) for n in ("rows_before", "rows_after", *further)])
     )
@@ -84,9 +86,10 @@ def stream_totals(
     """What the main streaming job wrote to each output, by window, minute or hour."""
     one = F.lit(1).alias("total")
     hour = hour_of("timestamp").alias("period")
+    minutes = realtime_events.select("timestamp", "count").toDF("period", "total")
     outputs = {
         "archive": archive.select(F.col("window_start").alias("period"), one),
-        schemas.REALTIME_EVENTS: realtime_events.select("timestamp", "count").toDF("period", "total"),
+        schemas.REALTIME_EVENTS: minutes,
         **{name: events.select(hour, one) for name, events in star.event_tables.items()},
         schemas.SESSIONS: star.sessions.select(one),
         schemas.DEAD_LETTERS: dead_letters.select(one),

@@ -10,7 +10,7 @@ from footfall.functions.binding import let
 from footfall.functions.counts import length_or_zero
 from footfall.functions.events import count_events, events_of, first_time, last_time
 from footfall.functions.times import micros, micros_between, seconds_between, window_start
-from footfall.operators.joins import Dimension, lookup
+from footfall.operators.joins import lookup
 from footfall.operators.ordered import exact_medians, with_neighbours
 from footfall.operators.star import COUNT_NAMES, Star, counts_per_key, unique_sessions
 from footfall.runtime import checkpointed
@@ -102,13 +102,12 @@ def conversion_funnel(star: Star) -> DataFrame:
         .join(counts_per_key(star.cart_adds, "cart_adds"), "session_key", "left")
     )
     with_carts = sessions.where(F.col("cart_adds") > 0).select("session_key", "viewed_at")
-    carted = _next_step(star.cart_adds, Dimension(with_carts, "session_key"), "viewed_at", "carted_at")
-    carted = Dimension(carted, "session_key")
+    carted = checkpointed(_next_step(star.cart_adds, with_carts, "viewed_at", "carted_at"))
     purchased = _next_step(star.purchases, carted, "carted_at", "purchased_at")
     progress = checkpointed(
-        sessions.join(carted.rows.join(purchased, "session_key", "left"), "session_key", "left").drop(
-            "session_key"
-        )
+        sessions.join(carted, "session_key", "left")
+        .join(purchased, "session_key", "left")
+        .drop("session_key")
     )
     durations = progress.withColumn("micros", micros_between("viewed_at", "purchased_at"))
     return (
@@ -162,10 +161,10 @@ def resessionize_by_inactivity(star: Star, gap: timedelta = INACTIVITY) -> DataF
     )
 
 
-def _next_step(events: DataFrame, reached: Dimension, since: str, name: str) -> DataFrame:
+def _next_step(events: DataFrame, reached: DataFrame, since: str, name: str) -> DataFrame:
     """Per session, the time of its first event at or after the step before."""
     return (
-        reached.join(events, "inner")
+        lookup(events, reached, "session_key", "inner")
         .where(F.col("timestamp") >= F.col(since))
         .groupBy("session_key")
         .agg(F.min("timestamp").alias(name))

@@ -32,13 +32,15 @@ _MOVE = record(src=TEXT, dst=TEXT, count=INTEGER, buys=INTEGER)
 
 def page_rank(pageviews: DataFrame, damping: float = 0.85) -> DataFrame:
     """The PageRank of every URL, on the site or off it, with each click as one link."""
-    return graph.page_rank(_clicks(pageviews).groupBy("src", "dst").count(), damping).toDF("url", "score")
+    links = _clicks(pageviews).groupBy("src", "dst").count()
+    return graph.page_rank(links, damping).toDF("url", "score")
 
 
 def click_depth(pageviews: DataFrame, start: str) -> DataFrame:
     """The fewest observed clicks from ``start`` to each viewed page, null if none lead there."""
-    pages = pageviews.where(F.col("page_url") != "").select(F.col("page_url").alias("url")).distinct()
-    return pages.join(graph.distances(_clicks(pageviews), start).toDF("url", "depth"), "url", "left")
+    pages = pageviews.select(F.col("page_url").alias("url")).where(F.col("url") != "").distinct()
+    depths = graph.distances(_clicks(pageviews), start).toDF("url", "depth")
+    return pages.join(depths, "url", "left")
 
 
 def page_conversion_chance(visits: DataFrame, steps: int = 20) -> DataFrame:
@@ -52,16 +54,19 @@ def page_conversion_chance(visits: DataFrame, steps: int = 20) -> DataFrame:
         event_fields("event_type", "page_url"), 1, F.coalesce(first_purchase, F.array_size(types))
     )
     path = F.filter(before_buying, lambda e: e["event_type"] == PAGE_VIEW)["page_url"]
+    ends_in_purchase = F.col("bought") & F.col("dst").isNull()
     moves = (
-        visits.select(F.array_compact(path).alias("path"), first_purchase.isNotNull().alias("bought"))
+        visits.withColumns({"path": F.array_compact(path), "bought": first_purchase.isNotNull()})
         .select("bought", F.inline(_consecutive(F.col("path"))))
         .groupBy("src", "dst")
-        .agg(F.count("*").alias("count"), F.count_if(F.col("bought") & F.isnull("dst")).alias("buys"))
+        .agg(F.count("*").alias("count"), F.count_if(ends_in_purchase).alias("buys"))
     )
     states, edges = _chain(moves)
     first_step = states.select("node", F.col("buy_now").alias("chance"))
     chances = graph.propagate(edges, first_step, [_chance_to_buy()], steps - 1)
-    return states.join(chances, "node").select("node", "leaving", "chance").toDF("url", "views", "chance")
+    return states.join(chances, "node").select(
+        F.col("node").alias("url"), F.col("leaving").alias("views"), "chance"
+    )
 
 
 def source_removal_effects(visits: DataFrame) -> DataFrame:
@@ -114,7 +119,8 @@ def _chain(moves: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _chance_to_buy() -> Column:
     """Aggregate over a state's backward edges: its chance to buy, given one more step."""
-    return F.sum(F.col("weight") * F.when(F.col("is_loop"), 1.0).otherwise(F.col("chance"))).alias("chance")
+    after_the_step = F.when(F.col("is_loop"), 1.0).otherwise(F.col("chance"))
+    return F.sum(F.col("weight") * after_the_step).alias("chance")
 
 
 def _journey_moves(visits: DataFrame) -> DataFrame:
@@ -196,4 +202,4 @@ def _without_each_by_joins(edges: DataFrame, sources: DataFrame) -> DataFrame:
     )
     is_allowed = F.col("target") != F.col("removed")
     ended = graph.propagate(forward, start, updates, sends=is_allowed, lane="removed")
-    return ended.groupBy(F.col("removed").alias("node")).agg(F.sum("bought").alias("chance_without"))
+    return ended.groupBy("removed").sum("bought").toDF("node", "chance_without")

@@ -94,7 +94,8 @@ def frequent_page_sequences(
     paths = visits.select(F.transform(pages, lambda page: F.array(page)).alias("sequence"))
     paths = checkpointed(paths.where(F.array_size("sequence") > 0))
     total = paths.count()
-    miner = PrefixSpan(minSupport=_min_support(total, min_visits, one_in), maxPatternLength=max_pages)
+    support = _min_support(total, min_visits, one_in)
+    miner = PrefixSpan(minSupport=support, maxPatternLength=max_pages)
     return (
         miner.findFrequentSequentialPatterns(paths)
         .where((F.array_size("sequence") > 1) & (F.col("freq") >= min_visits))
@@ -121,7 +122,7 @@ def _best_with_wide_baskets(shared: DataFrame, wide: DataFrame, top: int) -> Dat
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tallies = defaultdict(Counter)
         for batch in batches:
-            for owners, partners, copies in zip(batch["owners"], batch["partners"], batch["copies"]):
+            for _, owners, partners, copies in batch.itertuples(index=False):
                 counts = dict.fromkeys(partners, copies)
                 for product in owners:
                     tallies[product].update(counts)
@@ -132,14 +133,17 @@ def _best_with_wide_baskets(shared: DataFrame, wide: DataFrame, top: int) -> Dat
             winners.extend((product, *entry) for entry in best)
         yield pd.DataFrame(winners, columns=["product_id", "other_id", "baskets"])
 
-    copies = wide.withColumn("shard", F.explode(F.array_distinct(F.transform("products", shard_of)))).select(
+    its_shards = F.array_distinct(F.transform("products", shard_of))
+    whole = wide.withColumn("shard", F.explode(its_shards)).select(
         "shard",
         F.filter("products", lambda product: shard_of(product) == F.col("shard")).alias("owners"),
         F.col("products").alias("partners"),
         "copies",
     )
-    counted = shared.select(shard_of("product_id"), F.array("product_id"), F.array("other_id"), "baskets")
-    return copies.union(counted).repartition(shards, "shard").mapInPandas(tally, shared.schema)
+    counted = shared.select(
+        shard_of(F.col("product_id")), F.array("product_id"), F.array("other_id"), "baskets"
+    )
+    return whole.union(counted).repartition(shards, "shard").mapInPandas(tally, shared.schema)
 
 
 def _min_support(total: int, at_least: int, one_in: int) -> float:

@@ -100,13 +100,14 @@ def product_price_history(cart_adds: DataFrame) -> DataFrame:
         .agg(F.min("price").alias("price"))
     )
     price = F.col("price")
-    changes = with_neighbours(observations, ["product_id"], ["timestamp"], ["timestamp", "price"]).select(
-        *observations.columns,
-        F.when(~price.eqNullSafe(F.col("previous.price")), F.col("timestamp")).alias("starts"),
-        F.when(price != F.col("next.price"), F.col("next.timestamp")).alias("ends"),
+    in_order = with_neighbours(observations, ["product_id"], ["timestamp"], ["timestamp", "price"])
+    starts = F.when(~price.eqNullSafe(F.col("previous.price")), F.col("timestamp"))
+    ends = F.when(price != F.col("next.price"), F.col("next.timestamp"))
+    changes = checkpointed(
+        in_order.select(*observations.columns, starts.alias("starts"), ends.alias("ends"))
     )
     return (
-        with_running_max(checkpointed(changes), ["product_id"], "timestamp", F.col("starts"), "valid_from")
+        with_running_max(changes, ["product_id"], "timestamp", F.col("starts"), "valid_from")
         .groupBy("product_id", "valid_from")
         .agg(
             F.max("ends").alias("valid_to"),
@@ -142,6 +143,7 @@ def purchase_attribution(
 ) -> DataFrame:
     """Credit each purchase to the last outside site that sent its user, in any session."""
     users = Dimension(unique_sessions(star.sessions, "user_id"), "session_key")
+    # Most referrers are the shop's own pages, and a plain prefix rules those out cheaply.
     own_pages = F.col("referrer_url").startswith(f"https://{own_host}/")
     outside = (
         star.pageviews.where(F.col("timestamp").isNotNull() & ~own_pages)
@@ -149,7 +151,8 @@ def purchase_attribution(
         .where(F.col("source") != own_host.lower())
     )
     touches = users.join(checkpointed(outside), "inner").drop("session_key")
-    orders = checkpointed(users.join(star.purchases.distinct()).select("user_id", "timestamp", "amount"))
+    orders = users.join(star.purchases.distinct())
+    orders = checkpointed(orders.select("user_id", "timestamp", "amount"))
     traceable = F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()
     return (
         as_of(orders.where(traceable), touches, ["user_id"], "timestamp", within)

@@ -116,8 +116,9 @@ def peak_concurrent_visits(visits: DataFrame) -> DataFrame:
     def change(instant: Column, step: int) -> Column:
         return F.struct(instant.alias("instant"), F.lit(step).alias("step"))
 
+    opening, closing = change(first_time(), 1), change(last_time() + MICROSECOND, -1)
     changes = (
-        visits.select(F.inline(F.array(change(first_time(), 1), change(last_time() + MICROSECOND, -1))))
+        visits.select(F.inline(F.array(opening, closing)))
         .where(F.col("instant").isNotNull())
         .groupBy("instant")
         .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("opened"))

@@ -48,18 +48,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def saved(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as the whole content of a Parquet folder, and read them back."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 class Stage:
     """Rows kept in a scratch folder of their own, for a job that reads them more than once."""
 
     def __init__(self, rows: DataFrame):
         self._path = scratch_folder(rows.sparkSession, "stage")
-        self.rows = saved(rows, self._path)
+        rows.write.parquet(self._path)
+        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self._path)
 
     @property
     def path(self) -> str:

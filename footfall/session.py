@@ -22,7 +22,11 @@ def get_session(name: str) -> SparkSession:
     """The running session as it is, or else a new one with the defaults above."""
     if running := SparkSession.getActiveSession():
         return running
-    spark = SparkSession.builder.appName(name).getOrCreate()
+    spark = (
+        SparkSession.builder.appName(name)
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
     for setting, value in DEFAULTS.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)

@@ -26,10 +26,11 @@ class DeadLetters:
 
     def read(self, run_id: str | None = None) -> DataFrame:
         """The dead letters of one run, or of all runs."""
-        reader = self.spark.read.schema(DEAD_LETTER).options(mode="FAILFAST", recursiveFileLookup=True)
+        reader = self.spark.read.schema(DEAD_LETTER).option("mode", "FAILFAST")
         if run_id is not None:
             return reader.json(f"{self.root}/{run_id}")
-        return reader.json([self.root] if fs.exists(self.spark, self.root) else [])
+        paths = [self.root] if fs.exists(self.spark, self.root) else []
+        return reader.json(paths, recursiveFileLookup=True)
 
     def runs(self) -> list[str]:
         return fs.names_in(self.spark, self.root)

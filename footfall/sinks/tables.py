@@ -115,7 +115,8 @@ class Table:
 
     def check_schema(self, schema: StructType) -> None:
         """Raise :class:`TableMismatch` unless ``schema`` has this table's columns, in any order."""
-        own, other = ({field.simpleString() for field in fields} for fields in (self.schema, schema))
+        own = {field.simpleString() for field in self.schema}
+        other = {field.simpleString() for field in schema}
         if own != other:
             raise TableMismatch(
                 f"{self.path} has columns {sorted(own - other)} in place of {sorted(other - own)}"
@@ -186,8 +187,11 @@ class Table:
             table._write_all(staged.to(columns))
         else:
             period = F.col(table.layout.grain)
-            parts = {label: staged.where(period == label).to(columns) for label in plan["periods"]}
-            concurrently(spark, [partial(table._write_period, parts[label], label) for label in parts])
+            writes = [
+                partial(table._write_period, staged.where(period == label).to(columns), label)
+                for label in plan["periods"]
+            ]
+            concurrently(spark, writes)
         table._settle()
 
     def describe(self) -> None:
@@ -209,15 +213,16 @@ class Table:
         paths = [self.path] if self.exists() else []
         if self.layout.grain and (first_day or last_day):
             length = LABEL_LENGTHS[self.layout.grain]
-            first, last = f"{first_day or date.min}T00"[:length], f"{last_day or date.max}T23"[:length]
-            paths = [self._period_folder(period) for period in self.periods() if first <= period <= last]
+            first = f"{first_day or date.min}T00"[:length]
+            last = f"{last_day or date.max}T23"[:length]
+            paths = [self._period_folder(p) for p in self.periods() if first <= p <= last]
         if not paths:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
     def _require_settled(self) -> None:
         if fs.read_text(self.spark, _plan_file(self.path)):
-            raise UnfinishedRewrite(f"{self.path} is being rewritten; if that job died, run it again")
+            raise UnfinishedRewrite(f"{self.path} is being rewritten; if that job died, rerun it")
 
     def _settle(self) -> None:
         if fs.exists(self.spark, _plan_file(self.path)):
@@ -237,7 +242,8 @@ class Table:
 
     def _write_period(self, rows: DataFrame, period: str) -> None:
         # Within its folder, a period is a table without time partitions.
-        inside = Table(self.spark, self._period_folder(period), self.schema, Layout(None, self.layout.cluster_by))
+        layout = Layout(cluster_by=self.layout.cluster_by)
+        inside = Table(self.spark, self._period_folder(period), self.schema, layout)
         inside._writer(rows, BASE_LOAD).partitionBy(LOAD_ID).parquet(inside.path)
 
     def _period_folder(self, period: str) -> str:

@@ -45,7 +45,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watch_visit_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream that yields each ``*.jsonl`` file once. Pass its batches to :func:`located_lines`."""
+    """A stream that yields each ``*.jsonl`` file once, in batches for :func:`located_lines`."""
     # By default the source overlooks a new file that was last changed a week before the newest.
     reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.text(folder, pathGlobFilter=_VISIT_FILES).select("value", "_metadata")

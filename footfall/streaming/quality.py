@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from footfall.functions.events import event_values
 from footfall.operators import routing
 from footfall.operators.parsing import is_valid
+from footfall.schemas import DEAD_LETTERS
 from footfall.sinks.dead_letters import DeadLetters
 from footfall.sinks.tables import Table
-from footfall.schemas import DEAD_LETTERS
 from footfall.streaming.runner import StreamJob, windows
 from footfall.streaming.visits import parsed_messages
 
@@ -47,7 +47,7 @@ def outcomes(visits: DataFrame) -> DataFrame:
         return F.struct(F.lit(level).alias("level"), verdict.alias("outcome"))
 
     own = F.array(outcome(routing.SESSION_LEVEL, F.col("reason")))
-    events = F.transform(event_values("reason"), lambda reason: outcome(routing.EVENT_LEVEL, reason))
+    events = F.transform(event_values("reason"), lambda why: outcome(routing.EVENT_LEVEL, why))
     records = F.when(is_valid(), F.concat(own, events)).otherwise(own)
     return visits.select("publish_time", F.inline(records))
 

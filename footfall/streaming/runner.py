@@ -44,7 +44,9 @@ def interval(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
-def windows(length: timedelta, every: timedelta | None = None, time: str = "publish_time") -> Column:
+def windows(
+    length: timedelta, every: timedelta | None = None, time: str = "publish_time"
+) -> Column:
     """Epoch-aligned windows to group by, end excluded. They tumble unless ``every`` is given."""
     return F.window(time, interval(length), interval(every or length))
 
@@ -121,10 +123,12 @@ class StreamJob:
         """Add an output. While following the feed it runs ``every`` so often, if that is given."""
         if name in self._outputs:
             raise BadArgument(f"The job has an output named {name} already")
-        writer = writer.queryName(f"{name}-{self.id}")
-        self._outputs[name] = writer.option("checkpointLocation", f"{self.checkpoint}/{name}"), every
+        writer = writer.option("checkpointLocation", f"{self.checkpoint}/{name}")
+        self._outputs[name] = writer.queryName(f"{name}-{self.id}"), every
 
-    def on_raw_batch(self, name: str, rows: DataFrame, handle: Handler, mode: str = "append") -> None:
+    def on_raw_batch(
+        self, name: str, rows: DataFrame, handle: Handler, mode: str = "append"
+    ) -> None:
         """Add an output that hands every micro-batch to ``handle``.
 
         A batch counts as done only when ``handle`` returns, and is replayed otherwise.
@@ -191,7 +195,7 @@ class StreamJob:
 
     def _refuse_if_drained(self) -> None:
         if self._is_drained():
-            raise JobDrained(f"The job at {self.checkpoint} was drained; start with a new checkpoint")
+            raise JobDrained(f"The job at {self.checkpoint} was drained; use a new checkpoint")
 
     def _run(self, every: timedelta | None) -> None:
         queries = []

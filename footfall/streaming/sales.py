@@ -24,7 +24,12 @@ RECOVERY_WAIT = timedelta(hours=2)
 
 _ORDER_KEY = ["session_key", "order_id"]
 _ORDER = record(
-    session_key=TEXT, order_id=TEXT, window_end=TIME, publish_time=TIME, amount=NUMBER, units=INTEGER
+    session_key=TEXT,
+    order_id=TEXT,
+    window_end=TIME,
+    publish_time=TIME,
+    amount=NUMBER,
+    units=INTEGER,
 )
 _SALES = record(window_end=TIME, order_count=INTEGER, revenue=NUMBER, units=INTEGER)
 _BOUGHT = record(user_id=TEXT, product_id=TEXT, publish_time=TIME)
@@ -61,7 +66,10 @@ def report_sales(job: StreamJob, messages: DataFrame, folder: str) -> Table:
                 money.total(money.cents(F.col("amount"))).alias("revenue"),
                 sum_or_zero("units").alias("units"),
             )
-            writes = [partial(t.append, rows, batch.load_id) for t, rows in ((orders, new), (sales, totals))]
+            writes = [
+                partial(orders.append, new, batch.load_id),
+                partial(sales.append, totals, batch.load_id),
+            ]
             concurrently(job.spark, writes)
 
     job.on_batch("sales", firsts_per_window, write)
@@ -95,7 +103,10 @@ def track_cart_recovery(job: StreamJob, messages: DataFrame, folder: str) -> Tab
         job.spark, f"{folder}/bought_products", _BOUGHT, Layout("day", time_column="publish_time")
     )
     outcomes = Table(
-        job.spark, f"{folder}/cart_outcomes", _CART_OUTCOME, Layout("day", time_column="abandoned_at")
+        job.spark,
+        f"{folder}/cart_outcomes",
+        _CART_OUTCOME,
+        Layout("day", time_column="abandoned_at"),
     )
     is_bought, published = F.col("is_bought"), F.col("publish_time")
     signals = (

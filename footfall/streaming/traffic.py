@@ -133,17 +133,18 @@ def raise_traffic_alerts(job: StreamJob, messages: DataFrame, folder: str) -> Ta
     history = Table(job.spark, f"{folder}/traffic_minutes", minutes.schema, _BY_DAY)
     alerts = Table(job.spark, f"{folder}/traffic_alerts", _ALERT, _BY_DAY)
 
-    def judge(closed: DataFrame, batch: Batch) -> None:
+    def alert(closed: DataFrame, batch: Batch) -> None:
         history.append(closed, batch.load_id)
         end = F.unix_seconds("window_end")
-        first, last = (datetime.fromtimestamp(t, UTC) for t in closed.agg(F.min(end), F.max(end)).first())
+        extent = closed.agg(F.min(end), F.max(end)).first()
+        first, last = (datetime.fromtimestamp(seconds, UTC) for seconds in extent)
+        started = datetime.fromisoformat(job.remembered("first-minute", first.isoformat))
         span = BASELINE_MINUTES * MINUTE
-        warmed_up = datetime.fromisoformat(job.remembered("first-minute", first.isoformat)) + span
+        is_due = F.col("window_end").between(max(first, started + span), last)
         recent = history.read((first - span).date(), last.date())
-        jumps = traffic_jumps(recent).where(F.col("window_end").between(max(first, warmed_up), last))
-        alerts.append(jumps, batch.load_id)
+        alerts.append(traffic_jumps(recent).where(is_due), batch.load_id)
 
-    job.on_batch("traffic_alerts", minutes, judge)
+    job.on_batch("traffic_alerts", minutes, alert)
     return alerts
 
 
@@ -157,6 +158,7 @@ def traffic_jumps(minutes: DataFrame) -> DataFrame:
             F.sum(F.when(ahead == 0, views)).alias("page_views"),
             F.sum(F.when(ahead > 0, views).otherwise(0)).alias("before"),
         )
-        .where((views >= ALERT_MIN_VIEWS) & (views * BASELINE_MINUTES > ALERT_FACTOR * F.col("before")))
+        .where(views >= ALERT_MIN_VIEWS)
+        .where(views * BASELINE_MINUTES > ALERT_FACTOR * F.col("before"))
         .select("window_end", "page_views", (F.col("before") / BASELINE_MINUTES).alias("baseline"))
     )

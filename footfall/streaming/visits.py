@@ -28,7 +28,7 @@ def valid_events(messages: DataFrame, event_type: str, *details: str) -> DataFra
 
 
 def valid_visits(messages: DataFrame, *details: str) -> DataFrame:
-    """The valid visits, with ``page_views``, ``cart_adds`` and ``purchases``: their valid events."""
+    """The valid visits, with counts of valid ``page_views``, ``cart_adds``, ``purchases``."""
     counts = {name: count_valid_events(event_type) for event_type, name in COUNT_NAMES.items()}
     return parsed_messages(messages, *details).where(is_valid()).withColumns(counts)
 

@@ -26,7 +26,13 @@ PAGES = [
     "",
     None,
 ]
-REFERRERS = [*PAGES, "https://Find.example:8443/q", "http://find.example", "a://mail.example?x", "://"]
+REFERRERS = [
+    *PAGES,
+    "https://Find.example:8443/q",
+    "http://find.example",
+    "a://mail.example?x",
+    "://",
+]
 PRODUCTS = ["P-1", "P-2", "P-3", "p-1", "", None]
 NAMES = [None, "Others", "Café", "Cafe\u0301", *(f"Name {n}" for n in range(14))]
 CATEGORIES = ["hardware", "software", "Hardware", "", None]
@@ -88,7 +94,10 @@ class _Maker(random.Random):
         }
 
     def event(self, timestamp) -> dict:
-        kinds = [("page_view", self.view)] * 2 + [("add_item_to_cart", self.item), ("purchase", self.order)]
+        kinds = [("page_view", self.view)] * 2 + [
+            ("add_item_to_cart", self.item),
+            ("purchase", self.order),
+        ]
         event_type, details = self.choice(kinds)
         event_type = self.mostly(event_type, None, "Page_View", "signup")
         return event(event_type, timestamp, **{**self.mostly({}, self.order()), **details()})
@@ -100,7 +109,9 @@ class _Maker(random.Random):
         return rows + self.choices(rows, k=len(rows) // 5)
 
     def star(self) -> dict[str, list]:
-        sessions = [{"session_key": key_of(row), **row} for row in (self.session() for _ in range(60))]
+        sessions = [
+            {"session_key": key_of(row), **row} for row in (self.session() for _ in range(60))
+        ]
         keys = [row["session_key"] for row in sessions[:50]] + ["orphan"]
 
         def events(details, count: int) -> list[dict]:
@@ -111,7 +122,11 @@ class _Maker(random.Random):
             return self.with_copies(rows)
 
         burst = [
-            {"session_key": key, "timestamp": self.near(at(DAYS[1]), [14, 14.5, 15, 15.5]), **self.view()}
+            {
+                "session_key": key,
+                "timestamp": self.near(at(DAYS[1]), [14, 14.5, 15, 15.5]),
+                **self.view(),
+            }
             for key in keys[:3]
             for _ in range(40)
         ]
@@ -153,22 +168,45 @@ class _Maker(random.Random):
 
     def sent_visit(self, time: datetime | None, events: int = 6) -> str:
         around = [-61, -60, -1, 0, 10, 11]
-        sent = [self.sent_event(time and self.near(time, around)) for _ in range(self.randrange(events))]
+        sent = [
+            self.sent_event(time and self.near(time, around)) for _ in range(self.randrange(events))
+        ]
         good = {**self.session(), "events": sent, **self.mostly({}, {"client": {"build": 41}})}
         text, name = text_of(good), self.choice(list(good))
-        broken = ["", " ", "null", text[:-1], f"[{text}]", f"{text} EOF", text * 2, text.replace('"', "'")]
+        broken = [
+            "",
+            " ",
+            "null",
+            text[:-1],
+            f"[{text}]",
+            f"{text} EOF",
+            text * 2,
+            text.replace('"', "'"),
+        ]
         changed = {**good, name: self.choice([None, 7, {}, "none"])}
-        return text_of(self.mostly(text, self.choice(broken), without(good, name), changed, f" {text}\t"))
+        return text_of(
+            self.mostly(text, self.choice(broken), without(good, name), changed, f" {text}\t")
+        )
 
     def feeds(self) -> dict[str, list]:
-        files = ["a.jsonl", "a.jsonl", "b c+d%.jsonl", "b.jsonl", "c.jsonl", "stray.JSONL", "d.jsonl.tmp"]
+        files = [
+            "a.jsonl",
+            "a.jsonl",
+            "b c+d%.jsonl",
+            "b.jsonl",
+            "c.jsonl",
+            "stray.JSONL",
+            "d.jsonl.tmp",
+        ]
         texts = self.with_copies([self.sent_visit(self.time()) for _ in range(150)])
         by_file = {name: [] for name in files}
         for text in texts:
             by_file[self.choice(files)].append(text)
         messages, requests = [], []
         for number in range(200):
-            published = self.near(FEED_START, [0, 1, 5, 15, 29, 30, 60, 90, 120, 121, 180, 240, 300])
+            published = self.near(
+                FEED_START, [0, 1, 5, 15, 29, 30, 60, 90, 120, 121, 180, 240, 300]
+            )
             text = self.sent_visit(published, events=12)
             data = self.mostly(text, b"\xff" + text.encode(), text.replace(", ", ",\r\n"))
             messages.append((number, published, bytes_of(data)))
@@ -176,10 +214,14 @@ class _Maker(random.Random):
             body = envelope(data, **self.mostly(header, {}, {**header, "messageId": 7}))
             unusable = [body[:-2], '{"ping": true}', '{"message": {"data": null}}']
             folded, not_base64 = body.replace("eyJ", "ey\\nJ", 1), body.replace("eyJ", "%%J", 1)
-            requests.append((number, self.near(published), self.mostly(body, *unusable, folded, not_base64)))
+            requests.append(
+                (number, self.near(published), self.mostly(body, *unusable, folded, not_base64))
+            )
         return {
             "visit_lines": [
-                (name, n, text) for name, texts in by_file.items() for n, text in enumerate(texts, 1)
+                (name, n, text)
+                for name, texts in by_file.items()
+                for n, text in enumerate(texts, 1)
             ],
             "topic_messages": self.with_copies(messages),
             "push_requests": requests,

@@ -56,13 +56,17 @@ def cart_add(timestamp="2024-07-31T12:00:00", **changes) -> dict:
     return event("add_item_to_cart", timestamp, **item(**changes))
 
 
-def purchase(timestamp="2024-07-31T12:00:00", order_id="ORD-1", amount=699.99 * 6, items=None) -> dict:
+def purchase(
+    timestamp="2024-07-31T12:00:00", order_id="ORD-1", amount=699.99 * 6, items=None
+) -> dict:
     items = [item()] if items is None else items
-    return event("purchase", timestamp, order_id=order_id, amount=amount, currency="USD", items=items)
+    return event(
+        "purchase", timestamp, order_id=order_id, amount=amount, currency="USD", items=items
+    )
 
 
 def visit(**changes) -> dict:
-    """A valid visit. By default it has two page views, a cart addition and, a month on, a purchase."""
+    """A valid visit: two page views and a cart addition in July, and a purchase in August."""
     return {
         "session_id": "SID-1234",
         "user_id": "UID-5678",

@@ -54,7 +54,8 @@ def test_the_other_loads_and_merges(spark, site, run):
     run("upsert-sessions --source @raw --table @unique --dead-letters @dead_letters")
     run("merge-orders --source @raw --table @orders --quarantine @quarantine --load-id first")
     tables = ["unchecked/sessions", "warehouse/sessions", "unique", "orders"]
-    assert [Table.open(spark, f"{site.root}/{name}").read().count() for name in tables] == [2, 2, 1, 1]
+    counts = [Table.open(spark, f"{site.root}/{name}").read().count() for name in tables]
+    assert counts == [2, 2, 1, 1]
 
 
 def test_streams(spark, site, run):
@@ -67,7 +68,9 @@ def test_streams(spark, site, run):
     run(monitor, status=1)
     run(f"{monitor} --warehouse @warehouse")
     assert KeyedTable.open(spark, f"{site.output}/user_totals").read().count() == 1
-    assert_rows(Table.open(spark, f"{site.output}/new_vs_returning").read().select("status"), [("buyer",)])
+    assert_rows(
+        Table.open(spark, f"{site.output}/new_vs_returning").read().select("status"), [("buyer",)]
+    )
     assert (site.counts(), site.warehouse.realtime_events.read().count()) == ([2, 4, 2, 2], 1)
 
 
@@ -88,7 +91,9 @@ def test_reports_and_exports(spark, site, run, capsys):
     Path(site.root, "salt").write_text("made up for this test\n")
     run("export-sessions --warehouse @warehouse --salt-file @salt --output @shared")
     run("export-sample --lake @lake --output @sample --rate 1")
-    saved = [spark.read.parquet(f"{site.root}/{name}").count() for name in ("events", "shared", "sample")]
+    saved = [
+        spark.read.parquet(f"{site.root}/{name}").count() for name in ("events", "shared", "sample")
+    ]
     assert saved == [3, 1, 1]
     run("query customer_rfm --data @ --set before=2024-09-01")
     assert "4199.94" in capsys.readouterr().out

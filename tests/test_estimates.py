@@ -29,7 +29,9 @@ def test_unique_users(spark, datasets, dataset):
             unnest(['%Y-%m-%d', '%Y-%m', 'all']) AS pattern FROM ({USER_VIEWS})) GROUP BY ALL""",
         datasets[dataset],
     )
-    assert_last_column_is_close(rows(estimates.approx_unique_users(spark, datasets[dataset])), exact)
+    assert_last_column_is_close(
+        rows(estimates.approx_unique_users(spark, datasets[dataset])), exact
+    )
 
 
 def test_daily_summaries_answer_any_range_of_days(spark, datasets):
@@ -53,7 +55,9 @@ def test_active_users_on_the_stream(spark, datasets, dataset):
         ) GROUP BY ALL""",
         datasets[dataset],
     )
-    assert_last_column_is_close(rows(streams.stream_approx_active_users(spark, datasets[dataset])), exact)
+    assert_last_column_is_close(
+        rows(streams.stream_approx_active_users(spark, datasets[dataset])), exact
+    )
 
 
 @DATASETS
@@ -92,6 +96,8 @@ def test_large_audiences_overlap_within_the_sketches_error(spark):
         keys = spark.range(first, last).select(F.col("id").cast("string").alias("session_key"))
         return keys.withColumn("page_url", F.lit(url))
 
-    [(_, _, either, both)] = rows(audience_overlap(views("a", 0, 600_000).union(views("b", 400_000, 10**6))))
+    [(_, _, either, both)] = rows(
+        audience_overlap(views("a", 0, 600_000).union(views("b", 400_000, 10**6)))
+    )
     assert either == pytest.approx(10**6, rel=0.02)
     assert both == pytest.approx(200_000, abs=10_000)

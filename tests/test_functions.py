@@ -50,7 +50,16 @@ def test_locations_are_read_by_their_digits(spark):
         "-0.0,007": [0, 7],
         "89.99999999999999999999,-1.00000000000000000001": [89, -2],
         **dict.fromkeys(
-            ["90.00000000000000000001,0", "0,181", "1.,2", "+1,2", "1e1,2", "1,2\n", "NaN,NaN", None],
+            [
+                "90.00000000000000000001,0",
+                "0,181",
+                "1.,2",
+                "+1,2",
+                "1e1,2",
+                "1,2\n",
+                "NaN,NaN",
+                None,
+            ],
             [None, None],
         ),
     }
@@ -59,7 +68,9 @@ def test_locations_are_read_by_their_digits(spark):
 
 def test_periods_are_in_utc_on_both_sides_of_the_epoch(spark):
     late, early = at("1969-12-31T23:59:59.999999"), at("2025-03-01T00:00:00")
-    assert_maps(spark, times.day_of, "timestamp", {late: late.date(), early: early.date(), None: None})
+    assert_maps(
+        spark, times.day_of, "timestamp", {late: late.date(), early: early.date(), None: None}
+    )
     assert_maps(spark, times.week_of, "timestamp", {early: date(2025, 2, 24)})
     assert_maps(spark, times.month_of, "timestamp", {late: "1969-12", early: "2025-03"})
     assert_maps(spark, lambda t: times.period_of(t, "hour"), "timestamp", {late: "1969-12-31T23"})
@@ -70,7 +81,9 @@ def test_periods_are_in_utc_on_both_sides_of_the_epoch(spark):
 def test_a_null_id_gives_a_null_key_and_not_a_wrong_one(spark):
     whole = {"session_id": "é", "user_id": "", "device_type": "a:b"}
     sessions = frame(
-        spark, [whole, {**whole, "user_id": None}], "session_id string, user_id string, device_type string"
+        spark,
+        [whole, {**whole, "user_id": None}],
+        "session_id string, user_id string, device_type string",
     )
     assert rows(sessions.select(keys.session_key(), keys.session_key("sha1"))) == [
         (key_of(whole), key_of(whole, "sha1")),

@@ -29,7 +29,9 @@ from tests.compare import assert_rows, records, rows
 
 
 def test_batch_load_accounts_for_every_line_and_event(site):
-    site.add_file("a.jsonl", visit(), "{", visit(events=[page_view(), 5]), b"\xff", visit(user_id=7))
+    site.add_file(
+        "a.jsonl", visit(), "{", visit(events=[page_view(), 5]), b"\xff", visit(user_id=7)
+    )
     run_id = site.batch_load()
     assert site.counts() == [2, 3, 1, 1]
     assert site.visits.read().count() == 3
@@ -76,7 +78,9 @@ def test_one_changed_layout_protects_all_tables_unless_forced(spark, site):
 
 
 def test_both_declared_loads_fill_the_lake_alike(spark, site):
-    site.add_file("a.jsonl", visit(), {}, "[{}]", visit(user_id=7, events=[{}, 5, cart_add(price="1")]))
+    site.add_file(
+        "a.jsonl", visit(), {}, "[{}]", visit(user_id=7, events=[{}, 5, cart_add(price="1")])
+    )
     site.batch_load()
     validated = rows(site.visits.read())
     assert rows(lake_loads.load_declared(spark, site.raw, site.lake).read()) == validated
@@ -100,7 +104,9 @@ def test_elt_infers_times_rounds_amounts_and_validates_nothing(site):
 
 
 def test_elt_copes_with_fields_that_no_file_has(site):
-    site.add_file("a.jsonl", {"session_id": "2024", "events": [{"event": {"event_type": "purchase"}}]})
+    site.add_file(
+        "a.jsonl", {"session_id": "2024", "events": [{"event": {"event_type": "purchase"}}]}
+    )
     elt(site)
     assert site.counts() == [1, 0, 0, 1]
     assert_rows(site.warehouse.read().purchases.select("session_id", "items"), [("2024", None)])
@@ -134,7 +140,9 @@ def test_the_lake_widens_as_clients_add_fields(spark, site):
     lake_loads.load_declared(spark, site.raw, site.lake)
     site.add_file(
         "a.jsonl",
-        visit(client={"build": 41, "a.b": 1, "seen": "2025-01-01T00:00:00Z"}, blank=None, hollow={}),
+        visit(
+            client={"build": 41, "a.b": 1, "seen": "2025-01-01T00:00:00Z"}, blank=None, hollow={}
+        ),
         visit(client={"build": "43b", "a.b": 1.5}, User_ID="clash", load_id="clash", tags=[["x"]]),
         visit(client="odd", events=[purchase(items=[{**item(), "gift": True}])]),
         visit(events="none"),
@@ -145,7 +153,9 @@ def test_the_lake_widens_as_clients_add_fields(spark, site):
     assert usage["user_id"] == ("string", 5)
     assert usage["events[].event.timestamp"] == ("timestamp", 13)
     assert usage["events[].event.details.items[].gift"] == ("boolean", 1)
-    assert {path: use for path, use in usage.items() if not path.startswith(tuple(schemas.VISIT.names))} == {
+    assert {
+        path: use for path, use in usage.items() if not path.startswith(tuple(schemas.VISIT.names))
+    } == {
         "client.a.b": ("double", 2),
         "client.build": ("string", 2),
         "client.seen": ("timestamp", 1),
@@ -172,7 +182,8 @@ def test_each_file_is_loaded_once_and_entered_in_the_ledger(site):
     site.add_file("a.jsonl", visit(), visit(user_id=None, events=[5]))
     load_new_files(site)
     assert_rows(
-        load_new_files(site), [("b.jsonl", 1, 3, 2, 2, 1, 1, 1, 1), ("a.jsonl", 2, 2, 1, 2, 1, 1, 1, 0)]
+        load_new_files(site),
+        [("b.jsonl", 1, 3, 2, 2, 1, 1, 1, 1), ("a.jsonl", 2, 2, 1, 2, 1, 1, 1, 0)],
     )
     assert site.counts() == [3, 4, 2, 2]
     assert len(site.dead_letters.runs()) == 2

@@ -35,13 +35,17 @@ JULY, AUGUST, SEPTEMBER = (f"2024-{month}-01T00:00:00" for month in ("07", "08",
 def test_the_last_visit_of_a_key_replaces_its_whole_session_row(spark, site):
     site.add_file("a.jsonl", *(visit(user_id=name) for name in ("kept", "same", "changed")))
     site.batch_load()
-    site.add_file("a.jsonl", visit(user_id="same"), "", "", visit(user_id="changed", user_agent="early"))
+    site.add_file(
+        "a.jsonl", visit(user_id="same"), "", "", visit(user_id="changed", user_agent="early")
+    )
     site.add_file("b.jsonl", visit(user_id="changed"), visit(user_id="changed", user_agent=None))
     site.add_file("c.jsonl", visit(user_id="new"))
     table = site.warehouse.table(schemas.SESSIONS)
 
     def upsert():
-        sessions = merges.upsert_sessions(read_visit_files(spark, site.raw), table, site.dead_letters)
+        sessions = merges.upsert_sessions(
+            read_visit_files(spark, site.raw), table, site.dead_letters
+        )
         return rows(sessions.select("user_id", "user_agent", "action"))
 
     assert upsert() == [
@@ -123,7 +127,10 @@ def test_compaction_keeps_each_distinct_row_in_one_file_per_day(spark, site, in_
     fragments = data_files(source)
     for _ in range(2):
         table = maintenance.compact(
-            spark, source, Layout("day", "session_key"), f"file:{source}" if in_place else site.output
+            spark,
+            source,
+            Layout("day", "session_key"),
+            f"file:{source}" if in_place else site.output,
         )
     assert_rows(table.read(), distinct)
     assert (table.periods(), len(data_files(table.path))) == (["2024-07-01", "undated"], 2)
@@ -155,7 +162,9 @@ def test_a_redrive_recovers_what_can_be_repaired_exactly_once(site, monkeypatch)
     site.add_file(
         "a.jsonl",
         visit(events=[page_view(), no_referrer, cart_add(AUGUST)["event"], bare_and_bad, 5]),
-        without(visit(events=[purchase(JULY), no_referrer["event"], None]), "geolocation", "user_agent"),
+        without(
+            visit(events=[purchase(JULY), no_referrer["event"], None]), "geolocation", "user_agent"
+        ),
         still_bad,
         "{}",
         "{",

@@ -37,8 +37,12 @@ def test_propensity_ranks_buyers_first_and_is_calibrated(spark, datasets, datase
 def test_propensity_does_not_look_at_the_outcome_it_predicts(spark, datasets, tmp_path):
     scores = rows(models.purchase_propensity(spark, datasets["sf0.001"]).drop("purchased"))
     scored = {key for key, _ in scores}
-    tables = {name: read_table(datasets["sf0.001"], name) for name in ("dw_sessions", "dw_pageviews")}
-    earlier = [p for p in read_table(datasets["sf0.001"], "dw_purchases") if p["session_key"] not in scored]
+    tables = {
+        name: read_table(datasets["sf0.001"], name) for name in ("dw_sessions", "dw_pageviews")
+    }
+    earlier = [
+        p for p in read_table(datasets["sf0.001"], "dw_purchases") if p["session_key"] not in scored
+    ]
     blind = write_dataset(tmp_path, **tables, dw_purchases=earlier)
     assert_rows(models.purchase_propensity(spark, blind).drop("purchased"), scores, tolerance=1e-3)
 
@@ -47,10 +51,14 @@ def test_propensity_does_not_look_at_the_outcome_it_predicts(spark, datasets, tm
 def test_next_pages_beat_the_most_viewed_ones(spark, datasets, dataset, site):
     moves = [view for view in read_table(datasets[dataset], "dw_pageviews") if all(view.values())]
     known = Counter(move["page_url"] for move in moves if move["timestamp"] < HOLDOUT)
-    later = [(move["referrer_url"], move["page_url"]) for move in moves if move["timestamp"] >= HOLDOUT]
+    later = [
+        (move["referrer_url"], move["page_url"]) for move in moves if move["timestamp"] >= HOLDOUT
+    ]
     found = rows(models.next_page_prediction(spark, datasets[dataset], output=site.output))
     predicted = {(referrer, url) for referrer, _, url in found}
-    assert [row[:2] for row in found] == [(url, rank) for url in sorted(dict(later)) for rank in (1, 2, 3)]
+    assert [row[:2] for row in found] == [
+        (url, rank) for url in sorted(dict(later)) for rank in (1, 2, 3)
+    ]
     assert len(predicted) == len(found) and all(url in known for _, url in predicted)
     hits = sum(move in predicted for move in later)
     assert read_quality(spark, site.output)["hits"] == hits
@@ -76,8 +84,12 @@ def test_recommendations_beat_the_best_sellers(spark, datasets, dataset, block,
     seen, later, offered = defaultdict(set), defaultdict(set), defaultdict(list)
     for user, product, is_early in additions:
         (seen if is_early else later)[user].add(product)
-    popular = [product for product, _ in Counter(p for own in seen.values() for p in own).most_common()]
-    for user, *row in rows(models.product_recommendations(spark, datasets[dataset], output=site.output)):
+    popular = [
+        product for product, _ in Counter(p for own in seen.values() for p in own).most_common()
+    ]
+    for user, *row in rows(
+        models.product_recommendations(spark, datasets[dataset], output=site.output)
+    ):
         offered[user].append(row)
     assert offered.keys() <= seen.keys()
     hits = simple_hits = 0
@@ -99,7 +111,8 @@ def test_segments_are_tight_and_each_user_is_in_the_nearest(spark, datasets, dat
     _, activity = sql_result(
         f"""WITH {sql.UNIQUE_SESSIONS}, {sql.STAR_EVENTS}
         SELECT user_id, count(DISTINCT session_key), count(*) FILTER (event_type = 'page_view'),
-            count(*) FILTER (event_type = 'add_item_to_cart'), count(*) FILTER (event_type = 'purchase')
+            count(*) FILTER (event_type = 'add_item_to_cart'),
+            count(*) FILTER (event_type = 'purchase')
         FROM unique_sessions LEFT JOIN star_events USING (session_key) GROUP BY 1""",
         datasets[dataset],
     )
@@ -109,7 +122,8 @@ def test_segments_are_tight_and_each_user_is_in_the_nearest(spark, datasets, dat
     centres = np.array([points[segments == n].mean(axis=0) for n in range(5)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == segments).mean() >= 0.99
-    assert ((points - centres[segments]) ** 2).sum() <= 0.3 * ((points - points.mean(axis=0)) ** 2).sum()
+    overall_spread = ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - centres[segments]) ** 2).sum() <= 0.3 * overall_spread
     assert_rows(
         spark.read.parquet(f"{site.output}/segments"),
         [(n, (segments == n).sum(), *centres[n]) for n in range(5)],
@@ -119,12 +133,16 @@ def test_segments_are_tight_and_each_user_is_in_the_nearest(spark, datasets, dat
 @pytest.mark.parametrize("users", [0, 1, 2])
 def test_fewer_users_than_segments(spark, tmp_path, users):
     data_dir = write_dataset(tmp_path, dw_sessions=[(f"k{n}", "s", f"u{n}") for n in range(users)])
-    assert_rows(models.user_segments(spark, data_dir), [(f"u{n}", 1, 0, 0, 0, 0) for n in range(users)])
+    assert_rows(
+        models.user_segments(spark, data_dir), [(f"u{n}", 1, 0, 0, 0, 0) for n in range(users)]
+    )
 
 
 @pytest.mark.parametrize("dataset", ["awkward", "sf0.01", "sf0.1", "empty"])
 def test_the_forecast_beats_repeating_last_week(spark, datasets, dataset, site):
-    times = filter(None, (view["timestamp"] for view in read_table(datasets[dataset], "dw_pageviews")))
+    times = filter(
+        None, (view["timestamp"] for view in read_table(datasets[dataset], "dw_pageviews"))
+    )
     views = Counter(time.replace(minute=0, second=0, microsecond=0) for time in times)
     hours = [at("2025-04-07") + timedelta(hours=n) for n in range(168)]
     found = rows(models.traffic_forecast(spark, datasets[dataset], output=site.output))
@@ -133,7 +151,9 @@ def test_the_forecast_beats_repeating_last_week(spark, datasets, dataset, site):
     error = sum(abs(actual - forecast) for _, actual, forecast in found)
     simple_error = sum(abs(views[hour] - views[hour - timedelta(weeks=1)]) for hour in hours)
     quality = read_quality(spark, site.output)
-    assert (quality["absolute_error"], quality["week_before_error"]) == pytest.approx((error, simple_error))
+    assert (quality["absolute_error"], quality["week_before_error"]) == pytest.approx(
+        (error, simple_error)
+    )
     assert not dataset.startswith("sf") or error < 0.9 * simple_error
 
 
@@ -141,12 +161,17 @@ def test_the_forecast_ignores_the_week_it_is_for(spark, datasets, tmp_path):
     views = read_table(datasets["sf0.01"], "dw_pageviews")
     earlier = [view for view in views if view["timestamp"] and view["timestamp"] < at("2025-04-07")]
     blind = models.traffic_forecast(spark, write_dataset(tmp_path, dw_pageviews=earlier))
-    assert_rows(blind.drop("actual"), rows(models.traffic_forecast(spark, datasets["sf0.01"]).drop("actual")))
+    assert_rows(
+        blind.drop("actual"),
+        rows(models.traffic_forecast(spark, datasets["sf0.01"]).drop("actual")),
+    )
 
 
 def test_planted_oddities_are_flagged_for_the_right_reason(spark, datasets, tmp_path):
     start = at("2024-12-01")
-    crawl = [event("page_view", start + timedelta(seconds=30 * n), page_url=f"/{n}") for n in range(9000)]
+    crawl = [
+        event("page_view", start + timedelta(seconds=30 * n), page_url=f"/{n}") for n in range(9000)
+    ]
     hoard = [event("add_item_to_cart", start, price=999.0, quantity=10**6)] * 40
     planted = [{"user_id": "crawler", "events": crawl}, {"user_id": "hoarder", "events": hoard}]
     visits = read_table(datasets["sf0.01"], "lake_visits") + planted

@@ -23,7 +23,9 @@ def points(seed: int) -> list[tuple]:
         {
             (
                 choose("aabcde"),
-                at("1970-01-01") + choose(slices) * ordered.SLICE + timedelta(microseconds=choose(nudges)),
+                at("1970-01-01") + choose(slices) * ordered.SLICE + timedelta(
+                    microseconds=choose(nudges)
+                ),
                 choose([-3, 1, 2]),
             )
             for _ in range(150)
@@ -33,10 +35,18 @@ def points(seed: int) -> list[tuple]:
 
 def test_neighbours_are_found_across_slices(spark):
     data = points(1)
-    found = ordered.with_neighbours(frame(spark, data, SCHEMA), ["key"], ["time", "value"], ["value"])
+    found = ordered.with_neighbours(
+        frame(spark, data, SCHEMA), ["key"], ["time", "value"], ["value"]
+    )
     padded = [(None, None, None), *data, (None, None, None)]
     assert_rows(
-        found.select("key", "time", "value", F.col("previous.value").alias("p"), F.col("next.value").alias("n")),
+        found.select(
+            "key",
+            "time",
+            "value",
+            F.col("previous.value").alias("p"),
+            F.col("next.value").alias("n"),
+        ),
         [
             (*row, *(other[2] if other[0] == row[0] else None for other in (before, after)))
             for before, row, after in zip(padded, padded[1:], padded[2:])
@@ -51,7 +61,10 @@ def test_running_aggregates_carry_over_slices_and_include_ties(spark, running, f
     data = points(2)
     assert_rows(
         running(frame(spark, data, SCHEMA), ["key"], "time", F.col("value"), "so_far"),
-        [(key, time, value, fold(v for k, t, v in data if k == key and t <= time)) for key, time, value in data],
+        [
+            (key, time, value, fold(v for k, t, v in data if k == key and t <= time))
+            for key, time, value in data
+        ],
     )
 
 
@@ -78,7 +91,13 @@ def test_as_of_finds_the_nearest_mark_in_reach(spark, forward, inclusive):
         return min((gap for gap in gaps if least <= gap[0] <= within), default=(None,) * 3)[1:]
 
     found = ordered.as_of(
-        frame(spark, probes, SCHEMA), frame(spark, marks, SCHEMA), ["key"], "time", within, forward, inclusive
+        frame(spark, probes, SCHEMA),
+        frame(spark, marks, SCHEMA),
+        ["key"],
+        "time",
+        within,
+        forward,
+        inclusive,
     )
     assert_rows(
         found.select("key", F.col("time").alias("own"), "match.*"),
@@ -106,5 +125,7 @@ def test_ranks_and_medians_are_exact(spark):
 def test_a_lookup_equals_the_plain_join(spark, join_strategy, how):
     keys = ["hot"] * 9 + [None] * 5 + ["orphan", "cold", "cold"]
     facts = frame(spark, [(key, n % 2) for n, key in enumerate(keys)], "key string, n int")
-    names = frame(spark, [("hot", 1), ("cold", None), ("unused", 3), (None, 4)], "key string, label int")
+    names = frame(
+        spark, [("hot", 1), ("cold", None), ("unused", 3), (None, 4)], "key string, label int"
+    )
     assert rows(lookup(facts, names, "key", how)) == rows(facts.join(names, "key", how))

@@ -66,7 +66,9 @@ EVENT_CASES = {
     "whole price": (cart_add(price=7), None),
     "largest quantity": (cart_add(quantity=2**63 - 1), None),
     "odd items": (purchase(items=[7, None, {"price": "x"}]), None),
-    "foreign field misfits": (event("page_view", None, page_url="", referrer_url="", price="x"), None),
+    "foreign field misfits": (
+        event("page_view", None, page_url="", referrer_url="", price="x"), None
+    ),
     "number": (5, "missing_field"),
     "null": (None, "missing_field"),
     "no wrapper": (page_view()["event"], "missing_field"),
@@ -98,7 +100,9 @@ def test_each_visit_gets_the_first_reason_that_applies(spark):
     assert {case: row[1] for case, row in zip(VISIT_CASES, found)} == {
         case: reason for case, (_, reason) in VISIT_CASES.items()
     }
-    assert all(payload == (text if reason else None) for text, (_, reason, payload) in zip(texts, found))
+    assert all(
+        payload == (text if reason else None) for text, (_, reason, payload) in zip(texts, found)
+    )
 
 
 def test_each_event_is_judged_apart_from_its_siblings(spark):
@@ -143,7 +147,11 @@ def test_the_lake_takes_any_object_and_nulls_only_what_does_not_fit(spark):
         "user_id": 97.0,
         "device_type": True,
         "geolocation": {"lat": 1},
-        "events": [5, cart_add("nope", price="1.5", quantity=2), purchase(items=[7, item(8, "x", 1.5)])],
+        "events": [
+            5,
+            cart_add("nope", price="1.5", quantity=2),
+            purchase(items=[7, item(8, "x", 1.5)]),
+        ],
     }
     [found] = records(routing.lake_rows(parse_visits(lines_of(spark, sent, "[]", "{"))))
     assert [found[name] for name in schemas.SESSION_FIELDS] == ["7", "97.0", "true", None, None]

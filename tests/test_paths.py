@@ -14,19 +14,28 @@ from tests.compare import assert_rows
 
 CASES = pytest.mark.parametrize(
     ("dataset", "join_strategy"),
-    [("awkward", "broadcast"), ("awkward", "shuffle"), ("sf0.01", "broadcast"), ("empty", "broadcast")],
+    [
+        ("awkward", "broadcast"),
+        ("awkward", "shuffle"),
+        ("sf0.01", "broadcast"),
+        ("empty", "broadcast"),
+    ],
     indirect=["join_strategy"],
 )
 
 
 def clicks(data_dir: str) -> list[tuple[str, str]]:
-    pairs = [(view["referrer_url"], view["page_url"]) for view in read_table(data_dir, "dw_pageviews")]
+    pairs = [
+        (view["referrer_url"], view["page_url"]) for view in read_table(data_dir, "dw_pageviews")
+    ]
     return [pair for pair in pairs if all(pair)]
 
 
 def flat_events(visit: dict) -> list[dict]:
     events = [(element or {}).get("event") or {} for element in visit["events"] or []]
-    return [defaultdict(lambda: None, {**event, **(event.get("details") or {})}) for event in events]
+    return [
+        defaultdict(lambda: None, {**event, **(event.get("details") or {})}) for event in events
+    ]
 
 
 def step_matrix(steps: list[tuple], states: list) -> np.ndarray:
@@ -54,7 +63,7 @@ def test_page_rank_is_the_stationary_distribution(spark, datasets, dataset, join
     follow = step_matrix(links, urls)
     follow[follow.sum(axis=1) == 0] = uniform
     scores = np.linalg.solve(np.eye(len(urls)) - 0.85 * follow.T, 0.15 * uniform)
-    assert_rows(journeys.page_rank(spark, datasets[dataset]), zip(urls, scores), tolerance=1e-6)
+    assert_rows(journeys.page_rank(spark, datasets[dataset]), zip(urls, scores), tolerance=1e-8)
 
 
 @CASES
@@ -64,12 +73,20 @@ def test_click_depth_is_a_breadth_first_search(spark, datasets, dataset, join_st
     while level:
         depths.update(dict.fromkeys(level, depth))
         level, depth = {to for origin, to in links if origin in level} - depths.keys(), depth + 1
-    pages = {view["page_url"] for view in read_table(datasets[dataset], "dw_pageviews")} - {None, ""}
-    assert_rows(journeys.click_depth(spark, datasets[dataset]), [(url, depths.get(url)) for url in pages])
+    views = read_table(datasets[dataset], "dw_pageviews")
+    pages = {view["page_url"] for view in views} - {None, ""}
+    assert_rows(
+        journeys.click_depth(spark, datasets[dataset]), [(url, depths.get(url)) for url in pages]
+    )
 
 
 def test_distances_along_a_long_chain_with_a_shortcut_and_an_island(spark):
-    links = [(str(n), str(n + 1)) for n in range(40)] + [("3", "20"), ("x", "y"), ("y", "x"), ("5", "5")]
+    links = [(str(n), str(n + 1)) for n in range(40)] + [
+        ("3", "20"),
+        ("x", "y"),
+        ("y", "x"),
+        ("5", "5"),
+    ]
     assert_rows(
         graph.distances(frame(spark, links, "src string, dst string"), "0"),
         [(str(n), n if n < 20 else n - 16) for n in range(41)],
@@ -103,7 +120,9 @@ def test_removal_effects_are_absorption_chances(spark, datasets, dataset, join_s
     for visit in read_table(datasets[dataset], "lake_visits"):
         events = flat_events(visit)
         times = [event["timestamp"] for event in events if event["timestamp"]]
-        referrers = [event["referrer_url"] for event in events if event["event_type"] == "page_view"]
+        referrers = [
+            event["referrer_url"] for event in events if event["event_type"] == "page_view"
+        ]
         host = re.search("://([^/:?#]*)", next(iter(referrers), None) or "")
         source = host and host[1].lower() or "(direct)"
         if times and visit["user_id"] is not None:
@@ -135,7 +154,9 @@ def test_removal_effects_are_absorption_chances(spark, datasets, dataset, join_s
 @CASES
 def test_user_groups_are_connected_components(spark, datasets, dataset, join_strategy):
     def is_readable(place: str | None) -> bool:
-        numbers = re.fullmatch(r" *(-?[0-9]+(?:\.[0-9]+)?) *, *(-?[0-9]+(?:\.[0-9]+)?) *", place or "")
+        numbers = re.fullmatch(
+            r" *(-?[0-9]+(?:\.[0-9]+)?) *, *(-?[0-9]+(?:\.[0-9]+)?) *", place or ""
+        )
         return bool(numbers) and abs(float(numbers[1])) <= 90 and abs(float(numbers[2])) <= 180
 
     first_user, links = {}, []

@@ -53,7 +53,9 @@ def test_frequent_page_sequences(spark, datasets, dataset):
                 if prefix:
                     yield " > ".join(pages), len(pages), n, n / len(paths)
                 if len(pages) < 5:
-                    yield from grow(pages, [rest[rest.index(url) + 1 :] for rest in rests if url in rest])
+                    yield from grow(
+                        pages, [rest[rest.index(url) + 1 :] for rest in rests if url in rest]
+                    )
 
     assert_rows(journeys.frequent_page_sequences(spark, datasets[dataset]), grow([], paths))
 
@@ -68,5 +70,9 @@ def test_wide_baskets_count_exactly_like_narrow_ones(spark, datasets, dataset, m
 def test_two_orders_of_a_whole_catalogue(spark):
     catalogue = [item(f"P-{n:04d}") for n in range(1500)]
     orders = [{"session_key": "k", "order_id": order, "items": catalogue} for order in "ab"]
-    found = patterns.products_bought_together(frame(spark, orders, schemas.STAR[schemas.PURCHASES]), top=1)
-    assert_rows(found.groupBy("other_id", "baskets").count(), [("P-0000", 2, 1499), ("P-0001", 2, 1)])
+    found = patterns.products_bought_together(
+        frame(spark, orders, schemas.STAR[schemas.PURCHASES]), top=1
+    )
+    assert_rows(
+        found.groupBy("other_id", "baskets").count(), [("P-0000", 2, 1499), ("P-0001", 2, 1)]
+    )

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from footfall import schemas
-from footfall.errors import TotalsDiffer
+from footfall.errors import ForeignFolder, TotalsDiffer
 from footfall.jobs import dashboard, exports
 from footfall.sources import datasets as sources
 from tests.compare import rows
@@ -28,13 +28,24 @@ def test_a_refresh_leaves_no_stale_chart(spark, datasets, site):
     star = sources.star(spark, datasets["awkward"])
     dashboard.refresh_dashboard(star, *FEBRUARY, site.output)
     quiet_day = date(2020, 1, 1)
-    assert rows(dashboard.refresh_dashboard(star, quiet_day, quiet_day, site.output)) == [("total", None, 0)]
+    assert rows(dashboard.refresh_dashboard(star, quiet_day, quiet_day, site.output)) == [
+        ("total", None, 0)
+    ]
+
+
+def test_a_result_never_replaces_a_folder_that_holds_something_else(spark, datasets, site):
+    site.add_file("precious.jsonl", "{}")
+    with pytest.raises(ForeignFolder):
+        exports.export_user_sample(sources.lake(spark, datasets["awkward"]), site.raw)
+    assert Path(site.raw, "precious.jsonl").exists()
 
 
 def test_shared_sessions_hold_neither_the_salt_nor_raw_values(spark, datasets, site):
     # The salt is made up for this test.
     salt = "not-a-real-secret"
-    exports.export_shared_sessions(sources.star(spark, datasets["awkward"]).sessions, salt, site.output)
+    exports.export_shared_sessions(
+        sources.star(spark, datasets["awkward"]).sessions, salt, site.output
+    )
     stored = spark.read.parquet(site.output)
     assert stored.columns == ["session_token", "user_token", "device_type", "lat_cell", "lng_cell"]
     assert all(salt.encode() not in path.read_bytes() for path in Path(site.output).iterdir())

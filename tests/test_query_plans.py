@@ -26,7 +26,9 @@ def columns_read(plan: str) -> set[str]:
 def test_lake_queries_read_only_the_nested_columns_they_use(plan_of):
     assert columns_read(plan_of(traffic.visits_by_page)) == {"event_type", "page_url"}
     assert columns_read(plan_of(traffic.peak_concurrent_visits)) == {"timestamp"}
-    assert columns_read(plan_of(lake.elt_pageview_events)).isdisjoint({"user_agent", "product_name"})
+    assert columns_read(plan_of(lake.elt_pageview_events)).isdisjoint(
+        {"user_agent", "product_name"}
+    )
 
 
 def test_matching_carts_to_purchases_reads_only_the_items_product_ids(plan_of):
@@ -40,7 +42,9 @@ def test_a_slice_pushes_its_dates_into_every_event_scan(plan_of):
     assert len(pushed) == 3 and all("GreaterThanOrEqual(timestamp" in filters for filters in pushed)
 
 
-@pytest.mark.parametrize("query", [routing.sessions, routing.pageview_events, routing.purchase_events])
+@pytest.mark.parametrize(
+    "query", [routing.sessions, routing.pageview_events, routing.purchase_events]
+)
 def test_routing_parses_each_line_once_and_stays_in_the_jvm(plan_of, query):
     plan = plan_of(query)
     assert plan.count("parseJson") == 1

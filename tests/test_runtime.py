@@ -6,7 +6,9 @@ from footfall import runtime
 
 
 def session_without_checkpoint_folder(master: str, chosen: list) -> SimpleNamespace:
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
     return SimpleNamespace(sparkContext=context, conf={})
 
 

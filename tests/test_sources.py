@@ -9,8 +9,12 @@ def test_only_jsonl_files_are_read_and_blank_lines_count(spark, site):
     site.add_file("a b+c%20.jsonl", "one", "", "three")
     for stray in ("b.JSONL", "b.json", "b.jsonl.tmp"):
         site.add_file(stray, "stray")
-    lines = files.numbered(files.read_visit_files(spark, site.raw)).select("file_name", "line_no", "line")
-    assert_rows(lines, [("a b+c%20.jsonl", n, line) for n, line in enumerate(["one", "", "three"], 1)])
+    lines = files.numbered(files.read_visit_files(spark, site.raw)).select(
+        "file_name", "line_no", "line"
+    )
+    assert_rows(
+        lines, [("a b+c%20.jsonl", n, line) for n, line in enumerate(["one", "", "three"], 1)]
+    )
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, site):
@@ -19,7 +23,9 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, site):
     with runtime.settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
         lines = runtime.checkpointed(files.read_visit_files(spark, site.raw))
     assert lines.rdd.getNumPartitions() > 10
-    assert_rows(files.numbered(lines).select("line_no", "line"), [(n, str(n)) for n in range(1, 501)] * 2)
+    assert_rows(
+        files.numbered(lines).select("line_no", "line"), [(n, str(n)) for n in range(1, 501)] * 2
+    )
 
 
 def test_kafka_records_become_messages_with_distinct_ids(spark):

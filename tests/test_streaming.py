@@ -40,7 +40,9 @@ def new_job(site, lateness: timedelta = timedelta(0)) -> StreamJob:
     return StreamJob(site.spark, site.checkpoint, lateness, state_partitions=2)
 
 
-def main_job(site, lateness: timedelta = timedelta(0), files_per_batch: int | None = None) -> StreamJob:
+def main_job(
+    site, lateness: timedelta = timedelta(0), files_per_batch: int | None = None
+) -> StreamJob:
     job = new_job(site, lateness)
     messages = site.messages(files_per_batch)
     ingest.add_main_outputs(job, messages, site.raw, site.warehouse, site.dead_letters, site.output)
@@ -72,9 +74,12 @@ def test_minutes_close_once_and_late_messages_still_reach_storage(spark, site):
         [(at("2024-08-01T10:00"), 4), (at("2024-08-01T10:05"), 1)],
     )
     main_job(site).drain()
-    assert_rows(site.warehouse.realtime_events.read(), [*closed, ("page_view", 2, at("2024-08-01T10:07"))])
+    assert_rows(
+        site.warehouse.realtime_events.read(), [*closed, ("page_view", 2, at("2024-08-01T10:07"))]
+    )
     lines = [line for (line,) in rows(traffic.read_metric_lines(spark, site.output))]
-    assert [json.loads(line.removeprefix("stats:pageviews:"))["count"] for line in lines] == [2, 2, 4]
+    counts = [json.loads(line.removeprefix("stats:pageviews:"))["count"] for line in lines]
+    assert counts == [2, 2, 4]
     with pytest.raises(JobDrained):
         main_job(site).catch_up()
 
@@ -98,7 +103,9 @@ def test_the_main_job_survives_a_crash_and_a_rate_limit(spark, datasets, site, m
 
 
 @pytest.mark.parametrize("name", LIVE_TABLES)
-def test_batches_disorder_and_a_crash_do_not_change_a_live_table(spark, datasets, site, monkeypatch, name):
+def test_batches_disorder_and_a_crash_do_not_change_a_live_table(
+    spark, datasets, site, monkeypatch, name
+):
     data_dir = datasets["awkward"]
     add_output, statement = LIVE_TABLES[name]
     if add_output is users.split_new_and_returning:
@@ -144,7 +151,10 @@ def test_the_archive_has_one_file_per_window_and_sets_other_bytes_aside(spark, s
     job.catch_up()
     assert len(data_files(site.raw)) == 2
     assert_rows(read_archive(spark, site.raw).groupBy("line").count(), [("a  b", 20), ("", 20)])
-    assert_rows(site.dead_letters.read().groupBy("reason", "payload").count(), [("bad_encoding", "/w==", 20)])
+    assert_rows(
+        site.dead_letters.read().groupBy("reason", "payload").count(),
+        [("bad_encoding", "/w==", 20)],
+    )
 
 
 def test_a_second_job_adds_to_the_output_of_the_first(spark, site):
