@@ -5,8 +5,10 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from footfall import fs
 from footfall.cli import loading, maintenance, reporting, streaming
-from footfall.errors import FootfallError
+from footfall.cli.options import InputPath
+from footfall.errors import BadArgument, FootfallError
 from footfall.session import get_session
 
 
@@ -19,8 +21,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
+    spark = get_session(f"footfall {args.command}")
     try:
-        args.run(get_session(f"footfall {args.command}"), args)
+        for value in vars(args).values():
+            if isinstance(value, InputPath) and not fs.exists(spark, value):
+                raise BadArgument(f"{value} does not exist")
+        args.run(spark, args)
     except FootfallError as error:
         print(f"footfall {args.command}: {error}", file=sys.stderr)
         return 1

@@ -43,7 +43,9 @@ def merge_orders(spark: SparkSession, args: Namespace) -> None:
     orders.groupBy("action").count().show()
 
 
-@commands.command(o.SOURCE, o.WAREHOUSE, o.option("--month", "UTC month, YYYY-MM", required=True))
+@commands.command(
+    o.SOURCE, o.STORED_WAREHOUSE, o.option("--month", "UTC month, YYYY-MM", required=True)
+)
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Reload one month of the event tables from raw files and archives."""
     lines = read_raw_location(spark, args.source)
@@ -51,7 +53,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 @commands.command(
-    o.location("--table", "table or plain Parquet folder"),
+    o.existing("--table", "table or plain Parquet folder"),
     o.location("--target", "where to write; in place by default", required=False),
     o.grain("day"),
     o.option(
@@ -66,7 +68,9 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 
 @commands.command(
-    o.LAKE, o.WAREHOUSE, o.option("user_ids", "whose data", nargs="+", metavar="USER_ID")
+    o.STORED_LAKE,
+    o.STORED_WAREHOUSE,
+    o.option("user_ids", "whose data", nargs="+", metavar="USER_ID"),
 )
 def purge(spark: SparkSession, args: Namespace) -> None:
     """Delete users from the lake and the star tables."""
@@ -74,7 +78,9 @@ def purge(spark: SparkSession, args: Namespace) -> None:
     maintenance.purge_users(lake, warehouse, args.user_ids)
 
 
-@commands.command(o.DEAD_LETTERS, o.WAREHOUSE, o.option("run_id", "a folder in --dead-letters"))
+@commands.command(
+    o.DEAD_LETTERS, o.STORED_WAREHOUSE, o.option("run_id", "a folder in --dead-letters")
+)
 def redrive(spark: SparkSession, args: Namespace) -> None:
     """Repair one run's dead letters and append what they yield to the star tables."""
     letters = DeadLetters(spark, args.dead_letters)

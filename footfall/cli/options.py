@@ -9,6 +9,10 @@ from footfall.functions.times import LABEL_LENGTHS
 Option = tuple[str, dict]
 
 
+class InputPath(str):
+    """A location that must exist. A mistyped one would otherwise pass for an empty table."""
+
+
 def option(flag: str, help: str, **settings) -> Option:
     return flag, {"help": help, **settings}
 
@@ -17,6 +21,11 @@ def location(flag: str, help: str, required: bool = True) -> Option:
     return option(flag, help, required=required, metavar="PATH", type=lambda path: path.rstrip("/"))
 
 
+def existing(flag: str, help: str, required: bool = True) -> Option:
+    flag, settings = location(flag, help, required)
+    return flag, {**settings, "type": lambda path: InputPath(path.rstrip("/"))}
+
+
 def grain(default: str) -> Option:
     return option(
         "--grain",
@@ -50,9 +59,11 @@ class Commands:
                 parser.add_argument(flag, **settings)
 
 
-SOURCE = location("--source", "folder of *.jsonl visit files")
+SOURCE = existing("--source", "folder of *.jsonl visit files")
 LAKE = location("--lake", "folder of the lake table")
 WAREHOUSE = location("--warehouse", "folder of the star tables")
+STORED_LAKE = existing("--lake", "folder of the lake table")
+STORED_WAREHOUSE = existing("--warehouse", "folder of the star tables")
 DEAD_LETTERS = location("--dead-letters", "folder that holds the rejects of each run")
 CHECKPOINT = location("--checkpoint", "folder where the job keeps its progress")
 OUTPUT = location("--output", "folder for the result")

@@ -39,7 +39,7 @@ def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
 _QUERIES = ready_made_queries()
 
 
-@commands.command(o.WAREHOUSE, o.FIRST_DAY, o.LAST_DAY, o.OUTPUT)
+@commands.command(o.STORED_WAREHOUSE, o.FIRST_DAY, o.LAST_DAY, o.OUTPUT)
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Refresh the reports behind the dashboard for a range of days."""
     star = Warehouse(spark, args.warehouse).read(args.first_day, args.last_day)
@@ -47,7 +47,7 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
 
 
 @commands.command(
-    o.WAREHOUSE,
+    o.STORED_WAREHOUSE,
     o.FIRST_DAY,
     o.LAST_DAY,
     o.option("--user-id", "only this user"),
@@ -63,19 +63,19 @@ def events(spark: SparkSession, args: Namespace) -> None:
 
 
 @commands.command(
-    o.WAREHOUSE, o.location("--salt-file", "file that holds the secret salt"), o.OUTPUT
+    o.STORED_WAREHOUSE, o.existing("--salt-file", "file that holds the secret salt"), o.OUTPUT
 )
 def export_sessions(spark: SparkSession, args: Namespace) -> None:
     """Publish sessions with pseudonymous ids and coarse locations."""
     salt = fs.read_text(spark, args.salt_file).strip()
     if not salt:
-        raise BadArgument(f"{args.salt_file} is missing or empty")
+        raise BadArgument(f"{args.salt_file} is empty")
     sessions = Warehouse(spark, args.warehouse).read().sessions
     exports.export_shared_sessions(sessions, salt, args.output)
 
 
 @commands.command(
-    o.LAKE,
+    o.STORED_LAKE,
     o.OUTPUT,
     o.option("--rate", "share of the users (default: 0.1)", type=float, default=0.1),
     o.option("--salt", "another salt draws other users", default="sample"),
@@ -88,7 +88,7 @@ def export_sample(spark: SparkSession, args: Namespace) -> None:
 
 @commands.command(
     o.option("name", f"one of: {', '.join(_QUERIES)}", choices=_QUERIES, metavar="NAME"),
-    o.location("--data", "dataset folder, or the folder that holds lake/ and warehouse/"),
+    o.existing("--data", "dataset folder, or the folder that holds lake/ and warehouse/"),
     o.option(
         "--set", "a parameter of the query", action="append", default=[], metavar="NAME=VALUE"
     ),

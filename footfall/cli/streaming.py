@@ -130,7 +130,7 @@ def push_subscriber(spark: SparkSession, args: Namespace) -> None:
     ),
     _MESSAGES,
     o.OUTPUT,
-    o.location("--warehouse", "star tables, for new-vs-returning", required=False),
+    o.existing("--warehouse", "star tables, for new-vs-returning", required=False),
     *_RUNNING,
     *_WINDOWED,
 )

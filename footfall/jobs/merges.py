@@ -54,8 +54,8 @@ def merge_orders(lines: DataFrame, table: Table, quarantine: Table, load_id: str
 
     An order is a session key and an order id. Its latest version is kept; on a tie the stored one,
     then the greater amount. Only periods that gain or lose a row are rewritten. Purchases without
-    an order id go to ``quarantine``, once per ``load_id``. Returns one row per order, with the
-    number of ``versions`` seen and the ``action`` taken.
+    an order id go to ``quarantine``, once per ``load_id``. Returns the table afterwards, with
+    the number of ``versions`` seen and the ``action`` taken for each order.
     """
     table.recover()
     table = table.as_stored()
@@ -77,7 +77,8 @@ def merge_orders(lines: DataFrame, table: Table, quarantine: Table, load_id: str
     if periods:
         table.rewrite(orders.select(*table.schema.names), periods)
     amount = money.rounded(F.col("amount")).alias("amount")
-    return orders.select(*ORDER_KEY, "timestamp", amount, "versions", "action")
+    outcomes = orders.select(*ORDER_KEY, "versions", "action")
+    return table.read().select(*ORDER_KEY, "timestamp", amount).join(outcomes, ORDER_KEY, "left")
 
 
 def _session_changes(visits: DataFrame, stored: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ def score(sessions: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def evaluate(scored: DataFrame) -> dict:
-    """Calibration, and the area under the ROC curve from a histogram of the scores."""
+    """Calibration, and the area under the ROC curve from a fixed-size histogram of the scores."""
     bought, others = F.col("bought"), F.col("others")
     outscored = F.sum(others).over(Window.orderBy("step")) - others / 2
     sessions = F.sum(bought + others)

@@ -48,7 +48,10 @@ def recommend_products(star: Star, holdout_from: date, output: str) -> DataFrame
 
 
 def recommend(carted: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
-    """From distinct ``user_id`` and ``product_id`` pairs, each user's best new products."""
+    """From distinct ``user_id`` and ``product_id`` pairs, each user's best new products.
+
+    The pairs being distinct, no user has ``seen`` more products than the catalogue holds.
+    """
     users = _with_ids(carted.groupBy("user_id").agg(F.collect_list("product_id").alias("seen")))
     user_count = users.count()
     if not user_count:

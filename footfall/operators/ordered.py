@@ -18,6 +18,9 @@ from footfall.functions.times import micros
 
 SLICE = timedelta(minutes=15)
 
+# Without a key, time alone has to spread the rows, even in a rush.
+_UNKEYED_SLICE = timedelta(minutes=1)
+
 # Values are sliced on a logarithmic scale, each slice about a thousandth wider than the last.
 _VALUE_SLICES_PER_E = 1_000
 
@@ -178,7 +181,7 @@ def _running(
 ) -> DataFrame:
     """A running ``aggregate``; ``combine`` joins that of earlier slices to that of the own one."""
     group = [*keys, "_slice"]
-    sliced = rows.withColumn("_slice", _time_slice(position))
+    sliced = rows.withColumn("_slice", _time_slice(position, SLICE if keys else _UNKEYED_SLICE))
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*group)

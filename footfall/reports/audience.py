@@ -61,7 +61,10 @@ def rolling_active_users(star: Star, spans: tuple[int, ...] = ACTIVE_SPANS) -> D
 
 
 def cohort_retention(star: Star) -> DataFrame:
-    """Of the users first seen in each week, how many are active in each later one."""
+    """Of the users first seen in each week, how many are active in each later one.
+
+    A user's set of weeks, like a cohort's rows, is bounded by the calendar.
+    """
     weeks_since = (F.datediff("week", "cohort_week") / 7).cast("int")
     cohort_size = F.max("users").over(Window.partitionBy("cohort_week"))
     return (

@@ -19,6 +19,9 @@ _QUANTILE_ACCURACY = 2_000
 # A theta sketch of 2**15 hashes has a standard error of 0.55%.
 _THETA_PRECISION = 15
 
+# Every input split has a sketch of each page. They merge as a tree, not all in one task.
+_MERGE_BRANCHES = 512
+
 # Counters per URL that can reach the threshold. More of them leave fewer candidates.
 _COUNTERS_PER_HEAVY_URL = 128
 
@@ -98,8 +101,11 @@ def audience_overlap(pageviews: DataFrame, pages: int = 20) -> DataFrame:
     )
     audiences = (
         pageviews.join(F.broadcast(busiest), "page_url", "left_semi")
-        .groupBy("page_url")
+        .withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
+        .groupBy("page_url", "branch")
         .agg(F.theta_sketch_agg(F.xxhash64("session_key"), _THETA_PRECISION).alias("sketch"))
+        .groupBy("page_url")
+        .agg(F.theta_union_agg("sketch", _THETA_PRECISION).alias("sketch"))
         .agg(F.sort_array(F.collect_list(F.struct("page_url", "sketch"))).alias("pages"))
     )
     either = F.theta_sketch_estimate(F.theta_union("a.sketch", "b.sketch", _THETA_PRECISION))

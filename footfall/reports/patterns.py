@@ -21,7 +21,10 @@ NARROW_BASKET = 32
 
 
 def baskets(purchases: DataFrame) -> DataFrame:
-    """The sorted, distinct ``products`` of each order, however often the order was submitted."""
+    """The sorted, distinct ``products`` of each order, however often the order was submitted.
+
+    A basket is a set, and so never larger than the catalogue.
+    """
     return (
         sold_products(purchases)
         .dropna(subset="order_id")

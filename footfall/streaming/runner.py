@@ -143,9 +143,11 @@ class StreamJob:
         """Like :meth:`on_raw_batch`, but batches are computed once and empty ones are skipped."""
 
         def run(batch_rows: DataFrame, batch: Batch) -> None:
-            with cached(batch_rows):
-                if batch_rows.count():
-                    handle(batch_rows, batch)
+            # A stateful stream's own session has adaptive execution off, which would give every
+            # state partition its own tiny file. The union brings the rows into the job's session.
+            with cached(no_rows(self.spark, rows.schema).union(batch_rows)) as computed:
+                if computed.count():
+                    handle(computed, batch)
 
         self.on_raw_batch(name, rows, run, mode)
 

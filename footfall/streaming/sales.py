@@ -147,9 +147,14 @@ def _new_orders(closed: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(F.min("window_end").alias("window_end"), F.min("first").alias("first"))
         .select(*_ORDER_KEY, "window_end", "first.*")
     )
-    known = stored.select(*_ORDER_KEY, F.col("window_end").alias("known_since"))
-    is_new = F.col("known_since").isNull() | (F.col("known_since") >= F.col("window_end"))
-    return firsts.join(known, _ORDER_KEY, "left").where(is_new).select(*_ORDER.names)
+    # Only an inner join lets Spark send a small batch to the history, instead of shuffling that.
+    resubmitted = (
+        stored.select(*_ORDER_KEY, F.col("window_end").alias("known_since"))
+        .join(firsts, _ORDER_KEY)
+        .where(F.col("known_since") < F.col("window_end"))
+        .select(*_ORDER_KEY)
+    )
+    return firsts.join(resubmitted, _ORDER_KEY, "left_anti").select(*_ORDER.names)
 
 
 def _top_products(counts: DataFrame) -> DataFrame:

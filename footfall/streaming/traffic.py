@@ -58,7 +58,8 @@ def count_page_views(job: StreamJob, messages: DataFrame, table: Table, metrics:
         )
     )
 
-    def write(minutes: DataFrame, batch: Batch) -> None:
+    def write(closed: DataFrame, batch: Batch) -> None:
+        minutes = closed.hint("rebalance", "event_type")
         lines = metric_lines(minutes).write.mode("overwrite")
         writes = [
             partial(table.append, minutes, batch.load_id),

@@ -36,6 +36,7 @@ def test_load_repair_tidy_and_purge(site, run, capsys):
     run("backfill --source @raw --warehouse @warehouse --month 2024-08")
     run("compact --table @warehouse/pageview_events")
     assert site.counts() == [3, 4, 3, 2]
+    run("purge --lake @lake --warehouse @mistyped UID-5678", status=1)
     run("purge --lake @lake --warehouse @warehouse UID-5678")
     assert site.counts() == [1, 2, 1, 0]
     run(BATCH_LOAD, status=1)

@@ -19,7 +19,7 @@ from footfall.sources import datasets as sources
 from footfall.sources.files import read_archive
 from footfall.streaming import ingest, quality, sales, traffic, users
 from footfall.streaming.runner import StreamJob
-from tests.builders import at, crash_after, data_files, frame, read_table, visit
+from tests.builders import at, bytes_of, crash_after, data_files, frame, read_table, visit
 from tests.compare import assert_matches_sql, assert_rows, rows
 
 LIVE_TABLES = {
@@ -157,6 +157,17 @@ def test_the_archive_has_one_file_per_window_and_sets_other_bytes_aside(spark, s
     )
 
 
+def test_closed_windows_are_not_scattered_over_one_file_per_state_partition(spark, site):
+    site.deliver([(n, at(f"2024-08-01T10:{n:02d}"), bytes_of(visit())) for n in range(30)])
+    job = StreamJob(spark, site.checkpoint, state_partitions=8)
+    table = traffic.count_page_views(
+        job, site.messages(), site.warehouse.realtime_events, site.output
+    )
+    job.drain(in_one_batch=True)
+    assert table.read().count() == 30
+    assert (len(data_files(table.path)), len(data_files(site.output))) == (1, 1)
+
+
 def test_a_second_job_adds_to_the_output_of_the_first(spark, site):
     site.publish(1, "2024-08-01T10:00", visit())
     main_job(site).drain()
