@@ -5,9 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs.lake_loads import load_inferred
-from footfall.operators.inference import conformed
+from footfall.operators.inference import conformed, with_fields_of
 from footfall.operators.lake import star_table
-from footfall.schemas import SESSIONS, STAR, VISIT
+from footfall.schemas import SESSIONS, STAR_WITH_IDS, VISIT
 from footfall.sinks.tables import Layout, Table
 from footfall.sinks.warehouse import SESSION_LAYOUT
 
@@ -42,10 +42,10 @@ def rebuild_star(
     These event tables have two more columns than those of the validating jobs, and by default
     another key. A warehouse of the other kind is therefore only replaced with ``force_recreate``.
     """
-    visits = conformed(visits, VISIT)
+    visits = with_fields_of(visits, VISIT)
     rebuilds = []
-    for name in STAR:
-        rows = star_table(visits, name, key_algorithm)
+    for name in STAR_WITH_IDS:
+        rows = conformed(star_table(visits, name, key_algorithm), STAR_WITH_IDS[name])
         layout = SESSION_LAYOUT if name == SESSIONS else EVENT_LAYOUT
         table = Table(visits.sparkSession, f"{warehouse}/{name}", rows.schema, layout)
         if not force_recreate:

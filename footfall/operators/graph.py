@@ -14,6 +14,7 @@ from footfall.runtime import cached, checkpointed
 # This many steps are planned and run as one query before lineage is cut.
 STEPS_PER_CHECKPOINT = 6
 MAX_STEPS = 1_000_000
+NEAR_STEPS = 2 * STEPS_PER_CHECKPOINT
 
 # A node with more outgoing edges than this is dealt out over several tasks.
 EDGES_PER_SHARD = 1_000_000
@@ -94,18 +95,22 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
 
 
 def distances(links: DataFrame, start: str) -> DataFrame:
-    """The ``depth`` of each ``node`` that can be reached from ``start`` over ``src`` to ``dst``."""
+    """The ``depth`` of each ``node`` that can be reached from ``start`` over ``src`` to ``dst``.
+
+    A few steps reach nearly everything. What remains is mostly long chains, such as the trail of
+    a crawler, and is searched on its own with shortcuts that cross a chain in a few more.
+    """
     origin = links.sparkSession.range(0, 1, 1, 1).select(F.lit(start).alias("node"))
     links = links.select("src", "dst").union(origin.select("node", "node")).distinct()
-    depth, is_new = F.min(F.col("depth") + F.col("weight")), ~F.bool_or("is_loop")
-    depths = propagate(
-        with_loops(checkpointed(links).withColumn("weight", F.lit(1))),
-        origin.withColumns({"depth": F.lit(0), "moved": F.lit(True)}),
-        [depth.alias("depth"), is_new.alias("moved")],
-        # Only a node that was just reached has news for its neighbours.
-        sends=F.col("is_loop") | F.col("moved"),
-    )
-    return depths.select("node", "depth")
+    links = checkpointed(links).withColumn("weight", F.lit(1))
+    near = _shortest(links, origin.withColumn("depth", F.lit(0)), NEAR_STEPS)
+    frontier = near.where(F.col("depth") == NEAR_STEPS)
+    if frontier.isEmpty():
+        return near
+    reached = near.select(F.col("node").alias("dst"))
+    rest = checkpointed(lookup(links, reached, "dst", "left_anti"))
+    far = _shortest(rest.unionByName(_shortcuts(rest)), frontier)
+    return near.unionByName(far.where(F.col("depth") > NEAR_STEPS))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -136,6 +141,41 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.drop("moved")
 
 
+def _shortest(links: DataFrame, known: DataFrame, steps: int | None = None) -> DataFrame:
+    """Extend the ``depth`` of some nodes along ``links``, each as long as its ``weight``."""
+    depth = F.min(F.col("depth") + F.col("weight"))
+    before = F.min(F.when(F.col("is_loop"), F.col("depth")))
+    depths = propagate(
+        with_loops(links),
+        known.withColumn("moved", F.lit(True)),
+        [depth.alias("depth"), (~depth.eqNullSafe(before)).alias("moved")],
+        steps,
+        # Only a node that just came nearer has news for its neighbours.
+        sends=F.col("is_loop") | F.col("moved"),
+    )
+    return depths.select("node", "depth")
+
+
+def _shortcuts(links: DataFrame) -> DataFrame:
+    """Links that span 1, 2, 4, ... steps along runs of nodes with only one way in."""
+    hops = checkpointed(
+        links.where(F.col("src") != F.col("dst"))
+        .groupBy("dst")
+        .agg(F.min("src").alias("src"), F.count("*").alias("ways_in"))
+        .where(F.col("ways_in") == 1)
+        .select("src", "dst", F.lit(1).alias("weight"))
+    )
+    shortcuts, span = hops, 1
+    # Hops run out at the start of a chain, but would go on doubling around a cycle.
+    while 2 * span <= hops.count():
+        earlier = hops.toDF("start", "src", "earlier_weight")
+        span *= 2
+        doubled = lookup(hops, earlier, "src", "inner").select("start", "dst", F.lit(span))
+        hops = checkpointed(doubled.toDF(*hops.columns))
+        shortcuts = shortcuts.unionByName(hops)
+    return shortcuts
+
+
 def _nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("name")).distinct()
 

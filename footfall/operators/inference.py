@@ -33,6 +33,15 @@ def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(_conform(F.struct("*"), rows.schema, schema).alias("row")).select("row.*")
 
 
+def with_fields_of(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Rows in which every field of ``schema`` can be found by name, in no particular order.
+
+    Rows that have them all are left alone, since rebuilding nested values would keep Spark from
+    reading only the nested columns that a query uses.
+    """
+    return rows if _covers(rows.schema, schema) else conformed(rows, schema)
+
+
 def widened(schema: StructType, lines: DataFrame, reserved: Collection[str] = ()) -> StructType:
     """``schema`` with a field for every new name, at any depth, in the JSON objects of ``line``.
 
@@ -44,6 +53,16 @@ def widened(schema: StructType, lines: DataFrame, reserved: Collection[str] = ()
     return _widen(schema, (), _new_kinds(schema, lines), {name.lower() for name in reserved})
 
 
+def _covers(have: DataType, want: DataType) -> bool:
+    if isinstance(have, StructType) and isinstance(want, StructType):
+        return all(
+            f.name in have.names and _covers(have[f.name].dataType, f.dataType) for f in want
+        )
+    if isinstance(have, ArrayType) and isinstance(want, ArrayType):
+        return _covers(have.elementType, want.elementType)
+    return have == want
+
+
 def _conform(value: Column, have: DataType, want: DataType) -> Column:
     if have == want:
         return value

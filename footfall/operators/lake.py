@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from footfall.functions import money
+from footfall.functions.binding import let
 from footfall.functions.counts import length_or_zero, sum_of, sum_or_zero
 from footfall.functions.events import event_fields, event_values, first_time, last_time
 from footfall.functions.keys import session_key
+from footfall.operators.summaries import summary_rows
 from footfall.schemas import DETAILS, EVENT_TABLES, KEY_FIELDS, SESSION_FIELDS, SESSIONS, STAR
 
 
@@ -67,19 +69,34 @@ def visit_outlines(visits: DataFrame) -> DataFrame:
 
 def field_usage(visits: DataFrame) -> DataFrame:
     """Per scalar field at any depth, its ``path``, ``data_type`` and number of non-null values."""
-
-    def leaves(values: Column, kind: DataType, path: str) -> Iterator[Column]:
-        if isinstance(kind, StructType):
-            for field in kind:
-                yield from leaves(values[field.name], field.dataType, f"{path}.{field.name}")
-        elif isinstance(kind, ArrayType):
-            yield from leaves(F.flatten(F.array_compact(values)), kind.elementType, f"{path}[]")
-        else:
-            yield F.struct(
-                F.lit(path.removeprefix(".")).alias("path"),
-                F.lit(kind.simpleString()).alias("data_type"),
-                sum_or_zero(F.array_size(F.array_compact(values))).alias("value_count"),
-            )
-
-    counts = F.array(*leaves(F.array(F.struct("*")), visits.schema, ""))
-    return visits.agg(counts.alias("counts")).select(F.inline("counts"))
+    counts = _value_counts(F.array(F.struct("*")), visits.schema)
+    usage = [
+        F.struct(
+            F.lit(path.removeprefix(".")).alias("path"),
+            F.lit(kind.simpleString()).alias("data_type"),
+            sum_or_zero(F.col("counts")[place]).alias("value_count"),
+        )
+        for place, (path, kind) in enumerate(_scalar_fields(visits.schema))
+    ]
+    return summary_rows(visits.select(F.explode(F.array(counts)).alias("counts")), *usage)
+
+
+def _scalar_fields(kind: DataType, path: str = "") -> Iterator[tuple[str, DataType]]:
+    if isinstance(kind, StructType):
+        for field in kind:
+            yield from _scalar_fields(field.dataType, f"{path}.{field.name}")
+    elif isinstance(kind, ArrayType):
+        yield from _scalar_fields(kind.elementType, f"{path}[]")
+    else:
+        yield path, kind
+
+
+def _value_counts(values: Column, kind: DataType) -> Column:
+    """For an array of ``kind``, its non-null values in each of the :func:`_scalar_fields`."""
+    if isinstance(kind, StructType):
+        return let(
+            values, lambda v: F.concat(*[_value_counts(v[f.name], f.dataType) for f in kind])
+        )
+    if isinstance(kind, ArrayType):
+        return _value_counts(F.flatten(F.array_compact(values)), kind.elementType)
+    return F.array(F.array_size(F.array_compact(values)))

@@ -16,6 +16,7 @@ from footfall.functions.web import is_readable_location
 from footfall.operators.joins import lookup
 from footfall.operators.ordered import with_sum_ahead
 from footfall.operators.star import Star, counts_per_key
+from footfall.operators.summaries import summary_rows
 from footfall.runtime import checkpointed
 from footfall.schemas import CART_ADD, KEY_FIELDS, PAGE_VIEW, PURCHASE
 
@@ -91,7 +92,7 @@ def reconcile_visit_totals(visits: DataFrame) -> DataFrame:
         )
 
     sessions = F.col("sessions")
-    return _summary_rows(
+    return summary_rows(
         per_key,
         check("session_id", "session_id", sessions),
         check("session_key", "session_key", sessions),
@@ -157,7 +158,7 @@ def api_rule_violations(visits: DataFrame) -> DataFrame:
         )
         for rule in verdicts
     ]
-    return _summary_rows(visits.withColumns(verdicts), *tallies)
+    return summary_rows(visits.withColumns(verdicts), *tallies)
 
 
 def star_integrity(star: Star) -> DataFrame:
@@ -201,7 +202,7 @@ def star_integrity(star: Star) -> DataFrame:
         .groupBy("session_key")
         .agg(*map(key_figures, star.tables))
     )
-    return _summary_rows(per_key, *map(table_figures, star.tables))
+    return summary_rows(per_key, *map(table_figures, star.tables))
 
 
 def suspected_bot_sessions(
@@ -226,8 +227,3 @@ def suspected_bot_sessions(
         F.count("*").alias("views"), F.count_distinct("page_url").alias("distinct_pages")
     )
     return peaks.join(totals, "session_key")
-
-
-def _summary_rows(rows: DataFrame, *summaries: Column) -> DataFrame:
-    """One row for each struct of aggregates, even if there is nothing to aggregate."""
-    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))

@@ -102,6 +102,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def unset_among(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """The ``defaults`` for which the session has no setting of its own."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions side by side, so that one's tail does not idle the cluster.
 

@@ -103,6 +103,12 @@ STAR = {
     ),
 }
 
+# The star tables as they are derived from the lake: events carry their visit's ids as well.
+STAR_WITH_IDS = {
+    SESSIONS: STAR[SESSIONS],
+    **{name: StructType([*STAR[SESSIONS][:3], *STAR[name][1:]]) for name in EVENT_TABLES},
+}
+
 MINUTE_COUNT = record(event_type=TEXT, count=INTEGER, timestamp=TIME)
 
 # ``level`` is "session" or "event". The fields after ``payload`` say where the record came from,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
+from footfall.runtime import unset_among
 
 # Each applies unless the cluster or the command line sets it.
 DEFAULTS = {
@@ -10,11 +10,6 @@ DEFAULTS = {
     # Unlike Spark's default for times, this has the statistics that let a scan skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.parquet.compression.codec": "zstd",
-    # Stream state grows with the traffic and should not have to fit the executors' heaps.
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -27,7 +22,6 @@ def get_session(name: str) -> SparkSession:
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
-    for setting, value in DEFAULTS.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
+    for setting, value in unset_among(spark, DEFAULTS).items():
+        spark.conf.set(setting, value)
     return spark

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall import fs, schemas
-from footfall.operators.inference import conformed
+from footfall.operators.inference import with_fields_of
 from footfall.operators.star import Star
 from footfall.runtime import spread
 from footfall.sinks.warehouse import Warehouse, lake_table
@@ -44,7 +44,7 @@ def star(
 
 def lake(spark: SparkSession, data_dir: str) -> DataFrame:
     if fs.exists(spark, f"{data_dir}/lake"):
-        return conformed(lake_table(spark, f"{data_dir}/lake").read(), schemas.VISIT)
+        return with_fields_of(lake_table(spark, f"{data_dir}/lake").read(), schemas.VISIT)
     return _read(spark, data_dir, "lake_visits", schemas.VISIT)
 
 

@@ -1,6 +1,7 @@
 """Start, watch and end a group of streaming queries that share one checkpoint folder."""
 
 import logging
+import threading
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from footfall import fs
 from footfall.errors import BadArgument, JobDrained
 from footfall.functions.times import micros
-from footfall.runtime import cached, is_local, no_rows, settings
+from footfall.runtime import cached, is_local, no_rows, settings, unset_among
 from footfall.sinks.keyed import KeyedTable
 from footfall.sinks.tables import Layout, Table
 
@@ -26,6 +27,19 @@ _END_OF_TIME = datetime(9999, 1, 1, tzinfo=UTC)
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 1
 
+_DEFAULT_SETTINGS = {
+    # State grows with the traffic, and should not have to fit the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Merging session windows before the shuffle keeps a hot user from flooding one task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
+# A query copies the session's settings as it starts, so jobs take turns at that.
+_STARTING = threading.Lock()
+
 log = logging.getLogger(__name__)
 
 
@@ -202,7 +216,7 @@ class StreamJob:
     def _run(self, every: timedelta | None) -> None:
         queries = []
         try:
-            with settings(self.spark, self._settings()):
+            with _STARTING, settings(self.spark, self._settings()):
                 for writer, own_pace in self._outputs.values():
                     if every is None:
                         writer = writer.trigger(availableNow=True)
@@ -215,8 +229,7 @@ class StreamJob:
                 query.stop()
 
     def _settings(self) -> dict[str, str]:
-        # Merging session windows before the shuffle keeps a hot user from flooding one task.
-        values = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+        values = unset_among(self.spark, _DEFAULT_SETTINGS)
         if self.state_partitions:
             values[_SHUFFLE_PARTITIONS] = str(self.state_partitions)
         elif is_local(self.spark):

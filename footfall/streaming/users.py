@@ -44,8 +44,7 @@ def record_activity_spells(job: StreamJob, messages: DataFrame, folder: str) ->
 def keep_user_totals(job: StreamJob, messages: DataFrame, folder: str) -> KeyedTable:
     """Keep one row of running totals per user.
 
-    A message counts once however late it is redelivered, so the state holds every message id
-    seen. Use the RocksDB state store for a long-lived feed.
+    A message counts once however late it is redelivered, so the state holds every id seen.
     """
     amounts = F.transform(valid_events_of(PURCHASE, "amount")["amount"], money.cents)
     counts = COUNT_NAMES.values()

@@ -2,11 +2,14 @@
 
 import math
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from footfall.runtime import concurrently
+
 
 def rows(frame: DataFrame) -> list[tuple]:
     """A result as sorted tuples, with times in UTC whatever the machine's zone."""
@@ -48,6 +51,19 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     assert_rows(frame, expected)
 
 
+def assert_query_matches_sql(spark, query, statement: str, data_dirs: list[str]) -> None:
+    """Check a function of ``(spark, data_dir)`` on several datasets at once."""
+
+    def check(data_dir: str) -> None:
+        try:
+            assert_matches_sql(query(spark, data_dir), statement, data_dir)
+        except Exception as error:
+            error.add_note(f"on {data_dir}")
+            raise
+
+    concurrently(spark, [partial(check, data_dir) for data_dir in data_dirs])
+
+
 def _tuples(table) -> list[tuple]:
     columns = [[_plain(value) for value in column.to_pylist()] for column in table.columns]
     return list(zip(*columns))

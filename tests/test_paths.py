@@ -80,17 +80,13 @@ def test_click_depth_is_a_breadth_first_search(spark, datasets, dataset, join_st
     )
 
 
-def test_distances_along_a_long_chain_with_a_shortcut_and_an_island(spark):
-    links = [(str(n), str(n + 1)) for n in range(40)] + [
-        ("3", "20"),
-        ("x", "y"),
-        ("y", "x"),
-        ("5", "5"),
-    ]
-    assert_rows(
-        graph.distances(frame(spark, links, "src string, dst string"), "0"),
-        [(str(n), n if n < 20 else n - 16) for n in range(41)],
-    )
+def test_a_long_chain_takes_few_steps(spark, monkeypatch):
+    monkeypatch.setattr(graph, "MAX_STEPS", 60)
+    chain = [(n, n + 1) for n in range(3000)] + [(100, 200), (3000, 50), (500, 500)]
+    ring = [(-n, -(n % 20) - 1) for n in range(1, 21)]
+    links = frame(spark, [(str(a), str(b)) for a, b in chain + ring], "src string, dst string")
+    expected = [(str(n), n if n < 200 else n - 99) for n in range(3001)]
+    assert_rows(graph.distances(links, "0"), expected)
 
 
 @CASES

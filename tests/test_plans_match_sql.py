@@ -7,7 +7,7 @@ import pytest
 
 from footfall.cli.reporting import ready_made_queries
 from footfall.plans import routing, traffic
-from tests.compare import assert_matches_sql, rows, sql_result
+from tests.compare import assert_query_matches_sql, rows, sql_result
 
 SPECIFIED = {
     name: (query, statement)
@@ -25,21 +25,19 @@ SIZE_DEPENDENT = [
     "products_bought_together",
     "purchase_attribution",
     "slice_events",
+    "suspected_bot_sessions",
 ]
 
 
-@pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_query_matches_its_sql(spark, datasets, name, dataset):
-    query, statement = SPECIFIED[name]
-    assert_matches_sql(query(spark, datasets[dataset]), statement, datasets[dataset])
+def test_query_matches_its_sql(spark, datasets, name):
+    assert_query_matches_sql(spark, *SPECIFIED[name], [datasets[dataset] for dataset in DATASETS])
 
 
 @pytest.mark.parametrize("join_strategy", ["shuffle"], indirect=True)
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_query_matches_its_sql_when_too_large_to_broadcast(spark, datasets, name, join_strategy):
-    query, statement = SPECIFIED[name]
-    assert_matches_sql(query(spark, datasets["awkward"]), statement, datasets["awkward"])
+    assert_query_matches_sql(spark, *SPECIFIED[name], [datasets["awkward"]])
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
