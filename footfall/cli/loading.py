@@ -62,10 +62,8 @@ def incremental_load(spark: SparkSession, args: Namespace) -> None:
 )
 def lake_load(spark: SparkSession, args: Namespace) -> None:
     """Replace just the lake by raw files."""
-    if args.infer_schema:
-        lake_loads.load_inferred(spark, args.source, args.lake)
-    else:
-        lake_loads.load_declared(spark, args.source, args.lake, args.force_recreate)
+    load = lake_loads.load_inferred if args.infer_schema else lake_loads.load_declared
+    load(spark, args.source, args.lake, args.force_recreate)
 
 
 @commands.command(o.SOURCE, o.LAKE, o.LOAD_ID)

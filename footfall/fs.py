@@ -2,6 +2,15 @@
 
 from pyspark.sql import SparkSession
 
+from footfall.errors import BadArgument
+
+
+def child(folder: str, name: str) -> str:
+    """The path of ``name`` in ``folder``. A name that would lead anywhere else is refused."""
+    if "/" in name or name in ("", ".", ".."):
+        raise BadArgument(f"{name!r} is not a name within {folder}")
+    return f"{folder}/{name}"
+
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` that serves ``path``, and the path as a Hadoop ``Path``."""

@@ -30,7 +30,7 @@ def run_elt(
     failure stops the job. Running it again changes no table.
     """
     log.info("Loading %s into the lake at %s", source, lake)
-    visits = load_inferred(spark, source, lake).read()
+    visits = load_inferred(spark, source, lake, force_recreate).read()
     rebuild_star(visits, warehouse, force_recreate, key_algorithm)
 
 

@@ -23,9 +23,17 @@ def load_declared(
     return table
 
 
-def load_inferred(spark: SparkSession, source: str, lake: str) -> Table:
-    """Replace the lake by a folder's ``*.jsonl`` files, under whatever schema they imply."""
+def load_inferred(
+    spark: SparkSession, source: str, lake: str, force_recreate: bool = False
+) -> Table:
+    """Replace the lake by a folder's ``*.jsonl`` files, under whatever schema they imply.
+
+    The schema is free to change from run to run. ``force_recreate`` is needed only to replace a
+    folder that is not a table at all.
+    """
     table = lake_table(spark, lake)
+    if not force_recreate:
+        table = table.as_stored()
     visits = read_inferred(spark, source)
     if not visits.columns:
         visits = no_rows(spark, table.schema)

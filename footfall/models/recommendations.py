@@ -24,6 +24,7 @@ FACTORS = 16
 USERS_PER_BLOCK = 200_000
 PRODUCTS_PER_BLOCK = 50_000
 
+_USERS_WORTH_A_TASK = 2_000
 _SCORES_AT_ONCE = 4_000_000
 _RECOMMENDATION = record(user_id=TEXT, rank=SMALL_INTEGER, product_id=TEXT, score=NUMBER)
 
@@ -56,7 +57,9 @@ def recommend(carted: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     user_count = users.count()
     if not user_count:
         return no_rows(carted.sparkSession, _RECOMMENDATION)
-    blocks = math.ceil(user_count / USERS_PER_BLOCK)
+    cores = carted.sparkSession.sparkContext.defaultParallelism
+    busy_cores = min(cores, user_count / _USERS_WORTH_A_TASK)
+    blocks = math.ceil(max(busy_cores, user_count / USERS_PER_BLOCK))
     users, products = _factorise(users, blocks)
     order = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     return (
@@ -105,8 +108,8 @@ def _factorise(users: DataFrame, blocks: int) -> tuple[DataFrame, DataFrame]:
         regParam=3.0,
         implicitPrefs=True,
         alpha=40.0,
-        numUserBlocks=blocks + 1,
-        numItemBlocks=blocks + 1,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         seed=0,
     ).fit(ratings)
     summed = F.array(*[F.sum(F.col("features")[i]) for i in range(FACTORS)]).alias("features")
@@ -138,7 +141,6 @@ def _best_per_block(
                     winners.extend((user, names[i], scores[i]) for i in top if scores[i] > -np.inf)
         return pd.DataFrame(winners, columns=["user_id", "product_id", "score"])
 
-    user_blocks = max(user_blocks, users.sparkSession.sparkContext.defaultParallelism)
     product_blocks = math.ceil(products.count() / PRODUCTS_PER_BLOCK)
     by_user = users.withColumns(
         {

@@ -17,18 +17,21 @@ def new_run_id() -> str:
 
 @dataclass(frozen=True)
 class DeadLetters:
+    """The dead letters of all runs, under ``root``."""
+
     spark: SparkSession
     root: str
 
     def write(self, letters: DataFrame, run_id: str) -> None:
         """Store one run's dead letters, in place of any from an earlier attempt at that run."""
-        letters.hint("rebalance", "level").write.mode("overwrite").json(f"{self.root}/{run_id}")
+        writer = letters.hint("rebalance", "level").write.mode("overwrite")
+        writer.json(fs.child(self.root, run_id))
 
     def read(self, run_id: str | None = None) -> DataFrame:
         """The dead letters of one run, or of all runs."""
         reader = self.spark.read.schema(DEAD_LETTER).option("mode", "FAILFAST")
         if run_id is not None:
-            return reader.json(f"{self.root}/{run_id}")
+            return reader.json(fs.child(self.root, run_id))
         paths = [self.root] if fs.exists(self.spark, self.root) else []
         return reader.json(paths, recursiveFileLookup=True)
 

@@ -73,6 +73,10 @@ class Table:
     schema: StructType
     layout: Layout = Layout()
 
+    def __post_init__(self):
+        if taken := {name.lower() for name in self.schema.names} & {*self.layout.folder_columns}:
+            raise BadArgument(f"{self.path} needs the column names {sorted(taken)} for its folders")
+
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Table":
         """The table at ``path``, with the schema and layout it was stored with."""
@@ -247,7 +251,7 @@ class Table:
         inside._writer(rows, BASE_LOAD).partitionBy(LOAD_ID).parquet(inside.path)
 
     def _period_folder(self, period: str) -> str:
-        return f"{self.path}/{self.layout.grain}={period}"
+        return fs.child(self.path, f"{self.layout.grain}={period}")
 
     def _labelled(self, rows: DataFrame, load_id: str) -> DataFrame:
         periods = {name: self.layout.period() for name in self.layout.period_columns}

@@ -33,6 +33,10 @@ _DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_REQUIRED_SETTINGS = {
+    # Windows close in the batch after the one that moved the watermark, input or not.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
     # Merging session windows before the shuffle keeps a hot user from flooding one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -200,14 +204,14 @@ class StreamJob:
         ``in_one_batch`` saves the separate catching up. It is only safe if the sources have no
         rate limit, since whatever the first batch leaves behind would be late.
         """
-        if not self._is_drained():
-            if not in_one_batch:
-                self._run(None)
-            fs.write_text(self.spark, f"{self._end_folder}/reached", "The feed has ended.\n")
+        if not in_one_batch and not self._is_drained():
+            self._run(None)
+        # Every attempt adds a signal. After a restart, Spark runs no batch unless there is input.
+        fs.write_text(self.spark, f"{self._end_folder}/{uuid.uuid4().hex}", "The feed has ended.\n")
         self._run(None)
 
     def _is_drained(self) -> bool:
-        return bool(fs.read_text(self.spark, f"{self._end_folder}/reached"))
+        return bool(fs.names_in(self.spark, self._end_folder))
 
     def _refuse_if_drained(self) -> None:
         if self._is_drained():
@@ -229,7 +233,7 @@ class StreamJob:
                 query.stop()
 
     def _settings(self) -> dict[str, str]:
-        values = unset_among(self.spark, _DEFAULT_SETTINGS)
+        values = {**unset_among(self.spark, _DEFAULT_SETTINGS), **_REQUIRED_SETTINGS}
         if self.state_partitions:
             values[_SHUFFLE_PARTITIONS] = str(self.state_partitions)
         elif is_local(self.spark):

@@ -168,6 +168,18 @@ def test_closed_windows_are_not_scattered_over_one_file_per_state_partition(spar
     assert (len(data_files(table.path)), len(data_files(site.output))) == (1, 1)
 
 
+def test_a_drain_that_stopped_just_before_closing_the_windows_can_be_repeated(site, monkeypatch):
+    site.publish(1, "2024-08-01T10:00", visit())
+    with monkeypatch.context() as patch:
+        no_closing_batch = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        patch.setattr("footfall.streaming.runner._REQUIRED_SETTINGS", no_closing_batch)
+        main_job(site).drain()
+    assert site.warehouse.realtime_events.read().isEmpty()
+    for _ in range(2):
+        main_job(site).drain()
+    assert_rows(site.warehouse.realtime_events.read(), [("page_view", 2, at("2024-08-01T10:01"))])
+
+
 def test_a_second_job_adds_to_the_output_of_the_first(spark, site):
     site.publish(1, "2024-08-01T10:00", visit())
     main_job(site).drain()

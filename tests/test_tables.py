@@ -60,6 +60,15 @@ def test_an_unknown_grain_is_refused():
         Layout("week")
 
 
+def test_names_that_would_confuse_the_folders_are_refused(site, table, views):
+    with pytest.raises(BadArgument):
+        replace(table, schema=views().withColumn("Month", F.lit("May")).schema)
+    with pytest.raises(BadArgument):
+        table.replace_period(views(), "2025-01/..")
+    with pytest.raises(BadArgument):
+        site.dead_letters.write(site.dead_letters.read(), "..")
+
+
 def test_replacing_leaves_no_stale_month_whatever_the_session_says(spark, table, views):
     with runtime.settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         table.replace(views(FEBRUARY))
