@@ -10,6 +10,7 @@ from footfall.jobs import lake_loads
 from footfall.jobs.batch_load import run_batch_load
 from footfall.jobs.elt import run_elt
 from footfall.jobs.incremental import run_incremental_load
+from footfall.sinks.dead_letters import DeadLetters
 from footfall.sinks.warehouse import EVENT_LAYOUT
 
 commands = o.Commands()
@@ -29,6 +30,8 @@ def batch_load(spark: SparkSession, args: Namespace) -> None:
         layout,
     )
     print(f"Loaded. Rejects are in {args.dead_letters}/{run_id}")
+    rejects = DeadLetters(spark, args.dead_letters).read(run_id)
+    rejects.groupBy("level", "reason").count().orderBy("level", "reason").show()
 
 
 @commands.command(

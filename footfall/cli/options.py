@@ -18,10 +18,12 @@ def option(flag: str, help: str, **settings) -> Option:
 
 
 def location(flag: str, help: str, required: bool = True) -> Option:
+    """An option that names a path or URI."""
     return option(flag, help, required=required, metavar="PATH", type=lambda path: path.rstrip("/"))
 
 
 def existing(flag: str, help: str, required: bool = True) -> Option:
+    """An option that names a path or URI which must exist."""
     flag, settings = location(flag, help, required)
     return flag, {**settings, "type": lambda path: InputPath(path.rstrip("/"))}
 

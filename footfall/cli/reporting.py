@@ -1,4 +1,4 @@
-"""Commands that read the tables: the dashboard, exports and the ready-made queries."""
+"""Commands that read the tables: the dashboard, exports, ready-made queries and SQL."""
 
 import importlib
 import inspect
@@ -15,6 +15,7 @@ from footfall.errors import BadArgument
 from footfall.jobs import exports
 from footfall.jobs.dashboard import refresh_dashboard
 from footfall.operators.star import slice_events
+from footfall.schemas import REALTIME_EVENTS, VISITS
 from footfall.sinks.warehouse import Warehouse, lake_table
 
 commands = o.Commands()
@@ -100,6 +101,25 @@ def query(spark: SparkSession, args: Namespace) -> None:
     _deliver(run(spark, args.data, **dict(_parameter(run, text) for text in args.set)), args.save)
 
 
+@commands.command(
+    o.option("statement", "a Spark SQL query", metavar="STATEMENT"),
+    o.existing("--lake", "makes the table visits available", required=False),
+    o.existing(
+        "--warehouse", "makes the star tables and realtime_events available", required=False
+    ),
+    _SAVE,
+)
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Run your own SQL on the stored tables. Filter on the column month to read only some months."""
+    tables = {VISITS: lake_table(spark, args.lake)} if args.lake else {}
+    if args.warehouse:
+        warehouse = Warehouse(spark, args.warehouse)
+        tables |= {**warehouse.tables, REALTIME_EVENTS: warehouse.realtime_events}
+    for name, table in tables.items():
+        table.scan().createOrReplaceTempView(name)
+    _deliver(spark.sql(args.statement), args.save)
+
+
 def _parameter(run: Callable, setting: str) -> tuple[str, object]:
     """Read ``name=value`` by the type of the parameter's default."""
     name, _, text = setting.partition("=")

@@ -59,6 +59,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small file, and any folders above it."""
     system, location = resolve(spark, path)
     stream = system.create(location, True)
     try:

@@ -42,18 +42,22 @@ def valid_events_of(event_type: str, *names: str) -> Column:
 
 
 def count_events(event_type: str) -> Column:
+    """The number of events of one type, 0 for a null list."""
     return length_or_zero(F.filter(event_values("event_type"), lambda kind: kind == event_type))
 
 
 def count_valid_events(event_type: str) -> Column:
+    """Like :func:`count_events` for a parsed visit, without the rejected events."""
     return length_or_zero(valid_events_of(event_type))
 
 
 def first_time() -> Column:
+    """The earliest event time. Clients do not always send events in order."""
     return F.array_min(event_values("timestamp"))
 
 
 def last_time() -> Column:
+    """The latest event time."""
     return F.array_max(event_values("timestamp"))
 
 

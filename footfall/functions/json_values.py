@@ -93,10 +93,12 @@ def as_text(value: Column) -> Column:
 
 
 def as_time(value: Column) -> Column:
+    """A JSON string that spells a full date and time. An epoch number is not one."""
     return let(as_string(value), parse_time)
 
 
 def as_number(value: Column) -> Column:
+    """A JSON number as a double. A quoted number is not one."""
     return F.when(is_number(value), value.try_cast("double"))
 
 

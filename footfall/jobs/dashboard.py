@@ -30,6 +30,7 @@ def refresh_dashboard(star: Star, first_day: date, last_day: date, output: str)
 
 
 def read_dashboard(spark: SparkSession, output: str) -> DataFrame:
+    """The points of all charts, as the last refresh stored them."""
     return spark.read.schema(CHART_ROW).parquet(output).select(*CHART_ROW.names)
 
 
@@ -53,6 +54,7 @@ def charts(star: Star) -> DataFrame:
 
 
 def check_totals(rows: DataFrame) -> None:
+    """Raise :class:`TotalsDiffer` unless the charts of page views all add up to the same number."""
     sums = rows.where(F.col("chart").isin(*VIEW_CHARTS)).groupBy("chart").sum("value")
     totals = {**dict.fromkeys(VIEW_CHARTS, 0), **dict(sums.collect())}
     if len(set(totals.values())) > 1:

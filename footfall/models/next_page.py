@@ -75,6 +75,7 @@ def predict(model: DataFrame, referrers: DataFrame) -> DataFrame:
 
 
 def evaluate(predictions: DataFrame, moves: DataFrame) -> dict:
+    """How many of the ``moves`` went to one of the pages predicted for their referrer."""
     hits, total = sum_or_zero(F.when(F.isnotnull("rank"), F.col("moves"))), sum_or_zero("moves")
     return (
         moves.join(predictions, ["referrer_url", "next_url"], "left")

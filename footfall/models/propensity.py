@@ -87,6 +87,7 @@ def train(sessions: DataFrame) -> PipelineModel:
 
 
 def score(sessions: DataFrame, model: PipelineModel) -> DataFrame:
+    """The chance of a purchase for each row of :func:`session_starts`."""
     chance = vector_to_array("probability")[1]
     return model.transform(sessions).select("session_key", "purchased", chance.alias("score"))
 

@@ -22,6 +22,7 @@ ORIGIN = ("file_name", "line_no", "message_id", "request_id")
 
 
 def is_repairable() -> Column:
+    """Whether a dead letter is worth trying. No repair can cure any other reason."""
     return F.col("reason") == MISSING_FIELD
 
 

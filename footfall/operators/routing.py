@@ -35,6 +35,7 @@ def lake_rows(visits: DataFrame) -> DataFrame:
 
 
 def session_rows(visits: DataFrame, *carry: str) -> DataFrame:
+    """One row per valid visit, repeats included."""
     return visits.where(is_valid()).select(*STAR[SESSIONS].names, *carry)
 
 
@@ -74,6 +75,7 @@ def rejected_events(visits: DataFrame) -> DataFrame:
 
 
 def dead_letters(visits: DataFrame) -> DataFrame:
+    """The rejected visits and the rejected events together."""
     return rejected_visits(visits).unionByName(rejected_events(visits))
 
 

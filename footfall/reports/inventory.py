@@ -42,6 +42,7 @@ def short_listing(star: Star, dead_letters: DataFrame) -> DataFrame:
 
 
 def rows_by_day(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows and distinct keys per table and UTC day, null for rows without a time."""
     return (
         stacked(tables)
         .groupBy("table_name", day_of("timestamp").alias("day"))
@@ -50,6 +51,7 @@ def rows_by_day(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def rows_by_month(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows per table and UTC month, null for rows without a time."""
     return (
         stacked(tables)
         .groupBy("table_name", month_of("timestamp").alias("month"))

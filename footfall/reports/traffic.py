@@ -53,6 +53,7 @@ def visits_with_total(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def visits_over_time(pageviews: DataFrame) -> DataFrame:
+    """Page views per UTC day. Wrong client clocks are kept, and missing times count under null."""
     return pageviews.groupBy(day_of("timestamp").alias("day")).agg(F.count("*").alias("visits"))
 
 

@@ -128,4 +128,5 @@ def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame. Unlike ``createDataFrame([])`` it starts no Python workers."""
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")

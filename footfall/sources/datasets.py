@@ -36,6 +36,7 @@ STAR_NAMES = {
 def star(
     spark: SparkSession, data_dir: str, first_day: date | None = None, last_day: date | None = None
 ) -> Star:
+    """The star tables, optionally with only the events of a range of whole UTC days."""
     if fs.exists(spark, f"{data_dir}/warehouse"):
         return Warehouse(spark, f"{data_dir}/warehouse").read(first_day, last_day)
     tables = Star(lambda table: _read(spark, data_dir, STAR_NAMES[table], schemas.STAR[table]))
@@ -43,6 +44,7 @@ def star(
 
 
 def lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nested visits."""
     if fs.exists(spark, f"{data_dir}/lake"):
         return with_fields_of(lake_table(spark, f"{data_dir}/lake").read(), schemas.VISIT)
     return _read(spark, data_dir, "lake_visits", schemas.VISIT)

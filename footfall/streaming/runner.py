@@ -59,6 +59,7 @@ Handler = Callable[[DataFrame, Batch], None]
 
 
 def interval(span: timedelta) -> str:
+    """A span of time as Spark's windows, watermarks and triggers spell it."""
     return f"{micros(span)} microseconds"
 
 

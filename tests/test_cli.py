@@ -100,3 +100,14 @@ def test_reports_and_exports(spark, site, run, capsys):
     assert "4199.94" in capsys.readouterr().out
     run("query customer_rfm --data @ --set before=yesterday", status=1)
     run("query customer_rfm --data @ --set after=2024-09-01", status=1)
+
+
+def test_own_sql_sees_the_lake_and_the_warehouse(spark, site, run):
+    site.add_file("a.jsonl", visit())
+    run(BATCH_LOAD)
+    statement = """SELECT size(events) AS events, order_id
+        FROM visits JOIN sessions USING (user_id) JOIN purchase_events USING (session_key)
+        WHERE month = '2024-08'"""
+    stores = ["--lake", site.lake, "--warehouse", site.warehouse.root]
+    assert main(["sql", statement, *stores, "--save", site.output]) == 0
+    assert_rows(spark.read.parquet(site.output), [(4, "ORD-1")])
