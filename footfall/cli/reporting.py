@@ -110,7 +110,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
     _SAVE,
 )
 def sql(spark: SparkSession, args: Namespace) -> None:
-    """Run your own SQL on the stored tables. Filter on the column month to read only some months."""
+    """Run your own SQL on the stored tables. A filter on the column month skips the others."""
     tables = {VISITS: lake_table(spark, args.lake)} if args.lake else {}
     if args.warehouse:
         warehouse = Warehouse(spark, args.warehouse)

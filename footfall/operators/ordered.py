@@ -182,6 +182,9 @@ def _running(
     """A running ``aggregate``; ``combine`` joins that of earlier slices to that of the own one."""
     group = [*keys, "_slice"]
     sliced = rows.withColumn("_slice", _time_slice(position, SLICE if keys else _UNKEYED_SLICE))
+    # The join would add these filters to just one side, and the two could then share no shuffle.
+    for column in group:
+        sliced = sliced.where(F.col(column).isNotNull())
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*group)

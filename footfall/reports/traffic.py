@@ -114,18 +114,18 @@ def peak_concurrent_visits(visits: DataFrame) -> DataFrame:
     of openings and closings, so no visit is ever compared with another.
     """
 
-    def change(instant: Column, step: int) -> Column:
-        return F.struct(instant.alias("instant"), F.lit(step).alias("step"))
+    def change(instant: Column, opens: bool) -> Column:
+        return F.struct(instant.alias("instant"), F.lit(opens).alias("opens"))
 
-    opening, closing = change(first_time(), 1), change(last_time() + MICROSECOND, -1)
+    opening, closing = change(first_time(), True), change(last_time() + MICROSECOND, False)
     changes = (
         visits.select(F.inline(F.array(opening, closing)))
         .where(F.col("instant").isNotNull())
         .groupBy("instant")
-        .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("opened"))
+        .agg(F.count_if("opens").alias("opened"), F.count_if(~F.col("opens")).alias("closed"))
     )
     return (
-        with_running_sum(changes, [], "instant", F.col("step"), "open")
+        with_running_sum(changes, [], "instant", F.col("opened") - F.col("closed"), "open")
         .where(F.col("opened") > 0)
         .groupBy(hour_of("instant").alias("hour"))
         .agg(

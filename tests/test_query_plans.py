@@ -37,6 +37,14 @@ def test_matching_carts_to_purchases_reads_only_the_items_product_ids(plan_of):
     }
 
 
+def test_an_as_of_match_scans_each_side_once(spark, datasets, capsys):
+    result = sales.abandoned_carts(spark, datasets["sf0.001"])
+    result.collect()
+    result.explain()
+    final_plan, _ = capsys.readouterr().out.split("== Initial Plan ==")
+    assert final_plan.count("FileScan") == 2
+
+
 def test_a_slice_pushes_its_dates_into_every_event_scan(plan_of):
     pushed = re.findall(r"PushedFilters: (.*)", plan_of(star.slice_events))
     assert len(pushed) == 3 and all("GreaterThanOrEqual(timestamp" in filters for filters in pushed)
