@@ -1,10 +1,10 @@
 """Products that are bought together, and pages that are seen one after another."""
 
-import heapq
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import Column, DataFrame, Window
@@ -123,17 +123,25 @@ def _best_with_wide_baskets(shared: DataFrame, wide: DataFrame, top: int) -> Dat
         return F.pmod(F.xxhash64(product), F.lit(shards))
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tallies = defaultdict(Counter)
+        place_of, tallies = {}, defaultdict(lambda: np.zeros(0, np.int64))
+
+        def tally_of(product: str) -> np.ndarray:
+            if len(tallies[product]) < len(place_of):
+                tallies[product] = np.pad(tallies[product], (0, len(place_of)))
+            return tallies[product]
+
         for batch in batches:
-            for _, owners, partners, copies in batch.itertuples(index=False):
-                counts = dict.fromkeys(partners, copies)
+            for _, owners, partners, counts in batch.itertuples(index=False):
+                places = np.array([place_of.setdefault(name, len(place_of)) for name in partners])
                 for product in owners:
-                    tallies[product].update(counts)
+                    tally_of(product)[places] += counts
+        names = sorted(place_of)
+        by_name = np.array([place_of[name] for name in names])
         winners = []
-        for product, counts in tallies.items():
-            del counts[product]
-            best = heapq.nsmallest(top, counts.items(), key=lambda entry: (-entry[1], entry[0]))
-            winners.extend((product, *entry) for entry in best)
+        for product in tallies:
+            counts = tally_of(product)[by_name]
+            best = np.argsort(-counts, kind="stable")[: top + 1]
+            winners.extend((product, names[i], counts[i]) for i in best if counts[i])
         yield pd.DataFrame(winners, columns=["product_id", "other_id", "baskets"])
 
     its_shards = F.array_distinct(F.transform("products", shard_of))
@@ -141,12 +149,18 @@ def _best_with_wide_baskets(shared: DataFrame, wide: DataFrame, top: int) -> Dat
         "shard",
         F.filter("products", lambda product: shard_of(product) == F.col("shard")).alias("owners"),
         F.col("products").alias("partners"),
-        "copies",
+        F.array_repeat("copies", F.array_size("products")).alias("counts"),
     )
-    counted = shared.select(
-        shard_of(F.col("product_id")), F.array("product_id"), F.array("other_id"), "baskets"
+    # A product has no more partners than the catalogue has products.
+    counted = (
+        shared.groupBy("product_id")
+        .agg(F.collect_list(F.struct("other_id", "baskets")).alias("with"))
+        .select(
+            shard_of(F.col("product_id")), F.array("product_id"), "with.other_id", "with.baskets"
+        )
     )
-    return whole.union(counted).repartition(shards, "shard").mapInPandas(tally, shared.schema)
+    best = whole.union(counted).repartition(shards, "shard").mapInPandas(tally, shared.schema)
+    return best.where(F.col("product_id") != F.col("other_id"))
 
 
 def _min_support(total: int, at_least: int, one_in: int) -> float:
