@@ -79,10 +79,16 @@ def purge(spark: SparkSession, args: Namespace) -> None:
 
 
 @commands.command(
-    o.DEAD_LETTERS, o.STORED_WAREHOUSE, o.option("run_id", "a folder in --dead-letters")
+    o.DEAD_LETTERS,
+    o.STORED_WAREHOUSE,
+    o.option("run_ids", "folders in --dead-letters", nargs="+", metavar="RUN_ID"),
 )
 def redrive(spark: SparkSession, args: Namespace) -> None:
-    """Repair one run's dead letters and append what they yield to the star tables."""
-    letters = DeadLetters(spark, args.dead_letters)
-    recovered = redrive_run(letters, args.run_id, Warehouse(spark, args.warehouse))
-    recovered.groupBy("table_name").count().show()
+    """Repair the dead letters of some runs and append what they yield to the star tables.
+
+    Name only runs whose rows the tables still hold: the last batch load, and appends since then.
+    """
+    letters, warehouse = DeadLetters(spark, args.dead_letters), Warehouse(spark, args.warehouse)
+    for run_id in args.run_ids:
+        print(f"Recovered from {run_id}:")
+        redrive_run(letters, run_id, warehouse).groupBy("table_name").count().show()

@@ -1,7 +1,5 @@
 """Load first, transform afterwards: raw files to the lake, and the lake to the star tables."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs.lake_loads import load_inferred
@@ -13,8 +11,6 @@ from footfall.sinks.warehouse import SESSION_LAYOUT
 
 EVENT_LAYOUT = Layout("month", cluster_by="session_id")
 
-log = logging.getLogger(__name__)
-
 
 def run_elt(
     spark: SparkSession,
@@ -29,7 +25,6 @@ def run_elt(
     Nothing is validated and there are no dead letters. The steps run in order and the first
     failure stops the job. Running it again changes no table.
     """
-    log.info("Loading %s into the lake at %s", source, lake)
     visits = load_inferred(spark, source, lake, force_recreate).read()
     rebuild_star(visits, warehouse, force_recreate, key_algorithm)
 
@@ -52,5 +47,4 @@ def rebuild_star(
             table.check_replaceable()
         rebuilds.append((table, rows))
     for table, rows in rebuilds:
-        log.info("Rebuilding %s", table.path)
         table.replace(rows, force_recreate)

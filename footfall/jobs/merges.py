@@ -73,6 +73,7 @@ def merge_orders(lines: DataFrame, table: Table, quarantine: Table, load_id: str
     touched = orders.select(F.explode("touched")).union(
         stored.where(~has_id).select(table.layout.period())
     )
+    # There are no more of these than the table has folders.
     periods = [period for (period,) in touched.distinct().collect()]
     if periods:
         table.rewrite(orders.select(*table.schema.names), periods)

@@ -11,6 +11,7 @@ table must have no other writer while it is being replaced or rewritten.
 """
 
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -31,6 +32,8 @@ BASE_LOAD = "base"
 UNDATED = "undated"
 MAX_ROWS_PER_FILE = 10_000_000
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -152,6 +155,7 @@ class Table:
         """
         self._require_settled()
         stored = self._writable(rows)
+        log.info("Appending load %s to %s", load_id, self.path)
         writer = stored._writer(rows, load_id).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*stored.layout.folder_columns).parquet(self.path)
 
@@ -172,7 +176,7 @@ class Table:
         stage = Stage(rows)
         plan = {"source": stage.path, "periods": periods, **self._description()}
         fs.write_text(self.spark, _plan_file(self.path), json.dumps(plan))
-        self.recover()
+        self._carry_out(plan)
         stage.discard()
 
     def recover(self) -> None:
@@ -185,18 +189,8 @@ class Table:
         if not text:
             return
         plan = json.loads(text)
-        table = cls._described(spark, path, plan)
-        staged, columns = spark.read.parquet(plan["source"]), table.schema
-        if plan["periods"] is None:
-            table._write_all(staged.to(columns))
-        else:
-            period = F.col(table.layout.grain)
-            writes = [
-                partial(table._write_period, staged.where(period == label).to(columns), label)
-                for label in plan["periods"]
-            ]
-            concurrently(spark, writes)
-        table._settle()
+        log.warning("Finishing a rewrite of %s from %s, which stays behind", path, plan["source"])
+        cls._described(spark, path, plan)._carry_out(plan)
 
     def describe(self) -> None:
         """Record this object's schema and layout as the table's, without touching its files."""
@@ -240,7 +234,22 @@ class Table:
             self.describe()
         return stored
 
+    def _carry_out(self, plan: dict) -> None:
+        """Copy the staged rows of a rewrite into the table."""
+        staged = self.spark.read.parquet(plan["source"])
+        if plan["periods"] is None:
+            self._write_all(staged.to(self.schema))
+        else:
+            period = F.col(self.layout.grain)
+            writes = [
+                partial(self._write_period, staged.where(period == label).to(self.schema), label)
+                for label in plan["periods"]
+            ]
+            concurrently(self.spark, writes)
+        self._settle()
+
     def _write_all(self, rows: DataFrame) -> None:
+        log.info("Replacing %s", self.path)
         self.describe()
         self._writer(rows, BASE_LOAD).partitionBy(*self.layout.folder_columns).parquet(self.path)
 
@@ -248,6 +257,7 @@ class Table:
         # Within its folder, a period is a table without time partitions.
         layout = Layout(cluster_by=self.layout.cluster_by)
         inside = Table(self.spark, self._period_folder(period), self.schema, layout)
+        log.info("Replacing %s", inside.path)
         inside._writer(rows, BASE_LOAD).partitionBy(LOAD_ID).parquet(inside.path)
 
     def _period_folder(self, period: str) -> str:
