@@ -1,6 +1,6 @@
 """The site as a graph of observed clicks, and visitors as walkers on it."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,9 +24,10 @@ from footfall.schemas import INTEGER, PAGE_VIEW, PURCHASE, TEXT, record
 START = "/start"
 
 # A walk is followed until less than this much of it is still under way.
-UNFINISHED = 1e-12
-MAX_WALK = 100_000
+UNFINISHED = 1e-13
 
+_SOLVER_DIRECTIONS = 40
+_SOLVER_RESTARTS = 1_000
 _MOVE = record(src=TEXT, dst=TEXT, count=INTEGER, buys=INTEGER)
 
 
@@ -55,7 +56,7 @@ def page_conversion_chance(visits: DataFrame, steps: int = 20) -> DataFrame:
     )
     path = F.filter(before_buying, lambda e: e["event_type"] == PAGE_VIEW)["page_url"]
     ends_in_purchase = F.col("bought") & F.col("dst").isNull()
-    moves = (
+    moves = checkpointed(
         visits.withColumns({"path": F.array_compact(path), "bought": first_purchase.isNotNull()})
         .select("bought", F.inline(_consecutive(F.col("path"))))
         .groupBy("src", "dst")
@@ -70,23 +71,23 @@ def page_conversion_chance(visits: DataFrame, steps: int = 20) -> DataFrame:
 
 
 def source_removal_effects(visits: DataFrame) -> DataFrame:
-    """Per traffic source, the overall ``chance`` that a journey ends in a purchase, and the
-    ``chance_without``: that it does so without ever passing through the source.
+    """Per traffic source, how likely a journey is to end in a purchase with and without it.
 
-    A journey is a user's visits up to one that buys. Walkers move between sources as journeys do.
+    A journey is a user's visits up to one that buys, and walkers move between sources as journeys
+    do. ``chance`` is that of buying at all, ``chance_without`` that of doing so without ever
+    passing through the source.
     """
-    states, edges = _chain(_journey_moves(visits))
+    moves = checkpointed(_journey_moves(visits))
+    sources = moves.where(F.col("src") != START).groupBy("src").sum("count").toDF("node", "visits")
+    # Staying with a source only delays a walk, and can delay it very long.
+    _, edges = _chain(moves.where(~F.col("src").eqNullSafe(F.col("dst"))))
     edges = checkpointed(edges)
-    sources = states.where(F.col("node") != START)
     solve = _without_each_in_tasks if fits_broadcast(edges) else _without_each_by_joins
     # Each journey ends exactly once, so walkers buy just as often as journeys do.
-    journeys = F.sum(F.when(F.col("node") == START, F.col("leaving")))
-    chance = states.select(F.sum("buys") / journeys).scalar()
+    journeys = F.sum(F.when(F.col("src") == START, F.col("count")))
+    chance = moves.select(F.sum("buys") / journeys).scalar()
     return sources.join(solve(edges, sources.select("node")), "node").select(
-        F.col("node").alias("source"),
-        F.col("leaving").alias("visits"),
-        chance.alias("chance"),
-        "chance_without",
+        F.col("node").alias("source"), "visits", chance.alias("chance"), "chance_without"
     )
 
 
@@ -106,7 +107,6 @@ def _chain(moves: DataFrame) -> tuple[DataFrame, DataFrame]:
     A null ``dst`` ends the walk, in ``buys`` of the cases with a purchase. Edges lead from a state
     back to those that step to it. A state's loop has the weight of its chance to buy at once.
     """
-    moves = checkpointed(moves)
     states = (
         moves.groupBy(F.col("src").alias("node"))
         .agg(F.sum("count").alias("leaving"), F.sum("buys").alias("buys"))
@@ -160,25 +160,42 @@ def _journey_moves(visits: DataFrame) -> DataFrame:
 
 
 def _without_each_in_tasks(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """For edges that fit a broadcast: every task follows the walks for its share of the sources."""
+    """For edges that fit a broadcast: every task solves the walks for its share of the sources.
+
+    How often a walker is in each state follows from a sparse linear system. Restarted GMRES
+    solves it in a few steps even where one busy user keeps walkers circling for millions.
+    """
     context = edges.sparkSession.sparkContext
     shared = context.broadcast(edges.toPandas())
 
+    def solve(apply: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray) -> np.ndarray:
+        solution = np.zeros_like(wanted)
+        for _ in range(_SOLVER_RESTARTS):
+            missing = direction = wanted - apply(solution)
+            if np.abs(missing).sum() <= UNFINISHED * np.abs(solution).sum():
+                return solution
+            basis, images = np.empty((0, len(wanted))), []
+            for _ in range(_SOLVER_DIRECTIONS):
+                basis = np.vstack([basis, direction / np.linalg.norm(direction)])
+                images.append(apply(basis[-1]))
+                direction = images[-1] - (basis @ images[-1]) @ basis
+                if np.linalg.norm(direction) < UNFINISHED:
+                    break
+            solution += np.linalg.lstsq(np.transpose(images), missing, rcond=None)[0] @ basis
+        raise ArithmeticError("The walk between sources could not be solved")
+
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         loops, steps = shared.value.query("is_loop"), shared.value.query("not is_loop")
         states, buy_now = pd.Index(loops["src"]), loops["weight"].to_numpy()
         origin, target = states.get_indexer(steps["dst"]), states.get_indexer(steps["src"])
-        weight = steps["weight"].to_numpy()
 
         def chance_without(source: str) -> float:
-            walkers, bought = (states == START).astype(float), 0.0
-            for _ in range(MAX_WALK):
-                walkers = np.bincount(target, walkers[origin] * weight, len(states))
-                walkers[states.get_loc(source)] = 0
-                bought += walkers @ buy_now
-                if walkers.sum() < UNFINISHED:
-                    return bought
-            raise ArithmeticError(f"Journeys without {source} do not end within {MAX_WALK} steps")
+            weight = steps["weight"].to_numpy() * (target != states.get_loc(source))
+            stays = solve(
+                lambda stays: stays - np.bincount(target, stays[origin] * weight, len(states)),
+                (states == START).astype(float),
+            )
+            return stays @ buy_now
 
         for batch in batches:
             yield batch.assign(chance_without=batch["node"].map(chance_without))

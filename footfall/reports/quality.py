@@ -74,7 +74,8 @@ def reconcile_visit_totals(visits: DataFrame) -> DataFrame:
     """For each candidate key, whether joining page views to sessions on it keeps their total.
 
     The size of a join is the sum, over its keys, of views times sessions. It is worked out from
-    those counts, and the join itself, which can be enormous, is never built.
+    those counts, and the join itself, which can be enormous, is never built. A size beyond
+    64 bits reads as null.
     """
     keyed = visits.select(
         count_events(PAGE_VIEW).alias("views"), "session_id", key_text().alias("session_key")
@@ -85,10 +86,11 @@ def reconcile_visit_totals(visits: DataFrame) -> DataFrame:
 
     def check(name: str, join_key: str, partners: Column) -> Column:
         views = F.when(F.col("join_key") == join_key, F.col("views"))
+        copies = F.greatest(partners, F.lit(1)).cast("decimal(18,0)")
         return F.struct(
             F.lit(name).alias("join_key"),
             sum_or_zero(views).alias("page_total"),
-            sum_or_zero(views * F.greatest(partners, F.lit(1))).alias("joined_total"),
+            sum_or_zero(views * copies).alias("joined_total"),
         )
 
     sessions = F.col("sessions")
@@ -97,7 +99,12 @@ def reconcile_visit_totals(visits: DataFrame) -> DataFrame:
         check("session_id", "session_id", sessions),
         check("session_key", "session_key", sessions),
         check("unique_session_key", "session_key", F.least(sessions, F.lit(1))),
-    ).withColumn("matches", F.col("page_total") == F.col("joined_total"))
+    ).select(
+        "join_key",
+        "page_total",
+        F.col("joined_total").try_cast("bigint"),
+        (F.col("page_total") == F.col("joined_total")).alias("matches"),
+    )
 
 
 def lake_null_profile(visits: DataFrame) -> DataFrame:

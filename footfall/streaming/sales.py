@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import money
-from footfall.functions.counts import sum_of, sum_or_zero
+from footfall.functions.counts import sum_of
 from footfall.functions.events import valid_events_of
 from footfall.functions.times import day_of
 from footfall.operators.ordered import as_of
@@ -64,7 +64,7 @@ def report_sales(job: StreamJob, messages: DataFrame, folder: str) -> Table:
             totals = new.groupBy("window_end").agg(
                 F.count("*").alias("order_count"),
                 money.total(money.cents(F.col("amount"))).alias("revenue"),
-                sum_or_zero("units").alias("units"),
+                F.try_sum("units").alias("units"),
             )
             writes = [
                 partial(orders.append, new, batch.load_id),

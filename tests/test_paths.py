@@ -3,13 +3,14 @@
 import random
 import re
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pytest
 
 from footfall.operators import graph
 from footfall.plans import audience, journeys
-from tests.builders import frame, read_table
+from tests.builders import at, frame, page_view, purchase, read_table, write_dataset
 from tests.compare import assert_rows
 
 CASES = pytest.mark.parametrize(
@@ -110,10 +111,9 @@ def test_conversion_chance_is_a_walk_of_twenty_steps(spark, datasets, dataset, j
     assert_rows(found, zip(views, views.values(), chances))
 
 
-@CASES
-def test_removal_effects_are_absorption_chances(spark, datasets, dataset, join_strategy):
+def removal_effects(lake_visits: list[dict]) -> list[tuple]:
     by_user = defaultdict(list)
-    for visit in read_table(datasets[dataset], "lake_visits"):
+    for visit in lake_visits:
         events = flat_events(visit)
         times = [event["timestamp"] for event in events if event["timestamp"]]
         referrers = [
@@ -141,10 +141,27 @@ def test_removal_effects_are_absorption_chances(spark, datasets, dataset, join_s
         allowed = walk * np.array([state != removed for state in states])
         return np.linalg.solve(np.eye(len(states)) - allowed, np.eye(len(states))[1])[0]
 
-    assert_rows(
-        journeys.source_removal_effects(spark, datasets[dataset]),
-        [(source, count, chance(), chance(source)) for source, count in visits.items()],
-    )
+    return [(source, count, chance(), chance(source)) for source, count in visits.items()]
+
+
+@CASES
+def test_removal_effects_are_absorption_chances(spark, datasets, dataset, join_strategy):
+    expected = removal_effects(read_table(datasets[dataset], "lake_visits"))
+    assert_rows(journeys.source_removal_effects(spark, datasets[dataset]), expected)
+
+
+@pytest.mark.parametrize("hosts", [1, 3])
+def test_a_user_who_circles_between_rare_sources_does_not_stall_the_walk(
+    spark, datasets, tmp_path, hosts
+):
+    def circling(n: int) -> dict:
+        view = page_view(at("2025-01-01") + timedelta(minutes=n), referrer=f"x://rare{n % hosts}")
+        return {"user_id": "restless", "events": [view]}
+
+    visits = read_table(datasets["awkward"], "lake_visits") + list(map(circling, range(30_000)))
+    visits.append({"user_id": "restless", "events": [purchase(at("2026-01-01"))]})
+    found = journeys.source_removal_effects(spark, write_dataset(tmp_path, lake_visits=visits))
+    assert_rows(found, removal_effects(visits))
 
 
 @CASES

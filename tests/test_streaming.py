@@ -19,7 +19,17 @@ from footfall.sources import datasets as sources
 from footfall.sources.files import read_archive
 from footfall.streaming import ingest, quality, sales, traffic, users
 from footfall.streaming.runner import StreamJob
-from tests.builders import at, bytes_of, crash_after, data_files, frame, read_table, visit
+from tests.builders import (
+    at,
+    bytes_of,
+    crash_after,
+    data_files,
+    frame,
+    item,
+    purchase,
+    read_table,
+    visit,
+)
 from tests.compare import assert_matches_sql, assert_rows, rows
 
 LIVE_TABLES = {
@@ -180,6 +190,16 @@ def test_a_drain_that_stopped_just_before_closing_the_windows_can_be_repeated(si
     assert_rows(site.warehouse.realtime_events.read(), [("page_view", 2, at("2024-08-01T10:01"))])
 
 
+def test_absurd_numbers_from_a_client_do_not_stop_the_sales_stream(site):
+    hoard = [item(quantity=2**63 - 1)]
+    orders = [purchase(order_id=str(amount), amount=amount, items=hoard) for amount in (1e300, 2.5)]
+    site.publish(1, "2024-08-01T10:00", visit(events=orders))
+    job = new_job(site)
+    table = sales.report_sales(job, site.messages(), site.output)
+    job.drain(in_one_batch=True)
+    assert_rows(table.read(), [(at("2024-08-01T10:15"), 2, 2.5, None)])
+
+
 def test_a_second_job_adds_to_the_output_of_the_first(spark, site):
     site.publish(1, "2024-08-01T10:00", visit())
     main_job(site).drain()
