@@ -138,8 +138,3 @@ def typed(value: Column, kind: DataType) -> Column:
         elements = value.try_cast(ArrayType(untyped(kind.elementType)))
         return F.transform(elements, lambda element: typed(element, kind.elementType))
     return _SCALAR_READERS[type(kind)](value)
-
-
-def read_as(value: Column, kind: DataType) -> Column:
-    """Convert a variant to ``kind``, with null for every part that does not fit."""
-    return let(value.try_cast(untyped(kind)), lambda parts: typed(parts, kind))

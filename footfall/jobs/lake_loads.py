@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.functions import json_values as js
-from footfall.operators.inference import widened
-from footfall.runtime import no_rows
+from footfall.operators.inference import settled_by, widened
+from footfall.schemas import VISIT
 from footfall.sinks.tables import Table
 from footfall.sinks.warehouse import lake_table
-from footfall.sources.files import read_inferred, read_visit_files
+from footfall.sources.files import inferred_schema, read_visit_files
 
 
 def load_declared(
@@ -34,11 +34,9 @@ def load_inferred(
     table = lake_table(spark, lake)
     if not force_recreate:
         table = table.as_stored()
-    visits = read_inferred(spark, source)
-    if not visits.columns:
-        visits = no_rows(spark, table.schema)
-    table = replace(table, schema=visits.schema)
-    table.replace(visits, force=True)
+    inferred = inferred_schema(spark, source)
+    table = replace(table, schema=settled_by(VISIT, inferred) if inferred.names else VISIT)
+    table.replace(objects_as(read_visit_files(spark, source), table.schema), force=True)
     return table
 
 

@@ -9,14 +9,21 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DecimalType,
+    NumericType,
+    StructField,
+    StructType,
+)
 
 from footfall.errors import TooManyNewFields
 from footfall.functions import json_values as js
 from footfall.functions.binding import let
-from footfall.functions.times import parse_time
 from footfall.runtime import checkpointed
-from footfall.schemas import INTEGER, NUMBER, TEXT, TIME
+from footfall.schemas import INTEGER, NUMBER, TEXT, TIME, record
 
 MAX_NEW_FIELDS = 1_000
 
@@ -28,6 +35,22 @@ _SCALAR_TYPES = {"BIGINT": INTEGER, "BOOLEAN": BooleanType(), "TIME": TIME}
 Path = tuple[str | None, ...]
 
 
+def settled_by(declared: DataType | None, inferred: DataType) -> DataType:
+    """``inferred``, with the ``declared`` type wherever inference could only fall back on text.
+
+    One record with a word for its events would otherwise cost the whole table its nesting.
+    """
+    if isinstance(inferred, StructType):
+        known = {f.name: f.dataType for f in declared} if isinstance(declared, StructType) else {}
+        return record(**{f.name: settled_by(known.get(f.name), f.dataType) for f in inferred})
+    if isinstance(inferred, ArrayType):
+        element = declared.elementType if isinstance(declared, ArrayType) else None
+        return ArrayType(settled_by(element, inferred.elementType))
+    if isinstance(inferred, DecimalType):
+        return NUMBER
+    return declared if inferred == TEXT and declared is not None else inferred
+
+
 def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     """``rows`` under ``schema``, matched by exact name, with null for what is absent or unfit."""
     return rows.select(_conform(F.struct("*"), rows.schema, schema).alias("row")).select("row.*")
@@ -56,7 +79,8 @@ def widened(schema: StructType, lines: DataFrame, reserved: Collection[str] = ()
 def _covers(have: DataType, want: DataType) -> bool:
     if isinstance(have, StructType) and isinstance(want, StructType):
         return all(
-            f.name in have.names and _covers(have[f.name].dataType, f.dataType) for f in want
+            field.name in have.names and _covers(have[field.name].dataType, field.dataType)
+            for field in want
         )
     if isinstance(have, ArrayType) and isinstance(want, ArrayType):
         return _covers(have.elementType, want.elementType)
@@ -76,9 +100,6 @@ def _conform(value: Column, have: DataType, want: DataType) -> Column:
         return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(have, ArrayType) and isinstance(want, ArrayType):
         return F.transform(value, lambda e: _conform(e, have.elementType, want.elementType))
-    if have == TEXT:
-        # Where records disagreed on a type, inference kept each value's JSON text.
-        return parse_time(value) if want == TIME else js.read_as(F.try_parse_json(value), want)
     if isinstance(have, NumericType) and want == INTEGER:
         return F.when(value % 1 == 0, value.try_cast(want))
     if isinstance(have, NumericType) and want == NUMBER:

@@ -4,6 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall import fs
 from footfall.functions.encoding import to_base64
@@ -51,16 +52,16 @@ def watch_visit_files(spark: SparkSession, folder: str) -> DataFrame:
     return reader.text(folder, pathGlobFilter=_VISIT_FILES).select("value", "_metadata")
 
 
-def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's ``*.jsonl`` files under the nested schema, times included, that they imply."""
-    return spark.read.options(
+def inferred_schema(spark: SparkSession, folder: str) -> StructType:
+    """The nested schema, times included, that all lines of a folder's ``*.jsonl`` files imply."""
+    reader = spark.read.options(
         pathGlobFilter=_VISIT_FILES,
         mode="DROPMALFORMED",
         allowSingleQuotes=False,
         inferTimestamp=True,
         timestampFormat=_TIME_PATTERN,
-        timeZone="UTC",
-    ).json(folder)
+    )
+    return reader.json(folder).schema
 
 
 def located_lines(text: DataFrame) -> DataFrame:

@@ -92,11 +92,12 @@ def elt(site, **options) -> None:
 
 def test_elt_infers_times_rounds_amounts_and_validates_nothing(site):
     unchecked = visit(user_id=None, events=[event("page_view", None), event("signup", None)])
-    site.add_file("a.jsonl", visit(), unchecked)
+    site.add_file("a.jsonl", visit(sent_at="2024-08-01 00:00:21.5"), unchecked)
     for _ in range(2):
         elt(site)
     assert site.counts() == [2, 3, 1, 1]
-    assert site.visits.read().select("events.event.timestamp").dtypes[0][1] == "array<timestamp>"
+    kinds = site.visits.read().select("events.event.timestamp", "sent_at").dtypes
+    assert kinds == [("timestamp", "array<timestamp>"), ("sent_at", "timestamp")]
     [order] = records(site.warehouse.read().purchases)
     assert (order["session_key"], order["user_id"]) == (key_of(visit(), "sha1"), "UID-5678")
     assert (order["timestamp"], order["amount"]) == (at("2024-08-01T00:00:20"), 4199.94)
@@ -113,9 +114,11 @@ def test_elt_copes_with_fields_that_no_file_has(site):
 
 
 def test_one_odd_record_does_not_cost_elt_the_others(site):
-    site.add_file("a.jsonl", visit(), visit(events="none"), "{")
+    site.add_file("a.jsonl", visit(), visit(events="none", serial=10**30), "{", [visit()])
     elt(site)
     assert site.counts() == [2, 2, 1, 1]
+    kinds = site.visits.read().select("events.event.timestamp", "serial").dtypes
+    assert kinds == [("timestamp", "array<timestamp>"), ("serial", "double")]
 
 
 def test_elt_stops_at_the_first_failed_step(site, monkeypatch):
