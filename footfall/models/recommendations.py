@@ -53,14 +53,14 @@ def recommend(carted: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
 
     The pairs being distinct, no user has ``seen`` more products than the catalogue holds.
     """
-    users = _with_ids(carted.groupBy("user_id").agg(F.collect_list("product_id").alias("seen")))
+    users = checkpointed(carted.groupBy("user_id").agg(F.collect_list("product_id").alias("seen")))
     user_count = users.count()
     if not user_count:
         return no_rows(carted.sparkSession, _RECOMMENDATION)
     cores = carted.sparkSession.sparkContext.defaultParallelism
     busy_cores = min(cores, user_count / _USERS_WORTH_A_TASK)
     blocks = math.ceil(max(busy_cores, user_count / USERS_PER_BLOCK))
-    users, products = _factorise(users, blocks)
+    users, products = _factorise(_with_ids(users, "user_id", blocks), blocks)
     order = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     return (
         _best_per_block(users, checkpointed(products), blocks, count)
@@ -72,18 +72,18 @@ def recommend(carted: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
 
 def evaluate(recommendations: DataFrame, carted: DataFrame) -> dict:
     """Of the known users who later cart something new, how many cart a recommended product."""
-    judged, hits = F.count_if("is_judged"), F.count_if("is_hit")
+    tested, hits = F.count_if("is_tested"), F.count_if("is_hit")
     return (
         carted.join(recommendations, ["user_id", "product_id"], "left")
         .groupBy("user_id")
         .agg(
-            (F.bool_or("is_early") & ~F.bool_and("is_early")).alias("is_judged"),
+            (F.bool_or("is_early") & ~F.bool_and("is_early")).alias("is_tested"),
             (F.count("rank") > 0).alias("is_hit"),
         )
         .agg(
-            judged.alias("judged_users"),
+            tested.alias("tested_users"),
             hits.alias("hits"),
-            F.try_divide(hits, judged).alias("hit_rate"),
+            F.try_divide(hits, tested).alias("hit_rate"),
         )
         .first()
         .asDict()
@@ -100,7 +100,7 @@ def _factorise(users: DataFrame, blocks: int) -> tuple[DataFrame, DataFrame]:
     parts = pairs.groupBy("product_id").agg(F.ceil(F.count("*") / USERS_PER_BLOCK).alias("parts"))
     part = F.struct("product_id", F.pmod(F.xxhash64("user"), "parts").alias("number"))
     pairs = lookup(pairs, parts, "product_id").select("user", part.alias("part"))
-    items = _with_ids(pairs.select("part").distinct())
+    items = _with_ids(pairs.select("part").distinct(), "part", blocks)
     ratings = pairs.join(items, "part").withColumns({"item": F.col("id"), "rating": F.lit(1.0)})
     model = ALS(
         rank=FACTORS,
@@ -159,9 +159,12 @@ def _best_per_block(
     return paired.applyInPandas(best, "user_id string, product_id string, score double")
 
 
-def _with_ids(rows: DataFrame) -> DataFrame:
-    """Give each row a distinct 32-bit ``id``, by dealing numbers to the partitions in turn."""
-    rows = checkpointed(rows)
-    place_in_partition = F.monotonically_increasing_id() % 2**33
-    number = place_in_partition * rows.rdd.getNumPartitions() + F.spark_partition_id()
-    return checkpointed(rows.withColumn("id", number.cast("int")))
+def _with_ids(rows: DataFrame, key: str, blocks: int) -> DataFrame:
+    """Give each distinct ``key`` a 32-bit ``id``, by dealing numbers to the blocks in turn.
+
+    The ids, and so the model's random start, do not depend on the order of the rows.
+    """
+    in_order = rows.repartition(blocks, key).sortWithinPartitions(key)
+    place_in_block = F.monotonically_increasing_id() % 2**33
+    number = place_in_block * blocks + F.spark_partition_id()
+    return checkpointed(in_order.withColumn("id", number.cast("int")))

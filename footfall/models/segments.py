@@ -27,8 +27,8 @@ def segment_users(star: Star, output: str, segments: int = 5) -> DataFrame:
     """
     users = checkpointed(user_activity(star)).withColumn("counts", F.struct(*COUNTS))
     point = F.array(*[F.log1p(f"counts.{name}") for name in COUNTS]).alias("point")
-    points = checkpointed(users.groupBy("counts").agg(F.count("*").alias("users"), point))
-    clustered = _cluster(points, segments)
+    points = users.groupBy("counts").agg(F.count("*").alias("users"), point)
+    clustered = _cluster(checkpointed(points.orderBy("counts")), segments)
     centre = [
         (F.sum(F.col("point")[i] * F.col("users")) / F.sum("users")).alias(f"log_{name}")
         for i, name in enumerate(COUNTS)

@@ -5,6 +5,7 @@ import hashlib
 import json
 import os
 import time
+from collections import defaultdict
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -127,6 +128,12 @@ def read_table(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def flat_events(visit: dict) -> list[dict]:
+    """A lake visit's events with their details merged in. Whatever is missing reads as None."""
+    events = [(element or {}).get("event") or {} for element in visit["events"] or []]
+    return [defaultdict(lambda: None, {**e, **(e.get("details") or {})}) for e in events]
+
+
 def data_files(folder: str) -> set[str]:
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}
 

@@ -105,6 +105,15 @@ def test_recommendations_beat_the_best_sellers(spark, datasets, dataset, block,
     assert dataset != "sf0.1" or hits > 1.6 * simple_hits
 
 
+def test_recommendations_depend_on_neither_row_order_nor_later_additions(spark, datasets, tmp_path):
+    additions = read_table(datasets["sf0.01"], "dw_cart_adds")
+    earlier = [row for row in additions if row["timestamp"] and row["timestamp"] < HOLDOUT]
+    sessions = read_table(datasets["sf0.01"], "dw_sessions")
+    blind = write_dataset(tmp_path, dw_cart_adds=earlier[::-1], dw_sessions=sessions[::-1])
+    expected = rows(models.product_recommendations(spark, datasets["sf0.01"]))
+    assert_rows(models.product_recommendations(spark, blind), expected, tolerance=1e-4)
+
+
 @pytest.mark.parametrize("dataset", ["awkward", "sf0.001", "sf0.01", "sf0.1"])
 def test_segments_are_tight_and_each_user_is_in_the_nearest(spark, datasets, dataset, site):
     found = rows(models.user_segments(spark, datasets[dataset], output=site.output))

@@ -10,7 +10,7 @@ import pytest
 
 from footfall.operators import graph
 from footfall.plans import audience, journeys
-from tests.builders import at, frame, page_view, purchase, read_table, write_dataset
+from tests.builders import at, flat_events, frame, page_view, purchase, read_table, write_dataset
 from tests.compare import assert_rows
 
 CASES = pytest.mark.parametrize(
@@ -32,13 +32,6 @@ def clicks(data_dir: str) -> list[tuple[str, str]]:
     return [pair for pair in pairs if all(pair)]
 
 
-def flat_events(visit: dict) -> list[dict]:
-    events = [(element or {}).get("event") or {} for element in visit["events"] or []]
-    return [
-        defaultdict(lambda: None, {**event, **(event.get("details") or {})}) for event in events
-    ]
-
-
 def step_matrix(steps: list[tuple], states: list) -> np.ndarray:
     place = {state: n for n, state in enumerate(states)}
     counts = np.zeros((len(states), len(states)))

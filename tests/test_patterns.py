@@ -8,9 +8,8 @@ import pytest
 from footfall import schemas
 from footfall.plans import journeys
 from footfall.reports import patterns
-from tests.builders import frame, item, read_table
+from tests.builders import flat_events, frame, item, read_table
 from tests.compare import assert_matches_sql, assert_rows
-from tests.test_paths import flat_events
 
 DATASETS = pytest.mark.parametrize("dataset", ["awkward", "sf0.01", "empty"])
 
