@@ -13,16 +13,11 @@ from footfall.sinks.dead_letters import DeadLetters
 from footfall.sinks.warehouse import Warehouse
 from footfall.sources import feeds
 from footfall.streaming import ingest, quality, sales, traffic, users
-from footfall.streaming.runner import DEFAULT_LATENESS, StreamJob
+from footfall.streaming.runner import DEFAULT_LATENESS, DEFAULT_PACE, StreamJob
 
 commands = o.Commands()
 
 _KAFKA = "kafka://"
-_RUN_UNTIL = {
-    "stopped": StreamJob.follow,
-    "caught-up": StreamJob.catch_up,
-    "drained": StreamJob.drain,
-}
 _MONITORS = {
     "clicks-per-page": traffic.keep_clicks_per_page,
     "event-time-counts": traffic.count_by_event_time,
@@ -58,9 +53,10 @@ _RUNNING = (
     o.option(
         "--until",
         "when to end; 'drained' also closes all windows, for good (default: stopped)",
-        choices=_RUN_UNTIL,
+        choices=["stopped", "caught-up", "drained"],
         default="stopped",
     ),
+    _seconds("--every", "time between micro-batches until stopped", DEFAULT_PACE),
     o.option(
         "--batch-limit", "most files, or Kafka messages, per micro-batch", type=int, metavar="N"
     ),
@@ -154,7 +150,12 @@ def _job(spark: SparkSession, args: Namespace) -> Iterator[StreamJob]:
     windowing = (args.lateness, args.state_partitions) if "lateness" in args else ()
     job = StreamJob(spark, args.checkpoint, *windowing)
     yield job
-    _RUN_UNTIL[args.until](job)
+    if args.until == "stopped":
+        job.follow(args.every, rate_limited=bool(args.batch_limit))
+    elif args.until == "caught-up":
+        job.catch_up()
+    else:
+        job.drain()
 
 
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -33,6 +33,13 @@ class KeyedTable:
     def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
         return cls(Table.open(spark, path))
 
+    def next_version(self) -> int:
+        """A version that outranks all stored rows."""
+        self.versions.recover()
+        if not self.versions.exists():
+            return 0
+        return self.versions.read().agg(F.zeroifnull(F.max(VERSION)) + 1).first()[0]
+
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace ``rows``. Versions must rise, and repeating the last is harmless."""
         table = self.versions

@@ -19,6 +19,7 @@ from footfall.sinks.keyed import KeyedTable
 from footfall.sinks.tables import Layout, Table
 
 DEFAULT_LATENESS = timedelta(minutes=10)
+DEFAULT_PACE = timedelta(seconds=30)
 
 # A lateness under which nothing is ever late: every window stays open until the job is drained.
 UNTIL_DRAINED = timedelta(days=365_000)
@@ -187,15 +188,26 @@ class StreamJob:
     def upsert_to(self, folder: str, name: str, totals: DataFrame, key: str) -> KeyedTable:
         """Upsert the rows of a running aggregate into a table as they change."""
         table = KeyedTable.declare(self.spark, f"{folder}/{name}", totals.schema, key)
-        self.on_batch(name, totals, lambda rows, batch: table.upsert(rows, batch.number), "update")
+        # Batches are numbered from 0, yet must outrank what an earlier job left in the table.
+        first = int(self.remembered(f"{name}-first-version", lambda: str(table.next_version())))
+
+        def upsert(rows: DataFrame, batch: Batch) -> None:
+            table.upsert(rows, first + batch.number)
+
+        self.on_batch(name, totals, upsert, "update")
         return table
 
-    def follow(self, every: timedelta = timedelta(seconds=10)) -> None:
-        """Run until one output fails or is stopped, and then stop the others."""
+    def follow(self, every: timedelta = DEFAULT_PACE, rate_limited: bool = False) -> None:
+        """Run a batch ``every`` so often until one output fails or is stopped, then stop all.
+
+        If the sources are ``rate_limited`` per batch, an output with a slower pace of its own
+        would fall ever further behind, and runs at this pace instead.
+        """
         self._refuse_if_drained()
-        self._run(every)
+        self._run(every, own_paces=not rate_limited)
 
     def catch_up(self) -> None:
+        """Process what has arrived, and return."""
         self._refuse_if_drained()
         self._run(None)
 
@@ -218,7 +230,8 @@ class StreamJob:
         if self._is_drained():
             raise JobDrained(f"The job at {self.checkpoint} was drained; use a new checkpoint")
 
-    def _run(self, every: timedelta | None) -> None:
+    def _run(self, every: timedelta | None, own_paces: bool = False) -> None:
+        """Run all outputs, ``every`` so often or else just over what has arrived."""
         queries = []
         try:
             with _STARTING, settings(self.spark, self._settings()):
@@ -226,7 +239,8 @@ class StreamJob:
                     if every is None:
                         writer = writer.trigger(availableNow=True)
                     else:
-                        writer = writer.trigger(processingTime=interval(own_pace or every))
+                        pace = own_pace if own_paces and own_pace else every
+                        writer = writer.trigger(processingTime=interval(pace))
                     queries.append(writer.start())
             self._watch(queries, keep_going=any if every is None else all)
         finally:

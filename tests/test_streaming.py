@@ -208,6 +208,17 @@ def test_a_second_job_adds_to_the_output_of_the_first(spark, site):
     assert (site.counts(), read_archive(spark, site.raw).count()) == ([2, 4, 2, 2], 2)
 
 
+def test_the_totals_of_a_new_job_replace_those_of_an_old_one(site):
+    for number, files_per_batch in enumerate([1, None]):
+        site.publish(2 * number, "2024-08-01T10:00", visit())
+        site.publish(2 * number + 1, "2024-08-01T10:00", visit())
+        site.checkpoint += "-new"
+        job = new_job(site)
+        clicks = traffic.keep_clicks_per_page(job, site.messages(files_per_batch), site.output)
+        job.catch_up()
+    assert [visits for _, visits in rows(clicks.read())] == [4, 4]
+
+
 def test_a_table_of_another_schema_stops_the_subscriber_before_any_append(spark, site):
     other = frame(spark, [("x",)], "session_key string")
     purchases = site.warehouse.table(schemas.PURCHASES)
@@ -227,16 +238,22 @@ def test_a_table_of_another_schema_stops_the_subscriber_before_any_append(spark,
     assert site.counts() == [1, 2, 1, 1]
 
 
-def test_a_followed_feed_keeps_its_table_current_until_it_is_stopped(spark, site):
-    job = new_job(site)
-    clicks = traffic.keep_clicks_per_page(job, site.messages(), site.output)
-    follower = threading.Thread(target=job.follow, args=[timedelta(milliseconds=200)])
+def test_a_followed_feed_keeps_all_outputs_current_until_it_is_stopped(spark, site):
+    job, messages = new_job(site), site.messages(files_per_batch=1)
+    clicks = traffic.keep_clicks_per_page(job, messages, site.output)
+    ingest.archive_messages(job, messages, site.raw)
+    follow = partial(job.follow, timedelta(milliseconds=200), rate_limited=True)
+    follower = threading.Thread(target=follow)
     follower.start()
+
+    def progress() -> list[int]:
+        return [read_archive(spark, site.raw).count(), *(n for _, n in rows(clicks.read()))]
+
     try:
         for number in (1, 2):
             site.publish(number, "2024-08-01T10:00", visit())
             deadline = time.monotonic() + 60
-            while [visits for _, visits in rows(clicks.read())] != [number, number]:
+            while progress() != [number] * 3:
                 assert time.monotonic() < deadline
                 time.sleep(0.2)
     finally:
