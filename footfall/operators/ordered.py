@@ -39,6 +39,7 @@ def with_neighbours(
 
     time_slice = _time_slice(F.unix_micros(order[0]))
     inside = rows.withColumns(around(Window.partitionBy(*keys, time_slice).orderBy(*order)))
+    # Among the first and last rows of all slices, the missing neighbours are adjacent.
     at_cut = F.col("previous").isNull() | F.col("next").isNull()
     across = around(Window.partitionBy(*keys).orderBy(*order))
     mended = inside.where(at_cut).withColumns(
@@ -105,18 +106,13 @@ def as_of(
     """
     position = F.unix_micros(time) * (-1 if forward else 1)
     mark = F.struct(time, *[name for name in marks.columns if name not in (*keys, time)])
-    timeline = probes.withColumn("_at", position).unionByName(
-        marks.select(
-            *keys,
-            (position + (0 if inclusive else 1)).alias("_at"),
-            F.struct((-position).alias("age"), mark.alias("mark")).alias("_mark"),
-        )
-        .groupBy(*keys, "_at")
-        .agg(F.min("_mark").alias("_mark")),
-        allowMissingColumns=True,
-    )
+    # The nearest mark so far is the least by this struct, which makes it a running minimum.
+    latest_first = F.struct((-position).alias("minus_position"), mark.alias("mark"))
+    counts_from = position + (0 if inclusive else 1)
+    winners = marks.groupBy(*keys, counts_from.alias("_at")).agg(F.min(latest_first).alias("_mark"))
+    timeline = probes.withColumn("_at", position).unionByName(winners, allowMissingColumns=True)
     nearest = F.col("_nearest")
-    in_reach = F.col("_at") + nearest["age"] <= micros(within)
+    in_reach = F.col("_at") + nearest["minus_position"] <= micros(within)
     return (
         _running(timeline, keys, F.col("_at"), F.col("_mark"), "_nearest", F.min, F.least)
         .where(F.col("_mark").isNull())

@@ -76,7 +76,7 @@ PAGE_ENGAGEMENT_SQL = f"""
 WITH {sql.VIEW_SEQUENCE}
 SELECT page_url, count(*) AS views, count(*) FILTER (is_entry) AS entries,
     count(*) FILTER (stay IS NULL) AS exits, count(*) FILTER (is_entry AND stay IS NULL) AS bounces,
-    avg(stay) AS mean_seconds
+    sum((stay * 1e6)::BIGINT) / count(stay) / 1e6 AS mean_seconds
 FROM view_sequence GROUP BY ALL
 """
 

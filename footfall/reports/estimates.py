@@ -56,7 +56,8 @@ def unique_users(
 
 def time_on_page(pageviews: DataFrame) -> DataFrame:
     """Per URL, the number of stays and their estimated median and tail, in seconds."""
-    quantiles = F.percentile_approx("stay", list(QUANTILES.values()), _QUANTILE_ACCURACY)
+    seconds = F.col("stay") / 1e6
+    quantiles = F.percentile_approx(seconds, list(QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         view_sequence(pageviews)
         .where(F.col("stay").isNotNull())

@@ -48,18 +48,19 @@ def visit_features(visits: DataFrame) -> DataFrame:
 def view_sequence(pageviews: DataFrame) -> DataFrame:
     """The distinct views that have a time and a URL, each with its place in the session.
 
-    ``is_entry`` says that no view came shortly before. ``next_url`` and ``stay``, the seconds
-    until then, are null unless one came shortly after.
+    ``is_entry`` says that no view came shortly before. ``next_url`` and ``stay``, the
+    microseconds until then, are null unless one came shortly after.
     """
     order = ["timestamp", "page_url"]
     views = pageviews.select("session_key", *order).dropna().distinct()
     continues = micros_between("previous.timestamp", "timestamp") <= micros(INACTIVITY)
-    goes_on = micros_between("timestamp", "next.timestamp") <= micros(INACTIVITY)
+    stay = micros_between("timestamp", "next.timestamp")
+    goes_on = stay <= micros(INACTIVITY)
     return with_neighbours(views, ["session_key"], order, order).select(
         *views.columns,
         F.coalesce(~continues, F.lit(True)).alias("is_entry"),
         F.when(goes_on, F.col("next.page_url")).alias("next_url"),
-        F.when(goes_on, seconds_between("timestamp", "next.timestamp")).alias("stay"),
+        F.when(goes_on, stay).alias("stay"),
     )
 
 
@@ -88,7 +89,7 @@ def page_engagement(pageviews: DataFrame) -> DataFrame:
             F.count_if("is_entry").alias("entries"),
             F.count_if(is_exit).alias("exits"),
             F.count_if(F.col("is_entry") & is_exit).alias("bounces"),
-            F.avg("stay").alias("mean_seconds"),
+            (F.avg("stay") / 1e6).alias("mean_seconds"),
         )
     )
 
