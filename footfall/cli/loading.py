@@ -16,7 +16,15 @@ from footfall.sinks.warehouse import EVENT_LAYOUT
 commands = o.Commands()
 
 
-@commands.command(o.SOURCE, o.DEAD_LETTERS, o.LAKE, o.WAREHOUSE, o.FORCE, o.grain("month"))
+@commands.command(
+    o.SOURCE,
+    o.DEAD_LETTERS,
+    o.LAKE,
+    o.WAREHOUSE,
+    o.FORCE,
+    o.grain("month"),
+    o.option("--round-amounts", "store order amounts in whole cents", action="store_true"),
+)
 def batch_load(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the lake and the star tables from raw files and archives, setting rejects aside."""
     layout = replace(EVENT_LAYOUT, grain=args.grain)
@@ -28,6 +36,7 @@ def batch_load(spark: SparkSession, args: Namespace) -> None:
         args.warehouse,
         args.force_recreate,
         layout,
+        args.round_amounts,
     )
     print(f"Loaded. Rejects are in {args.dead_letters}/{run_id}")
     rejects = DeadLetters(spark, args.dead_letters).read(run_id)

@@ -15,8 +15,10 @@ from footfall.errors import BadArgument
 from footfall.jobs import exports
 from footfall.jobs.dashboard import refresh_dashboard
 from footfall.operators.star import slice_events
+from footfall.reports.feeds import schema_census
 from footfall.schemas import REALTIME_EVENTS, VISITS
 from footfall.sinks.warehouse import Warehouse, lake_table
+from footfall.sources.files import read_raw_location
 
 commands = o.Commands()
 
@@ -101,6 +103,13 @@ def query(spark: SparkSession, args: Namespace) -> None:
     _deliver(run(spark, args.data, **dict(_parameter(run, text) for text in args.set)), args.save)
 
 
+@commands.command(o.SOURCE, _SAVE)
+def census(spark: SparkSession, args: Namespace) -> None:
+    """List the JSON paths and types in raw files, rarest first, to see drift before loading."""
+    found = schema_census(read_raw_location(spark, args.source))
+    _deliver(found.orderBy("lines", "path", "json_type"), args.save)
+
+
 @commands.command(
     o.option("statement", "a Spark SQL query", metavar="STATEMENT"),
     o.existing("--lake", "makes the table visits available", required=False),

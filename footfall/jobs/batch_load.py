@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import routing
 from footfall.operators.parsing import parse_visits
+from footfall.operators.star import with_rounded_amounts
 from footfall.runtime import concurrently, staged
+from footfall.schemas import PURCHASES
 from footfall.sinks.dead_letters import DeadLetters, new_run_id
 from footfall.sinks.tables import Layout, Table
 from footfall.sinks.warehouse import EVENT_LAYOUT, Warehouse, lake_table
@@ -21,6 +23,7 @@ def run_batch_load(
     warehouse: str,
     force_recreate: bool = False,
     event_layout: Layout = EVENT_LAYOUT,
+    round_amounts: bool = False,
 ) -> str:
     """Rebuild the lake and the star tables from a raw location, and return the run's id.
 
@@ -33,6 +36,7 @@ def run_batch_load(
         lake_table(spark, lake),
         Warehouse(spark, warehouse, event_layout),
         force_recreate,
+        round_amounts,
     )
 
 
@@ -42,20 +46,25 @@ def load_lines(
     lake: Table,
     warehouse: Warehouse,
     force_recreate: bool = False,
+    round_amounts: bool = False,
 ) -> str:
     """Replace the five tables by what ``lines`` hold, and return the run's id.
 
     The lines are scanned and parsed once, into a stage from which each of the six outputs reads
     only its own columns. A table stored under another schema or layout stops the run before
-    anything is written, unless ``force_recreate`` is set.
+    anything is written, unless ``force_recreate`` is set. Values stay as they were sent, except
+    that ``round_amounts`` takes the purchase table's amounts to cents.
     """
     if not force_recreate:
         for table in (lake, *warehouse.tables.values()):
             table.check_replaceable()
     run_id = new_run_id()
     with staged(parse_visits(lines)) as visits:
+        star_rows = routing.star_rows(visits)
+        if round_amounts:
+            star_rows[PURCHASES] = with_rounded_amounts(star_rows[PURCHASES])
         writes = [
-            *warehouse.replacements(routing.star_rows(visits), force_recreate),
+            *warehouse.replacements(star_rows, force_recreate),
             partial(lake.replace, routing.lake_rows(visits), force_recreate),
             partial(dead_letters.write, routing.dead_letters(numbered(visits)), run_id),
         ]

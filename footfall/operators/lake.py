@@ -6,13 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from footfall.functions import money
 from footfall.functions.binding import let
 from footfall.functions.counts import length_or_zero, sum_of, sum_or_zero
 from footfall.functions.events import event_fields, event_values, first_time, last_time
 from footfall.functions.keys import session_key
+from footfall.operators.star import with_rounded_amounts
 from footfall.operators.summaries import summary_rows
-from footfall.schemas import DETAILS, EVENT_TABLES, KEY_FIELDS, SESSION_FIELDS, SESSIONS, STAR
+from footfall.schemas import (
+    DETAILS,
+    EVENT_TABLES,
+    KEY_FIELDS,
+    PURCHASES,
+    SESSION_FIELDS,
+    SESSIONS,
+    STAR,
+)
 
 
 def unnest_events(visits: DataFrame) -> DataFrame:
@@ -49,8 +57,8 @@ def star_table(visits: DataFrame, table: str, key_algorithm: str = "sha1") -> Da
     if table == SESSIONS:
         return keyed.select(key, *fields)
     events = events_by_type(keyed, EVENT_TABLES[table], *fields)
-    if "amount" in fields:
-        events = events.withColumn("amount", money.rounded(F.col("amount")))
+    if table == PURCHASES:
+        events = with_rounded_amounts(events)
     return events.select(key, "session_id", "user_id", *fields)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall import schemas
+from footfall.functions import money
 from footfall.operators.joins import lookup
 
 SESSION_ATTRIBUTES = tuple(schemas.STAR[schemas.SESSIONS].names[1:])
@@ -169,6 +170,11 @@ def sold_products(purchases: DataFrame) -> DataFrame:
     return purchases.select("session_key", "timestamp", "order_id", products)
 
 
+def with_rounded_amounts(purchases: DataFrame) -> DataFrame:
+    """Purchases without the float noise that clients leave in ``amount``."""
+    return purchases.withColumn("amount", money.rounded(F.col("amount")))
+
+
 def with_item_count(purchases: DataFrame) -> DataFrame:
     """Purchases as flat rows, with the length of ``items`` in its place."""
     return purchases.withColumn("item_count", F.array_size("items")).drop("items")

@@ -111,3 +111,21 @@ def test_own_sql_sees_the_lake_and_the_warehouse(spark, site, run):
     stores = ["--lake", site.lake, "--warehouse", site.warehouse.root]
     assert main(["sql", statement, *stores, "--save", site.output]) == 0
     assert_rows(spark.read.parquet(site.output), [(4, "ORD-1")])
+
+
+def test_amounts_are_rounded_only_on_request(site, run):
+    site.add_file("a.jsonl", visit())
+    for option, amount in (("", 4199.9400000000005), ("--round-amounts", 4199.94)):
+        run(f"{BATCH_LOAD} {option}")
+        assert_rows(site.warehouse.read().purchases.select("amount"), [(amount,)], tolerance=0)
+
+
+def test_the_census_shows_a_drifting_field(spark, site, run):
+    # The undecodable line is made up.
+    site.add_file("a.jsonl", visit(), visit(), b"\xff")
+    site.add_file("b.jsonl", visit(user_id=7))
+    run("census --source @raw --save @output")
+    assert_rows(
+        spark.read.parquet(site.output).where("path = 'user_id'"),
+        [("user_id", "string", 2, 2, "a.jsonl"), ("user_id", "number", 1, 1, "b.jsonl")],
+    )
