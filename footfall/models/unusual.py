@@ -53,13 +53,13 @@ def score(features: DataFrame, histograms: DataFrame) -> DataFrame:
     in a single respect. An unseen bin counts as twice as rare as the rarest seen.
     """
     # MAX_BIN bounds the histograms to a few hundred rows.
-    entries = F.collect_list(F.struct(F.struct("measure", "bin"), "surprise"))
-    surprises = histograms.select(F.map_from_entries(entries)).scalar()
+    by_bin = histograms.groupBy("measure").agg(_as_map("bin", "surprise").alias("bins"))
+    surprises = by_bin.select(_as_map("measure", "bins")).scalar()
     unseen = histograms.select(F.max("surprise") + F.log(F.lit(2))).scalar()
 
     def part(name: str, bin_: Column) -> Column:
         measure = F.lit(name).alias("measure")
-        known = F.try_element_at(surprises, F.struct(measure, bin_.alias("bin")))
+        known = surprises[name][bin_]
         return F.struct(F.coalesce(known, unseen).alias("surprise"), measure)
 
     parts = [part(name, bin_) for name, bin_ in _bins().items()]
@@ -76,6 +76,10 @@ def score(features: DataFrame, histograms: DataFrame) -> DataFrame:
     )
 
 
+def _as_map(key: str, value: str) -> Column:
+    return F.map_from_entries(F.collect_list(F.struct(key, value)))
+
+
 def _bins() -> dict[str, Column]:
     events = F.col("page_views") + F.col("cart_adds") + F.col("purchases")
     measures = {

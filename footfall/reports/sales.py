@@ -9,10 +9,9 @@ from footfall.functions import money
 from footfall.functions.counts import length_or_zero, sum_or_zero
 from footfall.functions.times import month_of
 from footfall.functions.web import DIRECT, host
-from footfall.operators.joins import Dimension
 from footfall.operators.lake import events_by_type
 from footfall.operators.ordered import as_of, with_neighbours, with_running_max
-from footfall.operators.star import Star, sold_items, sold_products, unique_sessions
+from footfall.operators.star import Star, sold_items, sold_products, unique_sessions, with_sessions
 from footfall.runtime import checkpointed
 from footfall.schemas import CART_ADD
 
@@ -142,7 +141,6 @@ def purchase_attribution(
     star: Star, own_host: str, within: timedelta = timedelta(days=7)
 ) -> DataFrame:
     """Credit each purchase to the last outside site that sent its user, in any session."""
-    users = Dimension(unique_sessions(star.sessions, "user_id"), "session_key")
     # Most referrers are the shop's own pages, and a plain prefix rules those out cheaply.
     own_pages = F.col("referrer_url").startswith(f"https://{own_host}/")
     outside = (
@@ -150,9 +148,12 @@ def purchase_attribution(
         .select("session_key", "timestamp", host(F.col("referrer_url")).alias("source"))
         .where(F.col("source") != own_host.lower())
     )
-    touches = users.join(checkpointed(outside), "inner").drop("session_key")
-    orders = users.join(star.purchases.distinct())
-    orders = checkpointed(orders.select("user_id", "timestamp", "amount"))
+    distinct_orders = star.purchases.distinct().select("session_key", "timestamp", "amount")
+    # Touches and orders find their users in one join.
+    both = checkpointed(outside.unionByName(distinct_orders, allowMissingColumns=True))
+    both = checkpointed(with_sessions(both, star.sessions, "user_id").drop("session_key"))
+    touches = both.drop("amount").dropna()
+    orders = both.where(F.col("source").isNull()).drop("source")
     traceable = F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()
     return (
         as_of(orders.where(traceable), touches, ["user_id"], "timestamp", within)
