@@ -1,7 +1,6 @@
 """Commands that load raw visit files."""
 
 from argparse import Namespace
-from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -27,7 +26,6 @@ commands = o.Commands()
 )
 def batch_load(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the lake and the star tables from raw files and archives, setting rejects aside."""
-    layout = replace(EVENT_LAYOUT, grain=args.grain)
     run_id = run_batch_load(
         spark,
         args.source,
@@ -35,7 +33,7 @@ def batch_load(spark: SparkSession, args: Namespace) -> None:
         args.lake,
         args.warehouse,
         args.force_recreate,
-        layout,
+        o.layout_from(args, EVENT_LAYOUT),
         args.round_amounts,
     )
     print(f"Loaded. Rejects are in {args.dead_letters}/{run_id}")

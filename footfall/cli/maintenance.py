@@ -1,6 +1,6 @@
 """Commands that change stored tables."""
 
-from argparse import Namespace
+from argparse import SUPPRESS, Namespace
 from dataclasses import replace
 
 from pyspark.sql import SparkSession
@@ -10,7 +10,7 @@ from footfall.jobs import maintenance, merges
 from footfall.jobs.redrive import redrive_run
 from footfall.schemas import PURCHASES, SESSIONS, STAR
 from footfall.sinks.dead_letters import DeadLetters
-from footfall.sinks.tables import Layout, Table
+from footfall.sinks.tables import Layout, Table, stored_layout
 from footfall.sinks.warehouse import EVENT_LAYOUT, SESSION_LAYOUT, Warehouse, lake_table
 from footfall.sources.files import read_raw_location, read_visit_files
 
@@ -55,15 +55,19 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 @commands.command(
     o.existing("--table", "table or plain Parquet folder"),
     o.location("--target", "where to write; in place by default", required=False),
-    o.grain("day"),
+    o.grain("as stored, or day"),
     o.option(
-        "--cluster-by", "columns to sort by", nargs="*", default=["session_key"], metavar="COLUMN"
+        "--cluster-by",
+        "columns to sort by (default: as stored, or session_key)",
+        nargs="*",
+        default=SUPPRESS,
+        metavar="COLUMN",
     ),
     o.option("--keep-copies", "do not drop identical rows", action="store_true"),
 )
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a fragmented table into few clustered files, dropping redelivered rows."""
-    layout = Layout(args.grain, args.cluster_by)
+    layout = o.layout_from(args, stored_layout(spark, args.table) or Layout("day", "session_key"))
     maintenance.compact(spark, args.table, layout, args.target, not args.keep_copies)
 
 

@@ -1,10 +1,13 @@
 """Declare a command next to the function that runs it, and the options that commands share."""
 
 import inspect
+from argparse import SUPPRESS, Namespace
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 
 from footfall.functions.times import LABEL_LENGTHS
+from footfall.sinks.tables import Layout
 
 Option = tuple[str, dict]
 
@@ -29,14 +32,21 @@ def existing(flag: str, help: str, required: bool = True) -> Option:
 
 
 def grain(default: str) -> Option:
+    """An option for :func:`layout_from`. ``default`` is only what the help says."""
     return option(
         "--grain",
         f"one folder per {', '.join(LABEL_LENGTHS)}, or none (default: {default})",
-        default=default,
+        default=SUPPRESS,
         type=lambda name: None if name == "none" else name,
     )
 
 
+def layout_from(args: Namespace, default: Layout) -> Layout:
+    """``default`` with whichever of ``--grain`` and ``--cluster-by`` were given."""
+    given = {name: getattr(args, name) for name in ("grain", "cluster_by") if name in args}
+    return replace(default, **given)
+
+
 class Commands:
     """A group of commands. A function's name and docstring become the command's name and help."""
 

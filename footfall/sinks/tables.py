@@ -286,9 +286,14 @@ class Table:
         )
 
 
+def stored_layout(spark: SparkSession, path: str) -> Layout | None:
+    """The layout of the table at ``path``, or ``None`` if no table is there."""
+    return Table.open(spark, path).layout if fs.exists(spark, _description_file(path)) else None
+
+
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a table, or of a plain Parquet folder that something else wrote."""
-    if fs.exists(spark, _description_file(path)):
+    if stored_layout(spark, path):
         return Table.open(spark, path).read()
     return spark.read.parquet(path)
 

@@ -34,7 +34,7 @@ def test_load_repair_tidy_and_purge(site, run, capsys):
     run(f"redrive {STORES} {site.dead_letters.runs()[0]}")
     assert site.counts() == [3, 6, 3, 3]
     run("backfill --source @raw --warehouse @warehouse --month 2024-08")
-    run("compact --table @warehouse/pageview_events")
+    run("compact --table @warehouse/pageview_events --grain day")
     assert site.counts() == [3, 4, 3, 2]
     run("purge --lake @lake --warehouse @mistyped UID-5678", status=1)
     run("purge --lake @lake --warehouse @warehouse UID-5678")
@@ -129,3 +129,12 @@ def test_the_census_shows_a_drifting_field(spark, site, run):
         spark.read.parquet(site.output).where("path = 'user_id'"),
         [("user_id", "string", 2, 2, "a.jsonl"), ("user_id", "number", 1, 1, "b.jsonl")],
     )
+
+
+def test_routine_compaction_keeps_each_tables_layout(site, run):
+    site.add_file("a.jsonl", visit(), visit())
+    run(BATCH_LOAD)
+    for name, table in site.warehouse.tables.items():
+        run(f"compact --table @warehouse/{name} --keep-copies")
+        assert table.as_stored().layout == table.layout
+    assert site.counts() == [2, 4, 2, 2]
