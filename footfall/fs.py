@@ -23,14 +23,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def same_path(spark: SparkSession, one: str, other: str) -> bool:
-    """Whether two spellings, such as a relative path and a URI, name the same place."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with the scheme of its file system."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toString()
 
-    def qualified(path: str) -> str:
-        system, location = resolve(spark, path)
-        return system.makeQualified(location).toString()
 
-    return qualified(one) == qualified(other)
+def same_path(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two spellings, such as a relative path and a URI, name the same place."""
+    return qualified(spark, one) == qualified(spark, other)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -59,10 +60,14 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create or replace a small file, and any folders above it."""
     system, location = resolve(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from footfall.runtime import checkpointed
+from footfall.runtime import checkpointed, unused_name
 
 HOT_KEYS = 1_000
+ROWS_PER_SALT = 100_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 _ROW_OVERHEAD_BYTES = 32
@@ -24,22 +25,29 @@ class Dimension:
     def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """Join ``facts`` to these rows: ``"left"``, ``"inner"``, ``"left_semi"``, ``"left_anti"``.
 
-        A small dimension is broadcast, and the facts are not shuffled at all. Of a large one only
-        the rows for the ``HOT_KEYS`` most frequent keys are. The other facts are shuffled, and no
-        key among them holds more than one in ``HOT_KEYS`` of all facts.
+        A small dimension is broadcast, and the facts are not shuffled at all. With a large one the
+        keys of the facts are counted first. In the one join that follows, each of the ``HOT_KEYS``
+        most frequent keys is salted, so that it meets its row in a task per ``ROWS_PER_SALT``.
         """
         key = self.key
         if self.is_small:
             return facts.join(F.broadcast(self.rows), key, how)
-        ranking = facts.groupBy(key).count().orderBy(F.desc("count"), key)
-        hot = F.broadcast(checkpointed(ranking.limit(HOT_KEYS).select(F.col(key).alias("_hot"))))
-        is_hot = F.col(key).eqNullSafe(F.col("_hot"))
-        hot_rows = F.broadcast(self.rows.join(hot, is_hot, "left_semi"))
-        return (
-            facts.join(hot, is_hot, "left_semi")
-            .join(hot_rows, key, how)
-            .unionByName(facts.join(hot, is_hot, "left_anti").join(self.rows, key, how))
+        hot_key, salts, salt = (unused_name(facts, name) for name in ("_hot", "_salts", "_salt"))
+        counts = facts.groupBy(F.col(key).alias(hot_key)).agg(
+            F.ceil(F.count("*") / ROWS_PER_SALT).alias(salts)
         )
+        ranking = counts.where(F.col(salts) > 1).orderBy(F.desc(salts), hot_key)
+        hot = F.broadcast(checkpointed(ranking.limit(HOT_KEYS)))
+        ways = F.coalesce(salts, F.lit(1))
+
+        def salted(rows: DataFrame, value: Column) -> DataFrame:
+            marked = rows.join(hot, F.col(key).eqNullSafe(F.col(hot_key)), "left")
+            return marked.withColumn(salt, value).drop(hot_key, salts)
+
+        # The number of the input split is the same when a task runs again, and needs no column.
+        dealt = salted(facts, F.pmod(F.spark_partition_id(), ways))
+        copies = salted(self.rows, F.explode(F.sequence(F.lit(0), ways - 1)))
+        return dealt.join(copies, [key, salt], how).drop(salt)
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:

@@ -130,3 +130,11 @@ def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame. Unlike ``createDataFrame([])`` it starts no Python workers."""
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+
+
+def unused_name(rows: DataFrame, wanted: str) -> str:
+    """``wanted``, lengthened until no column of ``rows`` has that name in any case."""
+    taken = {name.lower() for name in rows.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted

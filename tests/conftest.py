@@ -51,5 +51,6 @@ def join_strategy(request, monkeypatch) -> str:
     if request.param == "shuffle":
         monkeypatch.setattr("footfall.operators.joins.MAX_BROADCAST_BYTES", -1)
         monkeypatch.setattr("footfall.operators.joins.HOT_KEYS", 2)
+        monkeypatch.setattr("footfall.operators.joins.ROWS_PER_SALT", 2)
         monkeypatch.setattr("footfall.operators.graph.EDGES_PER_SHARD", 3)
     return request.param
