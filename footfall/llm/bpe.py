@@ -6,6 +6,7 @@ a worker has not met before are encoded together in a trie. Nothing is shuffled.
 
 import json
 import re
+from collections.abc import Callable
 from functools import cached_property, partial
 
 import numpy as np
@@ -26,6 +27,9 @@ _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _HIDDEN = sorted(set(range(0x100)) - set(_VISIBLE))
 _BYTE_OF_SYMBOL = {byte: byte for byte in _VISIBLE} | dict(enumerate(_HIDDEN, 0x100))
 
+# Marks an added token among words. No word starts with it, since it is no byte-level symbol.
+_ADDED = " "
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add ``token_ids``, which are none for a null or empty text.
@@ -65,9 +69,8 @@ class Codec:
         self._vocabulary = vocabulary
         self._has_decoder = definition["decoder"] is not None
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._ids_of_chunks = Memo(self._encode_chunks)
+        self._ids_of_chunks = Memo(self._encode_chunks, pa.binary())
+        self._ids_of_words = Memo(self._encode_words, pa.binary())
 
     def encode(self, texts: pa.Array) -> Ragged:
         if self._vocabulary.drops_white_space:
@@ -101,23 +104,35 @@ class Codec:
             tokens |= {n: token.encode().decode("latin-1") for token, n in self._added.items()}
         return pa.array([tokens.get(n) for n in range(-1, max(tokens) + 2)], pa.string())
 
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        pieces = [self._pieces(chunk) for chunk in chunks]
-        words = {piece for own in pieces for piece in own if isinstance(piece, str)}
-        ids = {word: pack(found) for word, found in self._trie_encoder.encode(words).items()}
-        ids |= {number: pack([number]) for number in self._added.values()}
-        return [b"".join([ids[piece] for piece in own]) for own in pieces]
-
-    def _pieces(self, chunk: str) -> list[str | int]:
-        """The words of a chunk in byte-level symbols, and between them the ids of added tokens."""
-        tokenizer, pieces = self._vocabulary.tokenizer, []
-        normalizer, pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
-        for part in self._added_pattern.split(chunk):
-            if part in self._added:
-                pieces.append(self._added[part])
-            elif part:
-                normal = normalizer.normalize_str(part) if normalizer is not None else part
-                pieces += [word for word, _ in pre_tokenizer.pre_tokenize_str(normal) if word]
+    def _encode_chunks(self, chunks: list[str]) -> pa.Array:
+        pieces = pa.array(map(self._pieces, chunks), pa.list_(pa.string()))
+        words = pieces.values.dictionary_encode()
+        ids = Ragged.unpack(self._ids_of_words(words.dictionary))
+        return Ragged(words.indices.to_numpy(), pieces.offsets.to_numpy()).expand(ids).as_packed()
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        ids = {_ADDED + token: [number] for token, number in self._added.items()}
+        ids |= self._trie_encoder.encode([word for word in words if word not in ids])
+        return [pack(ids[word]) for word in words]
+
+    @cached_property
+    def _pieces(self) -> Callable[[str], list[str]]:
+        """Cuts a chunk into its words, in byte-level symbols, and its added tokens."""
+        tokenizer, added = self._vocabulary.tokenizer, self._added
+        normalise = str if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str
+        split = tokenizer.pre_tokenizer.pre_tokenize_str
+        longest_first = map(re.escape, sorted(added, key=len, reverse=True))
+        at_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
+
+        def pieces(chunk: str) -> list[str]:
+            found = []
+            for part in at_added.split(chunk):
+                if part in added:
+                    found.append(_ADDED + part)
+                elif part:
+                    found += [word for word, _ in split(normalise(part)) if word]
+            return found
+
         return pieces
 
 

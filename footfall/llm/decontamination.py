@@ -151,7 +151,7 @@ class _Finder:
         self._ids, self._asked = items["item_id"].to_pylist(), items["asked"].to_pylist()
         self._criteria = criteria
         self._term_numbers = {term: number for number, term in enumerate(as_list(vocabulary))}
-        self._numbers_of = Memo(self._look_up)
+        self._numbers_of = Memo(self._look_up, pa.binary())
 
         lengths = self._items.lengths
         counts = -(-lengths // PASSAGE_STEP)

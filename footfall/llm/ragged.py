@@ -1,5 +1,6 @@
 """Lists of lists as flat arrays, so that a batch of documents is handled in single numpy calls."""
 
+import struct
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -7,6 +8,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 
 
 @dataclass(frozen=True)
@@ -17,10 +19,12 @@ class Ragged:
     offsets: np.ndarray
 
     @classmethod
-    def unpack(cls, rows: Sequence[bytes]) -> Self:
-        """From rows that :func:`pack` made."""
-        sizes = np.fromiter(map(len, rows), np.int64, len(rows))
-        return cls(np.frombuffer(b"".join(rows), "<i4"), offsets_of(sizes // 4))
+    def unpack(cls, rows: pa.Array, kind: DTypeLike = "<i4") -> Self:
+        """A view of binary values, such as :func:`pack` makes, as numbers of some ``kind``."""
+        _, ends, content = rows.buffers()
+        ends = np.frombuffer(ends, np.int32, len(rows) + 1, 4 * rows.offset).astype(np.int64)
+        values = np.frombuffer(content or b"", np.uint8)[ends[0] : ends[-1]].view(kind)
+        return cls(values, (ends - ends[0]) // values.itemsize)
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -68,7 +72,7 @@ class Ragged:
 
 
 def pack(numbers: Sequence[int]) -> bytes:
-    return np.array(numbers, "<i4").tobytes()
+    return struct.pack(f"<{len(numbers)}i", *numbers)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from footfall.errors import BadArgument
 from footfall.llm import seekable
 from footfall.llm.folders import Folder, in_files
-from footfall.llm.ragged import Ragged, pack
+from footfall.llm.ragged import Ragged
 from footfall.llm.tasks import Columns, as_list, in_batches, map_tasks, whole_text
 from footfall.llm.vocabularies import Vocabulary
 from footfall.llm.words import Memo, Words
@@ -99,21 +99,18 @@ class _WriteTask:
         self._folder, self._vocabulary, self._end_id = folder, vocabulary, end_id
         self._file_bytes, self._level = file_bytes, level
         self._id_bytes = 2 if max(end_id, *vocabulary.tokenizer.get_vocab().values()) < 2**16 else 4
-        self._ids_of_words = Memo(self._encode)
+        self._ids_of_words = Memo(vocabulary.encode_words, pa.binary())
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         files = in_files(self._documents(batches), self._size, self._file_bytes, SUFFIX)
         return in_batches(self._write_file(name, documents) for name, documents in files)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [pack(ids) for ids in self._vocabulary.encode(texts)]
-
     def _documents(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         for batch in batches:
             if self._vocabulary.drops_white_space:
                 ids = Words(batch["text"]).translate(self._ids_of_words)
             else:
-                ids = Ragged.unpack(self._encode(as_list(batch["text"])))
+                ids = Ragged.unpack(self._vocabulary.encode(as_list(batch["text"])))
             ended = np.insert(ids.values, ids.offsets[1:], self._end_id)
             offsets = ids.offsets + np.arange(len(ids.offsets))
             yield from zip(batch["doc_id"].to_pylist(), Ragged(ended, offsets), strict=True)

@@ -123,7 +123,7 @@ def _spaced(words: list[str]) -> str:
 
 def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """For each folded word, the numbers of toxic and of clean texts that use it."""
-    folded = Memo(lambda chunks: [_spaced(fold(chunk)) for chunk in chunks])
+    folded = Memo(lambda chunks: [_spaced(fold(chunk)) for chunk in chunks], pa.string())
     for batch in batches:
         words = Words(Words(batch["text"]).respell(folded))
         pairs = distinct(words.codes.owners << 32 | words.codes.values)
@@ -147,7 +147,7 @@ class _Scorer:
                 self._automaton.add_word(pattern, (len(pattern), weight, entry))
                 self._words.update(words)
         self._automaton.make_automaton()
-        self._folded = Memo(self._fold)
+        self._folded = Memo(self._fold, pa.string())
 
     def __call__(self, texts: pa.Array) -> Columns:
         folded = Words(texts).respell(self._folded)

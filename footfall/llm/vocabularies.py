@@ -3,13 +3,19 @@
 import os
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched
 from pathlib import Path
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from footfall.errors import BadArgument
+from footfall.llm.ragged import Ragged, pack
 
+_SEPARATOR = "~"
+_WORDS_PER_LINE = 256
 _SPACING_PROBE = " It's  a\ttest,\n\nof 42\x0bkinds\x0cof\r\nspacing. "
 
 
@@ -45,9 +51,30 @@ class Vocabulary:
         added = self.tokenizer.get_added_tokens_decoder().values()
         if any(token.content.split() != [token.content] for token in added):
             return False
-        whole, *words = self.encode([_SPACING_PROBE, *_SPACING_PROBE.split()])
+        whole, *words = self._ids([_SPACING_PROBE, *_SPACING_PROBE.split()])
         return whole == [token for word in words for token in word]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """The library's ids, with no special tokens added."""
-        return [self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    def encode(self, texts: list[str]) -> pa.Array:
+        """The library's ids of each text, packed, with no special tokens added."""
+        return pa.array(map(pack, self._ids(texts)), pa.binary())
+
+    def encode_words(self, words: list[str]) -> pa.Array:
+        """:meth:`encode` for many short texts, if the tokenizer :attr:`drops_white_space`.
+
+        A call costs more than a word does, so words go in lines, with a separator after each.
+        """
+        [separator] = self._ids([_SEPARATOR])
+        encoded = [pa.array([], pa.binary())]
+        for line in batched(words, _WORDS_PER_LINE):
+            ids = np.array(self._ids([f" {_SEPARATOR} ".join([*line, ""])])[0], np.int32)
+            ends = np.flatnonzero(np.isin(ids, separator))
+            if len(separator) == 1 and len(ends) == len(line):
+                offsets = np.append(0, ends - np.arange(len(ends)))
+                encoded.append(Ragged(np.delete(ids, ends), offsets).as_packed())
+            else:
+                encoded.append(self.encode(list(line)))
+        return pa.concat_arrays(encoded)
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]

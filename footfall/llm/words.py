@@ -7,11 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from footfall.llm.ragged import Ragged, offsets_of
+from footfall.llm.ragged import Ragged, offsets_of, spans
 from footfall.llm.tasks import as_list
 
 MEMO_BYTES = 64 * 2**20
 
+_SLOT_BITS = 22
+_HASHED_PLACES = 32
+_RANDOM_NUMBERS = np.random.default_rng(0).integers(2**64, size=_HASHED_PLACES * 256, dtype="u8")
+
 
 class Words:
     """Texts split at ASCII white space: spaces and the characters from tab to carriage return."""
@@ -37,37 +41,41 @@ class Words:
         """The words of each text, as places in the vocabulary."""
         return Ragged(self._encoded.indices.to_numpy(), self.offsets)
 
-    def translate(self, numbers_of: Callable[[list[str]], Sequence[bytes]]) -> Ragged:
+    def translate(self, numbers_of: Callable[[pa.Array], pa.Array]) -> Ragged:
         """Each text as numbers, given the packed numbers that each distinct word stands for."""
-        return self.codes.expand(Ragged.unpack(numbers_of(as_list(self.vocabulary))))
+        return self.codes.expand(Ragged.unpack(numbers_of(self.vocabulary)))
 
-    def respell(self, spellings_of: Callable[[list[str]], Sequence[str]]) -> pa.Array:
+    def respell(self, spellings_of: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """Each text as the new spellings of its words, with nothing in between."""
-        spellings = pa.array(spellings_of(as_list(self.vocabulary)), pa.string())
-        respelled = spellings.take(self.codes.values)
+        respelled = spellings_of(self.vocabulary).take(self.codes.values)
         return pc.binary_join(pa.ListArray.from_arrays(self.offsets, respelled), "")
 
 
-class Memo[T]:
-    """Remembers what ``compute`` gives for distinct words, within about ``MEMO_BYTES``.
+class Memo:
+    """Remembers what ``compute`` gives for distinct words, and starts afresh at ``MEMO_BYTES``.
 
-    When it is full it keeps only the words of the last call, which hold the frequent ones.
+    Words and values lie in flat arrays, which hold five times as many as a dictionary would and
+    are looked up a batch at a time. A word's hash leads to one slot, which the last word to want it
+    has taken. The word found there is compared, so a collision only costs a recomputation.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Sequence[T]]):
-        self._compute = compute
-        self._known: dict[str, T] = {}
-        self._bytes = 0
-
-    def __call__(self, words: list[str]) -> list[T]:
-        known = self._known
-        missing = [word for word in words if word not in known]
-        known.update(zip(missing, self._compute(missing), strict=True))
-        values = [known[word] for word in words]
-        self._bytes += _footprint(missing)
-        if self._bytes > MEMO_BYTES:
-            self._known, self._bytes = dict(zip(words, values, strict=True)), _footprint(words)
-        return values
+    def __init__(self, compute: Callable[[list[str]], Sequence | pa.Array], kind: pa.DataType):
+        self._compute, self._kind = compute, kind
+        self._slots: np.ndarray | None = None
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        if self._slots is None or self._words.nbytes + self._values.nbytes > MEMO_BYTES:
+            self._slots = np.zeros(2**_SLOT_BITS, np.int32)
+            self._words, self._values = pa.nulls(1, pa.string()), pa.nulls(1, self._kind)
+        slots = _hashes(words) >> np.uint64(64 - _SLOT_BITS)
+        places = self._slots[slots]
+        is_new = np.asarray(pc.not_equal(self._words.take(places), words).fill_null(True))
+        if len(new := words.filter(is_new)):
+            values = pa.array(self._compute(as_list(new)), self._kind)
+            places[is_new] = self._slots[slots[is_new]] = len(self._words) + np.arange(len(new))
+            self._words = pa.concat_arrays([self._words, new])
+            self._values = pa.concat_arrays([self._values, values])
+        return self._values.take(places)
 
 
 def code_points(words: pa.Array) -> Ragged:
@@ -83,6 +91,9 @@ def per_character(points: np.ndarray, describe: Callable[[str], int]) -> np.ndar
     return table[points]
 
 
-def _footprint(words: list[str]) -> int:
-    """A dictionary slot and two object headers per word, and a few bytes per character."""
-    return 130 * len(words) + 4 * sum(map(len, words))
+def _hashes(words: pa.Array) -> np.ndarray:
+    """For each word, the sum of a random number for each of its bytes at its place."""
+    content = Ragged.unpack(words, np.uint8)
+    places = spans(np.zeros(len(content), np.int64), content.lengths).values
+    cells = (places & _HASHED_PLACES - 1) << 8 | content.values
+    return Ragged(cells, content.offsets).sums(_RANDOM_NUMBERS)
