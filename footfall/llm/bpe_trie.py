@@ -7,6 +7,7 @@ of what precedes it. A depth-first walk finds that state once for all words that
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import lru_cache
 from os.path import commonprefix
 
 from footfall.errors import BadArgument
@@ -15,6 +16,7 @@ from footfall.errors import BadArgument
 _WORD_END_SHIFT = 0xF0000
 _NOT_MERGED = (-1, None, None)
 _WORD = ""
+_REMEMBERED_PAIRS = 2**16
 
 # A node maps the first symbol of each edge to the edge's symbols and the node that it leads to.
 # Under ``_WORD`` it has the word that ends there.
@@ -49,11 +51,10 @@ class TrieEncoder:
                 spellings[token] = spellings[left] + spellings[right]
                 self._ranks[left, right], self._origins[token] = rank, (rank, left, right)
         self._lengths = {token: len(spelling) for token, spelling in spellings.items()}
-        # Every ending of a token, with its id if that ending is a token itself.
-        self._endings: dict[str, int | None] = dict.fromkeys(
-            spelling[start:] for spelling in spellings.values() for start in range(len(spelling))
-        )
+        # Every ending of a token, with its id if that ending is a token itself, and else with -1.
+        self._endings = {own[start:]: -1 for own in spellings.values() for start in range(len(own))}
         self._endings.update((spelling, token) for token, spelling in spellings.items())
+        self._fit = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
 
     def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
         """The ids of each distinct word. No word may be empty."""
@@ -61,37 +62,36 @@ class TrieEncoder:
         for word in words:
             _insert(root, self._symbols(word))[_WORD] = word
         encodings = {}
-        path: list[str] = []
         last_tokens: list[int] = []
-        edges = [(0, "", root)]
+        edges = [("", "", root)]
         while edges:
-            depth, symbols, node = edges.pop()
-            del path[depth:], last_tokens[depth:]
-            for symbol in symbols:
-                path.append(symbol)
-                last_tokens.append(self._last_token(path, last_tokens))
+            above, symbols, node = edges.pop()
+            path = above + symbols
+            del last_tokens[len(above) :]
+            self._extend(last_tokens, path)
             if word := node.pop(_WORD, None):
                 encodings[word] = self._trace_back(last_tokens)
-            edges.extend((len(path), *edge) for edge in node.values())
+            for symbols, child in node.values():
+                edges.append((path, symbols, child))
         return encodings
 
     def _symbols(self, word: str) -> str:
         return word[:-1] + chr(ord(word[-1]) + self._shift)
 
-    def _last_token(self, path: list[str], last_tokens: list[int]) -> int:
-        """The last token of the encoding of ``path``, given those of its shorter prefixes."""
-        candidates, ending = [], ""
-        for start in range(len(path) - 1, -1, -1):
-            ending = path[start] + ending
-            if ending not in self._endings:
-                break
-            if (token := self._endings[ending]) is not None:
-                candidates.append((start, token))
-        # Exactly one fits, and most often it is the longest.
-        for start, token in candidates[:0:-1]:
-            if start == 0 or self._stay_apart(last_tokens[start - 1], token):
-                return token
-        return candidates[0][1]
+    def _extend(self, last_tokens: list[int], path: str) -> None:
+        """Given the last token of the encoding of the first prefixes of ``path``, add the rest."""
+        token_of, fit = self._endings.get, self._fit
+        for end in range(len(last_tokens) + 1, len(path) + 1):
+            # Exactly one token that ends here fits. If no longer one does, it is the single symbol.
+            for start in range(end - 2, -1, -1):
+                token = token_of(path[start:end])
+                if token is None:
+                    break
+                if token >= 0 and (start == 0 or fit(last_tokens[start - 1], token)):
+                    break
+            else:
+                token = None
+            last_tokens.append(token_of(path[end - 1]) if token is None else token)
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether the text of two tokens is encoded as these two.
