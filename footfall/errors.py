@@ -17,12 +17,8 @@ class ForeignFolder(FootfallError):
     """A result was to be written to a folder that holds something else."""
 
 
-class UnfinishedRewrite(FootfallError):
-    """A table was used while a rewrite of it is running, or after one was cut short."""
-
-
-class TooManyNewFields(FootfallError):
-    """Clients send more unknown names than a table should have columns, such as ids as names."""
+class EmptySource(FootfallError):
+    """A load found no files, and would have emptied tables that hold rows."""
 
 
 class TotalsDiffer(FootfallError):

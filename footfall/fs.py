@@ -1,9 +1,15 @@
 """Small metadata operations on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
 from footfall.errors import BadArgument
 
+_FILES_OPEN_AT_ONCE = 32
+
 
 def child(folder: str, name: str) -> str:
     """The path of ``name`` in ``folder``. A name that would lead anywhere else is refused."""
@@ -14,7 +20,7 @@ def child(folder: str, name: str) -> str:
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` that serves ``path``, and the path as a Hadoop ``Path``."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -47,9 +53,39 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def files_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths of the files that a glob matches, hidden ones included."""
+    system, location = resolve(spark, pattern)
+    found = system.globStatus(location) or []
+    return sorted(status.getPath().toString() for status in found if status.isFile())
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, location = resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def first_bytes(spark: SparkSession, paths: Sequence[str], count: int) -> list[bytes]:
+    """The first ``count`` bytes of each of many files on one file system."""
+    if not paths:
+        return []
+    (system, _), as_path = _resolve_plain(spark, paths[0]), _hadoop(spark, "Path")
+
+    def head(path: str) -> bytes:
+        stream = system.open(as_path(path))
+        try:
+            return bytes(stream.readNBytes(count))
+        finally:
+            stream.close()
+
+    with ThreadPoolExecutor(min(_FILES_OPEN_AT_ONCE, len(paths) // 64 + 1)) as pool:
+        return list(pool.map(head, paths))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The text of a small file. A missing file reads as empty."""
-    system, location = resolve(spark, path)
+    system, location = _resolve_plain(spark, path)
     if not system.exists(location):
         return ""
     stream = system.open(location)
@@ -64,10 +100,29 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create or replace a small file, and any folders above it."""
-    system, location = resolve(spark, path)
-    stream = system.create(location, True)
+    """Create or replace a small file, and any folders above it. Nobody sees it half written."""
+    system, location = _resolve_plain(spark, path)
+    draft = _hadoop(spark, "Path")(location.getParent(), f".{uuid.uuid4().hex}.tmp")
+    stream = system.create(draft, True)
     try:
         stream.write(content)
     finally:
         stream.close()
+    if not system.rename(draft, location):
+        # Most file systems replace a file by a rename only through this other interface.
+        rename = _hadoop(spark, "Options$Rename")
+        options = spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = _hadoop(spark, "FileContext").getFileContext(system.getUri(), system.getConf())
+        context.rename(draft, location, options)
+
+
+def _resolve_plain(spark: SparkSession, path: str):
+    """Like :func:`resolve`, without the checksum file that would make one local file two."""
+    system, location = resolve(spark, path)
+    is_local = system.getUri().getScheme() == "file"
+    return system.getRawFileSystem() if is_local else system, location
+
+
+def _hadoop(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")

@@ -4,13 +4,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.jobs.guards import require_files
 from footfall.operators import routing
 from footfall.operators.parsing import parse_visits
 from footfall.operators.star import with_rounded_amounts
-from footfall.runtime import concurrently, staged
+from footfall.runtime import staged
 from footfall.schemas import PURCHASES
 from footfall.sinks.dead_letters import DeadLetters, new_run_id
-from footfall.sinks.tables import Layout, Table
+from footfall.sinks.tables import Layout, Table, replace_together
 from footfall.sinks.warehouse import EVENT_LAYOUT, Warehouse, lake_table
 from footfall.sources.files import numbered, read_raw_location
 
@@ -28,16 +29,14 @@ def run_batch_load(
     """Rebuild the lake and the star tables from a raw location, and return the run's id.
 
     The location's ``*.jsonl`` files are read together with whatever streams archived there, so
-    this is also the way to replay a stream. Running it again changes no table.
+    this is also the way to replay a stream. Running it again changes no table. A location without
+    files stops the run if the tables hold rows, unless ``force_recreate`` is set.
     """
-    return load_lines(
-        read_raw_location(spark, source),
-        DeadLetters(spark, dead_letters),
-        lake_table(spark, lake),
-        Warehouse(spark, warehouse, event_layout),
-        force_recreate,
-        round_amounts,
-    )
+    lines, letters = read_raw_location(spark, source), DeadLetters(spark, dead_letters)
+    visits, star = lake_table(spark, lake), Warehouse(spark, warehouse, event_layout)
+    if not force_recreate:
+        require_files(lines, source, [visits, *star.tables.values()])
+    return load_lines(lines, letters, visits, star, force_recreate, round_amounts)
 
 
 def load_lines(
@@ -53,7 +52,8 @@ def load_lines(
     The lines are scanned and parsed once, into a stage from which each of the six outputs reads
     only its own columns. A table stored under another schema or layout stops the run before
     anything is written, unless ``force_recreate`` is set. Values stay as they were sent, except
-    that ``round_amounts`` takes the purchase table's amounts to cents.
+    that ``round_amounts`` takes the purchase table's amounts to cents. If any write fails, all
+    five tables keep their old rows.
     """
     if not force_recreate:
         for table in (lake, *warehouse.tables.values()):
@@ -63,10 +63,9 @@ def load_lines(
         star_rows = routing.star_rows(visits)
         if round_amounts:
             star_rows[PURCHASES] = with_rounded_amounts(star_rows[PURCHASES])
-        writes = [
-            *warehouse.replacements(star_rows, force_recreate),
-            partial(lake.replace, routing.lake_rows(visits), force_recreate),
+        contents = [(warehouse.table(name), rows) for name, rows in star_rows.items()]
+        replace_together(
+            [*contents, (lake, routing.lake_rows(visits))],
             partial(dead_letters.write, routing.dead_letters(numbered(visits)), run_id),
-        ]
-        concurrently(lines.sparkSession, writes)
+        )
     return run_id

@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Collection
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +36,7 @@ def backfill_month(lines: DataFrame, warehouse: Warehouse, month: str) -> None:
     relevant = parse_visits(lines).where(is_valid() & in_month)
     with staged(relevant.select("session_key", "reason", "events")) as visits:
         writes = [
-            partial(table.replace_period, routing.event_rows(visits, name), month)
+            partial(table.replace_periods, routing.event_rows(visits, name), [month])
             for name, table in tables.items()
         ]
         concurrently(warehouse.spark, writes)
@@ -53,21 +52,15 @@ def compact(
     """Rewrite a table, or a plain Parquet folder, into few clustered files under ``layout``.
 
     With ``drop_copies`` one of each set of identical rows is kept. The result goes to ``target``
-    and the source stays as it is. Without a target the source is rewritten in place, and its old
-    files stay until the new rows are complete.
+    and the source stays as it is. Without a target the source is rewritten in place, and reads as
+    before until the new rows are complete.
     """
     in_place = target is None or fs.same_path(spark, source, target)
-    if in_place:
-        Table.recover_at(spark, source)
     rows = read_folder(spark, source)
     if drop_copies:
         rows = rows.distinct()
-    table = Table(spark, source, rows.schema, layout)
-    if in_place:
-        table.rewrite(rows)
-    else:
-        table = replace(table, path=target)
-        table.replace(rows)
+    table = Table(spark, source if in_place else target, rows.schema, layout)
+    table.replace(rows, force=in_place)
     return table
 
 
@@ -75,12 +68,10 @@ def purge_users(lake: Table, warehouse: Warehouse, user_ids: Collection[str]) ->
     """Delete the visits, sessions and events of some users, keeping each table's layout.
 
     Events are found by way of their sessions, so those go last: a run that stops early can still
-    find what is left. Only periods that hold such events are rewritten. Raw files, archives and
-    dead letters are not covered.
+    find what is left. Only periods that hold such events are rewritten. An erasure is complete once
+    the tables' superseded files are deleted. Raw files, archives and dead letters are not covered.
     """
     sessions = warehouse.table(SESSIONS)
-    for table in (lake, *warehouse.tables.values()):
-        table.recover()
     owned = sessions.read().where(F.col("user_id").isin(list(user_ids)))
     keys = Dimension(owned.select("session_key").distinct(), "session_key")
     purges = [partial(_purge, warehouse.table(name), user_ids, keys) for name in EVENT_TABLES]
@@ -89,15 +80,17 @@ def purge_users(lake: Table, warehouse: Warehouse, user_ids: Collection[str]) ->
 
 
 def _purge(table: Table, user_ids: Collection[str], keys: Dimension) -> None:
+    def where_purged(rows: DataFrame, wanted: bool) -> DataFrame:
+        if "user_id" in rows.columns:
+            return rows.where(F.col("user_id").isin(list(user_ids)).eqNullSafe(True) == wanted)
+        return keys.join(rows, "left_semi" if wanted else "left_anti")
+
     table = table.as_stored()
-    rows = table.read()
-    if "user_id" in rows.columns:
-        is_purged = F.coalesce(F.col("user_id").isin(list(user_ids)), F.lit(False))
-        purged, kept = rows.where(is_purged), rows.where(~is_purged)
-    else:
-        purged, kept = keys.join(rows, "left_semi"), keys.join(rows, "left_anti")
+    purged = where_purged(table.read(), True)
     if table.layout.grain is None:
         if not purged.isEmpty():
-            table.rewrite(kept)
-    elif periods := purged.select(table.layout.period()).distinct().collect():
-        table.rewrite(kept, [period for (period,) in periods])
+            table.replace(where_purged(table.read(), False))
+    elif found := purged.select(table.layout.period()).distinct().collect():
+        periods = [period for (period,) in found]
+        rows = table.scan(periods).drop(*table.layout.folder_columns)
+        table.replace_periods(where_purged(rows, False), periods)

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from footfall.functions import money
 from footfall.operators import routing
+from footfall.operators.joins import lookup
 from footfall.operators.parsing import parse_sessions
 from footfall.operators.star import SESSION_ATTRIBUTES
 from footfall.runtime import checkpointed, concurrently, staged
 from footfall.schemas import PURCHASES
 from footfall.sinks.dead_letters import DeadLetters, new_run_id
-from footfall.sinks.tables import Table
+from footfall.sinks.tables import STORED_IN, Table
 from footfall.sources.files import numbered
 
 INSERTED = "inserted"
@@ -24,28 +25,31 @@ ORDER_KEY = ["session_key", "order_id"]
 
 
 def upsert_sessions(lines: DataFrame, table: Table, dead_letters: DeadLetters) -> DataFrame:
-    """Upsert the valid visits of ``lines`` into a sessions table that has one row per key.
+    """Upsert the valid visits of ``lines`` into a sessions table, leaving one row per key.
 
-    Of several visits with one key, the last by file name and line number replaces the whole
-    stored row. Returns the table afterwards, with the ``action`` taken on each row. The table is
-    not written at all if nothing changes.
+    A key that the table holds several times, as after a batch load, first keeps its least row. Of
+    several visits with one key, the last by file name and line number replaces the whole stored
+    row. Only the files that hold a changed or repeated key are written again. Returns the table
+    afterwards, with the ``action`` taken on each row.
     """
-    table.recover()
-    table = table.as_stored()
-    stored = table.read()
+    stored = table.read_with_files()
     with staged(parse_sessions(lines)) as parsed:
         visits = numbered(parsed)
-        incoming, _ = concurrently(
+        concerned, _ = concurrently(
             table.spark,
             [
                 partial(checkpointed, _session_changes(visits, stored)),
                 partial(dead_letters.write, routing.rejected_visits(visits), new_run_id()),
             ],
         )
-    changed = incoming.where(F.col("action") != UNCHANGED).drop("action")
+    changed = concerned.where("is_changed")
     if not changed.isEmpty():
-        table.rewrite(stored.join(changed, "session_key", "left_anti").unionByName(changed))
-    actions = incoming.select("session_key", "action")
+        # There are no more of these than the table has files.
+        files = [file for (file,) in changed.select(F.explode("files")).distinct().collect()]
+        neighbours = stored.where(F.col(STORED_IN).isin(files)).drop(STORED_IN)
+        neighbours = lookup(neighbours, changed.select("session_key"), "session_key", "left_anti")
+        table.replace_files(neighbours.unionByName(changed.select(*neighbours.columns)), files)
+    actions = concerned.select("session_key", "action")
     return table.read().join(actions, "session_key", "left").fillna({"action": KEPT})
 
 
@@ -57,7 +61,6 @@ def merge_orders(lines: DataFrame, table: Table, quarantine: Table, load_id: str
     an order id go to ``quarantine``, once per ``load_id``. Returns the table afterwards, with
     the number of ``versions`` seen and the ``action`` taken for each order.
     """
-    table.recover()
     table = table.as_stored()
     stored = table.read()
     has_id = F.col("order_id").isNotNull()
@@ -76,23 +79,39 @@ def merge_orders(lines: DataFrame, table: Table, quarantine: Table, load_id: str
     # There are no more of these than the table has folders.
     periods = [period for (period,) in touched.distinct().collect()]
     if periods:
-        table.rewrite(orders.select(*table.schema.names), periods)
+        table.replace_periods(orders.select(*table.schema.names), periods)
     amount = money.rounded(F.col("amount")).alias("amount")
     outcomes = orders.select(*ORDER_KEY, "versions", "action")
     return table.read().select(*ORDER_KEY, "timestamp", amount).join(outcomes, ORDER_KEY, "left")
 
 
 def _session_changes(visits: DataFrame, stored: DataFrame) -> DataFrame:
+    """The row to keep for each key that comes in or repeats, and the ``files`` that hold it now."""
     row = F.struct(*SESSION_ATTRIBUTES)
-    latest = (
-        routing.session_rows(visits, "file_name", "line_no")
+    arrival = F.struct("file_name", "line_no", row.alias("row")).alias("arrival")
+    incoming = routing.session_rows(visits, "file_name", "line_no").select("session_key", arrival)
+    old, new, repeats = F.col("old"), F.col("new"), F.col("copies") > 1
+    action = (
+        F.when(new.isNull(), KEPT)
+        .when(old.isNull(), INSERTED)
+        .when(old == new, UNCHANGED)
+        .otherwise(UPDATED)
+    )
+    return (
+        stored.select("session_key", row.alias("old"), STORED_IN)
+        .unionByName(incoming, allowMissingColumns=True)
         .groupBy("session_key")
-        .agg(F.max_by(row, F.struct("file_name", "line_no")).alias("new"))
+        .agg(
+            F.min("old").alias("old"),
+            F.count("old").alias("copies"),
+            F.collect_set(STORED_IN).alias("files"),
+            F.max("arrival")["row"].alias("new"),
+        )
+        .where(new.isNotNull() | repeats)
+        .withColumns({"row": F.coalesce(new, old), "action": action})
+        .withColumn("is_changed", repeats | (F.col("action") != UNCHANGED))
+        .select("session_key", "row.*", "action", "is_changed", "files")
     )
-    old, new = F.col("old"), F.col("new")
-    action = F.when(old.isNull(), INSERTED).when(old == new, UNCHANGED).otherwise(UPDATED)
-    both = latest.join(stored.select("session_key", row.alias("old")), "session_key", "left")
-    return both.select("session_key", "new.*", action.alias("action"))
 
 
 def _merged_orders(table: Table, stored: DataFrame, incoming: DataFrame) -> DataFrame:

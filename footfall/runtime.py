@@ -56,10 +56,6 @@ class Stage:
         rows.write.parquet(self._path)
         self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self._path)
 
-    @property
-    def path(self) -> str:
-        return self._path
-
     def discard(self) -> None:
         """Remove the folder that this stage made."""
         system, location = fs.resolve(self.rows.sparkSession, self._path)

@@ -35,7 +35,6 @@ class KeyedTable:
 
     def next_version(self) -> int:
         """A version that outranks all stored rows."""
-        self.versions.recover()
         if not self.versions.exists():
             return 0
         return self.versions.read().agg(F.zeroifnull(F.max(VERSION)) + 1).first()[0]
@@ -43,15 +42,14 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace ``rows``. Versions must rise, and repeating the last is harmless."""
         table = self.versions
-        table.recover()
         table.append(rows.withColumn(VERSION, F.lit(version).cast(INTEGER)), f"v{version}")
-        loads = [name for name in fs.names_in(table.spark, table.path) if name.startswith(LOAD_ID)]
-        if len(loads) > MAX_UNFOLDED_UPSERTS:
+        names = fs.names_in(table.spark, table.folders()[-1])
+        if sum(name.startswith(LOAD_ID) for name in names) > MAX_UNFOLDED_UPSERTS:
             self.fold()
 
     def fold(self) -> None:
-        """Rewrite the table without its superseded rows."""
-        self.versions.rewrite(self._newest())
+        """Rewrite the table without its superseded rows. It stays readable all the while."""
+        self.versions.replace(self._newest())
 
     def read(self) -> DataFrame:
         return self._newest().drop(VERSION)

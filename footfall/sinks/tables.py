@@ -2,36 +2,47 @@
 
 A table with a monthly layout looks like this::
 
-    pageview_events.table.json                          its schema and layout
-    pageview_events/month=2025-04/load_id=base/         rows of the last full load
-    pageview_events/month=2025-04/load_id=<load>/       rows of one later append
+    pageview_events.table.json                                     schema, layout, live revisions
+    pageview_events/_revisions/<id>/month=2025-04/load_id=base/    rows of the last full load
+    pageview_events/_revisions/<id>/month=2025-04/load_id=<load>/  rows of one later append
 
-Any engine that reads partitioned Parquet can query it. Several loads may append at once, but a
-table must have no other writer while it is being replaced or rewritten.
+Whatever replaces stored rows is written once, as a new revision beside the old ones, and the
+description is pointed at it last. A write that fails is thus never seen, and readers are never
+disturbed. No old file is deleted: :meth:`Table.superseded` lists what may go.
+
+Several loads may append at once, but a table must have no other writer while rows are replaced.
 """
 
 import json
 import logging
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+import uuid
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall import fs
-from footfall.errors import BadArgument, TableMismatch, UnfinishedRewrite
+from footfall.errors import BadArgument, TableMismatch
 from footfall.functions.times import LABEL_LENGTHS, period_of
-from footfall.runtime import Stage, concurrently, no_rows
+from footfall.runtime import concurrently, no_rows
 from footfall.schemas import TEXT, record
 
 LOAD_ID = "load_id"
+STORED_IN = "_stored_in"
 BASE_LOAD = "base"
 UNDATED = "undated"
 MAX_ROWS_PER_FILE = 10_000_000
 
+_REVISIONS = "_revisions"
+
+# About how many periods a large load spans. They share the shuffle's partitions between them.
+_PERIODS_PER_LOAD = {None: 1, "year": 2, "month": 4, "day": 64, "hour": 512}
+
 log = logging.getLogger(__name__)
 
 
@@ -40,8 +51,8 @@ class Layout:
     """How a table's rows are arranged in files.
 
     ``grain`` is ``"hour"``, ``"day"``, ``"month"``, ``"year"`` or ``None``: one folder per such
-    period of ``time_column``. Rows with equal ``cluster_by`` values are stored together, so that
-    a search for them can skip most files.
+    period of ``time_column``. Rows with equal ``cluster_by`` values are stored together, in files
+    that are sorted by them, so that a search for them can skip most of each file.
     """
 
     grain: str | None = None
@@ -67,18 +78,31 @@ class Layout:
         return F.coalesce(period_of(self.time_column, self.grain), F.lit(UNDATED))
 
 
+@dataclass(frozen=True)
+class Revision:
+    """The folder of one write, and the periods and single files in it that were replaced since."""
+
+    name: str
+    retired_periods: Sequence[str] = ()
+    retired_files: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class Table:
-    """A table's location, with the schema and layout that it gets when it is created."""
+    """A table's location, with the schema and layout that it gets when it is created.
+
+    ``revisions`` are those of a table that was opened or drafted, the oldest first.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     layout: Layout = Layout()
+    revisions: Sequence[Revision] = ()
 
     def __post_init__(self):
-        if taken := {name.lower() for name in self.schema.names} & {*self.layout.folder_columns}:
-            raise BadArgument(f"{self.path} needs the column names {sorted(taken)} for its folders")
+        if taken := {name.lower() for name in self.schema.names} & {*self.reserved_names}:
+            raise BadArgument(f"{self.path} needs the column names {sorted(taken)} for itself")
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Table":
@@ -86,10 +110,19 @@ class Table:
         text = fs.read_text(spark, _description_file(path))
         if not text:
             raise TableMismatch(f"{path} has no recorded schema and layout")
-        return cls._described(spark, path, json.loads(text))
+        stored = json.loads(text)
+        schema, layout = StructType.fromJson(stored["schema"]), Layout(**stored["layout"])
+        return cls(spark, path, schema, layout, [Revision(**own) for own in stored["revisions"]])
+
+    @property
+    def reserved_names(self) -> list[str]:
+        return [*self.layout.folder_columns, STORED_IN, "_metadata"]
 
     def exists(self) -> bool:
-        return fs.exists(self.spark, self.path)
+        """Whether the table, or anything else but the remains of failed writes, is there."""
+        if fs.exists(self.spark, _description_file(self.path)):
+            return True
+        return any(name != _REVISIONS for name in fs.names_in(self.spark, self.path))
 
     def as_stored(self) -> "Table":
         """This table as it is stored, or as it is declared if it does not exist yet."""
@@ -100,18 +133,44 @@ class Table:
 
         With dates, only the periods that overlap them are listed and read, other days included.
         """
-        stored = self.as_stored()
-        return stored._scan(first_day, last_day).drop(*stored.layout.folder_columns)
+        stored, periods = self.as_stored(), None
+        if stored.layout.grain and (first_day or last_day):
+            length = LABEL_LENGTHS[stored.layout.grain]
+            first = f"{first_day or date.min}T00"[:length]
+            last = f"{last_day or date.max}T23"[:length]
+            periods = [period for period in stored.periods() if first <= period <= last]
+        return stored._scan(periods).drop(*stored.reserved_names)
+
+    def scan(self, periods: Collection[str] | None = None) -> DataFrame:
+        """The rows of the table or of some periods, with the period and the load of each."""
+        return self.as_stored()._scan(periods)
 
-    def scan(self) -> DataFrame:
-        """The table's rows, along with the period and the load that each is stored under."""
-        return self.as_stored()._scan(None, None)
+    def read_with_files(self) -> DataFrame:
+        """The table's rows, each with the file that it is ``STORED_IN``."""
+        stored = self.as_stored()
+        return stored._scan(None, with_files=True).drop(*stored.layout.folder_columns)
 
     def periods(self) -> list[str]:
         """The labels of the periods that have a folder, in order."""
-        prefix = f"{self.layout.grain}="
-        names = fs.names_in(self.spark, self.path)
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        stored = self.as_stored()
+        return sorted({label for own in stored.revisions for label in stored._periods_of(own)})
+
+    def folders(self) -> list[str]:
+        """The folders of the live revisions. Appends go to the last."""
+        return [self._folder(revision) for revision in self.as_stored().revisions]
+
+    def superseded(self) -> list[str]:
+        """The paths below the table that are no part of it: replaced rows and failed writes.
+
+        They may be deleted whenever no job is writing the table or still reading its old rows.
+        """
+        stored, root = self.as_stored(), f"{self.path}/{_REVISIONS}"
+        needed = {root, *map(self._folder, stored.revisions)}
+        paths = [f"{top}/{name}" for top in (self.path, root) for name in self._names_in(top)]
+        for revision in stored.revisions:
+            paths += [stored._period_folder(revision, label) for label in revision.retired_periods]
+            paths += [f"{root}/{unquote(file)}" for file in revision.retired_files]
+        return [path for path in sorted(set(paths) - needed) if fs.exists(self.spark, path)]
 
     def check_replaceable(self) -> None:
         """Raise :class:`TableMismatch` if the table is stored with another schema or layout."""
@@ -129,23 +188,53 @@ class Table:
                 f"{self.path} has columns {sorted(own - other)} in place of {sorted(other - own)}"
             )
 
+    def draft(self, rows: DataFrame) -> "Table":
+        """Write ``rows`` as a new revision. They are the table once the result is published."""
+        self.check_schema(rows.schema)
+        revision = Revision(uuid.uuid4().hex[:16])
+        log.info("Writing revision %s of %s", revision.name, self.path)
+        self._writer(rows, BASE_LOAD).parquet(self._folder(revision))
+        return replace(self, revisions=[revision])
+
+    def publish(self) -> None:
+        """Record this object's schema, layout and revisions as the table's, all in one step."""
+        description = {
+            "schema": self.schema.jsonValue(),
+            "layout": asdict(self.layout),
+            "revisions": [asdict(revision) for revision in self.revisions],
+        }
+        fs.write_text(self.spark, _description_file(self.path), json.dumps(description))
+
     def replace(self, rows: DataFrame, force: bool = False) -> None:
-        """Make ``rows`` the table's whole content, creating it if need be.
+        """Make ``rows``, which may be derived from it, the table's whole content.
 
-        Only with ``force`` may this change the schema or layout. For rows that are read from the
-        table itself, use :meth:`rewrite`.
+        Only with ``force`` may this change the schema or layout.
         """
-        self.check_schema(rows.schema)
         if not force:
             self.check_replaceable()
-        self._write_all(rows)
-        self._settle()
-
-    def replace_period(self, rows: DataFrame, period: str) -> None:
-        """Make those of ``rows`` that fall in one period, if any, that period's whole content."""
-        self._require_settled()
-        stored = self._writable(rows)
-        stored._write_period(rows.where(stored.layout.period() == period), period)
+        self.draft(rows).publish()
+
+    def replace_periods(self, rows: DataFrame, periods: Collection[str]) -> None:
+        """Make those of ``rows`` that fall in some periods, if any, the content of these."""
+        stored, kept = self.as_stored(), []
+        for revision in stored.revisions:
+            live = set(stored._periods_of(revision))
+            if live - set(periods):
+                retired = [*revision.retired_periods, *sorted(live & set(periods))]
+                kept.append(replace(revision, retired_periods=retired))
+        stored._publish_beside(kept, rows.where(stored.layout.period().isin(list(periods))))
+
+    def replace_files(self, rows: DataFrame, files: Collection[str]) -> None:
+        """Put ``rows`` in the place of some files, as :meth:`read_with_files` names them."""
+        stored, kept = self.as_stored(), []
+        for revision in stored.revisions:
+            own = [file for file in files if file.startswith(f"{revision.name}/")]
+            retired = sorted({*revision.retired_files, *own})
+            written = self.spark.read.schema(stored.schema).parquet(self._folder(revision))
+            present = {uri.rpartition(f"/{_REVISIONS}/")[2] for uri in written.inputFiles()}
+            if present - set(retired):
+                kept.append(replace(revision, retired_files=retired))
+        stored._publish_beside(kept, rows)
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Add ``rows`` in the stored layout, creating the table if need be.
@@ -153,137 +242,82 @@ class Table:
         An append that is repeated under the same ``load_id`` overwrites its own earlier files,
         so a job may replay it after a failure without doubling rows.
         """
-        self._require_settled()
-        stored = self._writable(rows)
+        stored = self.as_stored()
+        stored.check_schema(rows.schema)
+        if not stored.revisions:
+            # Loads that create the table at the same time must agree on this name.
+            stored = replace(stored, revisions=[Revision("first")])
+            fs.make_folder(self.spark, self._folder(stored.revisions[0]))
+            stored.publish()
         log.info("Appending load %s to %s", load_id, self.path)
         writer = stored._writer(rows, load_id).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*stored.layout.folder_columns).parquet(self.path)
+        writer.parquet(self._folder(stored.revisions[-1]), mode="overwrite")
 
-    def rewrite(self, rows: DataFrame, periods: Sequence[str] | None = None) -> None:
-        """Replace the table, or some of its periods, by rows that may be derived from it.
-
-        The old files stay until the new rows are complete in shared storage, and those stay until
-        the table is. A rewrite that stops in between is finished by :meth:`recover`. A rewrite of
-        the whole table gives it this object's schema and layout.
-        """
-        self._require_settled()
-        self.check_schema(rows.schema)
-        if periods is not None:
-            self.check_replaceable()
-            rows = self._labelled(rows, BASE_LOAD).where(F.col(self.layout.grain).isin(*periods))
-            if set(periods) >= set(self.periods()):
-                periods = None
-        stage = Stage(rows)
-        plan = {"source": stage.path, "periods": periods, **self._description()}
-        fs.write_text(self.spark, _plan_file(self.path), json.dumps(plan))
-        self._carry_out(plan)
-        stage.discard()
-
-    def recover(self) -> None:
-        Table.recover_at(self.spark, self.path)
+    def _publish_beside(self, kept: Sequence[Revision], rows: DataFrame) -> None:
+        replace(self, revisions=[*kept, *self.draft(rows).revisions]).publish()
 
-    @classmethod
-    def recover_at(cls, spark: SparkSession, path: str) -> None:
-        """Finish a pending rewrite from its staged rows. Does nothing if there is none."""
-        text = fs.read_text(spark, _plan_file(path))
-        if not text:
-            return
-        plan = json.loads(text)
-        log.warning("Finishing a rewrite of %s from %s, which stays behind", path, plan["source"])
-        cls._described(spark, path, plan)._carry_out(plan)
+    def _names_in(self, folder: str) -> list[str]:
+        return fs.names_in(self.spark, folder)
 
-    def describe(self) -> None:
-        """Record this object's schema and layout as the table's, without touching its files."""
-        fs.write_text(self.spark, _description_file(self.path), json.dumps(self._description()))
+    def _folder(self, revision: Revision) -> str:
+        return fs.child(f"{self.path}/{_REVISIONS}", revision.name)
 
-    @classmethod
-    def _described(cls, spark: SparkSession, path: str, description: dict) -> "Table":
-        schema = StructType.fromJson(description["schema"])
-        return cls(spark, path, schema, Layout(**description["layout"]))
+    def _period_folder(self, revision: Revision, period: str) -> str:
+        return fs.child(self._folder(revision), f"{self.layout.grain}={period}")
 
-    def _description(self) -> dict:
-        return {"schema": self.schema.jsonValue(), "layout": asdict(self.layout)}
+    def _periods_of(self, revision: Revision) -> list[str]:
+        prefix = f"{self.layout.grain}="
+        names = self._names_in(self._folder(revision))
+        labels = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        return [label for label in labels if label not in revision.retired_periods]
 
-    def _scan(self, first_day: date | None, last_day: date | None) -> DataFrame:
-        self._require_settled()
+    def _scan(self, periods: Collection[str] | None, with_files: bool = False) -> DataFrame:
         folders = record(**dict.fromkeys(self.layout.folder_columns, TEXT))
         schema = StructType([*self.schema, *folders])
-        paths = [self.path] if self.exists() else []
-        if self.layout.grain and (first_day or last_day):
-            length = LABEL_LENGTHS[self.layout.grain]
-            first = f"{first_day or date.min}T00"[:length]
-            last = f"{last_day or date.max}T23"[:length]
-            paths = [self._period_folder(p) for p in self.periods() if first <= p <= last]
-        if not paths:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-
-    def _require_settled(self) -> None:
-        if fs.read_text(self.spark, _plan_file(self.path)):
-            raise UnfinishedRewrite(f"{self.path} is being rewritten; if that job died, rerun it")
-
-    def _settle(self) -> None:
-        if fs.exists(self.spark, _plan_file(self.path)):
-            fs.write_text(self.spark, _plan_file(self.path), "")
-
-    def _writable(self, rows: DataFrame) -> "Table":
-        """The stored table, created if missing, once it is clear that ``rows`` fit it."""
-        stored = self.as_stored()
-        stored.check_schema(rows.schema)
-        if stored is self:
-            self.describe()
-        return stored
-
-    def _carry_out(self, plan: dict) -> None:
-        """Copy the staged rows of a rewrite into the table."""
-        staged = self.spark.read.parquet(plan["source"])
-        if plan["periods"] is None:
-            self._write_all(staged.to(self.schema))
-        else:
-            period = F.col(self.layout.grain)
-            writes = [
-                partial(self._write_period, staged.where(period == label).to(self.schema), label)
-                for label in plan["periods"]
-            ]
-            concurrently(self.spark, writes)
-        self._settle()
-
-    def _write_all(self, rows: DataFrame) -> None:
-        log.info("Replacing %s", self.path)
-        self.describe()
-        self._writer(rows, BASE_LOAD).partitionBy(*self.layout.folder_columns).parquet(self.path)
-
-    def _write_period(self, rows: DataFrame, period: str) -> None:
-        # Within its folder, a period is a table without time partitions.
-        layout = Layout(cluster_by=self.layout.cluster_by)
-        inside = Table(self.spark, self._period_folder(period), self.schema, layout)
-        log.info("Replacing %s", inside.path)
-        inside._writer(rows, BASE_LOAD).partitionBy(LOAD_ID).parquet(inside.path)
-
-    def _period_folder(self, period: str) -> str:
-        return fs.child(self.path, f"{self.layout.grain}={period}")
-
-    def _labelled(self, rows: DataFrame, load_id: str) -> DataFrame:
-        periods = {name: self.layout.period() for name in self.layout.period_columns}
-        return rows.withColumns({**periods, LOAD_ID: F.lit(load_id)})
+        file = F.substring_index("_metadata.file_path", f"/{_REVISIONS}/", -1)
+        scans = []
+        for revision in self.revisions:
+            paths = [root := self._folder(revision)]
+            if periods is not None or revision.retired_periods:
+                labels = [p for p in self._periods_of(revision) if periods is None or p in periods]
+                paths = [self._period_folder(revision, label) for label in labels]
+            if paths:
+                rows = self.spark.read.schema(schema).option("basePath", root).parquet(*paths)
+                if revision.retired_files:
+                    rows = rows.where(~file.isin(list(revision.retired_files)))
+                scans.append(rows.withColumn(STORED_IN, file) if with_files else rows)
+        if scans:
+            return reduce(DataFrame.unionByName, scans)
+        return no_rows(self.spark, schema.add(STORED_IN, TEXT) if with_files else schema)
 
     def _writer(self, rows: DataFrame, load_id: str) -> DataFrameWriter:
-        """Give each task one range of periods and keys, so that files do not overlap."""
+        """Deal the rows out by period and by a hash of their key, computing them only once.
+
+        Adaptive execution merges the small shares, and splits a hot key's over several tasks.
+        """
         layout = self.layout
-        rows = self._labelled(rows, load_id)
+        periods = {name: layout.period() for name in layout.period_columns}
+        rows = rows.withColumns({**periods, LOAD_ID: F.lit(load_id)})
         if layout.cluster_by:
-            # The input partition ends the range key, which lets one hot key span many tasks.
+            partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            buckets = max(1, partitions // _PERIODS_PER_LOAD[layout.grain])
             rows = (
-                rows.withColumn("_origin", F.spark_partition_id())
-                .repartitionByRange(*layout.period_columns, *layout.cluster_by, "_origin")
-                .drop("_origin")
+                rows.withColumn(STORED_IN, F.pmod(F.xxhash64(*layout.cluster_by), F.lit(buckets)))
+                .hint("rebalance", *layout.period_columns, STORED_IN)
+                .drop(STORED_IN)
                 .sortWithinPartitions(*layout.folder_columns, *layout.cluster_by)
             )
         elif layout.grain:
             rows = rows.hint("rebalance", layout.grain)
-        return rows.write.mode("overwrite").options(
-            partitionOverwriteMode="static", maxRecordsPerFile=MAX_ROWS_PER_FILE
-        )
+        writer = rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        return writer.partitionBy(*layout.folder_columns)
+
+
+def replace_together(contents: Sequence[tuple[Table, DataFrame]], *others: Callable) -> None:
+    """Replace several tables, none of them before all are written and the ``others`` have run."""
+    drafts = [partial(table.draft, rows) for table, rows in contents]
+    for table in concurrently(contents[0][0].spark, [*drafts, *others])[: len(drafts)]:
+        table.publish()
 
 
 def stored_layout(spark: SparkSession, path: str) -> Layout | None:
@@ -300,8 +334,3 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
 
 def _description_file(path: str) -> str:
     return f"{path.rstrip('/')}.table.json"
-
-
-def _plan_file(path: str) -> str:
-    """Says where the rows of a rewrite are staged while it runs, and is empty otherwise."""
-    return f"{path.rstrip('/')}.rewrite.json"

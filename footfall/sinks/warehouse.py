@@ -47,19 +47,9 @@ class Warehouse:
         months = Star(lambda name: self.table(name).read(first_day, last_day))
         return months.between(first_day, last_day)
 
-    def replace(self, rows: Mapping[str, DataFrame], force: bool = False) -> None:
-        concurrently(self.spark, self.replacements(rows, force))
-
     def append(self, rows: Mapping[str, DataFrame], load_id: str) -> None:
         concurrently(self.spark, self.appends(rows, load_id))
 
-    def replacements(self, rows: Mapping[str, DataFrame], force: bool = False) -> list[Callable]:
-        """The writes that replace the named tables. If one would be refused, all are."""
-        if not force:
-            for name in rows:
-                self.table(name).check_replaceable()
-        return [partial(self.table(name).replace, rows[name], force) for name in rows]
-
     def appends(self, rows: Mapping[str, DataFrame], load_id: str) -> list[Callable]:
         """The writes that append to the named tables. If one would be refused, all are."""
         for name in rows:

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from footfall import schemas
 from footfall.jobs.batch_load import run_batch_load
 from footfall.sinks.dead_letters import DeadLetters
+from footfall.sinks.tables import STORED_IN, Table
 from footfall.sinks.warehouse import Warehouse, lake_table
 from footfall.sources import feeds
 from footfall.sources.datasets import STAR_NAMES
@@ -134,6 +135,13 @@ def flat_events(visit: dict) -> list[dict]:
     return [defaultdict(lambda: None, {**e, **(e.get("details") or {})}) for e in events]
 
 
+def live_files(table: Table, *periods: str) -> set[str]:
+    """The files that a table, or some of its periods, is read from."""
+    if periods:
+        return set(table.scan(periods).inputFiles())
+    return {file for (file,) in table.read_with_files().select(STORED_IN).distinct().collect()}
+
+
 def data_files(folder: str) -> set[str]:
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}
 

@@ -1,3 +1,4 @@
+import shutil
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -6,11 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from footfall import fs, runtime, schemas
-from footfall.errors import BadArgument, TableMismatch, UnfinishedRewrite
+from footfall import runtime, schemas
+from footfall.errors import BadArgument, TableMismatch
 from footfall.sinks.keyed import KeyedTable
-from footfall.sinks.tables import Layout, Table
-from tests.builders import Crash, at, data_files, frame
+from footfall.sinks.tables import Layout, Table, replace_together
+from tests.builders import at, data_files, frame, live_files
 from tests.compare import assert_rows
 
 SCHEMA = schemas.STAR[schemas.PAGEVIEWS]
@@ -63,8 +64,8 @@ def test_an_unknown_grain_is_refused():
 def test_names_that_would_confuse_the_folders_are_refused(site, table, views):
     with pytest.raises(BadArgument):
         replace(table, schema=views().withColumn("Month", F.lit("May")).schema)
-    with pytest.raises(BadArgument):
-        table.replace_period(views(), "2025-01/..")
+    table.replace_periods(views(), ["2025-01/.."])
+    assert_rows(table.read(), ALL)
     with pytest.raises(BadArgument):
         site.dead_letters.write(site.dead_letters.read(), "..")
 
@@ -117,51 +118,80 @@ def test_appends_follow_the_stored_layout(table, views):
 
 
 def test_clustered_files_are_sorted_and_share_out_a_hot_key(spark, site):
-    key = F.when(F.col("id") % 3 == 0, "m").otherwise(F.sha1(F.col("id").cast("string")))
-    keys = spark.range(0, 24_000, 1, 16).select(key.alias("key"))
-    with runtime.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        Table(spark, site.output, keys.schema, Layout(cluster_by="key")).replace(keys)
+    key = F.when(F.col("id") % 3 == 0, "m").otherwise(F.sha1((F.col("id") % 999).cast("string")))
+    rows = spark.range(0, 24_000, 1, 16).select(key.alias("key"), F.sha2(F.hex("id"), 512))
+    sizes = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "500k",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    with runtime.settings(spark, sizes):
+        rows = rows.toDF("key", "filler")
+        Table(spark, site.output, rows.schema, Layout(cluster_by="key")).replace(rows)
     paths = sorted(Path(site.output).rglob("part-*"))
     files = [pq.ParquetFile(path).read()["key"].to_pylist() for path in paths]
-    assert sum(files, []) == sorted(sum(files, []))
+    assert all(keys == sorted(keys) for keys in files)
     assert max(map(len, files)) < 24_000 / 4
+    others = [set(keys) for keys in files if "m" not in keys]
+    assert sum(map(len, others)) == len(set().union(*others)) > 500
 
 
-def test_a_rewrite_may_read_the_table_and_cleans_up_its_stage(spark, table):
-    scratch = runtime.shared_folder(spark)
-    before = fs.names_in(spark, scratch)
-    table.rewrite(table.read().where("session_key != 'a'"))
-    assert_rows(table.read(), [JANUARY, UNDATED])
-    assert not [n for n in fs.names_in(spark, scratch) if "stage" in n and n not in before]
+def test_the_rows_of_a_clustered_write_are_computed_once(spark, table):
+    computed = spark.sparkContext.accumulator(0)
+    counted = table.read().rdd.map(lambda row: computed.add(1) or row).toDF(SCHEMA)
+    table.replace(counted)
+    assert computed.value == len(ALL)
 
 
-def test_a_rewrite_of_some_periods_leaves_the_other_files_alone(table):
-    january = data_files(f"{table.path}/month=2025-01")
-    table.rewrite(table.read().limit(0), ["2025-02", "undated"])
-    assert_rows(table.read(), [JANUARY])
-    assert data_files(f"{table.path}/month=2025-01") == january
+def test_a_replacement_may_read_the_table_and_disturbs_no_reader(table):
+    before, [old] = table.read(), table.folders()
+    table.replace(table.read().where("session_key != 'a'"))
+    assert_rows(table.read(), [JANUARY, UNDATED])
+    assert_rows(before, ALL)
+    assert table.superseded() == [old]
+    assert len(data_files(table.path)) == len(data_files(old)) + 2
 
 
-def test_a_rewrite_that_fails_while_computing_changes_nothing(table):
-    with pytest.raises(Exception, match="no good"):
-        table.rewrite(table.read().withColumn("page_url", F.raise_error("no good").cast("string")))
+def test_a_replacement_of_some_periods_leaves_the_other_files_alone(table, views):
+    january, [first] = live_files(table, "2025-01"), table.folders()
+    table.replace_periods(table.read().limit(0), ["2025-02", "undated"])
+    assert_rows(table.read(), [JANUARY])
+    assert january and live_files(table, "2025-01") == january
+    assert table.superseded() == [f"{first}/month=2025-02", f"{first}/month=undated"]
+    table.append(views(FEBRUARY), "later")
+    assert_rows(table.read(first_day=date(2025, 2, 1)), [FEBRUARY])
+
+
+def test_a_table_survives_the_removal_of_all_that_is_superseded(table, views):
+    table.replace(table.read())
+    table.replace_periods(views(UNDATED), ["undated"])
+    table.replace_files(views(), [file for file in live_files(table) if "2025-02" in file])
+    for path in map(Path, table.superseded()):
+        if path.is_dir():
+            shutil.rmtree(path)
+        else:
+            path.unlink()
+    assert_rows(table.read(), [JANUARY, UNDATED])
+    assert table.superseded() == []
+    table.replace_files(views(FEBRUARY), [])
     assert_rows(table.read(), ALL)
 
 
-def test_a_rewrite_that_dies_with_the_table_emptied_is_recovered(table, monkeypatch):
-    write_all = Table._write_all
-
-    def empty_and_die(self, rows):
-        write_all(self, rows.limit(0))
-        raise Crash
-
-    with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(Table, "_write_all", empty_and_die)
-        table.rewrite(table.read().where("session_key != 'a'"))
-    with pytest.raises(UnfinishedRewrite):
-        table.read()
-    table.recover()
-    assert_rows(table.read(), [JANUARY, UNDATED])
+def test_a_write_that_fails_changes_no_table_and_needs_no_cleanup(site, table, views):
+    failing = table.read().withColumn("page_url", F.raise_error("no good").cast("string"))
+    missing = replace(table, path=site.output, layout=Layout())
+    attempts = [
+        lambda: replace(table, layout=Layout()).replace(failing, force=True),
+        lambda: table.replace_periods(failing, ["2025-01"]),
+        lambda: replace_together([(table, views()), (missing, failing)]),
+    ]
+    for attempt in attempts:
+        with pytest.raises(Exception, match="no good"):
+            attempt()
+    assert_rows(table.read(), ALL)
+    assert (table.as_stored().layout, missing.exists()) == (table.layout, False)
+    missing.replace(views(JANUARY))
+    assert_rows(missing.read(), [JANUARY])
 
 
 def test_a_keyed_table_shows_the_newest_rows_and_folds_old_ones_away(spark, site, monkeypatch):
