@@ -15,7 +15,7 @@ from footfall.schemas import LEDGER_ENTRY
 from footfall.sinks.dead_letters import DeadLetters
 from footfall.sinks.tables import Table
 from footfall.sinks.warehouse import Warehouse
-from footfall.sources.files import located_lines, numbered, watch_visit_files
+from footfall.sources.files import numbered, read_listed_files, watch_visit_files
 from footfall.streaming.runner import Batch, StreamJob
 
 LEDGER = "file_ledger"
@@ -34,8 +34,9 @@ def run_incremental_load(
     letters = DeadLetters(spark, dead_letters)
     ledger = Table(spark, f"{warehouse}/{LEDGER}", LEDGER_ENTRY)
 
-    def load(text: DataFrame, batch: Batch) -> None:
-        with staged(parse_visits(located_lines(text))) as visits:
+    def load(listing: DataFrame, batch: Batch) -> None:
+        lines = read_listed_files(spark, [path for (path,) in listing.collect()])
+        with staged(parse_visits(lines)) as visits:
             writes = [
                 *tables.appends(routing.star_rows(visits), batch.load_id),
                 partial(letters.write, routing.dead_letters(numbered(visits)), batch.load_id),
@@ -44,7 +45,7 @@ def run_incremental_load(
             ledger.append(ledger_entries(visits, run=batch.number + 1), batch.load_id)
 
     job = StreamJob(spark, checkpoint)
-    job.on_raw_batch("files", watch_visit_files(spark, source), load)
+    job.on_raw_batch("files", watch_visit_files(spark, source, f"{checkpoint}/hidden"), load)
     job.catch_up()
     return ledger
 

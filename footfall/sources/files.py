@@ -1,10 +1,19 @@
-"""Readers for a raw location: a folder of ``*.jsonl`` files, and the stream archives below it."""
+"""Readers for a raw location: a folder of ``*.jsonl`` files, and the stream archives below it.
 
+Spark's text reader has two habits that would make a verdict depend on where a line lies. It passes
+over files whose names start with a dot or an underscore, and it drops a byte-order mark from the
+first line of a file. The readers here undo both.
+"""
+
+import hashlib
+import re
+import uuid
+from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from footfall import fs
 from footfall.functions.encoding import to_base64
@@ -21,63 +30,62 @@ ARCHIVE_WINDOW = "window"
 ARCHIVE_WINDOW_PATTERN = "yyyy-MM-dd'T'HH-mm-ssX"
 
 _VISIT_FILES = f"*{VISIT_FILE_SUFFIX}"
-_ARCHIVE = record(value=TEXT, **{ARCHIVE_WINDOW: TEXT})
-_TIME_PATTERN = "yyyy-MM-dd['T'][ ]HH:mm:ss[.SSSSSS][XXX]"
+_HIDDEN_VISIT_FILES = f"{{,[._]*}}{VISIT_FILE_SUFFIX}"
+_ARCHIVE = record(line=TEXT, **{ARCHIVE_WINDOW: TEXT})
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_visit_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder's ``*.jsonl`` files, as :func:`located_lines`."""
-    return located_lines(spark.read.text(folder, pathGlobFilter=_VISIT_FILES))
+    """The lines of a folder's ``*.jsonl`` files: ``file_name``, ``line`` and their positions.
+
+    A line that is not UTF-8 is null, with its bytes as base64 in ``undecoded``.
+    """
+    listed = _located(spark.read.text(folder, pathGlobFilter=_VISIT_FILES))
+    hidden = fs.files_matching(spark, f"{folder}/{_HIDDEN_VISIT_FILES}")
+    return listed.unionByName(_read_hidden(spark, hidden)) if hidden else listed
 
 
 def read_raw_location(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a folder's ``*.jsonl`` files and of everything that streams archived there."""
-    archived = [located_lines(archive) for archive in _archives(spark, folder)]
+    archived = [_located(archive).drop(ARCHIVE_WINDOW) for archive in _archives(spark, folder)]
     return reduce(DataFrame.unionByName, archived, read_visit_files(spark, folder))
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """``window_start`` and ``line`` of everything that streams archived in a raw location."""
-    archives = [scan for scan in _archives(spark, folder) if ARCHIVE_WINDOW in scan.columns]
+    scans = [scan for scan in _archives(spark, folder) if ARCHIVE_WINDOW in scan.columns]
+    archives = [_located(scan).select(*_ARCHIVE.names) for scan in scans]
     return reduce(DataFrame.unionByName, archives, no_rows(spark, _ARCHIVE)).select(
-        F.to_timestamp(ARCHIVE_WINDOW, ARCHIVE_WINDOW_PATTERN).alias("window_start"),
-        F.col("value").alias("line"),
+        F.to_timestamp(ARCHIVE_WINDOW, ARCHIVE_WINDOW_PATTERN).alias("window_start"), "line"
     )
 
 
-def watch_visit_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream that yields each ``*.jsonl`` file once, in batches for :func:`located_lines`."""
-    # By default the source overlooks a new file that was last changed a week before the newest.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.text(folder, pathGlobFilter=_VISIT_FILES).select("value", "_metadata")
+def watch_visit_files(spark: SparkSession, folder: str, notes: str) -> DataFrame:
+    """A stream of the ``path`` of each ``*.jsonl`` file, once, for :func:`read_listed_files`.
 
+    The files that Spark would not list are noted, as of now, in the folder ``notes``.
+    """
+    fs.make_folder(spark, notes)
+    for path in fs.files_matching(spark, f"{folder}/{_HIDDEN_VISIT_FILES}"):
+        note = f"{notes}/{hashlib.sha256(path.encode()).hexdigest()}"
+        if not fs.exists(spark, note):
+            fs.write_text(spark, note, path)
 
-def inferred_schema(spark: SparkSession, folder: str) -> StructType:
-    """The nested schema, times included, that all lines of a folder's ``*.jsonl`` files imply."""
-    reader = spark.read.options(
-        pathGlobFilter=_VISIT_FILES,
-        mode="DROPMALFORMED",
-        allowSingleQuotes=False,
-        inferTimestamp=True,
-        timestampFormat=_TIME_PATTERN,
-    )
-    return reader.json(folder).schema
+    def reader():
+        # By default a source overlooks a new file that was last changed a week before the newest.
+        return spark.readStream.option("maxFileAge", "36500d")
 
+    listed = reader().load(folder, "binaryFile", _LISTING, pathGlobFilter=_VISIT_FILES)
+    return listed.select("path").union(reader().text(notes, wholetext=True))
 
-def located_lines(text: DataFrame) -> DataFrame:
-    """A text scan as ``file_name`` and ``line``, plus what :func:`numbered` needs.
 
-    A line that is not UTF-8 becomes null, with its bytes as base64 in ``undecoded``.
-    """
-    value = F.col("value")
-    return text.select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("scan_position"),
-        F.try_validate_utf8(value).alias("line"),
-        F.when(~F.is_valid_utf8(value), to_base64(value.cast("binary"))).alias("undecoded"),
-    )
+def read_listed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Like :func:`read_visit_files`, for files that are named one by one."""
+    hidden = [path for path in paths if path.rpartition("/")[2].startswith((".", "_"))]
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in set(paths) - set(hidden)]
+    listed = _located(spark.read.text(sorted(literal)))
+    return listed.unionByName(_read_hidden(spark, hidden)) if hidden else listed
 
 
 def numbered(lines: DataFrame) -> DataFrame:
@@ -107,3 +115,54 @@ def _archives(spark: SparkSession, folder: str) -> list[DataFrame]:
     """One scan per archive, since Spark honours a sink's commit log only at the root of a scan."""
     root = f"{folder}/{ARCHIVE_FOLDER}"
     return [spark.read.text(f"{root}/{name}") for name in fs.names_in(spark, root)]
+
+
+def _read_hidden(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Read files where they lie, through a Hadoop view that spells their names in hex."""
+    view = f"files{uuid.uuid4().hex}"
+    links = {path.rpartition("/")[2].encode().hex(): quote(path, ":/@") for path in paths}
+    mounts = {f"fs.viewfs.mounttable.{view}.link./{link}": uri for link, uri in links.items()}
+    text = spark.read.options(**mounts).text([f"viewfs://{view}/{link}" for link in links])
+    return _located(text).withColumn("file_name", F.unhex("file_name").cast("string"))
+
+
+def _located(text: DataFrame) -> DataFrame:
+    """A text scan with its ``value`` as a ``line``, and what :func:`numbered` needs."""
+    lines = text.select(
+        "*",
+        _decoded(F.col("_metadata.file_name")).alias("file_name"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+    )
+    position = {"scan_position": F.monotonically_increasing_id()}
+    if marked := _files_with_a_mark(text):
+        is_marked = F.regexp_replace(_decoded(F.col("file_path")), ":/+", ":/").isin(marked)
+        restored = _with_marks(lines.where(is_marked).withColumns(position))
+        lines = lines.where(~is_marked).withColumns(position).unionByName(restored)
+    else:
+        lines = lines.withColumns(position)
+    value = F.col("value")
+    undecoded = F.when(~F.is_valid_utf8(value), to_base64(value.cast("binary")))
+    decoded = {"line": F.try_validate_utf8(value), "undecoded": undecoded}
+    return lines.withColumns(decoded).drop("value")
+
+
+def _decoded(uri: Column) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def _files_with_a_mark(text: DataFrame) -> list[str]:
+    """The files of a scan that start with a byte-order mark. Three bytes of each are read."""
+    paths = [unquote(uri) for uri in text.inputFiles()]
+    mark = _BYTE_ORDER_MARK.encode()
+    heads = fs.first_bytes(text.sparkSession, paths, len(mark))
+    return [re.sub(":/+", ":/", path) for path, head in zip(paths, heads) if head == mark]
+
+
+def _with_marks(lines: DataFrame) -> DataFrame:
+    """Put the mark back before the first line of each file. One row per file is broadcast."""
+    first = F.min(F.struct("split_start", "scan_position")).alias("first")
+    firsts = F.broadcast(lines.groupBy("file_path").agg(first))
+    mark = F.when(F.struct("split_start", "scan_position") == F.col("first"), _BYTE_ORDER_MARK)
+    restored = F.concat(mark.otherwise(""), "value")
+    return lines.join(firsts, "file_path").withColumn("value", restored).drop("first")

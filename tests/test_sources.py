@@ -28,6 +28,19 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, site):
     )
 
 
+def test_a_byte_order_mark_stays_wherever_its_line_lies(spark, site):
+    lines = [f"\ufeff{n}" for n in range(100)]
+    contents = {"a b.jsonl": lines, "_b.jsonl": lines, "c.jsonl": ["plain", *lines]}
+    for name, content in contents.items():
+        site.add_file(name, *content)
+    with runtime.settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        found = runtime.checkpointed(files.read_visit_files(spark, site.raw))
+    assert_rows(
+        files.numbered(found).select("file_name", "line_no", "line"),
+        [(name, *line) for name, content in contents.items() for line in enumerate(content, 1)],
+    )
+
+
 def test_kafka_records_become_messages_with_distinct_ids(spark):
     time = at("2025-01-01")
     records = frame(
