@@ -5,6 +5,8 @@ a whole list at its first odd element. Values are therefore kept as ``VARIANT``,
 only for an absent name, until their type has been looked at.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -27,6 +29,37 @@ from footfall.functions.times import parse_time
 MEMBERS = MapType(StringType(), VariantType())
 ELEMENTS = ArrayType(VariantType())
 
+# Spark's parser takes no text for JSON that is nested deeper than this.
+MAX_DEPTH = 1_000
+
+# A struct with this field keeps in it, as JSON, the members that have no field of their own.
+OTHER_FIELDS = StructField(
+    "other_fields",
+    ArrayType(StructType([StructField("name", StringType()), StructField("json", StringType())])),
+)
+
+# All up to the next number that is outside a string, and that number.
+_UP_TO_A_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+
+
+@dataclass(frozen=True)
+class Origin:
+    """Where a value stands in the JSON ``text`` that it was parsed from."""
+
+    text: Column
+    steps: tuple[Column | str, ...] = ("$",)
+
+    def member(self, name: str) -> "Origin":
+        return Origin(self.text, (*self.steps[:-1], f"{self.steps[-1]}['{name}']"))
+
+    def element(self, index: Column) -> "Origin":
+        return Origin(self.text, (*self.steps[:-1], f"{self.steps[-1]}[", index, "]"))
+
+    def number(self) -> Column:
+        """The number here, exactly as the text spells it. Every parser would write 1.50 as 1.5."""
+        quoted = F.regexp_replace(self.text, _UP_TO_A_NUMBER, '$1"$2"')
+        return F.call_function("get_json_object", quoted, F.concat(*map(F.lit, self.steps)))
+
 
 def document(text: Column) -> Column:
     """``text`` parsed for :func:`root` and :func:`element`, or null unless it is one JSON value.
@@ -82,13 +115,19 @@ def as_string(value: Column) -> Column:
     return value.try_cast("binary").cast("string")
 
 
-def as_text(value: Column) -> Column:
-    """A string's content, or the JSON text of a number or boolean."""
+def as_text(value: Column, origin: Origin | None = None) -> Column:
+    """A string's content, or the JSON text of a number or boolean.
+
+    The rare number that has several spellings is looked up at its ``origin``, if that is known.
+    """
     kind = F.schema_of_variant(value)
     text = value.try_cast("string")
     # A variant prints 97.0 as 97, but still types it as a decimal.
     whole_decimal = kind.endswith(",0)") & text.try_cast("bigint").isNotNull()
     other = F.when(whole_decimal, F.concat(text, F.lit(".0"))).when(~kind.endswith(">"), text)
+    if origin:
+        has_spellings = kind.startswith("D") | (kind == "BIGINT") & (text == "0")
+        other = F.coalesce(F.when(has_spellings, origin.number()), other)
     return F.when(value.isNotNull(), F.coalesce(as_string(value), other))
 
 
@@ -111,7 +150,6 @@ def as_boolean(value: Column) -> Column:
 
 
 _SCALAR_READERS = {
-    StringType: as_text,
     TimestampType: as_time,
     DoubleType: as_number,
     LongType: as_integer,
@@ -121,20 +159,40 @@ _SCALAR_READERS = {
 
 def untyped(kind: DataType) -> DataType:
     """``kind`` with its structs kept and everything in them left as variants."""
-    if isinstance(kind, StructType):
-        return StructType([StructField(field.name, untyped(field.dataType)) for field in kind])
-    return VariantType()
+    if not isinstance(kind, StructType):
+        return VariantType()
+    if OTHER_FIELDS in kind.fields:
+        return MEMBERS
+    return StructType([StructField(field.name, untyped(field.dataType)) for field in kind])
 
 
-def typed(value: Column, kind: DataType) -> Column:
+def typed(value: Column, kind: DataType, origin: Origin | None = None) -> Column:
     """Convert a value of type ``untyped(kind)`` to ``kind``.
 
     Whatever does not fit its type becomes null and leaves its neighbours as they are.
     """
     if isinstance(kind, StructType):
-        fields = [typed(value[field.name], field.dataType).alias(field.name) for field in kind]
+        fields = [_typed_field(value, kind, field, origin).alias(field.name) for field in kind]
         return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(kind, ArrayType):
         elements = value.try_cast(ArrayType(untyped(kind.elementType)))
-        return F.transform(elements, lambda element: typed(element, kind.elementType))
+        return F.transform(
+            elements, lambda e, n: typed(e, kind.elementType, origin and origin.element(n))
+        )
+    if isinstance(kind, StringType):
+        return as_text(value, origin)
     return _SCALAR_READERS[type(kind)](value)
+
+
+def _typed_field(
+    parent: Column, kind: StructType, field: StructField, origin: Origin | None
+) -> Column:
+    if field == OTHER_FIELDS:
+        own = [name for name in kind.names if name != field.name]
+        others = F.map_filter(parent, lambda name, _: ~name.isin(own))
+        as_json = F.transform_values(others, lambda _, value: F.to_json(value))
+        return F.map_entries(as_json).cast(field.dataType)
+    value = parent[field.name]
+    if OTHER_FIELDS in kind.fields:
+        value = value.try_cast(untyped(field.dataType))
+    return typed(value, field.dataType, origin and origin.member(field.name))

@@ -7,36 +7,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.functions import json_values as js
-from footfall.operators.inference import settled_by, widened
+from footfall.jobs.guards import require_files
+from footfall.operators.inference import widened
 from footfall.schemas import VISIT
 from footfall.sinks.tables import Table
 from footfall.sinks.warehouse import lake_table
-from footfall.sources.files import inferred_schema, read_visit_files
+from footfall.sources.files import read_visit_files
 
 
 def load_declared(
     spark: SparkSession, source: str, lake: str, force_recreate: bool = False
 ) -> Table:
     """Replace the lake by a folder's ``*.jsonl`` files, under the declared visit schema."""
-    table = lake_table(spark, lake)
-    table.replace(objects_as(read_visit_files(spark, source), table.schema), force_recreate)
+    lines, table = read_visit_files(spark, source), lake_table(spark, lake)
+    if not force_recreate:
+        require_files(lines, source, [table])
+    table.replace(objects_as(lines, table.schema), force_recreate)
     return table
 
 
 def load_inferred(
     spark: SparkSession, source: str, lake: str, force_recreate: bool = False
 ) -> Table:
-    """Replace the lake by a folder's ``*.jsonl`` files, under whatever schema they imply.
+    """Replace the lake by a folder's ``*.jsonl`` files, with all the fields that they hold.
 
-    The schema is free to change from run to run. ``force_recreate`` is needed only to replace a
-    folder that is not a table at all.
+    The fields of a visit keep their declared types, so an id is text even if it looks like a time.
+    All others are inferred, and are free to change from run to run. ``force_recreate`` is needed
+    only to empty the lake, or to replace a folder that is not a table at all.
     """
-    table = lake_table(spark, lake)
+    lines, table = read_visit_files(spark, source), lake_table(spark, lake)
     if not force_recreate:
         table = table.as_stored()
-    inferred = inferred_schema(spark, source)
-    table = replace(table, schema=settled_by(VISIT, inferred) if inferred.names else VISIT)
-    table.replace(objects_as(read_visit_files(spark, source), table.schema), force=True)
+        require_files(lines, source, [table])
+    table = replace(table, schema=widened(VISIT, lines, table.reserved_names))
+    table.replace(objects_as(lines, table.schema), force=True)
     return table
 
 
@@ -48,13 +52,15 @@ def append_inferred(spark: SparkSession, source: str, lake: str, load_id: str) -
     """
     lines = read_visit_files(spark, source)
     table = lake_table(spark, lake).as_stored()
-    table = replace(table, schema=widened(table.schema, lines, table.layout.folder_columns))
-    table.describe()
+    table = replace(table, schema=widened(table.schema, lines, table.reserved_names))
+    table.publish()
     table.append(objects_as(lines, table.schema), load_id)
     return table
 
 
 def objects_as(lines: DataFrame, schema: StructType) -> DataFrame:
     """One row of ``schema`` per line that is one JSON object, with null for what does not fit."""
-    sent = F.array_compact(F.array(js.json_object(F.col("line"), js.untyped(schema))))
-    return lines.select(F.inline(F.transform(sent, lambda parts: js.typed(parts, schema))))
+    line = F.col("line")
+    sent = F.array_compact(F.array(js.json_object(line, js.untyped(schema))))
+    rows = F.transform(sent, lambda parts: js.typed(parts, schema, js.Origin(line)))
+    return lines.select(F.inline(rows))

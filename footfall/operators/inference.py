@@ -1,54 +1,50 @@
-"""Reconcile inferred schemas with known ones.
+"""Infer the fields that clients add to a known schema, and fit rows to other schemas.
 
-An inferred schema sorts its fields by name, lacks those that the data lacks, and falls back on
-text wherever two records disagree. Tables need better than that.
+Spark's own inference would retype the known fields by what the data happens to hold, and make a
+column of every name that it meets. Tables need better than that.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Collection, Mapping
+from collections import Counter
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    DecimalType,
-    NumericType,
-    StructField,
-    StructType,
-)
-
-from footfall.errors import TooManyNewFields
+from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StructField, StructType
+
 from footfall.functions import json_values as js
 from footfall.functions.binding import let
 from footfall.runtime import checkpointed
-from footfall.schemas import INTEGER, NUMBER, TEXT, TIME, record
+from footfall.schemas import INTEGER, NUMBER, TEXT, TIME
 
-MAX_NEW_FIELDS = 1_000
+# Which names get a column. All others keep their values in the ``other_fields`` of their object.
+# An object with more new names than this has data for names, such as ids.
+NAMES_PER_OBJECT = 100
+# The most columns that one load adds, the most used first, and how deeply they may be nested.
+NEW_COLUMNS = 300
+NEW_LEVELS = 8
 
 # The step that leads from a list to its elements, in a path of names.
 _ELEMENT = None
 _FOUND_VALUES = "array<struct<path:array<string>,value:variant>>"
 _SCALAR_TYPES = {"BIGINT": INTEGER, "BOOLEAN": BooleanType(), "TIME": TIME}
+_CONTAINERS = {"OBJECT", "ARRAY"}
 
 Path = tuple[str | None, ...]
 
 
-def settled_by(declared: DataType | None, inferred: DataType) -> DataType:
-    """``inferred``, with the ``declared`` type wherever inference could only fall back on text.
+class _Findings:
+    """How often each JSON type occurs at the new paths, and the objects that have yet more."""
 
-    One record with a word for its events would otherwise cost the whole table its nesting.
-    """
-    if isinstance(inferred, StructType):
-        known = {f.name: f.dataType for f in declared} if isinstance(declared, StructType) else {}
-        return record(**{f.name: settled_by(known.get(f.name), f.dataType) for f in inferred})
-    if isinstance(inferred, ArrayType):
-        element = declared.elementType if isinstance(declared, ArrayType) else None
-        return ArrayType(settled_by(element, inferred.elementType))
-    if isinstance(inferred, DecimalType):
-        return NUMBER
-    return declared if inferred == TEXT and declared is not None else inferred
+    def __init__(self):
+        self.kinds: dict[Path, Counter] = {}
+        self.overflowing: set[Path] = set()
+
+    def give_up(self, path: Path) -> None:
+        """Leave the member that holds ``path`` without a column."""
+        while path[-1] is _ELEMENT:
+            path = path[:-1]
+        self.kinds.pop(path, None)
+        self.overflowing.add(path[:-1])
 
 
 def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -70,10 +66,12 @@ def widened(schema: StructType, lines: DataFrame, reserved: Collection[str] = ()
 
     Known fields keep their types, so a few damaged records cannot turn ``events`` into text. A new
     field is a struct, list or scalar as most of its values are, and text if its scalars disagree.
-    A name waits until it has had a value. It is passed over if, case aside, it is taken already or
-    is one of the ``reserved`` top-level names.
+    A name waits until it has had a value.
+
+    An object gets ``other_fields`` for the names that can have no column: those beyond the limits
+    above, and those that, case aside, are taken already or are ``reserved`` at the top level.
     """
-    return _widen(schema, (), _new_kinds(schema, lines), {name.lower() for name in reserved})
+    return _widen(schema, (), _explore(schema, lines), {name.lower() for name in reserved})
 
 
 def _covers(have: DataType, want: DataType) -> bool:
@@ -109,13 +107,14 @@ def _conform(value: Column, have: DataType, want: DataType) -> Column:
     return F.lit(None).cast(want)
 
 
-def _new_kinds(schema: StructType, lines: DataFrame) -> dict[Path, Counter]:
-    """How often each JSON type occurs at each path outside ``schema``.
+def _explore(schema: StructType, lines: DataFrame) -> _Findings:
+    """What lies outside ``schema``.
 
-    One pass picks out the unknown members. Only those are then opened, a level at a time.
+    One pass picks out the unknown members. Only those that get a column are then opened, a level
+    at a time. They are chosen in Spark, so just these few paths are ever collected.
     """
     root = F.array().cast("array<string>")
-    found = let(
+    unknown = let(
         js.json_object(F.col("line"), js.MEMBERS),
         lambda members: _unknown_members(members, schema, root),
     )
@@ -123,31 +122,57 @@ def _new_kinds(schema: StructType, lines: DataFrame) -> dict[Path, Counter]:
     kind = F.when(js.as_time(value).isNotNull(), "TIME").otherwise(
         F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
     )
-    kinds: dict[Path, Counter] = defaultdict(Counter)
-    level = lines.select(F.inline(found))
-    while True:
+    findings, level = _Findings(), lines.select(F.inline(unknown))
+    for _ in range(NEW_LEVELS):
         level = checkpointed(level.where(~F.is_variant_null(value)))
-        paths = (
-            level.groupBy("path", kind.alias("kind"))
-            .count()
-            .groupBy("path")
-            .agg(F.map_from_entries(F.collect_list(F.struct("kind", "count"))).alias("kinds"))
-            .take(MAX_NEW_FIELDS + 1)
-        )
-        for row in paths:
-            kinds[tuple(row.path)].update(row.kinds)
-        if len(kinds) > MAX_NEW_FIELDS:
-            raise TooManyNewFields(f"The lines hold more than {MAX_NEW_FIELDS} unknown paths")
-        if not any({"OBJECT", "ARRAY"} & row.kinds.keys() for row in paths):
-            return dict(kinds)
+        if level.isEmpty():
+            return findings
+        chosen = _choose(level.groupBy("path", kind.alias("kind")).count(), findings)
+        found = {tuple(row.path): Counter(row.kinds) for row in chosen.collect()}
+        findings.kinds |= found
+        unopened = [path for path, kinds in found.items() if _CONTAINERS & kinds.keys()]
+        if not unopened:
+            return findings
+        level = level.join(F.broadcast(chosen), "path", "left_semi")
         level = level.select(F.inline(_children(value, F.col("path"))))
+    for path in unopened:
+        findings.give_up(path)
+    return findings
+
+
+def _choose(counts: DataFrame, findings: _Findings) -> DataFrame:
+    """The ``path`` and ``kinds`` of one level that get a column. The rest go to ``findings``."""
+    paths = checkpointed(
+        counts.groupBy("path")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("kind", "count"))).alias("kinds"),
+            F.sum("count").alias("uses"),
+        )
+        .withColumn("parent", F.slice("path", 1, F.size("path") - 1))
+    )
+    is_named = F.element_at("path", -1).isNotNull()
+    # Every parent is a known struct or a path that was chosen, so there are few.
+    parents = paths.where(is_named).groupBy("parent").count()
+    chosen = checkpointed(
+        paths.where(is_named)
+        .join(parents.where(F.col("count") <= NAMES_PER_OBJECT), "parent", "left_semi")
+        .orderBy(F.desc("uses"), "path")
+        .limit(max(0, NEW_COLUMNS - len(findings.kinds)))
+        .unionByName(paths.where(~is_named))
+    )
+    left_out = paths.join(F.broadcast(chosen), "path", "left_anti").select("parent").distinct()
+    findings.overflowing.update(tuple(parent) for (parent,) in left_out.collect())
+    return chosen
 
 
 def _unknown_members(members: Column, known: StructType, path: Column) -> Column:
+    if known.fields == [js.OTHER_FIELDS]:
+        # The names of this object are known to be data.
+        return F.lit(None).cast(_FOUND_VALUES)
     unknown = F.map_filter(members, lambda name, _: ~name.isin(known.names))
     found = [_member_values(unknown, path)]
     for field in known:
-        if isinstance(field.dataType, StructType | ArrayType):
+        if isinstance(field.dataType, StructType | ArrayType) and field != js.OTHER_FIELDS:
             below = _step(path, field.name)
             found.append(_unknown_below(members[field.name], field.dataType, below))
     return F.flatten(F.array_compact(F.array(*found)))
@@ -183,32 +208,36 @@ def _step(path: Column, step: Column | str | None) -> Column:
 
 
 def _widen(
-    known: DataType | None,
-    path: Path,
-    kinds: Mapping[Path, Counter],
-    reserved: Collection[str] = (),
+    known: DataType | None, path: Path, findings: _Findings, reserved: Collection[str] = ()
 ) -> DataType | None:
     """The type at ``path`` with all that was found below it, or ``None`` if it holds nothing."""
-    kind = _first_type(kinds.get(path)) if known is None else known
+    kind = _first_type(findings.kinds.get(path)) if known is None else known
     if isinstance(kind, ArrayType):
-        element = _widen(None if known is None else kind.elementType, (*path, _ELEMENT), kinds)
+        element = _widen(None if known is None else kind.elementType, (*path, _ELEMENT), findings)
         return None if element is None else ArrayType(element)
     if not isinstance(kind, StructType):
         return kind
-    fields = {field.name: _widen(field.dataType, (*path, field.name), kinds) for field in kind}
-    for name in sorted(p[-1] for p in kinds if p[:-1] == path and p[-1]):
-        taken = {*reserved, *map(str.lower, fields)}
-        child = _widen(None, (*path, name), kinds)
-        if child is not None and name.lower() not in taken:
-            fields[name] = child
-    return StructType([StructField(*field) for field in fields.items()]) if fields else None
+    overflows = path in findings.overflowing or js.OTHER_FIELDS in kind.fields
+    fields = [
+        StructField(field.name, _widen(field.dataType, (*path, field.name), findings))
+        for field in kind
+        if field != js.OTHER_FIELDS
+    ]
+    for name in sorted(p[-1] for p in findings.kinds if p[:-1] == path and p[-1] is not _ELEMENT):
+        taken = {"", js.OTHER_FIELDS.name, *reserved, *(field.name.lower() for field in fields)}
+        if name.lower() in taken:
+            overflows = True
+        elif (child := _widen(None, (*path, name), findings)) is not None:
+            fields.append(StructField(name, child))
+    fields += [js.OTHER_FIELDS] if overflows else []
+    return StructType(fields) if fields else None
 
 
 def _first_type(kinds: Counter | None) -> DataType | None:
     """The type for a new path. What a struct or list holds is filled in by the caller."""
     if not kinds:
         return None
-    scalars = kinds.keys() - {"OBJECT", "ARRAY"}
+    scalars = kinds.keys() - _CONTAINERS
     if max(kinds["OBJECT"], kinds["ARRAY"]) >= sum(kinds[name] for name in scalars):
         return StructType() if kinds["OBJECT"] >= kinds["ARRAY"] else ArrayType(TEXT)
     for name, kind in _SCALAR_TYPES.items():

@@ -102,6 +102,7 @@ def _parsed(lines: DataFrame, details: frozenset[str] | None) -> DataFrame:
 def _checked_visit(context: SparkContext, details: frozenset[str] | None) -> Column:
     """The struct that ``line`` becomes. It is slow to build, so it is kept per ``context``."""
     line = F.col("line")
+    origin = js.Origin(line)
     sent_events = _ANY_LIST if details is None else ArrayType(_SENT_ELEMENT)
     shape = record(**_SENT_SESSION, events=sent_events)
 
@@ -115,13 +116,15 @@ def _checked_visit(context: SparkContext, details: frozenset[str] | None) -> Col
             .when(_any(~js.is_string(sent[name]) for name in KEY_FIELDS), BAD_KEY_FIELD)
             .when(no_list, BAD_EVENTS)
         )
-        fields = [js.as_text(sent[name]).alias(name) for name in SESSION_FIELDS]
+
+        def event(element: Column, n: Column) -> Column:
+            where = origin.member("events").element(n).member("event")
+            whole = js.element(document, "events", n)
+            return _checked_event(element["event"], whole, details, where)
+
+        fields = [js.as_text(sent[n], origin.member(n)).alias(n) for n in SESSION_FIELDS]
         if details is not None:
-            events = F.transform(
-                sent["events"],
-                lambda e, n: _checked_event(e["event"], js.element(document, "events", n), details),
-            )
-            fields.append(events.alias("events"))
+            fields.append(F.transform(sent["events"], event).alias("events"))
         return F.struct(*fields, reason.alias("reason"))
 
     return let(
@@ -130,7 +133,9 @@ def _checked_visit(context: SparkContext, details: frozenset[str] | None) -> Col
     )
 
 
-def _checked_event(sent: Column, element: Column, details: Collection[str]) -> Column:
+def _checked_event(
+    sent: Column, element: Column, details: Collection[str], origin: js.Origin | None = None
+) -> Column:
     """``sent`` holds the event's fields as variants. The whole ``element`` is read only if bad."""
     kind = record(event_type=TEXT, timestamp=TIME)
     if details:
@@ -141,7 +146,7 @@ def _checked_event(sent: Column, element: Column, details: Collection[str]) -> C
         return F.struct(event.alias("event"), reason.alias("reason"), payload.alias("payload"))
 
     return let(
-        js.typed(sent, kind),
+        js.typed(sent, kind, origin),
         lambda event: let(_event_reason(sent, event, element), partial(with_verdict, event)),
     )
 

@@ -1,10 +1,12 @@
 """The jobs that load raw files. The damaged lines here are made up."""
 
+import json
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from footfall import schemas
-from footfall.errors import TableMismatch, TooManyNewFields
+from footfall.errors import EmptySource, TableMismatch
 from footfall.jobs import lake_loads
 from footfall.jobs.elt import run_elt
 from footfall.jobs.incremental import run_incremental_load
@@ -23,6 +25,7 @@ from tests.builders import (
     key_of,
     page_view,
     purchase,
+    text_of,
     visit,
 )
 from tests.compare import assert_rows, records, rows
@@ -62,6 +65,34 @@ def test_an_empty_folder_loads_empty_tables(site):
     assert site.counts() == [0, 0, 0, 0]
 
 
+def test_a_folder_without_files_empties_no_table_unless_forced(spark, site):
+    site.add_file("a.jsonl", visit())
+    site.batch_load()
+    site.raw = site.feed
+    site.add_file("a.JSONL", visit())
+    for load in (lake_loads.load_declared, lake_loads.load_inferred):
+        with pytest.raises(EmptySource):
+            load(spark, site.raw, site.lake)
+    with pytest.raises(EmptySource):
+        site.batch_load()
+    assert (site.counts(), site.visits.read().count()) == ([1, 2, 1, 1], 1)
+    site.batch_load(force_recreate=True)
+    assert site.counts() == [0, 0, 0, 0]
+
+
+def test_numbers_in_text_fields_keep_their_spelling(spark, site):
+    spellings = ["1.50", "1.5", "100.00", "1e3", "-0", "12345678901234567890123", "true", "7"]
+    bought = purchase(items=[item(f"<{n}>") for n in range(len(spellings))])
+    line = text_of(visit(user_agent='a \\" 2.0', geolocation="<3>", events=[page_view(), bought]))
+    for n, spelling in enumerate(spellings):
+        line = line.replace(f'"<{n}>"', spelling)
+    site.add_file("a.jsonl", line)
+    site.batch_load()
+    for visits in (site.visits.read(), lake_loads.load_declared(spark, site.raw, site.lake).read()):
+        found = visits.selectExpr("geolocation", "events[1].event.details.items.product_id")
+        assert_rows(found, [("1e3", spellings)])
+
+
 def test_one_changed_layout_protects_all_tables_unless_forced(spark, site):
     minute = ("page_view", 1, at("2024-01-01"))
     site.warehouse.realtime_events.append(frame(spark, [minute], schemas.MINUTE_COUNT), "stream")
@@ -121,6 +152,19 @@ def test_one_odd_record_does_not_cost_elt_the_others(site):
     assert kinds == [("timestamp", "array<timestamp>"), ("serial", "double")]
 
 
+@pytest.mark.parametrize(
+    "ids", [("2025-01-01T10:00:00+02:00", ""), (7, 7.5)], ids=["times", "numbers"]
+)
+def test_elt_keeps_ids_as_text_and_survives_clashing_names(site, ids):
+    clashes = [{"User_ID": "other"}, {"load_id": 1}]
+    site.add_file("a.jsonl", *(visit(session_id=i, user_id=i, **c) for i, c in zip(ids, clashes)))
+    elt(site)
+    assert_rows(
+        site.warehouse.read().sessions.select("user_id", "session_key"),
+        [(text, key_of(visit(session_id=text, user_id=text), "sha1")) for text in map(str, ids)],
+    )
+
+
 def test_elt_stops_at_the_first_failed_step(site, monkeypatch):
     site.add_file("a.jsonl", visit())
     crash_after(monkeypatch, Table, "replace", lambda table, *_: table.path.endswith("sessions"))
@@ -162,16 +206,32 @@ def test_the_lake_widens_as_clients_add_fields(spark, site):
         "client.a.b": ("double", 2),
         "client.build": ("string", 2),
         "client.seen": ("timestamp", 1),
+        "other_fields[].name": ("string", 4),
+        "other_fields[].json": ("string", 4),
         "tags[][]": ("string", 1),
     }
 
 
-def test_ids_used_as_names_do_not_become_columns(spark, site, monkeypatch):
-    monkeypatch.setattr("footfall.operators.inference.MAX_NEW_FIELDS", 5)
-    site.add_file("a.jsonl", visit(scores={f"P-{n}": n for n in range(9)}))
-    with pytest.raises(TooManyNewFields):
-        lake_loads.append_inferred(spark, site.raw, site.lake, "load")
-    assert not site.visits.exists()
+def test_ids_used_as_names_keep_their_values_without_becoming_columns(spark, site):
+    many, deep = {f"P-{n}": [n] for n in range(5_000)}, "bottom"
+    for _ in range(30):
+        deep = {"down": deep}
+    site.add_file("a.jsonl", visit(scores=many, deep=deep))
+    lake_loads.append_inferred(spark, site.raw, site.lake, "nested")
+    site.add_file("a.jsonl", visit(user_id="wide", scores={"P-1": 2}, **many))
+    table = lake_loads.append_inferred(spark, site.raw, site.lake, "on top")
+
+    def others(struct: dict) -> dict:
+        return {entry["name"]: json.loads(entry["json"]) for entry in struct["other_fields"]}
+
+    nested, wide = records(table.read())
+    assert table.schema.names == [*schemas.VISIT.names, "deep", "scores", "other_fields"]
+    assert (others(nested["scores"]), others(wide), others(wide["scores"])) == (
+        many,
+        many,
+        {"P-1": 2},
+    )
+    assert "bottom" in str(nested["deep"])
 
 
 def load_new_files(site):
@@ -192,6 +252,23 @@ def test_each_file_is_loaded_once_and_entered_in_the_ledger(site):
     assert len(site.dead_letters.runs()) == 2
 
 
+def test_files_with_hidden_names_are_loaded_once_like_any_other(site):
+    names = ["_b 1%.jsonl", ".c.jsonl", "d [1] %20.jsonl"]
+    for name in names:
+        site.add_file(name, f"\ufeff{text_of(visit())}", visit())
+        ledger = load_new_files(site)
+    assert_rows(
+        ledger.select("file_name", "run", "sessions", "rejected_lines"),
+        [(name, run, 1, 1) for run, name in enumerate(names, 1)],
+    )
+    run_id = site.batch_load()
+    assert site.counts() == [3, 6, 3, 3]
+    assert_rows(
+        site.dead_letters.read(run_id).select("file_name", "line_no", "reason"),
+        [(name, 1, "malformed_json") for name in names],
+    )
+
+
 def test_an_incremental_run_that_died_half_way_doubles_nothing(site, monkeypatch):
     site.add_file("a.jsonl", visit(), "")
     crash_after(monkeypatch, DeadLetters, "write")
