@@ -1,19 +1,24 @@
-"""Exact money. Clients send doubles; sums are taken in decimal and become doubles last."""
+"""Exact money. Clients send doubles; sums are taken in decimal and become doubles last.
+
+A value of money is a struct of two parts that add up to it. ``exact`` is a decimal and nearly
+always all of it. An amount of 27 digits or more has no cents and fits no decimal that could still
+be summed, so it is carried as a double in ``excess``. No amount is ever left out of a sum.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Ten digits short of Spark's widest decimal, which leaves room for any sum.
-MONEY = "decimal(28,2)"
+_AMOUNT = "decimal(28,2)"
+_SUM = "decimal(37,2)"
 
 
 def cents(amount: Column) -> Column:
-    """``amount`` rounded to two places of its shortest decimal form, halves away from zero.
+    """``amount`` as money: two places of its shortest decimal form, halves away from zero.
 
-    A value of 27 digits or more is no amount of money. It reads as null, so that one absurd event
-    cannot stop a job.
+    A null amount is 0.
     """
-    return amount.try_cast(MONEY)
+    return _split(amount.try_cast(_AMOUNT), amount)
 
 
 def rounded(amount: Column) -> Column:
@@ -22,20 +27,41 @@ def rounded(amount: Column) -> Column:
 
 
 def line_value(price: Column, quantity: Column) -> Column:
-    """The price rounded to cents, times the quantity. A null factor gives 0."""
-    return _or_zero(F.try_multiply(cents(price), quantity))
+    """The price rounded to cents, times the quantity, as money. A null factor gives 0."""
+    exact = F.try_multiply(price.try_cast(_AMOUNT), quantity).try_cast(_AMOUNT)
+    return _split(exact, rounded(price) * quantity)
 
 
 def sum_of(values: Column) -> Column:
-    """The exact sum of an array of money. Nulls add 0, and a null array sums to 0."""
-    zero = F.lit(0).cast(MONEY)
-    return _or_zero(F.aggregate(values, zero, lambda sum_, value: cents(sum_ + _or_zero(value))))
+    """The sum of an array of money. A null array sums to 0."""
+
+    def add(total: Column, value: Column) -> Column:
+        exact = (total["exact"] + value["exact"]).cast(_SUM)
+        return of_parts(exact, total["excess"] + value["excess"])
+
+    zero = of_parts(F.lit(0).cast(_SUM), F.lit(0.0))
+    return F.coalesce(F.aggregate(values, zero, add), zero)
+
+
+def subtotal(value: Column | str) -> Column:
+    """Aggregate: the sum of a money column, as money that can be summed further."""
+    value = F.col(value) if isinstance(value, str) else value
+    return of_parts(F.sum(value["exact"]), F.sum(value["excess"]))
 
 
 def total(value: Column | str) -> Column:
-    """Aggregate: the exact sum of a money column as a double, 0 if there is nothing to add."""
-    return F.coalesce(F.sum(value).cast("double"), F.lit(0.0))
+    """Aggregate: the sum of a money column as a double, 0 if there is nothing to add."""
+    return F.coalesce(as_double(subtotal(value)), F.lit(0.0))
+
+
+def as_double(value: Column) -> Column:
+    return value["exact"].cast("double") + value["excess"]
+
+
+def of_parts(exact: Column, excess: Column) -> Column:
+    return F.struct(exact.alias("exact"), excess.alias("excess"))
 
 
-def _or_zero(value: Column) -> Column:
-    return F.coalesce(cents(value), F.lit(0).cast(MONEY))
+def _split(exact: Column, amount: Column) -> Column:
+    excess = F.coalesce(F.when(exact.isNull(), amount), F.lit(0.0))
+    return of_parts(F.coalesce(exact, F.lit(0).cast(_AMOUNT)), excess)

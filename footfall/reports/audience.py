@@ -88,7 +88,7 @@ def customer_rfm(star: Star, before: date) -> DataFrame:
     totals = [
         F.max("last_purchase").alias("last_purchase"),
         F.sum("purchases").alias("purchases"),
-        F.sum("revenue").alias("revenue"),
+        money.subtotal("revenue").alias("revenue"),
     ]
     buyers = checkpointed(
         star.purchases.where(F.col("timestamp") < cutoff)
@@ -97,13 +97,14 @@ def customer_rfm(star: Star, before: date) -> DataFrame:
             "session_key",
             F.col("timestamp").alias("last_purchase"),
             F.lit(1).alias("purchases"),
-            F.zeroifnull(money.cents(F.col("amount"))).alias("revenue"),
+            money.cents(F.col("amount")).alias("revenue"),
         )
         .groupBy("session_key")
         .agg(*totals)
         .join(unique_sessions(star.sessions, "user_id"), "session_key")
         .groupBy("user_id")
         .agg(*totals)
+        .withColumn("revenue", money.as_double(F.col("revenue")))
     )
     graded = {
         "recency_score": micros_between(cutoff, "last_purchase"),
@@ -122,7 +123,7 @@ def customer_rfm(star: Star, before: date) -> DataFrame:
         name: sum(((value > limit).cast("int") for limit in boundaries.get(name, ())), F.lit(1))
         for name, value in graded.items()
     }
-    return buyers.withColumns({**scores, "revenue": F.col("revenue").cast("double")})
+    return buyers.withColumns(scores)
 
 
 def user_activity(star: Star) -> DataFrame:

@@ -37,7 +37,7 @@ def visit_features(visits: DataFrame) -> DataFrame:
         *KEY_FIELDS,
         *[count_events(event_type).alias(name) for event_type, name in COUNT_NAMES.items()],
         length_or_zero(F.array_distinct(pages)).alias("distinct_pages"),
-        money.sum_of(carted).cast("double").alias("cart_value"),
+        let(money.sum_of(carted), money.as_double).alias("cart_value"),
         first_time().alias("started_at"),
         seconds_between(first_time(), last_time()).alias("duration_seconds"),
         F.col("landing.page_url").alias("landing_url"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.functions import money
+from footfall.functions.binding import let
 from footfall.functions.counts import length_or_zero, sum_or_zero
 from footfall.functions.events import count_events, event_fields, event_values, events_of
 from footfall.functions.keys import key_text, session_key
@@ -55,18 +56,14 @@ def session_key_crosswalk(visits: DataFrame) -> DataFrame:
 def purchase_amount_audit(purchases: DataFrame) -> DataFrame:
     """Label each order ``ok``, ``float_noise`` or ``mismatch`` by how its amount fits its items."""
     lines = F.transform("items", lambda item: money.line_value(item["price"], item["quantity"]))
-    amount, exact = F.col("amount"), F.col("exact")
+    amount, items_total = F.col("amount"), F.col("items_total")
     status = (
-        F.when(amount == exact.cast("double"), "ok")
-        .when(money.cents(amount) == exact, "float_noise")
+        F.when(amount == items_total, "ok")
+        .when(money.rounded(amount) == items_total, "float_noise")
         .otherwise("mismatch")
     )
-    return purchases.withColumn("exact", money.sum_of(lines)).select(
-        "session_key",
-        "order_id",
-        "amount",
-        exact.cast("double").alias("items_total"),
-        status.alias("status"),
+    return purchases.withColumn("items_total", let(money.sum_of(lines), money.as_double)).select(
+        "session_key", "order_id", "amount", "items_total", status.alias("status")
     )
 
 

@@ -33,7 +33,7 @@ def sales_cube(purchases: DataFrame, sessions: DataFrame) -> DataFrame:
     return (
         sold_items(purchases)
         .groupBy("session_key", month_of("timestamp").alias("month"), "category")
-        .agg(sum_or_zero("quantity").alias("units"), F.sum(_line_value()).alias("revenue"))
+        .agg(sum_or_zero("quantity").alias("units"), money.subtotal(_line_value()).alias("revenue"))
         .join(unique_sessions(sessions, "device_type"), "session_key", "left")
         .cube(*flags)
         .agg(

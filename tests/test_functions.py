@@ -16,12 +16,15 @@ def assert_maps(spark, function, kind: str, cases: dict) -> None:
 
 def test_cents_take_halves_of_the_shortest_form_away_from_zero(spark):
     cases = {1.005: "1.01", -1.005: "-1.01", 2.675: "2.68", 699.99 * 6: "4199.94", 1e-7: "0"}
-    assert_maps(spark, money.cents, "double", {x: Decimal(text) for x, text in cases.items()})
+    exact = {amount: {"exact": Decimal(text), "excess": 0} for amount, text in cases.items()}
+    assert_maps(spark, money.cents, "double", exact)
     assert_maps(spark, money.rounded, "double", {x: float(text) for x, text in cases.items()})
 
 
-def test_absurd_amounts_add_nothing_instead_of_failing(spark):
-    cases = {1e300: 0, 1e25: 0, None: 0, 0.01: Decimal(2**62) / 100}
+def test_amounts_too_large_for_a_decimal_keep_their_value(spark):
+    parts = {1e200: (0, 1e200 * 2**62), 1e25: (0, 1e25 * 2**62), None: (0, 0)}
+    parts[0.01] = Decimal(2**62) / 100, 0
+    cases = {price: {"exact": exact, "excess": excess} for price, (exact, excess) in parts.items()}
     assert_maps(spark, lambda price: money.line_value(price, F.lit(2**62)), "double", cases)
 
 
