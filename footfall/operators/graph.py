@@ -26,27 +26,23 @@ def propagate(
     updates: Sequence[Column],
     steps: int | None = None,
     sends: Column | None = None,
-    lane: str | None = None,
 ) -> DataFrame:
     """Send the ``values`` of each ``node`` along ``edges``, from ``src`` to ``dst``, repeatedly.
 
     In a step each edge is joined to the values of its ``src``, and kept if ``sends`` holds. The
     aggregates ``updates`` then give each ``dst`` its new values. This goes on for ``steps``, or
-    else until the update named ``moved`` is false everywhere. Values that differ in the column
-    ``lane`` travel independently of one another.
+    else until the update named ``moved`` is false everywhere.
     """
     edges = checkpointed(edges)
     names, node_id = _node_ids(edges)
     edges = edges.withColumns({"src": node_id("src"), "dst": node_id("dst")})
     values = values.withColumn("node", node_id("node"))
-    lanes = [lane] if lane else []
-    copies = values.select(lane).distinct().count() if lane else 1
-    place = _by_target if joins.fits_broadcast(names.select("node"), copies) else _by_source
+    place = _by_target if joins.fits_broadcast(names.select("node")) else _by_source
     with place(edges) as send:
         for step in range(1, (MAX_STEPS if steps is None else steps) + 1):
             received = send(values.withColumnRenamed("node", "src"))
             received = received if sends is None else received.where(sends)
-            values = received.groupBy(F.col("dst").alias("node"), *lanes).agg(*updates)
+            values = received.groupBy(F.col("dst").alias("node")).agg(*updates)
             if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
                 values = checkpointed(values)
                 if steps is None and values.where("moved").isEmpty():

@@ -55,10 +55,10 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left")
     return Dimension(dimension, key).join(facts, how)
 
 
-def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
-    """Measure ``rows``, and say whether ``copies`` of them are safe to broadcast."""
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure ``rows``, and say whether they are safe to broadcast."""
     row_size = _ROW_OVERHEAD_BYTES + _size(F.struct(*rows.columns), rows.schema)
-    return rows.agg(F.zeroifnull(F.sum(row_size))).first()[0] * copies <= MAX_BROADCAST_BYTES
+    return rows.agg(F.zeroifnull(F.sum(row_size))).first()[0] <= MAX_BROADCAST_BYTES
 
 
 def _size(value: Column, kind: DataType) -> Column:

@@ -1,9 +1,5 @@
 """The site as a graph of observed clicks, and visitors as walkers on it."""
 
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,19 +11,15 @@ from footfall.functions.events import (
     visit_source,
 )
 from footfall.operators import graph
-from footfall.operators.joins import fits_broadcast
 from footfall.operators.ordered import with_neighbours
+from footfall.operators.walks import goal_chances
 from footfall.runtime import checkpointed
 from footfall.schemas import INTEGER, PAGE_VIEW, PURCHASE, TEXT, record
 
 # Where journeys begin. No source has this name, because a host cannot hold a slash.
 START = "/start"
 
-# A walk is followed until less than this much of it is still under way.
-UNFINISHED = 1e-13
-
-_SOLVER_DIRECTIONS = 40
-_SOLVER_RESTARTS = 1_000
+_FLOAT_NOISE = 1e-12
 _MOVE = record(src=TEXT, dst=TEXT, count=INTEGER, buys=INTEGER)
 
 
@@ -76,18 +68,34 @@ def source_removal_effects(visits: DataFrame) -> DataFrame:
     A journey is a user's visits up to one that buys, and walkers move between sources as journeys
     do. ``chance`` is that of buying at all, ``chance_without`` that of doing so without ever
     passing through the source.
+
+    What is lost with a source is the chance of ever entering it, times that of buying from there.
+    The first is the entries per journey over the stays per first entry, so a single solution of
+    the walk serves all sources.
     """
     moves = checkpointed(_journey_moves(visits))
-    sources = moves.where(F.col("src") != START).groupBy("src").sum("count").toDF("node", "visits")
-    # Staying with a source only delays a walk, and can delay it very long.
-    _, edges = _chain(moves.where(~F.col("src").eqNullSafe(F.col("dst"))))
-    edges = checkpointed(edges)
-    solve = _without_each_in_tasks if fits_broadcast(edges) else _without_each_by_joins
-    # Each journey ends exactly once, so walkers buy just as often as journeys do.
-    journeys = F.sum(F.when(F.col("src") == START, F.col("count")))
-    chance = moves.select(F.sum("buys") / journeys).scalar()
-    return sources.join(solve(edges, sources.select("node")), "node").select(
-        F.col("node").alias("source"), "visits", chance.alias("chance"), "chance_without"
+    from_sources = moves.where(F.col("src") != START)
+    sources = from_sources.groupBy("src").sum("count").toDF("node", "visits")
+    # Staying with a source only delays a walk.
+    changes = from_sources.where(~F.col("src").eqNullSafe(F.col("dst")))
+    states = _states(changes)
+    walks = goal_chances(
+        graph.step_chances(changes).dropna(), states.withColumnRenamed("buy_now", "to_goal")
+    )
+    # Each journey ends exactly once, so walkers buy and enter a source as often as journeys do.
+    starts = F.sum(F.when(F.col("src") == START, F.col("count")))
+    buys, journeys = moves.agg(F.sum("buys"), starts).first()
+    chance = F.lit(buys).cast("double") / journeys
+    left = chance - F.col("leaving") / journeys / F.col("stays") * F.col("chance")
+    return (
+        sources.join(states, "node")
+        .join(walks, "node")
+        .select(
+            F.col("node").alias("source"),
+            "visits",
+            chance.alias("chance"),
+            F.when(left > _FLOAT_NOISE * chance, left).otherwise(0.0).alias("chance_without"),
+        )
     )
 
 
@@ -101,17 +109,21 @@ def _consecutive(path: Column) -> Column:
     return F.arrays_zip(path.alias("src"), F.slice(path, 2, F.array_size(path)).alias("dst"))
 
 
+def _states(moves: DataFrame) -> DataFrame:
+    return (
+        moves.groupBy(F.col("src").alias("node"))
+        .agg(F.sum("count").alias("leaving"), F.sum("buys").alias("buys"))
+        .withColumn("buy_now", F.col("buys") / F.col("leaving"))
+    )
+
+
 def _chain(moves: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The states and backward edges of a walk, from the ``count`` of moves per ``src`` and ``dst``.
 
     A null ``dst`` ends the walk, in ``buys`` of the cases with a purchase. Edges lead from a state
     back to those that step to it. A state's loop has the weight of its chance to buy at once.
     """
-    states = (
-        moves.groupBy(F.col("src").alias("node"))
-        .agg(F.sum("count").alias("leaving"), F.sum("buys").alias("buys"))
-        .withColumn("buy_now", F.col("buys") / F.col("leaving"))
-    )
+    states = _states(moves)
     columns = ["src", "dst", "weight", "is_loop"]
     steps = graph.step_chances(moves).dropna().select("dst", "src", "weight", F.lit(False))
     return states, steps.union(states.select("node", "node", "buy_now", F.lit(True))).toDF(*columns)
@@ -157,66 +169,3 @@ def _journey_moves(visits: DataFrame) -> DataFrame:
         .groupBy("src", "dst")
         .agg(F.sum("count").alias("count"), F.sum("buys").alias("buys"))
     )
-
-
-def _without_each_in_tasks(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """For edges that fit a broadcast: every task solves the walks for its share of the sources.
-
-    How often a walker is in each state follows from a sparse linear system. Restarted GMRES
-    solves it in a few steps even where one busy user keeps walkers circling for millions.
-    """
-    context = edges.sparkSession.sparkContext
-    shared = context.broadcast(edges.toPandas())
-
-    def solve(apply: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray) -> np.ndarray:
-        solution = np.zeros_like(wanted)
-        for _ in range(_SOLVER_RESTARTS):
-            missing = direction = wanted - apply(solution)
-            if np.abs(missing).sum() <= UNFINISHED * np.abs(solution).sum():
-                return solution
-            basis, images = np.empty((0, len(wanted))), []
-            for _ in range(_SOLVER_DIRECTIONS):
-                basis = np.vstack([basis, direction / np.linalg.norm(direction)])
-                images.append(apply(basis[-1]))
-                direction = images[-1] - (basis @ images[-1]) @ basis
-                if np.linalg.norm(direction) < UNFINISHED:
-                    break
-            solution += np.linalg.lstsq(np.transpose(images), missing, rcond=None)[0] @ basis
-        raise ArithmeticError("The walk between sources could not be solved")
-
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        loops, steps = shared.value.query("is_loop"), shared.value.query("not is_loop")
-        states, buy_now = pd.Index(loops["src"]), loops["weight"].to_numpy()
-        origin, target = states.get_indexer(steps["dst"]), states.get_indexer(steps["src"])
-
-        def chance_without(source: str) -> float:
-            weight = steps["weight"].to_numpy() * (target != states.get_loc(source))
-            stays = solve(
-                lambda stays: stays - np.bincount(target, stays[origin] * weight, len(states)),
-                (states == START).astype(float),
-            )
-            return stays @ buy_now
-
-        for batch in batches:
-            yield batch.assign(chance_without=batch["node"].map(chance_without))
-
-    dealt = sources.repartition(context.defaultParallelism, "node")
-    return dealt.mapInPandas(walk, "node string, chance_without double")
-
-
-def _without_each_by_joins(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """For edges of any size: the walkers are rows, one for each ``removed`` source and state."""
-    forward = edges.withColumns({"src": F.col("dst"), "dst": F.col("src"), "target": F.col("src")})
-    flow = F.col("walkers") * F.col("weight")
-    walkers = F.zeroifnull(F.sum(F.when(~F.col("is_loop"), flow)))
-    updates = [
-        walkers.alias("walkers"),
-        F.zeroifnull(F.sum(F.when(F.col("is_loop"), F.col("bought") + flow))).alias("bought"),
-        (walkers > UNFINISHED).alias("moved"),
-    ]
-    start = sources.toDF("removed").withColumns(
-        {"node": F.lit(START), "walkers": F.lit(1.0), "bought": F.lit(0.0)}
-    )
-    is_allowed = F.col("target") != F.col("removed")
-    ended = graph.propagate(forward, start, updates, sends=is_allowed, lane="removed")
-    return ended.groupBy("removed").sum("bought").toDF("node", "chance_without")

@@ -145,8 +145,11 @@ def test_removal_effects_are_absorption_chances(spark, datasets, dataset, join_s
 
 @pytest.mark.parametrize("hosts", [1, 3])
 def test_a_user_who_circles_between_rare_sources_does_not_stall_the_walk(
-    spark, datasets, tmp_path, hosts
+    spark, datasets, tmp_path, monkeypatch, hosts, join_strategy
 ):
+    if join_strategy == "shuffle":
+        monkeypatch.setattr("footfall.operators.walks.STATES_PER_TILE", 3)
+
     def circling(n: int) -> dict:
         view = page_view(at("2025-01-01") + timedelta(minutes=n), referrer=f"x://rare{n % hosts}")
         return {"user_id": "restless", "events": [view]}
