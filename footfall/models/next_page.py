@@ -1,7 +1,9 @@
 """Predict the pages most likely to follow a page or an outside referrer.
 
 The model counts what followed before. Where a URL has too little history it backs off to the
-URL's section, then to its host, and last to the whole site.
+URL's section, then to its host, and last to the whole site. A page counts by the best vote that
+any of these contexts gives it. The winners are thus always among each context's own best, and
+keeping only those in the model changes no prediction.
 """
 
 from datetime import date
@@ -52,7 +54,7 @@ def train(moves: DataFrame) -> DataFrame:
         in_context.groupBy("context", "next_url")
         .agg(F.sum("moves").alias("moves"))
         .withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= 2 * PREDICTIONS)
+        .where(F.col("rank") <= PREDICTIONS)
         .join(totals, "context")
         .select("context", "next_url", (F.col("moves") * F.col("vote_per_move")).alias("vote"))
     )
@@ -62,12 +64,12 @@ def predict(model: DataFrame, referrers: DataFrame) -> DataFrame:
     """``rank`` and ``next_url`` of the best-voted pages for each ``referrer_url``, seen or not."""
     ballot = F.collect_list(F.struct("next_url", "vote"))
     ballots = model.groupBy("context").agg(ballot.alias("ballot"))
-    order = Window.partitionBy("referrer_url").orderBy(F.desc("votes"), "next_url")
+    order = Window.partitionBy("referrer_url").orderBy(F.desc("vote"), "next_url")
     return (
         lookup(referrers.select("referrer_url", F.inline(_contexts())), ballots, "context", "inner")
         .select("referrer_url", F.inline("ballot"))
         .groupBy("referrer_url", "next_url")
-        .agg(F.round(F.sum("vote"), 12).alias("votes"))
+        .agg(F.max("vote").alias("vote"))
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= PREDICTIONS)
         .select("referrer_url", "rank", "next_url")

@@ -1,11 +1,12 @@
-"""Recommend products that a user has not carted yet, by implicit-feedback matrix factorisation."""
+"""Recommend products that a user has not carted yet, from what others carted next to the user's.
+
+The model is a table of each product's nearest neighbours, built from counts that are summed before
+they are shuffled. A user's products vote for their neighbours, and the best-sellers fill up what is
+left. The work grows with the cart additions, and the result depends on nothing but them.
+"""
 
-import math
 from datetime import date
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,20 +14,17 @@ from footfall.functions.times import start_of
 from footfall.models.quality import report_quality
 from footfall.operators.joins import lookup
 from footfall.operators.star import Star, unique_sessions
-from footfall.runtime import checkpointed, no_rows
-from footfall.schemas import NUMBER, SMALL_INTEGER, TEXT, record
+from footfall.runtime import checkpointed
 from footfall.sinks.results import publish
 
 RECOMMENDATIONS = 10
-FACTORS = 16
+NEIGHBOURS = 20
 
-# The most users, and the most products, that one task works with at a time.
-USERS_PER_BLOCK = 200_000
-PRODUCTS_PER_BLOCK = 50_000
+# Two products are related if one user carted them at most this many new products apart.
+REACH = 3
 
-_USERS_WORTH_A_TASK = 2_000
-_SCORES_AT_ONCE = 4_000_000
-_RECOMMENDATION = record(user_id=TEXT, rank=SMALL_INTEGER, product_id=TEXT, score=NUMBER)
+# What being the best-seller adds to a score. It is small enough to do little but break ties.
+_BEST_SELLER_BONUS = 1e-4
 
 
 def recommend_products(star: Star, holdout_from: date, output: str) -> DataFrame:
@@ -34,40 +32,77 @@ def recommend_products(star: Star, holdout_from: date, output: str) -> DataFrame
 
     The hit rate is measured on the later additions.
     """
-    is_early = F.col("timestamp") < start_of(holdout_from)
+    first_time = F.min("timestamp").alias("timestamp")
     carted = checkpointed(
-        star.cart_adds.select("session_key", "product_id", is_early.alias("is_early"))
-        .dropna()
-        .distinct()
+        star.cart_adds.dropna(subset=["product_id", "timestamp"])
+        .groupBy("session_key", "product_id")
+        .agg(first_time)
         .join(unique_sessions(star.sessions, "user_id"), "session_key")
         .groupBy("user_id", "product_id")
-        .agg(F.bool_or("is_early").alias("is_early"))
+        .agg(first_time)
+        .withColumn("is_early", F.col("timestamp") < start_of(holdout_from))
     )
-    recommendations = publish(recommend(carted.where("is_early")), f"{output}/recommendations")
+    early = carted.where("is_early")
+    model = publish(train(early), f"{output}/model")
+    recommendations = publish(recommend(model, early), f"{output}/recommendations")
     report_quality(carted.sparkSession, output, evaluate(recommendations, carted))
     return recommendations
 
 
-def recommend(carted: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
-    """From distinct ``user_id`` and ``product_id`` pairs, each user's best new products.
+def train(carted: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
+    """Each ``product_id`` with its nearest ``other_id`` values, and the ``vote`` it gives each.
 
-    The pairs being distinct, no user has ``seen`` more products than the catalogue holds.
+    ``carted`` has one row per ``user_id`` and ``product_id``, with the first ``timestamp``. No
+    user's list is therefore longer than the catalogue.
     """
-    users = checkpointed(carted.groupBy("user_id").agg(F.collect_list("product_id").alias("seen")))
-    user_count = users.count()
-    if not user_count:
-        return no_rows(carted.sparkSession, _RECOMMENDATION)
-    cores = carted.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(cores, user_count / _USERS_WORTH_A_TASK)
-    blocks = math.ceil(max(busy_cores, user_count / USERS_PER_BLOCK))
-    users, products = _factorise(_with_ids(users, "user_id", blocks), blocks)
-    order = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
+    in_order = F.sort_array(F.collect_list(F.struct("timestamp", "product_id")))["product_id"]
+    start = F.greatest(F.col("place") - REACH, F.lit(0))
+    around = F.slice("products", start + 1, F.col("place") + REACH + 1 - start)
+    by_product = Window.partitionBy("product_id")
+    vote = F.col("count") / (F.sum("count").over(by_product) + 1)
     return (
-        _best_per_block(users, checkpointed(products), blocks, count)
+        carted.groupBy("user_id")
+        .agg(in_order.alias("products"))
+        .select("products", F.posexplode("products").alias("place", "product_id"))
+        .select("product_id", F.explode(around).alias("other_id"))
+        .where("product_id != other_id")
+        .groupBy("product_id", "other_id")
+        .count()
+        # Decimals add up to the same score in any order.
+        .withColumn("vote", vote.cast("decimal(8, 7)"))
+        .withColumn("rank", F.row_number().over(by_product.orderBy(F.desc("count"), "other_id")))
+        .where(F.col("rank") <= neighbours)
+        .select("product_id", "other_id", "vote")
+    )
+
+
+def recommend(model: DataFrame, carted: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
+    """Each user's ``count`` best new products, or all there are, with ``rank`` and ``score``."""
+    # One task ranks the catalogue, which does not grow with the traffic.
+    place = F.row_number().over(Window.orderBy(F.desc("count"), "product_id"))
+    places = checkpointed(carted.groupBy("product_id").count().withColumn("place", place))
+    places = places.select("product_id", "place")
+    ballots = (
+        model.join(places.toDF("other_id", "place"), "other_id")
+        .unionByName(places.withColumn("is_own", F.lit(True)), allowMissingColumns=True)
+        .groupBy("product_id")
+        .agg(F.collect_list(F.struct("place", "vote", "is_own")).alias("ballot"))
+    )
+    votes = lookup(carted, ballots, "product_id", "inner").select("user_id", F.inline("ballot"))
+    # Among so many best-sellers there are enough new ones, whatever the user has carted.
+    enough = F.explode(F.sequence(F.lit(1), F.col("count").cast("int") + count)).alias("place")
+    fillers = carted.groupBy("user_id").count().select("user_id", enough)
+    score = F.zeroifnull(F.sum("vote")).cast("double") + _BEST_SELLER_BONUS / F.col("place")
+    order = Window.partitionBy("user_id").orderBy(F.desc("score"), "place")
+    best = (
+        votes.unionByName(fillers, allowMissingColumns=True)
+        .groupBy("user_id", "place")
+        .agg(score.alias("score"), F.count("is_own").alias("owned"))
+        .where("owned = 0")
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= count)
-        .select(*_RECOMMENDATION.names)
     )
+    return lookup(best, places, "place", "inner").select("user_id", "rank", "product_id", "score")
 
 
 def evaluate(recommendations: DataFrame, carted: DataFrame) -> dict:
@@ -88,83 +123,3 @@ def evaluate(recommendations: DataFrame, carted: DataFrame) -> dict:
         .first()
         .asDict()
     )
-
-
-def _factorise(users: DataFrame, blocks: int) -> tuple[DataFrame, DataFrame]:
-    """``users`` with their ``features``, and each ``product_id`` with its own.
-
-    Solving for a product gathers all its users in one task, so a best-seller is trained as several
-    products that share its users. The model is linear, and their features add up to its own.
-    """
-    pairs = users.select(F.col("id").alias("user"), F.explode("seen").alias("product_id"))
-    parts = pairs.groupBy("product_id").agg(F.ceil(F.count("*") / USERS_PER_BLOCK).alias("parts"))
-    part = F.struct("product_id", F.pmod(F.xxhash64("user"), "parts").alias("number"))
-    pairs = lookup(pairs, parts, "product_id").select("user", part.alias("part"))
-    items = _with_ids(pairs.select("part").distinct(), "part", blocks)
-    ratings = pairs.join(items, "part").withColumns({"item": F.col("id"), "rating": F.lit(1.0)})
-    model = ALS(
-        rank=FACTORS,
-        maxIter=6,
-        regParam=3.0,
-        implicitPrefs=True,
-        alpha=40.0,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=0,
-    ).fit(ratings)
-    summed = F.array(*[F.sum(F.col("features")[i]) for i in range(FACTORS)]).alias("features")
-    products = items.join(model.itemFactors, "id").groupBy("part.product_id").agg(summed)
-    return users.join(model.userFactors, "id"), products
-
-
-def _best_per_block(
-    users: DataFrame, products: DataFrame, user_blocks: int, count: int
-) -> DataFrame:
-    """Each user's ``count`` best unseen products in every block of the catalogue.
-
-    A task multiplies one block of users by one block of products, and only the winners leave it.
-    """
-
-    def best(people: pd.DataFrame, catalogue: pd.DataFrame) -> pd.DataFrame:
-        winners = []
-        if len(people) and len(catalogue):
-            catalogue = catalogue.sort_values("product_id")
-            names, features = catalogue["product_id"].tolist(), np.stack(catalogue["features"])
-            place = {name: i for i, name in enumerate(names)}
-            keep, stride = min(count, len(names)), max(1, _SCORES_AT_ONCE // len(names))
-            for first in range(0, len(people), stride):
-                some = people.iloc[first : first + stride]
-                table = np.stack(some["features"]) @ features.T
-                for user, seen, scores in zip(some["user_id"], some["seen"], table):
-                    scores[[place[name] for name in seen if name in place]] = -np.inf
-                    top = np.argpartition(-scores, keep - 1)[:keep]
-                    winners.extend((user, names[i], scores[i]) for i in top if scores[i] > -np.inf)
-        return pd.DataFrame(winners, columns=["user_id", "product_id", "score"])
-
-    product_blocks = math.ceil(products.count() / PRODUCTS_PER_BLOCK)
-    by_user = users.withColumns(
-        {
-            "user_block": F.pmod(F.hash("user_id"), F.lit(user_blocks)),
-            "product_block": F.explode(F.sequence(F.lit(0), F.lit(product_blocks - 1))),
-        }
-    )
-    by_product = products.withColumns(
-        {
-            "user_block": F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1))),
-            "product_block": F.pmod(F.hash("product_id"), F.lit(product_blocks)),
-        }
-    )
-    block = ["user_block", "product_block"]
-    paired = by_user.groupBy(*block).cogroup(by_product.groupBy(*block))
-    return paired.applyInPandas(best, "user_id string, product_id string, score double")
-
-
-def _with_ids(rows: DataFrame, key: str, blocks: int) -> DataFrame:
-    """Give each distinct ``key`` a 32-bit ``id``, by dealing numbers to the blocks in turn.
-
-    The ids, and so the model's random start, do not depend on the order of the rows.
-    """
-    in_order = rows.repartition(blocks, key).sortWithinPartitions(key)
-    place_in_block = F.monotonically_increasing_id() % 2**33
-    number = place_in_block * blocks + F.spark_partition_id()
-    return checkpointed(in_order.withColumn("id", number.cast("int")))

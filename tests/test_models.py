@@ -6,9 +6,9 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from footfall.models import recommendations
 from footfall.models.quality import read_quality
 from footfall.plans import models, sql
+from footfall.runtime import settings
 from tests.builders import at, event, read_table, write_dataset
 from tests.compare import assert_rows, records, rows, sql_result
 
@@ -67,13 +67,8 @@ def test_next_pages_beat_the_most_viewed_ones(spark, datasets, dataset, site):
         assert hits > 1.6 * sum(url in most_viewed for _, url in later)
 
 
-@pytest.mark.parametrize(
-    ("dataset", "block"), [("awkward", None), ("sf0.1", None), ("sf0.1", 400), ("empty", None)]
-)
-def test_recommendations_beat_the_best_sellers(spark, datasets, dataset, block, site, monkeypatch):
-    if block:
-        monkeypatch.setattr(recommendations, "USERS_PER_BLOCK", block)
-        monkeypatch.setattr(recommendations, "PRODUCTS_PER_BLOCK", block)
+@DATASETS
+def test_recommendations_beat_the_best_sellers(spark, datasets, dataset, site):
     _, additions = sql_result(
         f"""WITH {sql.UNIQUE_SESSIONS}
         SELECT DISTINCT user_id, product_id, timestamp < '2025-03-17' AS is_early
@@ -105,13 +100,17 @@ def test_recommendations_beat_the_best_sellers(spark, datasets, dataset, block,
     assert dataset != "sf0.1" or hits > 1.6 * simple_hits
 
 
-def test_recommendations_depend_on_neither_row_order_nor_later_additions(spark, datasets, tmp_path):
+def test_recommendations_depend_on_nothing_but_the_early_additions(
+    spark, datasets, tmp_path, monkeypatch
+):
     additions = read_table(datasets["sf0.01"], "dw_cart_adds")
     earlier = [row for row in additions if row["timestamp"] and row["timestamp"] < HOLDOUT]
     sessions = read_table(datasets["sf0.01"], "dw_sessions")
     blind = write_dataset(tmp_path, dw_cart_adds=earlier[::-1], dw_sessions=sessions[::-1])
     expected = rows(models.product_recommendations(spark, datasets["sf0.01"]))
-    assert_rows(models.product_recommendations(spark, blind), expected, tolerance=1e-4)
+    monkeypatch.setattr("footfall.operators.joins.MAX_BROADCAST_BYTES", -1)
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert_rows(models.product_recommendations(spark, blind), expected, tolerance=0)
 
 
 @pytest.mark.parametrize("dataset", ["awkward", "sf0.001", "sf0.01", "sf0.1"])
