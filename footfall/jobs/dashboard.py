@@ -3,10 +3,11 @@
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.errors import TotalsDiffer
+from footfall.functions.times import day_of
 from footfall.operators.star import Star
 from footfall.reports import sales, traffic
 from footfall.runtime import staged
@@ -38,10 +39,8 @@ def charts(star: Star) -> DataFrame:
     """The points of all charts, as ``chart``, ``label`` and ``value``."""
     views = star.pageviews
     parts = [
-        _points(traffic.visits_by_url(views), "url", page="visits"),
+        _views_by_page_and_day(views),
         _points(traffic.visits_by_device(views, star.sessions), "device_type", device="visits"),
-        _points(traffic.visits_over_time(views), "day", day="visits"),
-        _points(views.groupBy().count(), F.lit(None), total="count"),
         _points(star.cart_adds.groupBy("product_name").count(), "product_name", product="count"),
         _points(
             sales.sales_by_category(star.purchases),
@@ -61,7 +60,21 @@ def check_totals(rows: DataFrame) -> None:
         raise TotalsDiffer(f"Page views by chart: {totals}")
 
 
-def _points(report: DataFrame, label: Column | str, **value_by_chart: str) -> DataFrame:
+def _views_by_page_and_day(views: DataFrame) -> DataFrame:
+    """The charts ``page``, ``day`` and ``total``, from one scan."""
+    chart = F.when(F.grouping("page_url") == 0, "page").when(F.grouping("day") == 0, "day")
+    counts = (
+        views.withColumn("day", day_of("timestamp").cast("string"))
+        .groupingSets([["page_url"], ["day"], []], "page_url", "day")
+        .agg(chart.otherwise("total").alias("chart"), F.count("*").cast("double").alias("value"))
+        .select("chart", F.coalesce("page_url", "day").alias("label"), "value")
+    )
+    # Grouping sets give no total for no rows.
+    zero = views.sparkSession.range(0, 1, 1, 1).select(F.lit("total"), F.lit(None), F.lit(0.0))
+    return counts.union(zero).groupBy("chart", "label").agg(F.sum("value").alias("value"))
+
+
+def _points(report: DataFrame, label: str, **value_by_chart: str) -> DataFrame:
     points = [
         F.struct(F.lit(chart), label, value).cast(CHART_ROW)
         for chart, value in value_by_chart.items()

@@ -26,7 +26,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def decode_push_requests(requests: DataFrame) -> DataFrame:
     """Replace ``body`` by the text that its ``message.data`` holds as base64."""
-    data = js.as_string(pushed_message("data")["data"])
+    data = js.as_string(_pushed_message("data")["data"])
     return (
         requests.withColumn("line", utf8_text(let(data, from_base64)))
         .withColumn("undecoded", F.when(F.col("line").isNull(), F.col("body")))
@@ -34,7 +34,19 @@ def decode_push_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def pushed_message(*names: str) -> Column:
+def with_push_header(requests: DataFrame) -> DataFrame:
+    """Add the ``message_id`` and ``publish_time`` that a request's ``body`` states, or nulls."""
+    header = F.transform(
+        F.array(_pushed_message("messageId", "publishTime")),
+        lambda message: F.struct(
+            js.as_string(message["messageId"]).alias("message_id"),
+            js.as_time(message["publishTime"]).alias("publish_time"),
+        ),
+    )
+    return requests.select("*", F.inline(header))
+
+
+def _pushed_message(*names: str) -> Column:
     """The named members of the ``message`` in a request's ``body``, as a struct of variants."""
     envelope = record(message=record(**dict.fromkeys(names, VariantType())))
     return js.json_object(F.col("body"), envelope)["message"]

@@ -1,78 +1,51 @@
 """What the raw feeds look like before anything is loaded: their JSON shapes and their delays."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import json_values as js
+from footfall.functions.binding import let
 from footfall.functions.times import hour_of, micros, micros_between
-from footfall.operators.decoding import pushed_message
+from footfall.operators.decoding import with_push_header
 from footfall.operators.ordered import exact_medians
 from footfall.runtime import checkpointed
-from footfall.schemas import INTEGER, TEXT, record
 
-_CENSUS = record(first_file=TEXT, path=TEXT, json_type=TEXT, occurrences=INTEGER, lines=INTEGER)
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
+# A walk holds a label for each value that it has seen, and the values of the next level.
+_LEVEL = "array<struct<path:string,value:variant>>"
+_WALK = f"struct<seen:array<string>,next:{_LEVEL}>"
+
+# How deep a visit is. Only a line that goes on below is searched for how far it might.
+_USUAL_DEPTH = 7
 
 
 def schema_census(lines: DataFrame) -> DataFrame:
     """Every JSON path and type in the lines that are one JSON object, to reveal schema drift.
 
-    Paths read like ``events[].event.details.price``. Spark's expressions cannot recurse to any
-    depth, so each task walks its own lines in Python and hands back only their counts.
+    Paths read like ``events[].event.details.price``. Each line is parsed as the loads parse it and
+    is walked a level at a time, to any depth, in one scan. Only the counts are shuffled.
     """
 
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def shape_of(line: str) -> Counter:
-        try:
-            root = json.loads(line, parse_int=float, parse_constant=refuse)
-        except (ValueError, RecursionError):
-            root = None
-        pending = list(root.items()) if isinstance(root, dict) else []
-        for path, value in pending:
-            if isinstance(value, dict):
-                pending.extend((f"{path}.{name}", child) for name, child in value.items())
-            elif isinstance(value, list):
-                pending.extend((f"{path}[]", child) for child in value)
-        return Counter((path, _JSON_TYPES[type(value)]) for path, value in pending)
-
-    def count_shapes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            occurrences, holders = Counter(), Counter()
-            for file_name, line in zip(batch["file_name"], batch["line"]):
-                for (path, kind), times in shape_of(line).items():
-                    occurrences[file_name, path, kind] += times
-                    holders[file_name, path, kind] += 1
-            rows = [(*key, times, holders[key]) for key, times in occurrences.items()]
-            counts = pd.DataFrame(rows, columns=_CENSUS.names)
-            # JSON can spell half a surrogate pair, which UTF-8 cannot hold.
-            paths = counts["path"].map(lambda path: path.encode(errors="replace").decode())
-            yield counts.assign(path=paths)
+    def tallies(labels: Column) -> Column:
+        def counted(values: Column, occurrences: int, holders: int) -> Column:
+            return F.transform(values, lambda v: F.struct(v, F.lit(occurrences), F.lit(holders)))
+
+        kind = "array<struct<label:string,occurrences:int,lines:int>>"
+        parts = counted(labels, 1, 0), counted(F.array_distinct(labels), 0, 1)
+        return F.concat(*[part.cast(kind) for part in parts])
 
+    sums = [F.sum(name).alias(name) for name in ("occurrences", "lines")]
+    type_and_path = F.split("label", " ", 2)
     return (
-        lines.select("file_name", "line")
-        .dropna(subset="line")
-        .mapInPandas(count_shapes, _CENSUS)
-        .groupBy("path", "json_type")
-        .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.sum("lines").alias("lines"),
-            F.min("first_file").alias("first_file"),
-        )
+        lines.select("file_name", F.inline(let(_labels(F.col("line")), tallies)))
+        # The least of a text would turn the first, large aggregation into a sort.
+        .groupBy("label", "file_name")
+        .agg(*sums)
+        .groupBy("label")
+        .agg(*sums, F.min("file_name").alias("first_file"))
+        .select(type_and_path[1].alias("path"), type_and_path[0].alias("json_type"), "*")
+        .drop("label")
     )
 
 
@@ -84,22 +57,15 @@ def push_delivery_report(
     A request is unreadable without a message id and a publish time. Lags are in seconds, and only
     the first delivery of a message has one.
     """
-    header = F.transform(
-        F.array(pushed_message("messageId", "publishTime")),
-        lambda message: F.struct(
-            js.as_string(message["messageId"]).alias("message_id"),
-            js.as_time(message["publishTime"]).alias("published"),
-        ),
-    )
-    headers = checkpointed(requests.select("request_id", "received_at", F.inline(header)))
-    is_readable = F.col("message_id").isNotNull() & F.col("published").isNotNull()
+    headers = checkpointed(with_push_header(requests).drop("body"))
+    is_readable = F.col("message_id").isNotNull() & F.col("publish_time").isNotNull()
     lags = (
         headers.where(is_readable)
         .groupBy("message_id")
-        .agg(F.min(F.struct("received_at", "request_id", "published")).alias("first"))
+        .agg(F.min(F.struct("received_at", "request_id", "publish_time")).alias("first"))
         .select(
             hour_of("first.received_at").alias("hour"),
-            micros_between("first.published", "first.received_at").alias("lag"),
+            micros_between("first.publish_time", "first.received_at").alias("lag"),
         )
     )
     firsts = lags.groupBy("hour").agg(
@@ -122,3 +88,55 @@ def push_delivery_report(
             (F.col("max_lag") / 1e6).alias("max_lag"),
         )
     )
+
+
+def _labels(line: Column) -> Column:
+    """The JSON type, a space and the path of every value below the root of a JSON object."""
+
+    def down(walk: Column, levels: Column) -> Column:
+        return F.aggregate(F.array_repeat(F.lit(0), levels), walk, lambda so_far, _: _step(so_far))
+
+    def to_the_bottom(walk: Column) -> Column:
+        brackets = F.regexp_count(line, F.lit(r"[\[{]"))
+        levels = F.least(brackets, F.lit(js.MAX_DEPTH))
+        return F.when(F.size(walk["next"]) > 0, down(walk, levels)).otherwise(walk)["seen"]
+
+    top = _members(js.json_object(line, js.MEMBERS), F.lit(""))
+    return let(down(F.struct(F.array(), top).cast(_WALK), F.lit(_USUAL_DEPTH)), to_the_bottom)
+
+
+def _step(walk: Column) -> Column:
+    def joined(visits: Column) -> Column:
+        seen = F.concat(walk["seen"], visits["label"])
+        return F.struct(seen, F.flatten(F.array_compact(visits["below"]))).cast(_WALK)
+
+    further = let(F.transform(walk["next"], _visit), joined)
+    return F.when(F.size(walk["next"]) > 0, further).otherwise(walk)
+
+
+def _visit(found: Column) -> Column:
+    """A value's ``label``, and the values right ``below`` it."""
+    path, value = found["path"], found["value"]
+
+    def described(parts: Column) -> Column:
+        members, elements = parts["members"], parts["elements"]
+        kind = (
+            F.when(members.isNotNull(), "object ")
+            .when(elements.isNotNull(), "array ")
+            .when(F.is_variant_null(value), "null ")
+            .when(js.as_string(value).isNotNull(), "string ")
+            .when(js.is_number(value), "number ")
+            .otherwise("boolean ")
+        )
+        listed = F.transform(elements, lambda e: F.struct(F.concat(path, F.lit("[]")), e))
+        below = F.coalesce(_members(members, F.concat(path, F.lit("."))), listed.cast(_LEVEL))
+        return F.struct(F.concat(kind, path).alias("label"), below.alias("below"))
+
+    members, elements = value.try_cast(js.MEMBERS), value.try_cast(js.ELEMENTS)
+    return let(F.struct(members.alias("members"), elements.alias("elements")), described)
+
+
+def _members(members: Column, prefix: Column) -> Column:
+    entries = F.map_entries(members)
+    named = F.transform(entries, lambda m: F.struct(F.concat(prefix, m["key"]), m["value"]))
+    return named.cast(_LEVEL)

@@ -1,11 +1,7 @@
 """Products that are bought together, and pages that are seen one after another."""
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,10 +35,10 @@ def products_bought_together(purchases: DataFrame, top: int = 5, min_baskets: in
 
     Identical baskets are merged first. In a narrow basket each product adds to a bounded number
     of counters, ahead of the shuffle. A wide one is never expanded into pairs, but counts in full
-    by way of :func:`_best_with_wide_baskets`.
+    by way of :func:`_with_wide_baskets`.
     """
     merged = checkpointed(baskets(purchases).groupBy("products").agg(F.count("*").alias("copies")))
-    total, widest = merged.agg(F.sum("copies"), F.max(F.array_size("products"))).first()
+    total = merged.agg(F.sum("copies")).first()[0]
     is_narrow = F.array_size("products") <= NARROW_BASKET
     by_product = merged.withColumn("product_id", F.explode("products"))
     shared = (
@@ -51,9 +47,8 @@ def products_bought_together(purchases: DataFrame, top: int = 5, min_baskets: in
         .groupBy("product_id", "other_id")
         .agg(F.sum("copies").alias("baskets"))
     )
-    if total and widest > NARROW_BASKET:
-        shared = _best_with_wide_baskets(shared, merged.where(~is_narrow), top)
-    order = Window.partitionBy("product_id").orderBy(F.desc("baskets"), "other_id")
+    shared = _with_wide_baskets(shared, merged.where(~is_narrow))
+    order = Window.partitionBy("shard", "product_id").orderBy(F.desc("baskets"), "other_id")
     holders = by_product.groupBy("product_id").agg(F.sum("copies").alias("own"))
     best = (
         shared.where(F.col("baskets") >= min_baskets)
@@ -111,56 +106,36 @@ def frequent_page_sequences(
     )
 
 
-def _best_with_wide_baskets(shared: DataFrame, wide: DataFrame, top: int) -> DataFrame:
-    """The ``top`` partners of each product, with ``wide`` baskets added to the ``shared`` counts.
+def _with_wide_baskets(shared: DataFrame, wide: DataFrame) -> DataFrame:
+    """The ``shared`` counts with the ``wide`` baskets added, partitioned by ``shard``.
 
-    Products are dealt out to shards. A wide basket travels whole, once to each shard that it has
-    a product in. A shard keeps tallies for its own products and hands back only the winners.
+    Products are dealt out to shards. A wide basket travels whole, once to each shard that it has a
+    product in. Its pairs are formed, summed and ranked right there, and are never shuffled.
     """
     shards = int(shared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def shard_of(product: Column) -> Column:
         return F.pmod(F.xxhash64(product), F.lit(shards))
 
-    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        place_of, tallies = {}, defaultdict(lambda: np.zeros(0, np.int64))
-
-        def tally_of(product: str) -> np.ndarray:
-            if len(tallies[product]) < len(place_of):
-                tallies[product] = np.pad(tallies[product], (0, len(place_of)))
-            return tallies[product]
-
-        for batch in batches:
-            for _, owners, partners, counts in batch.itertuples(index=False):
-                places = np.array([place_of.setdefault(name, len(place_of)) for name in partners])
-                for product in owners:
-                    tally_of(product)[places] += counts
-        names = sorted(place_of)
-        by_name = np.array([place_of[name] for name in names])
-        winners = []
-        for product in tallies:
-            counts = tally_of(product)[by_name]
-            best = np.argsort(-counts, kind="stable")[: top + 1]
-            winners.extend((product, names[i], counts[i]) for i in best if counts[i])
-        yield pd.DataFrame(winners, columns=["product_id", "other_id", "baskets"])
-
     its_shards = F.array_distinct(F.transform("products", shard_of))
     whole = wide.withColumn("shard", F.explode(its_shards)).select(
         "shard",
         F.filter("products", lambda product: shard_of(product) == F.col("shard")).alias("owners"),
         F.col("products").alias("partners"),
-        F.array_repeat("copies", F.array_size("products")).alias("counts"),
+        "copies",
     )
-    # A product has no more partners than the catalogue has products.
-    counted = (
-        shared.groupBy("product_id")
-        .agg(F.collect_list(F.struct("other_id", "baskets")).alias("with"))
-        .select(
-            shard_of(F.col("product_id")), F.array("product_id"), "with.other_id", "with.baskets"
-        )
+    counted = shared.select(
+        shard_of(F.col("product_id")), F.array("product_id"), F.array("other_id"), "baskets"
+    )
+    return (
+        whole.union(counted)
+        .repartition(shards, "shard")
+        .withColumn("product_id", F.explode("owners"))
+        .withColumn("other_id", F.explode("partners"))
+        .where("product_id != other_id")
+        .groupBy("shard", "product_id", "other_id")
+        .agg(F.sum("copies").alias("baskets"))
     )
-    best = whole.union(counted).repartition(shards, "shard").mapInPandas(tally, shared.schema)
-    return best.where(F.col("product_id") != F.col("other_id"))
 
 
 def _min_support(total: int, at_least: int, one_in: int) -> float:

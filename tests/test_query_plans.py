@@ -4,8 +4,10 @@ import re
 
 import pytest
 
-from footfall.plans import lake, routing, sales, star, traffic
+from footfall.jobs import dashboard
+from footfall.plans import journeys, lake, quality, routing, sales, star, traffic
 from footfall.runtime import settings
+from footfall.sources import datasets as sources
 
 
 @pytest.fixture
@@ -57,3 +59,18 @@ def test_routing_parses_each_line_once_and_stays_in_the_jvm(plan_of, query):
     plan = plan_of(query)
     assert plan.count("parseJson") == 1
     assert "Python" not in plan
+
+
+@pytest.mark.parametrize("query", [quality.visit_schema_census, journeys.products_bought_together])
+def test_nested_walks_and_wide_baskets_stay_in_the_jvm(plan_of, query):
+    assert not re.search("Python|Pandas|Arrow", plan_of(query))
+
+
+@pytest.mark.parametrize("join_strategy", ["shuffle"], indirect=True)
+def test_a_join_to_a_large_dimension_reads_the_facts_once(plan_of, join_strategy):
+    assert plan_of(star.events_with_sessions).count("dw_pageviews") == 1
+
+
+def test_the_dashboard_reads_page_views_for_devices_and_once_for_all_else(plan_of):
+    plan = plan_of(lambda spark, data_dir: dashboard.charts(sources.star(spark, data_dir)))
+    assert plan.count("dw_pageviews") == 2
