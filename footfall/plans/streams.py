@@ -1,9 +1,11 @@
 """Replay a dataset's feed through a streaming job, and read back what the job wrote.
 
-A replay treats nothing as late and drains the job at the end, so the last windows count too.
+The files of a dataset are in no order, so a replay treats nothing as late. It works through them in
+micro-batches of bounded size, and then drains the job so that all windows count.
 """
 
 from collections.abc import Callable
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +15,19 @@ from footfall.plans import sql
 from footfall.reports import inventory
 from footfall.runtime import scratch_folder
 from footfall.sinks.dead_letters import DeadLetters
+from footfall.sinks.tables import Table
 from footfall.sinks.warehouse import Warehouse
 from footfall.sources import datasets
 from footfall.sources.files import read_archive
-from footfall.streaming import ingest, quality, sales, traffic, users
-from footfall.streaming.runner import UNTIL_DRAINED, StreamJob
+from footfall.streaming import corrections, ingest, quality, sales, traffic, users
+from footfall.streaming.runner import UNTIL_DRAINED, LateDeliveries, StreamJob, window_end
 
 
 class Replay:
     """A new streaming job, with empty places for its output in the shared scratch space."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._fits_one_batch = datasets.feeds_fit_one_batch(spark, data_dir)
         self.folder = scratch_folder(spark, "replay")
         self.job = StreamJob(spark, f"{self.folder}/checkpoint", lateness=UNTIL_DRAINED)
         self.warehouse = Warehouse(spark, f"{self.folder}/warehouse")
@@ -32,12 +36,12 @@ class Replay:
         self.metrics = f"{self.folder}/metrics"
 
     def run(self) -> None:
-        self.job.drain(in_one_batch=True)
+        self.job.drain(in_one_batch=self._fits_one_batch)
 
 
 def stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive, star tables and minute counts from one feed, summed up per output and period."""
-    replay = Replay(spark)
+    replay = Replay(spark, data_dir)
     messages = datasets.message_stream(spark, data_dir)
     warehouse, letters = replay.warehouse, replay.dead_letters
     ingest.add_main_outputs(replay.job, messages, replay.raw, warehouse, letters, replay.metrics)
@@ -67,7 +71,9 @@ def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def keep_lines(job: StreamJob, messages: DataFrame, folder: str):
         lines = decode_messages(messages).drop("undecoded")
-        return job.append_to(folder, "lines", lines, "publish_time")
+        table = Table(spark, f"{folder}/lines", lines.schema)
+        job.on_raw_batch("lines", lines, lambda rows, batch: table.append(rows, batch.load_id))
+        return table
 
     return _replayed(spark, data_dir, keep_lines)
 
@@ -77,7 +83,7 @@ STREAM_MESSAGES_SQL = f"WITH {sql.MESSAGE_LINES} FROM lines"
 
 def stream_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived line, with the start of its five-minute window."""
-    replay = Replay(spark)
+    replay = Replay(spark, data_dir)
     messages = datasets.message_stream(spark, data_dir)
     ingest.archive_messages(replay.job, messages, replay.raw, dead_letters=replay.dead_letters)
     replay.run()
@@ -94,7 +100,7 @@ FROM lines WHERE line IS NOT NULL
 
 def stream_star_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every star row and dead letter that the message feed adds to an empty warehouse."""
-    return _ingested(datasets.message_stream(spark, data_dir), ingest.ingest_messages)
+    return _ingested(data_dir, datasets.message_stream(spark, data_dir), ingest.ingest_messages)
 
 
 STREAM_STAR_APPEND_SQL = f"WITH {sql.CHECKED_MESSAGES} {sql.SHORT_LISTING}"
@@ -102,18 +108,20 @@ STREAM_STAR_APPEND_SQL = f"WITH {sql.CHECKED_MESSAGES} {sql.SHORT_LISTING}"
 
 def push_subscriber_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every star row and dead letter that the pushed requests add to an empty warehouse."""
-    return _ingested(datasets.push_request_stream(spark, data_dir), ingest.ingest_push_requests)
+    requests = datasets.push_request_stream(spark, data_dir)
+    return _ingested(data_dir, requests, ingest.ingest_push_requests)
 
 
 PUSH_SUBSCRIBER_JOB_SQL = f"WITH {sql.CHECKED_PUSHES} {sql.SHORT_LISTING}"
 
 
 def pageviews_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The page views of every minute of publish time that has a message."""
+    """The page views of every minute of publish time that has any."""
 
     def keep_minutes(job: StreamJob, messages: DataFrame, folder: str):
-        minutes = traffic.page_views_per_minute(job.watermarked(messages))
-        return job.append_to(folder, "minutes", minutes, "window_end")
+        minutes = traffic.page_views_per_minute(job.watermarked(messages)).where("page_views > 0")
+        late = LateDeliveries(messages, folder, window_end(traffic.MINUTE))
+        return job.append_to("minutes", minutes, "window_end", late)
 
     return _replayed(spark, data_dir, keep_minutes)
 
@@ -125,7 +133,7 @@ minutes AS (
     FROM (FROM elements UNION ALL BY NAME FROM lines) GROUP BY ALL
 )"""
 
-PAGEVIEWS_PER_MINUTE_SQL = f"WITH {_MINUTES} FROM minutes"
+PAGEVIEWS_PER_MINUTE_SQL = f"WITH {_MINUTES} FROM minutes WHERE page_views > 0"
 
 
 def realtime_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,23 +366,55 @@ def stream_approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir, users.estimate_active_users)
 
 
+def late_delivery_correction_job(
+    spark: SparkSession, data_dir: str, lateness_seconds: int = 60
+) -> DataFrame:
+    """Each minute's pushed page views: those that came in time, and all of them."""
+    folder = scratch_folder(spark, "corrections")
+    job = StreamJob(spark, f"{folder}/checkpoint", timedelta(seconds=lateness_seconds))
+    requests = datasets.push_request_stream(spark, data_dir)
+    minutes = corrections.count_pushed_views(job, requests, folder)
+    job.catch_up()
+    return minutes.read()
+
+
+LATE_DELIVERY_CORRECTION_JOB_SQL = f"""
+WITH {sql.CHECKED_PUSHES},
+headers AS (
+    SELECT request_id, envelope ->> '$.message.messageId' AS message_id,
+        {sql.json_time("envelope", "message.publishTime")} AS published
+    FROM (SELECT *, {sql.json_object("body")} AS envelope FROM push_requests)
+    WHERE json_type(envelope, '$.message.messageId') = 'VARCHAR'
+),
+firsts AS (
+    SELECT request_id, date_trunc('minute', published) + INTERVAL 1 MINUTE AS window_end,
+        received_at > window_end + INTERVAL 60 SECONDS AS is_late
+    FROM headers JOIN valid_visits USING (request_id) WHERE published IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY received_at, request_id) = 1
+)
+SELECT window_end, count(*) FILTER (NOT is_late) AS first_count, count(*) AS corrected_count,
+    max(received_at) FILTER (is_late) AS corrected_at
+FROM firsts JOIN valid_events USING (request_id) WHERE event_type = 'page_view' GROUP BY ALL
+"""
+
+
 def _replayed(spark: SparkSession, data_dir: str, add_output: Callable) -> DataFrame:
-    replay = Replay(spark)
+    replay = Replay(spark, data_dir)
     table = add_output(replay.job, datasets.message_stream(spark, data_dir), replay.folder)
     replay.run()
     return table.read()
 
 
-def _ingested(feed: DataFrame, add_output: Callable) -> DataFrame:
-    replay = Replay(feed.sparkSession)
+def _ingested(data_dir: str, feed: DataFrame, add_output: Callable) -> DataFrame:
+    replay = Replay(feed.sparkSession, data_dir)
     add_output(replay.job, feed, replay.warehouse, replay.dead_letters)
     replay.run()
     return inventory.short_listing(replay.warehouse.read(), replay.dead_letters.read())
 
 
 def _counted(spark: SparkSession, data_dir: str) -> Replay:
-    replay = Replay(spark)
+    replay = Replay(spark, data_dir)
     messages = datasets.message_stream(spark, data_dir)
-    traffic.count_page_views(replay.job, messages, replay.warehouse.realtime_events, replay.metrics)
+    traffic.count_page_views(replay.job, messages, replay.warehouse, replay.metrics)
     replay.run()
     return replay

@@ -127,6 +127,7 @@ DEAD_LETTER = record(
 
 VISIT_LINE = record(file_name=TEXT, line_no=INTEGER, line=TEXT)
 MESSAGE = record(message_id=INTEGER, publish_time=TIME, data=BinaryType())
+LATE_DELIVERY = StructType([*MESSAGE, *record(output=TEXT, closed_until=TIME)])
 PUSH_REQUEST = record(request_id=INTEGER, received_at=TIME, body=TEXT)
 
 LEDGER_ENTRY = record(

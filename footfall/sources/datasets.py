@@ -79,6 +79,12 @@ def push_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(stream, like=_read(spark, data_dir, "push_requests", schemas.PUSH_REQUEST))
 
 
+def feeds_fit_one_batch(spark: SparkSession, data_dir: str) -> bool:
+    paths = [_path(data_dir, name) for name in ("topic_messages", "push_requests")]
+    sizes = [fs.size_of(spark, path) for path in paths if fs.exists(spark, path)]
+    return max(sizes, default=0) < feeds.BATCH_BYTES_PER_CORE
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(_path(data_dir, name))
 

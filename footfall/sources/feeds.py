@@ -6,6 +6,9 @@ from pyspark.sql.types import StructType
 
 from footfall.schemas import MESSAGE, PUSH_REQUEST
 
+# Without another limit, a micro-batch takes this much of a feed's files for each core.
+BATCH_BYTES_PER_CORE = 64 * 2**20
+
 # A Kafka message's id is its partition followed by this many bits of its offset.
 _OFFSET_BITS = 48
 
@@ -45,12 +48,19 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much a micro-batch reads at most, unless a single file is larger."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def _parquet_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None
 ) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
     # The file source refuses the path of a single file, but takes a glob that matches only it.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}" if name.endswith(".parquet") else path)

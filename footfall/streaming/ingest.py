@@ -36,7 +36,7 @@ def add_main_outputs(
     """
     archive_messages(job, messages, raw, archive_interval)
     ingest_messages(job, messages, warehouse, dead_letters)
-    count_page_views(job, messages, warehouse.realtime_events, metrics)
+    count_page_views(job, messages, warehouse, metrics)
 
 
 def archive_messages(

@@ -11,7 +11,7 @@ from footfall.operators.parsing import is_valid
 from footfall.schemas import DEAD_LETTERS
 from footfall.sinks.dead_letters import DeadLetters
 from footfall.sinks.tables import Table
-from footfall.streaming.runner import StreamJob, windows
+from footfall.streaming.runner import LateDeliveries, StreamJob, window_end, windows
 from footfall.streaming.visits import parsed_messages
 
 REPORT_INTERVAL = timedelta(minutes=5)
@@ -36,7 +36,8 @@ def report_reject_rates(job: StreamJob, messages: DataFrame, folder: str) -> Tab
         .agg(F.count("*").alias("records"))
         .select(F.col("window.end").alias("window_end"), "level", "outcome", "records")
     )
-    return job.append_to(folder, "reject_rates", counts, "window_end", _with_shares)
+    late = LateDeliveries(messages, folder, window_end(REPORT_INTERVAL))
+    return job.append_to("reject_rates", counts, "window_end", late, _with_shares)
 
 
 def outcomes(visits: DataFrame) -> DataFrame:

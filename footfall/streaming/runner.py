@@ -1,9 +1,11 @@
 """Start, watch and end a group of streaming queries that share one checkpoint folder."""
 
+import json
 import logging
 import threading
 import uuid
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -13,8 +15,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall import fs
 from footfall.errors import BadArgument, JobDrained
-from footfall.functions.times import micros
+from footfall.functions.times import micros, window_start
 from footfall.runtime import cached, is_local, no_rows, settings, unset_among
+from footfall.schemas import LATE_DELIVERY, MESSAGE
 from footfall.sinks.keyed import KeyedTable
 from footfall.sinks.tables import Layout, Table
 
@@ -24,6 +27,9 @@ DEFAULT_PACE = timedelta(seconds=30)
 # A lateness under which nothing is ever late: every window stays open until the job is drained.
 UNTIL_DRAINED = timedelta(days=365_000)
 
+LATE_DELIVERIES = "late_deliveries"
+
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _END_OF_TIME = datetime(9999, 1, 1, tzinfo=UTC)
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 1
@@ -50,12 +56,25 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Batch:
-    """A micro-batch's number, and a name for its output. A replay gets the same two."""
+    """A micro-batch of an output, with a name for what it writes. A replay is the same batch."""
 
+    output: str
     number: int
     load_id: str
 
 
+@dataclass(frozen=True)
+class LateDeliveries:
+    """The ``messages`` behind a windowed output, and the folder for those that it comes to miss.
+
+    A message is late once the watermark has reached its ``deadline``.
+    """
+
+    messages: DataFrame
+    folder: str
+    deadline: Column | str = "publish_time"
+
+
 Handler = Callable[[DataFrame, Batch], None]
 
 
@@ -71,6 +90,20 @@ def windows(
     return F.window(time, interval(length), interval(every or length))
 
 
+def window_end(length: timedelta) -> Column:
+    """The end of the tumbling window that a message is published in."""
+    return window_start("publish_time", length) + length
+
+
+def late_table(spark: SparkSession, folder: str) -> Table:
+    """The deliveries that came too late for an ``output`` in ``folder``, whole and as they came.
+
+    They are missing from that output's windows up to ``closed_until``.
+    """
+    layout = Layout("day", time_column="publish_time")
+    return Table(spark, f"{folder}/{LATE_DELIVERIES}", LATE_DELIVERY, layout)
+
+
 class StreamJob:
     """Outputs are added to a job first. It is then run in one of three ways.
 
@@ -79,7 +112,7 @@ class StreamJob:
     * :meth:`drain` does that, and then closes all windows because the feed has ended.
 
     A window closes once the feed is ``lateness`` past its end. Deliveries that come later still
-    reach the outputs that have no windows; the others leave them out and log how many they did.
+    reach the outputs that have no windows; the others keep them in a :func:`late_table`.
     The checkpoint fixes ``state_partitions`` at the first start.
     """
 
@@ -108,13 +141,8 @@ class StreamJob:
             fs.write_text(self.spark, path, value)
         return value
 
-    def watermarked(
-        self, rows: DataFrame, time: str = "publish_time", disorder: timedelta = timedelta(0)
-    ) -> DataFrame:
-        """``rows`` under the job's watermark, which :meth:`drain` can move to the end of time.
-
-        ``disorder`` is how far ``time`` can be out of order even if deliveries are not.
-        """
+    def watermarked(self, rows: DataFrame, time: str = "publish_time") -> DataFrame:
+        """``rows`` under the job's watermark, which :meth:`drain` can move to the end of time."""
         fs.make_folder(self.spark, self._end_folder)
         end = self.spark.readStream.text(self._end_folder).select(F.lit(_END_OF_TIME).alias(time))
         is_data = F.col(time) < _END_OF_TIME
@@ -124,20 +152,34 @@ class StreamJob:
         tied = {name: F.when(is_data, F.col(name)) for name in rows.columns if name != time}
         return (
             rows.unionByName(end, allowMissingColumns=True)
-            .withWatermark(time, interval(self.lateness + disorder))
+            .withWatermark(time, interval(self.lateness))
             .where(is_data)
             .withColumns(tied)
         )
 
-    def settled(
-        self, rows: DataFrame, time: str = "publish_time", disorder: timedelta = timedelta(0)
-    ) -> DataFrame:
-        """Each distinct row once, let go when the watermark passes it, and ready for windows.
+    def settled(self, summaries: DataFrame, time: str = "publish_time") -> DataFrame:
+        """Each message's short summary once, let go when the watermark passes its ``time``.
 
-        Unlike ``dropDuplicates`` this merges copies before the shuffle, so a storm of
-        redeliveries does not end up in one task.
+        The state is that one row per message, for as long as the lateness. Unlike
+        ``dropDuplicates`` this merges copies before the shuffle, so a storm of redeliveries does
+        not end up in one task.
         """
-        return self.watermarked(rows, time, disorder).groupBy(*rows.columns).count().drop("count")
+        return self.watermarked(summaries, time).groupBy(*summaries.columns).count().drop("count")
+
+    def closed_by(self, batch: Batch) -> tuple[datetime, datetime]:
+        """The times after which, and up to which, a batch closes windows.
+
+        These are the watermarks that Spark recorded with the offsets of this batch and the last.
+        """
+
+        def watermark(number: int) -> datetime:
+            if number < 0:
+                return _EPOCH
+            entry = fs.read_text(self.spark, f"{self.checkpoint}/{batch.output}/offsets/{number}")
+            header = json.loads(entry.splitlines()[1])
+            return _EPOCH + timedelta(milliseconds=header["batchWatermarkMs"])
+
+        return watermark(batch.number - 1), watermark(batch.number)
 
     def add(self, name: str, writer: DataStreamWriter, every: timedelta | None = None) -> None:
         """Add an output. While following the feed it runs ``every`` so often, if that is given."""
@@ -155,7 +197,7 @@ class StreamJob:
         """
 
         def run(batch_rows: DataFrame, number: int) -> None:
-            handle(batch_rows, Batch(number, f"{name}-{self.id}-{number:08d}"))
+            handle(batch_rows, Batch(name, number, f"{name}-{self.id}-{number:08d}"))
 
         self.add(name, rows.writeStream.outputMode(mode).foreachBatch(run))
 
@@ -163,26 +205,66 @@ class StreamJob:
         """Like :meth:`on_raw_batch`, but batches are computed once and empty ones are skipped."""
 
         def run(batch_rows: DataFrame, batch: Batch) -> None:
-            # A stateful stream's own session has adaptive execution off, which would give every
-            # state partition its own tiny file. The union brings the rows into the job's session.
-            with cached(no_rows(self.spark, rows.schema).union(batch_rows)) as computed:
+            with self._computed(batch_rows) as computed:
                 if computed.count():
                     handle(computed, batch)
 
         self.on_raw_batch(name, rows, run, mode)
 
+    def on_closed(
+        self,
+        name: str,
+        rows: DataFrame,
+        handle: Handler,
+        late: LateDeliveries,
+        even_if_empty: bool = False,
+    ) -> None:
+        """Like :meth:`on_batch` for the final ``rows`` of windows, and keep what they miss.
+
+        The messages pass through the same query, so they are judged by the very watermark by which
+        the windows leave them out.
+        """
+        table = late_table(self.spark, late.folder)
+        results = rows.select(F.struct("*").alias("row"))
+        whole = F.struct(*MESSAGE.names)
+        deliveries = late.messages.select(whole, late.deadline).toDF("message", "deadline")
+        if self.lateness < UNTIL_DRAINED:
+            results = results.unionByName(deliveries, allowMissingColumns=True)
+        else:
+            # Nothing can be late, so the feed need not be read a second time.
+            blanks = {field.name: F.lit(None).cast(field.dataType) for field in deliveries.schema}
+            results = results.withColumns(blanks)
+
+        def run(both: DataFrame, batch: Batch) -> None:
+            closed_until, _ = self.closed_by(batch)
+            is_late = F.col("deadline") <= closed_until
+            with self._computed(both.where(F.col("row").isNotNull() | is_late)) as computed:
+                final, missed = computed.agg(F.count("row"), F.count("message")).first()
+                if missed:
+                    labels = {"output": F.lit(name), "closed_until": F.lit(closed_until)}
+                    kept = computed.where(is_late).select("message.*").withColumns(labels)
+                    table.append(kept, batch.load_id)
+                if final or even_if_empty:
+                    handle(computed.dropna(subset="row").select("row.*"), batch)
+
+        self.on_raw_batch(name, results, run)
+
     def append_to(
         self,
-        folder: str,
         name: str,
         rows: DataFrame,
         time: str,
+        late: LateDeliveries,
         finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> Table:
-        """Append each batch of final ``rows``, after ``finish``, to a table stored by day."""
+        """Append final ``rows``, after ``finish``, to a table by day beside the late deliveries."""
         schema = finish(no_rows(self.spark, rows.schema)).schema
-        table = Table(self.spark, f"{folder}/{name}", schema, Layout("day", time_column=time))
-        self.on_batch(name, rows, lambda final, batch: table.append(finish(final), batch.load_id))
+        table = Table(self.spark, f"{late.folder}/{name}", schema, Layout("day", time_column=time))
+
+        def append(final: DataFrame, batch: Batch) -> None:
+            table.append(finish(final), batch.load_id)
+
+        self.on_closed(name, rows, append, late)
         return table
 
     def upsert_to(self, folder: str, name: str, totals: DataFrame, key: str) -> KeyedTable:
@@ -214,8 +296,8 @@ class StreamJob:
     def drain(self, in_one_batch: bool = False) -> None:
         """Catch up, then close every window. A drain that was cut short can be repeated.
 
-        ``in_one_batch`` saves the separate catching up. It is only safe if the sources have no
-        rate limit, since whatever the first batch leaves behind would be late.
+        ``in_one_batch`` saves the separate catching up. It is only safe if all that has arrived
+        fits one batch, since whatever the first batch leaves behind would be late.
         """
         if not in_one_batch and not self._is_drained():
             self._run(None)
@@ -223,6 +305,11 @@ class StreamJob:
         fs.write_text(self.spark, f"{self._end_folder}/{uuid.uuid4().hex}", "The feed has ended.\n")
         self._run(None)
 
+    def _computed(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        # A stateful stream's own session has adaptive execution off, which would give every
+        # state partition its own tiny file. The union brings the rows into the job's session.
+        return cached(no_rows(self.spark, rows.schema).union(rows))
+
     def _is_drained(self) -> bool:
         return bool(fs.names_in(self.spark, self._end_folder))
 
@@ -274,5 +361,5 @@ class StreamJob:
             reported = progress.batchId
             if late := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
                 self.late_rows += late
-                log.warning("%s left out %d rows later than %s", query.name, late, self.lateness)
+                log.warning("%s met %d rows later than %s", query.name, late, self.lateness)
         return reported

@@ -3,18 +3,17 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import money
 from footfall.functions.counts import sum_of
 from footfall.functions.events import valid_events_of
-from footfall.functions.times import day_of
 from footfall.operators.ordered import as_of
-from footfall.runtime import concurrently, staged
+from footfall.runtime import concurrently
 from footfall.schemas import CART_ADD, INTEGER, NUMBER, PURCHASE, TEXT, TIME, record
 from footfall.sinks.tables import Layout, Table
-from footfall.streaming.runner import Batch, StreamJob, windows
+from footfall.streaming.runner import Batch, LateDeliveries, StreamJob, window_end, windows
 from footfall.streaming.visits import valid_events, valid_visits
 
 QUARTER_HOUR = timedelta(minutes=15)
@@ -32,7 +31,7 @@ _ORDER = record(
     units=INTEGER,
 )
 _SALES = record(window_end=TIME, order_count=INTEGER, revenue=NUMBER, units=INTEGER)
-_BOUGHT = record(user_id=TEXT, product_id=TEXT, publish_time=TIME)
+_PRODUCT = record(message_id=INTEGER, user_id=TEXT, publish_time=TIME, product_id=TEXT)
 _CART_OUTCOME = record(
     message_id=INTEGER, product_id=TEXT, user_id=TEXT, abandoned_at=TIME, recovered_at=TIME
 )
@@ -41,8 +40,8 @@ _CART_OUTCOME = record(
 def report_sales(job: StreamJob, messages: DataFrame, folder: str) -> Table:
     """Append orders, revenue and units per quarter hour, counting each order at its first event.
 
-    Stream state covers the open windows only. An order that is submitted again, even weeks later,
-    is recognised in the table ``orders``, where every order is written once.
+    Each order is written once to the table ``orders``. Its key stays in the stream's state, so it
+    is recognised if it is submitted again weeks later, and no batch reads any history.
     """
     orders = Table(job.spark, f"{folder}/orders", _ORDER, Layout("day", _ORDER_KEY, "window_end"))
     sales = Table(job.spark, f"{folder}/sales", _SALES, Layout("day", time_column="window_end"))
@@ -58,72 +57,96 @@ def report_sales(job: StreamJob, messages: DataFrame, folder: str) -> Table:
         .agg(F.min(F.struct(*arrival, "amount", "units")).alias("first"))
         .select(*_ORDER_KEY, F.col("window.end").alias("window_end"), "first")
     )
+    # Each closed row brings a twin without a window. Only an order's very first twin gets through.
+    with_twin = F.explode(F.array("window_end", F.lit(None)))
+    marked = firsts_per_window.withColumn("window_end", with_twin).dropDuplicates(
+        [*_ORDER_KEY, "window_end"]
+    )
 
     def write(closed: DataFrame, batch: Batch) -> None:
-        with staged(_new_orders(closed, orders.read())) as new:
-            totals = new.groupBy("window_end").agg(
-                F.count("*").alias("order_count"),
-                money.total(money.cents(F.col("amount"))).alias("revenue"),
-                F.try_sum("units").alias("units"),
-            )
-            writes = [
-                partial(orders.append, new, batch.load_id),
-                partial(sales.append, totals, batch.load_id),
-            ]
-            concurrently(job.spark, writes)
-
-    job.on_batch("sales", firsts_per_window, write)
+        new = _new_orders(closed)
+        totals = new.groupBy("window_end").agg(
+            F.count("*").alias("order_count"),
+            money.total(money.cents(F.col("amount"))).alias("revenue"),
+            F.try_sum("units").alias("units"),
+        )
+        writes = [
+            partial(orders.append, new, batch.load_id),
+            partial(sales.append, totals, batch.load_id),
+        ]
+        concurrently(job.spark, writes)
+
+    late = LateDeliveries(messages, folder, window_end(QUARTER_HOUR))
+    job.on_closed("sales", marked, write, late)
     return sales
 
 
 def rank_trending_products(job: StreamJob, messages: DataFrame, folder: str) -> Table:
     """Append the most carted products of the last hour, every quarter hour. Messages count once."""
-    additions = (
-        valid_events(messages, CART_ADD, "product_id")
-        .where(F.col("product_id").isNotNull())
-        .select("message_id", "event_index", "publish_time", "product_id")
+    carted = F.array_compact(valid_events_of(CART_ADD, "product_id")["product_id"])
+    summaries = (
+        valid_visits(messages, "product_id")
+        .select("message_id", "publish_time", carted.alias("carted"))
+        .where(F.size("carted") > 0)
     )
     counts = (
-        job.settled(additions)
+        job.settled(summaries)
+        .select("publish_time", F.explode("carted").alias("product_id"))
         .groupBy(windows(TREND_SPAN, every=QUARTER_HOUR), "product_id")
         .agg(F.count("*").alias("cart_adds"))
         .select(F.col("window.end").alias("window_end"), "product_id", "cart_adds")
     )
-    return job.append_to(folder, "trending_products", counts, "window_end", _top_products)
+    late = LateDeliveries(messages, folder)
+    return job.append_to("trending_products", counts, "window_end", late, _top_products)
 
 
 def track_cart_recovery(job: StreamJob, messages: DataFrame, folder: str) -> Table:
     """Append, for each product left in a cart, when its user bought it within two hours, if at all.
 
     A stream-to-stream join would pair every cart of a busy account with each of its purchases.
-    Instead purchases are stored as they settle, while a cart is held back until its wait is over
-    and then looks up just the next one.
+    Instead both are stored as their messages settle. When the watermark passes the end of a cart's
+    wait, the cart is read back and looks up just the next purchase.
     """
-    bought = Table(
-        job.spark, f"{folder}/bought_products", _BOUGHT, Layout("day", time_column="publish_time")
-    )
+    by_day = Layout("day", time_column="publish_time")
+    products = {
+        kind: Table(job.spark, f"{folder}/{kind}_products", _PRODUCT, by_day)
+        for kind in ("bought", "abandoned")
+    }
     outcomes = Table(
         job.spark,
         f"{folder}/cart_outcomes",
         _CART_OUTCOME,
         Layout("day", time_column="abandoned_at"),
     )
-    is_bought, published = F.col("is_bought"), F.col("publish_time")
-    signals = (
+    bought = F.flatten(F.array_compact(valid_events_of(PURCHASE, "items")["items"]))["product_id"]
+    carted = valid_events_of(CART_ADD, "product_id")["product_id"]
+    message, published = ["message_id", "user_id", "publish_time"], F.col("publish_time")
+    summaries = (
         valid_visits(messages, "product_id", "items")
-        .select("message_id", "publish_time", "user_id", F.inline(_product_signals()))
-        .withColumn("due_at", F.when(is_bought, published).otherwise(published + RECOVERY_WAIT))
+        .select(
+            *message,
+            F.array_compact(F.array_distinct(bought)).alias("bought"),
+            F.array_compact(F.array_except(carted, bought)).alias("abandoned"),
+        )
+        .where(F.size("bought") + F.size("abandoned") > 0)
     )
 
-    def write(due: DataFrame, batch: Batch) -> None:
-        bought.append(due.where(is_bought).select(*_BOUGHT.names), batch.load_id)
-        carts = due.where(~is_bought)
-        first_day, last_day = carts.agg(F.min(day_of(published)), F.max(day_of("due_at"))).first()
-        if first_day is None:
+    def write(settled: DataFrame, batch: Batch) -> None:
+        if not settled.isEmpty():
+            for kind, table in products.items():
+                rows = settled.select(*message, F.explode(kind).alias("product_id"))
+                table.append(rows, batch.load_id)
+        after, until = job.closed_by(batch)
+        if after == until:
             return
+        since = after - RECOVERY_WAIT
+        purchases, carts = (
+            table.read(since.date(), until.date()).where(published > since)
+            for table in products.values()
+        )
         matched = as_of(
-            carts,
-            bought.read(first_day, last_day),
+            carts.where(published <= until - RECOVERY_WAIT),
+            purchases.drop("message_id"),
             ["user_id", "product_id"],
             "publish_time",
             within=RECOVERY_WAIT,
@@ -133,28 +156,24 @@ def track_cart_recovery(job: StreamJob, messages: DataFrame, folder: str) -> Tab
         times = {"abandoned_at": published, "recovered_at": F.col("match.publish_time")}
         outcomes.append(matched.withColumns(times).select(*_CART_OUTCOME.names), batch.load_id)
 
-    job.on_batch("cart_recovery", job.settled(signals, "due_at", disorder=RECOVERY_WAIT), write)
+    late = LateDeliveries(messages, folder)
+    job.on_closed("cart_recovery", job.settled(summaries), write, late, even_if_empty=True)
     return outcomes
 
 
-def _new_orders(closed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first event of each order in the closed windows that no earlier window holds.
-
-    Comparing windows, not just ids, keeps a replayed batch from tripping over its own rows.
-    """
-    firsts = (
+def _new_orders(closed: DataFrame) -> DataFrame:
+    """The first event of each order that comes with the twin that marks it as new."""
+    return (
         closed.groupBy(*_ORDER_KEY)
-        .agg(F.min("window_end").alias("window_end"), F.min("first").alias("first"))
+        .agg(
+            F.bool_or(F.isnull("window_end")).alias("is_new"),
+            F.min("window_end").alias("window_end"),
+            F.min("first").alias("first"),
+        )
+        .where("is_new")
         .select(*_ORDER_KEY, "window_end", "first.*")
+        .select(*_ORDER.names)
     )
-    # Only an inner join lets Spark send a small batch to the history, instead of shuffling that.
-    resubmitted = (
-        stored.select(*_ORDER_KEY, F.col("window_end").alias("known_since"))
-        .join(firsts, _ORDER_KEY)
-        .where(F.col("known_since") < F.col("window_end"))
-        .select(*_ORDER_KEY)
-    )
-    return firsts.join(resubmitted, _ORDER_KEY, "left_anti").select(*_ORDER.names)
 
 
 def _top_products(counts: DataFrame) -> DataFrame:
@@ -164,16 +183,3 @@ def _top_products(counts: DataFrame) -> DataFrame:
         .where(F.col("rank") <= TRENDING_PRODUCTS)
         .select("window_end", "rank", "product_id", "cart_adds")
     )
-
-
-def _product_signals() -> Column:
-    """Each product that a visit bought, and each that it carted without buying."""
-
-    def signals(products: Column, is_bought: bool) -> Column:
-        flag = F.lit(is_bought).alias("is_bought")
-        distinct = F.array_distinct(F.array_compact(products))
-        return F.transform(distinct, lambda product: F.struct(product.alias("product_id"), flag))
-
-    bought = F.flatten(F.array_compact(valid_events_of(PURCHASE, "items")["items"]))["product_id"]
-    carted = valid_events_of(CART_ADD, "product_id")["product_id"]
-    return F.concat(signals(bought, True), signals(F.array_except(carted, bought), False))

@@ -1,20 +1,31 @@
 """Live traffic: page views per minute and per page, alerts, and counts by the events' own time."""
 
+import logging
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import fs
+from footfall.functions.binding import let
 from footfall.functions.events import event_fields
+from footfall.functions.times import MICROSECOND, window_start
 from footfall.operators.parsing import is_valid
 from footfall.reports.traffic import visits_by_url
 from footfall.runtime import concurrently
 from footfall.schemas import INTEGER, NUMBER, PAGE_VIEW, TIME, record
 from footfall.sinks.keyed import KeyedTable
 from footfall.sinks.tables import Layout, Table
-from footfall.streaming.runner import Batch, StreamJob, windows
+from footfall.sinks.warehouse import Warehouse
+from footfall.streaming.runner import (
+    Batch,
+    LateDeliveries,
+    StreamJob,
+    late_table,
+    window_end,
+    windows,
+)
 from footfall.streaming.visits import claimed_page_views, parsed_messages, valid_events
 
 MINUTE = timedelta(minutes=1)
@@ -31,6 +42,9 @@ MAX_EVENT_LEAD = timedelta(minutes=10)
 
 _BY_DAY = Layout("day", time_column="window_end")
 _ALERT = record(window_end=TIME, page_views=INTEGER, baseline=NUMBER)
+_MINUTE_COUNTS = "minute_counts"
+
+log = logging.getLogger(__name__)
 
 
 def page_views_per_minute(messages: DataFrame) -> DataFrame:
@@ -43,20 +57,14 @@ def page_views_per_minute(messages: DataFrame) -> DataFrame:
     )
 
 
-def count_page_views(job: StreamJob, messages: DataFrame, table: Table, metrics: str) -> Table:
-    """Append each closed minute that has page views to ``table``, labelled with its end.
+def count_page_views(
+    job: StreamJob, messages: DataFrame, warehouse: Warehouse, metrics: str
+) -> Table:
+    """Append each closed minute that has page views to ``realtime_events``, labelled with its end.
 
-    The same rows go to the ``metrics`` folder as text lines for a log shipper.
+    The same rows go to the log, and to the ``metrics`` folder as text lines for a log shipper.
     """
-    counts = (
-        page_views_per_minute(job.watermarked(messages))
-        .where(F.col("page_views") > 0)
-        .select(
-            F.lit(PAGE_VIEW).alias("event_type"),
-            F.col("page_views").alias("count"),
-            F.col("window_end").alias("timestamp"),
-        )
-    )
+    table = warehouse.realtime_events
 
     def write(closed: DataFrame, batch: Batch) -> None:
         minutes = closed.hint("rebalance", "event_type")
@@ -66,11 +74,24 @@ def count_page_views(job: StreamJob, messages: DataFrame, table: Table, metrics:
             partial(lines.text, f"{metrics}/{batch.load_id}"),
         ]
         concurrently(job.spark, writes)
+        if log.isEnabledFor(logging.INFO):
+            for (line,) in metric_lines(closed.orderBy("timestamp")).toLocalIterator():
+                log.info(line)
 
-    job.on_batch("minute_counts", counts, write)
+    late = LateDeliveries(messages, warehouse.root, window_end(MINUTE))
+    job.on_closed(_MINUTE_COUNTS, _minute_counts(job.watermarked(messages)), write, late)
     return table
 
 
+def corrected_page_views(warehouse: Warehouse) -> DataFrame:
+    """``realtime_events`` with the views of the deliveries that came after their minute closed."""
+    late = late_table(warehouse.spark, warehouse.root).read()
+    missed = _minute_counts(late.where(F.col("output") == _MINUTE_COUNTS))
+    counts = warehouse.realtime_events.read().unionByName(missed)
+    corrected = counts.groupBy("event_type", "timestamp").agg(F.sum("count").alias("count"))
+    return corrected.select(*counts.columns)
+
+
 def metric_lines(rows: DataFrame, prefix: str = METRIC_PREFIX) -> DataFrame:
     """Each row as one ``line``: the prefix, then the row in JSON."""
     as_json = F.to_json(F.struct(*rows.columns), {"timeZone": "UTC"})
@@ -94,34 +115,24 @@ def count_by_event_time(job: StreamJob, messages: DataFrame, folder: str) -> Tab
     A client's clock is believed only near the publish time. Events that are ``untimed``, ``late``
     or ``early`` count in the minute they were published, so none of them can move the watermark.
     """
-    own_time, published = F.col("event.timestamp"), F.col("publish_time")
-    status = (
-        F.when(own_time.isNull(), "untimed")
-        .when(own_time < published - MAX_EVENT_AGE, "late")
-        .when(own_time > published + MAX_EVENT_LEAD, "early")
-        .otherwise("on_time")
-    )
-    elements = F.posexplode(event_fields("reason", "event_type", "timestamp"))
-    events = (
+    earliest = F.col("publish_time") - MAX_EVENT_AGE
+    summaries = (
         parsed_messages(messages)
         .where(is_valid())
-        .select("message_id", "publish_time", elements.alias("event_index", "event"))
-        .where(F.col("event.reason").isNull())
-        .select(
-            "message_id",
-            "event_index",
-            "event.event_type",
-            status.alias("status"),
-            F.when(status == "on_time", own_time).otherwise(published).alias("counted_at"),
-        )
+        .select("message_id", earliest.alias("earliest"), _event_tallies().alias("tallies"))
     )
+    settled = job.settled(summaries, "earliest")
+    # No event counts before its message's earliest time, so that watermark holds for events too.
+    counted_at = F.col("tally.last").alias("last", metadata=settled.schema["earliest"].metadata)
     counts = (
-        job.settled(events, "counted_at", disorder=MAX_EVENT_AGE + MAX_EVENT_LEAD)
-        .groupBy(windows(MINUTE, time="counted_at"), "event_type", "status")
-        .agg(F.count("*").alias("event_count"))
+        settled.select(F.explode("tallies").alias("tally"))
+        .select(counted_at, "tally.event_type", "tally.status", "tally.events")
+        .groupBy(windows(MINUTE, time="last"), "event_type", "status")
+        .agg(F.sum("events").alias("event_count"))
         .select(F.col("window.end").alias("window_end"), "event_type", "status", "event_count")
     )
-    return job.append_to(folder, "event_time_counts", counts, "window_end")
+    late = LateDeliveries(messages, folder, earliest)
+    return job.append_to("event_time_counts", counts, "window_end", late)
 
 
 def raise_traffic_alerts(job: StreamJob, messages: DataFrame, folder: str) -> Table:
@@ -145,7 +156,8 @@ def raise_traffic_alerts(job: StreamJob, messages: DataFrame, folder: str) -> Ta
         recent = history.read((first - span).date(), last.date())
         alerts.append(traffic_jumps(recent).where(is_due), batch.load_id)
 
-    job.on_batch("traffic_alerts", minutes, alert)
+    late = LateDeliveries(messages, folder, window_end(MINUTE))
+    job.on_closed("traffic_alerts", minutes, alert, late)
     return alerts
 
 
@@ -163,3 +175,41 @@ def traffic_jumps(minutes: DataFrame) -> DataFrame:
         .where(views * BASELINE_MINUTES > ALERT_FACTOR * F.col("before"))
         .select("window_end", "page_views", (F.col("before") / BASELINE_MINUTES).alias("baseline"))
     )
+
+
+def _minute_counts(messages: DataFrame) -> DataFrame:
+    return (
+        page_views_per_minute(messages)
+        .where(F.col("page_views") > 0)
+        .select(
+            F.lit(PAGE_VIEW).alias("event_type"),
+            F.col("page_views").alias("count"),
+            F.col("window_end").alias("timestamp"),
+        )
+    )
+
+
+def _event_tallies() -> Column:
+    """A visit's valid ``events`` by type, status and the ``last`` instant of their minute."""
+    published = F.col("publish_time")
+
+    def cell(event: Column) -> Column:
+        own_time = event["timestamp"]
+        status = (
+            F.when(own_time.isNull(), "untimed")
+            .when(own_time < published - MAX_EVENT_AGE, "late")
+            .when(own_time > published + MAX_EVENT_LEAD, "early")
+            .otherwise("on_time")
+        )
+        minute = window_start(F.when(status == "on_time", own_time).otherwise(published), MINUTE)
+        last = (minute + (MINUTE - MICROSECOND)).alias("last")
+        return F.struct(last, event["event_type"].alias("event_type"), status.alias("status"))
+
+    def tallied(cells: Column) -> Column:
+        return F.transform(
+            F.array_distinct(cells),
+            lambda own: own.withField("events", F.size(cells) - F.size(F.array_remove(cells, own))),
+        )
+
+    events = event_fields("reason", "event_type", "timestamp")
+    return let(F.transform(F.filter(events, lambda e: e["reason"].isNull()), cell), tallied)

@@ -14,7 +14,7 @@ from footfall.reports.audience import user_statuses
 from footfall.schemas import PURCHASE
 from footfall.sinks.keyed import KeyedTable
 from footfall.sinks.tables import Table
-from footfall.streaming.runner import StreamJob, interval, windows
+from footfall.streaming.runner import LateDeliveries, StreamJob, interval, window_end, windows
 from footfall.streaming.visits import valid_visits
 
 QUIET_GAP = timedelta(minutes=30)
@@ -38,7 +38,7 @@ def record_activity_spells(job: StreamJob, messages: DataFrame, folder: str) ->
         )
         .drop("session_window")
     )
-    return job.append_to(folder, "activity_spells", spells, "ended_at")
+    return job.append_to("activity_spells", spells, "ended_at", LateDeliveries(messages, folder))
 
 
 def keep_user_totals(job: StreamJob, messages: DataFrame, folder: str) -> KeyedTable:
@@ -80,7 +80,8 @@ def estimate_active_users(job: StreamJob, messages: DataFrame, folder: str) -> T
         )
         .select(F.col("window.end").alias("window_end"), "deliveries", "users")
     )
-    return job.append_to(folder, "active_users", estimates, "window_end")
+    late = LateDeliveries(messages, folder, window_end(ACTIVE_EVERY))
+    return job.append_to("active_users", estimates, "window_end", late)
 
 
 def split_new_and_returning(job: StreamJob, messages: DataFrame, folder: str, star: Star) -> Table:
@@ -112,7 +113,8 @@ def split_new_and_returning(job: StreamJob, messages: DataFrame, folder: str, st
         .agg(F.count("*").alias("visits"), *_sums("page_views", "purchases"))
         .select(F.col("window.start").alias("hour"), "user_id", "visits", "page_views", "purchases")
     )
-    return job.append_to(folder, "new_vs_returning", per_user, "hour", by_status)
+    late = LateDeliveries(messages, folder)
+    return job.append_to("new_vs_returning", per_user, "hour", late, by_status)
 
 
 def _sums(*names: str) -> list[Column]:

@@ -1,6 +1,7 @@
 """Windows, lateness, restarts and replays. The damaged payloads here are made up."""
 
 import json
+import os
 import random
 import threading
 import time
@@ -16,14 +17,16 @@ from footfall.plans import streams
 from footfall.reports import inventory
 from footfall.sinks.tables import Table
 from footfall.sources import datasets as sources
+from footfall.sources import feeds
 from footfall.sources.files import read_archive
-from footfall.streaming import ingest, quality, sales, traffic, users
-from footfall.streaming.runner import StreamJob
+from footfall.streaming import corrections, ingest, quality, sales, traffic, users
+from footfall.streaming.runner import DEFAULT_LATENESS, StreamJob, late_table
 from tests.builders import (
     at,
     bytes_of,
     crash_after,
     data_files,
+    envelope,
     frame,
     item,
     purchase,
@@ -94,6 +97,64 @@ def test_minutes_close_once_and_late_messages_still_reach_storage(spark, site):
         main_job(site).catch_up()
 
 
+def test_a_delivery_that_is_hours_late_is_stored_and_can_be_counted(spark, site):
+    sent = visit()
+    early, later = {0: "10:00", 1: "15:00"}, {2: "10:00", 3: "14:55"}
+    for run, clocks in ((StreamJob.catch_up, early), (StreamJob.drain, later)):
+        for number, clock in clocks.items():
+            site.publish(number, f"2024-08-01T{clock}", sent)
+        job = main_job(site, DEFAULT_LATENESS)
+        spells = users.record_activity_spells(job, site.messages(), site.warehouse.root)
+        run(job)
+    assert_rows(
+        late_table(spark, site.warehouse.root).read().select("output", "message_id", "data"),
+        [(output, 2, bytes_of(sent)) for output in ("activity_spells", "minute_counts")],
+    )
+    assert_rows(spells.read().select("visits"), [(1,), (2,)])
+    assert_rows(
+        traffic.corrected_page_views(site.warehouse).select("timestamp", "count"),
+        [(at(f"2024-08-01T{end}"), n) for end, n in (("10:01", 4), ("14:56", 2), ("15:01", 2))],
+    )
+
+
+def test_a_replay_in_bounded_batches_gives_the_same_result(spark, datasets, site, monkeypatch):
+    site.feed = f"{site.root}/topic_messages.parquet"
+    os.mkdir(site.feed)
+    for part in reversed(out_of_order(datasets["awkward"], 3)):
+        site.deliver(part)
+    monkeypatch.setattr("footfall.sources.feeds.BATCH_BYTES_PER_CORE", 1)
+    batches, closed_by = [], StreamJob.closed_by
+    monkeypatch.setattr(
+        StreamJob, "closed_by", lambda job, batch: batches.append(batch) or closed_by(job, batch)
+    )
+    counts = streams.stream_event_time_counts(spark, site.root)
+    assert_matches_sql(counts, streams.STREAM_EVENT_TIME_COUNTS_SQL, datasets["awkward"])
+    assert len(batches) > 3
+
+
+def test_an_earlier_request_that_turns_up_afterwards_takes_back_a_late_count(spark, site):
+    def push(request_id: int, received: str, message_id: str, published: str = "10:00:10"):
+        body = envelope(visit(), messageId=message_id, publishTime=f"2024-08-01T{published}Z")
+        return request_id, at(f"2024-08-01T{received}"), body
+
+    def after(*requests) -> corrections.MinuteCounts:
+        site.deliver(requests, schemas.PUSH_REQUEST)
+        job = new_job(site, timedelta(seconds=60))
+        feed = feeds.push_request_files(spark, site.feed)
+        counts = corrections.count_pushed_views(job, feed, site.output)
+        job.catch_up()
+        return counts
+
+    minute, noon = at("2024-08-01T10:01"), at("2024-08-01T12:00")
+    counts = after(push(1, "10:02:00", "a"), push(2, "13:00", "b"), push(3, "12:00", "c"))
+    assert_rows(counts.read(), [(minute, 2, 6, at("2024-08-01T13:00"))])
+    counts = after(push(4, "10:00:11", "b"), push(5, "14:00", "a"), push(6, "10:00", "d", "bad"))
+    counts.correct()
+    assert_rows(counts.read(), [(minute, 4, 6, noon)])
+    unusable = Table.open(spark, f"{site.output}/unusable_requests").read()
+    assert_rows(unusable.select("request_id", "reason"), [(6, "bad_header")])
+
+
 def test_the_main_job_survives_a_crash_and_a_rate_limit(spark, datasets, site, monkeypatch):
     for part in out_of_order(datasets["awkward"], 3):
         site.deliver(part)
@@ -143,6 +204,7 @@ def test_a_batch_load_of_the_archive_rebuilds_what_the_stream_appended(site):
     site.publish(1, "2024-08-01T10:00", json.dumps(visit(), indent=1))
     site.publish(2, "2024-08-01T11:00", visit(user_id="other"))
     site.publish(3, "2024-08-01T11:00", "")
+    site.publish(4, "2024-08-01T12:00", f"\ufeff{json.dumps(visit())}")
     main_job(site).catch_up()
     streamed = rows(inventory.full_listing(site.warehouse.read()))
     site.batch_load()
@@ -170,9 +232,7 @@ def test_the_archive_has_one_file_per_window_and_sets_other_bytes_aside(spark, s
 def test_closed_windows_are_not_scattered_over_one_file_per_state_partition(spark, site):
     site.deliver([(n, at(f"2024-08-01T10:{n:02d}"), bytes_of(visit())) for n in range(30)])
     job = StreamJob(spark, site.checkpoint, state_partitions=8)
-    table = traffic.count_page_views(
-        job, site.messages(), site.warehouse.realtime_events, site.output
-    )
+    table = traffic.count_page_views(job, site.messages(), site.warehouse, site.output)
     job.drain(in_one_batch=True)
     assert table.read().count() == 30
     assert (len(data_files(table.path)), len(data_files(site.output))) == (1, 1)
@@ -197,7 +257,7 @@ def test_absurd_numbers_from_a_client_do_not_stop_the_sales_stream(site):
     job = new_job(site)
     table = sales.report_sales(job, site.messages(), site.output)
     job.drain(in_one_batch=True)
-    assert_rows(table.read(), [(at("2024-08-01T10:15"), 2, 2.5, None)])
+    assert_rows(table.read(), [(at("2024-08-01T10:15"), 2, 1e300, None)])
 
 
 def test_a_second_job_adds_to_the_output_of_the_first(spark, site):
