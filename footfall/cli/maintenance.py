@@ -2,11 +2,12 @@
 
 from argparse import SUPPRESS, Namespace
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from footfall.cli import options as o
-from footfall.jobs import maintenance, merges
+from footfall.jobs import maintenance, merges, nesting, retention
 from footfall.jobs.redrive import redrive_run
 from footfall.schemas import PURCHASES, SESSIONS, STAR
 from footfall.sinks.dead_letters import DeadLetters
@@ -18,7 +19,7 @@ commands = o.Commands()
 
 
 @commands.command(
-    o.SOURCE, o.location("--table", "sessions table with one row per key"), o.DEAD_LETTERS
+    o.SOURCE, o.location("--table", "sessions table, made if it is missing"), o.DEAD_LETTERS
 )
 def upsert_sessions(spark: SparkSession, args: Namespace) -> None:
     """Upsert the visits of raw files into a table with one row per session."""
@@ -77,9 +78,45 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     o.option("user_ids", "whose data", nargs="+", metavar="USER_ID"),
 )
 def purge(spark: SparkSession, args: Namespace) -> None:
-    """Delete users from the lake and the star tables."""
+    """Delete users from the lake and the star tables, and list the old files that hold them."""
     lake, warehouse = lake_table(spark, args.lake), Warehouse(spark, args.warehouse)
     maintenance.purge_users(lake, warehouse, args.user_ids)
+    print("The tables no longer hold these users. To complete an erasure, delete:")
+    for table in (lake, *warehouse.tables.values()):
+        _print_superseded(table)
+
+
+@commands.command(
+    o.STORED_WAREHOUSE,
+    o.option("--before", "first UTC day to keep", type=date.fromisoformat, required=True),
+)
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Delete old events and the sessions that they leave empty, keeping their daily totals."""
+    warehouse = Warehouse(spark, args.warehouse)
+    retention.expire(warehouse, args.before)
+    retention.expired_totals(warehouse).groupBy("table_name").sum().show()
+
+
+@commands.command(o.existing("--table", "a stored table"))
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the paths that are no longer part of a table, for your storage tools to delete."""
+    _print_superseded(Table.open(spark, args.table))
+
+
+@commands.command(
+    o.STORED_WAREHOUSE,
+    o.OUTPUT,
+    o.option(
+        "--events-per-row",
+        f"further events go to further rows (default: {nesting.EVENTS_PER_ROW})",
+        type=int,
+        default=nesting.EVENTS_PER_ROW,
+        metavar="N",
+    ),
+)
+def nest(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild nested sessions, shaped like the lake, from the star tables."""
+    nesting.rebuild_nested(spark, args.warehouse, args.output, args.events_per_row)
 
 
 @commands.command(
@@ -96,3 +133,8 @@ def redrive(spark: SparkSession, args: Namespace) -> None:
     for run_id in args.run_ids:
         print(f"Recovered from {run_id}:")
         redrive_run(letters, run_id, warehouse).groupBy("table_name").count().show()
+
+
+def _print_superseded(table: Table) -> None:
+    for path in table.superseded():
+        print(path)

@@ -80,7 +80,9 @@ DEAD_LETTERS = location("--dead-letters", "folder that holds the rejects of each
 CHECKPOINT = location("--checkpoint", "folder where the job keeps its progress")
 OUTPUT = location("--output", "folder for the result")
 FORCE = option(
-    "--force-recreate", "replace tables even if their schema or layout differs", action="store_true"
+    "--force-recreate",
+    "replace tables even if their schema or layout differs, or the source has no files",
+    action="store_true",
 )
 LOAD_ID = option(
     "--load-id", "a name for these files; a rerun under it adds nothing twice", required=True

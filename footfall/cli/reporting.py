@@ -19,6 +19,7 @@ from footfall.reports.feeds import schema_census
 from footfall.schemas import REALTIME_EVENTS, VISITS
 from footfall.sinks.warehouse import Warehouse, lake_table
 from footfall.sources.files import read_raw_location
+from footfall.streaming.traffic import corrected_page_views
 
 commands = o.Commands()
 
@@ -103,6 +104,13 @@ def query(spark: SparkSession, args: Namespace) -> None:
     _deliver(run(spark, args.data, **dict(_parameter(run, text) for text in args.set)), args.save)
 
 
+@commands.command(o.STORED_WAREHOUSE, _SAVE)
+def minute_counts(spark: SparkSession, args: Namespace) -> None:
+    """The stream's page views per minute, newest first, with the late deliveries added."""
+    counts = corrected_page_views(Warehouse(spark, args.warehouse))
+    _deliver(counts.orderBy("timestamp", ascending=False), args.save)
+
+
 @commands.command(o.SOURCE, _SAVE)
 def census(spark: SparkSession, args: Namespace) -> None:
     """List the JSON paths and types in raw files, rarest first, to see drift before loading."""

@@ -12,7 +12,7 @@ from footfall.errors import BadArgument
 from footfall.sinks.dead_letters import DeadLetters
 from footfall.sinks.warehouse import Warehouse
 from footfall.sources import feeds
-from footfall.streaming import ingest, quality, sales, traffic, users
+from footfall.streaming import corrections, ingest, quality, sales, traffic, users
 from footfall.streaming.runner import DEFAULT_LATENESS, DEFAULT_PACE, StreamJob
 
 commands = o.Commands()
@@ -44,6 +44,7 @@ def _seconds(flag: str, help: str, default: timedelta) -> o.Option:
 
 
 _MESSAGES = o.location("--source", f"folder of Parquet deliveries, or {_KAFKA}SERVERS/TOPIC")
+_REQUESTS = o.location("--source", "folder of Parquet push requests")
 _RAW = o.location("--raw", "raw location to archive into; the batch load's --source")
 _ARCHIVE_INTERVAL = _seconds(
     "--archive-interval", "length of an archive window", ingest.ARCHIVE_INTERVAL
@@ -107,12 +108,7 @@ def pull_subscriber(spark: SparkSession, args: Namespace) -> None:
         ingest.ingest_messages(job, _messages(spark, args), *_stores(spark, args))
 
 
-@commands.command(
-    o.location("--source", "folder of Parquet push requests"),
-    o.WAREHOUSE,
-    o.DEAD_LETTERS,
-    *_RUNNING,
-)
+@commands.command(_REQUESTS, o.WAREHOUSE, o.DEAD_LETTERS, *_RUNNING)
 def push_subscriber(spark: SparkSession, args: Namespace) -> None:
     """Unwrap pushed envelopes and append their visits to the star tables."""
     with _job(spark, args) as job:
@@ -120,6 +116,14 @@ def push_subscriber(spark: SparkSession, args: Namespace) -> None:
         ingest.ingest_push_requests(job, requests, *_stores(spark, args))
 
 
+@commands.command(_REQUESTS, o.OUTPUT, *_RUNNING, *_WINDOWED)
+def pushed_views(spark: SparkSession, args: Namespace) -> None:
+    """Count pushed page views per minute, and correct closed minutes by the late messages."""
+    with _job(spark, args) as job:
+        requests = feeds.push_request_files(spark, args.source, args.batch_limit)
+        corrections.count_pushed_views(job, requests, args.output)
+
+
 @commands.command(
     o.option(
         "tables", f"any of: {', '.join(_MONITORS)}", nargs="+", choices=_MONITORS, metavar="TABLE"

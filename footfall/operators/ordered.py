@@ -8,8 +8,9 @@ whatever the slice width, and the second window is bounded by the calendar, not
 Keys and times must not be null.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -24,6 +25,17 @@ _UNKEYED_SLICE = timedelta(minutes=1)
 # Values are sliced on a logarithmic scale, each slice about a thousandth wider than the last.
 _VALUE_SLICES_PER_E = 1_000
 
+_AFTER_ALL_TIME = 2**63 - 1
+
+
+class _Total(NamedTuple):
+    """A running aggregate. ``combine`` joins that of earlier slices to that of the own one."""
+
+    name: str
+    value: Column
+    aggregate: Callable[[Column | str], Column]
+    combine: Callable[[Column, Column], Column]
+
 
 def with_neighbours(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]
@@ -52,16 +64,43 @@ def with_running_sum(
     rows: DataFrame, keys: Sequence[str], time: str, value: Column, name: str
 ) -> DataFrame:
     """Add the sum of ``value`` over the key's rows up to and including the row's ``time``."""
-    return _running(
-        rows, keys, F.unix_micros(time), value, name, F.sum, lambda a, b: F.zeroifnull(a) + b
-    )
+    return with_running(rows, keys, time, sums={name: value})
 
 
 def with_running_max(
     rows: DataFrame, keys: Sequence[str], time: str, value: Column, name: str
 ) -> DataFrame:
     """Add the greatest non-null ``value`` of the key's rows up to and including the row's time."""
-    return _running(rows, keys, F.unix_micros(time), value, name, F.max, F.greatest)
+    return with_running(rows, keys, time, maxima={name: value})
+
+
+def with_running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    sums: Mapping[str, Column] | None = None,
+    maxima: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add several running ``sums`` and ``maxima``, by name, for the price of one."""
+    totals = [
+        *(_Total(name, value, F.sum, _add) for name, value in (sums or {}).items()),
+        *(_Total(name, value, F.max, F.greatest) for name, value in (maxima or {}).items()),
+    ]
+    return _running(rows, keys, F.unix_micros(time), *totals)
+
+
+def with_places(
+    rows: DataFrame, keys: Sequence[str], time: str, ties: Sequence[Column], name: str
+) -> DataFrame:
+    """Number each key's rows from 0, by ``time`` and then by ``ties``. Null times come last."""
+    group = [*keys, "_slice"]
+    time_slice = F.coalesce(_time_slice(F.unix_micros(time)), F.lit(_AFTER_ALL_TIME))
+    sliced = rows.withColumn("_slice", time_slice)
+    before = F.sum("count").over(Window.partitionBy(*keys).orderBy("_slice")) - F.col("count")
+    offsets = sliced.groupBy(*group).count().select(*group, before.alias("_before"))
+    in_slice = F.row_number().over(Window.partitionBy(*group).orderBy(time, *ties)) - 1
+    place = (F.col("_before") + in_slice).alias(name)
+    return sliced.join(offsets, group).select(*rows.columns, place)
 
 
 def with_sum_ahead(
@@ -114,7 +153,7 @@ def as_of(
     nearest = F.col("_nearest")
     in_reach = F.col("_at") + nearest["minus_position"] <= micros(within)
     return (
-        _running(timeline, keys, F.col("_at"), F.col("_mark"), "_nearest", F.min, F.least)
+        _running(timeline, keys, F.col("_at"), _Total("_nearest", F.col("_mark"), F.min, F.least))
         .where(F.col("_mark").isNull())
         .select(*probes.columns, F.when(in_reach, nearest["mark"]).alias("match"))
     )
@@ -166,32 +205,30 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     return ranked_values(rows, keys, value).groupBy(*keys).agg(median)
 
 
-def _running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: Column,
-    value: Column,
-    name: str,
-    aggregate: Callable[[Column | str], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """A running ``aggregate``; ``combine`` joins that of earlier slices to that of the own one."""
+def _running(rows: DataFrame, keys: Sequence[str], position: Column, *totals: _Total) -> DataFrame:
     group = [*keys, "_slice"]
     sliced = rows.withColumn("_slice", _time_slice(position, SLICE if keys else _UNKEYED_SLICE))
     # The join would add these filters to just one side, and the two could then share no shuffle.
     for column in group:
         sliced = sliced.where(F.col(column).isNotNull())
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = {f"_before_{total.name}": total for total in totals}
     carried = (
         sliced.groupBy(*group)
-        .agg(aggregate(value).alias("_total"))
-        .select(*group, aggregate("_total").over(earlier).alias("_before"))
-        .where(F.col("_before").isNotNull())
-    )
-    in_slice = aggregate(value).over(Window.partitionBy(*group).orderBy(position))
-    return sliced.join(carried, group, "left").select(
-        *rows.columns, combine(F.col("_before"), in_slice).alias(name)
+        .agg(*[total.aggregate(total.value).alias(name) for name, total in before.items()])
+        .withColumns({name: total.aggregate(name).over(earlier) for name, total in before.items()})
+        .dropna(how="all", subset=list(before))
     )
+    in_slice = Window.partitionBy(*group).orderBy(position)
+    results = [
+        total.combine(F.col(name), total.aggregate(total.value).over(in_slice)).alias(total.name)
+        for name, total in before.items()
+    ]
+    return sliced.join(carried, group, "left").select(*rows.columns, *results)
+
+
+def _add(before: Column, own: Column) -> Column:
+    return F.zeroifnull(before) + own
 
 
 def _time_slice(position: Column, width: timedelta = SLICE) -> Column:

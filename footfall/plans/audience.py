@@ -9,7 +9,7 @@ from footfall.functions.counts import sum_or_zero
 from footfall.functions.events import event_values
 from footfall.jobs import exports
 from footfall.plans import sql
-from footfall.reports import audience
+from footfall.reports import audience, history
 from footfall.runtime import scratch_folder
 from footfall.sources import datasets
 
@@ -74,6 +74,34 @@ FROM buyers
 """
 
 
+def user_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's history as it was known at the start of each of their visits."""
+    return history.user_history_features(datasets.lake(spark, data_dir))
+
+
+USER_HISTORY_FEATURES_SQL = f"""
+WITH visits AS (
+    SELECT user_id, list_min([e.event.timestamp FOR e IN events]) AS started_at,
+        list_max([e.event.timestamp FOR e IN events]) AS ended_at,
+        len([1 FOR e IN events IF e.event.event_type = 'page_view']) AS viewed,
+        [{sql.cents("e.event.details.amount")} FOR e IN events IF e.event.event_type = 'purchase']
+            AS amounts
+    FROM (SELECT DISTINCT * FROM lake_visits WHERE user_id IS NOT NULL)
+),
+history AS (
+    SELECT s.*, ended_at, viewed, amounts, ended_at >= s.started_at - INTERVAL 30 DAYS AS is_recent
+    FROM (SELECT DISTINCT user_id, started_at FROM visits WHERE started_at IS NOT NULL) s
+    LEFT JOIN visits v ON v.user_id = s.user_id AND ended_at < s.started_at
+)
+SELECT user_id, started_at, count(*) FILTER (is_recent) AS visits_30d,
+    coalesce(sum(viewed) FILTER (is_recent), 0)::BIGINT AS page_views_30d,
+    coalesce(sum(len(amounts)) FILTER (is_recent), 0)::BIGINT AS purchases_30d,
+    coalesce(sum(list_sum(amounts)) FILTER (is_recent), 0)::DOUBLE AS revenue_30d,
+    max(ended_at) AS last_visit_end, max(ended_at) FILTER (len(amounts) > 0) AS last_buying_end
+FROM history GROUP BY user_id, started_at
+"""
+
+
 def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Households: user ids that share a browser and location, directly or through others."""
     return audience.linked_user_groups(datasets.star(spark, data_dir).sessions)

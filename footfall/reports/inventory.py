@@ -41,6 +41,17 @@ def short_listing(star: Star, dead_letters: DataFrame) -> DataFrame:
     )
 
 
+def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each table's rows, distinct keys and last event time. Empty tables are listed too."""
+
+    def totals(rows: DataFrame) -> DataFrame:
+        time = F.col("timestamp") if "timestamp" in rows.columns else F.lit(None).cast(schemas.TIME)
+        keys = F.count_distinct("session_key").alias("session_keys")
+        return rows.agg(F.count("*").alias("row_count"), keys, F.max(time).alias("last_time"))
+
+    return stacked({name: totals(rows) for name, rows in tables.items()})
+
+
 def rows_by_day(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows and distinct keys per table and UTC day, null for rows without a time."""
     return (

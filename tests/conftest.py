@@ -32,6 +32,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory) -> dict[str, str]:
     """Dataset folders by name: three sizes of realistic data, a small awkward one, an empty one."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     root = Path(os.environ["TEST_DATA_DIR"])
     return {
         **{size: str(root / size) for size in ("sf0.001", "sf0.01", "sf0.1")},

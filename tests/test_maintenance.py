@@ -2,13 +2,15 @@
 
 import json
 from dataclasses import replace
+from datetime import date
 
 import pytest
 
 from footfall import schemas
 from footfall.errors import BadArgument, TableMismatch
-from footfall.jobs import maintenance, merges
+from footfall.jobs import maintenance, merges, nesting, retention
 from footfall.jobs.redrive import redrive_run, redriven_id
+from footfall.operators.lake import star_table
 from footfall.sinks.tables import Layout, Table
 from footfall.sinks.warehouse import Warehouse
 from footfall.sources.files import read_visit_files
@@ -21,6 +23,7 @@ from tests.builders import (
     event,
     frame,
     lines_of,
+    live_files,
     page_view,
     purchase,
     text_of,
@@ -60,13 +63,87 @@ def test_the_last_visit_of_a_key_replaces_its_whole_session_row(spark, site):
     assert data_files(table.path) == files
 
 
+def test_an_upsert_merges_repeated_keys_and_rewrites_only_the_files_concerned(spark, site):
+    copies = [visit(user_id=name, user_agent=agent) for name in ("a", "b") for agent in "yxy"]
+    site.add_file("a.jsonl", *copies, visit(user_id="neighbour"))
+    site.batch_load()
+    table = site.warehouse.table(schemas.SESSIONS)
+    loaded = live_files(table)
+    table.append(frame(spark, [("key", "s", "apart", None, None, "d")], table.schema), "later")
+    apart = live_files(table) - loaded
+    lines = lines_of(spark, *[visit(user_id="a", user_agent="new")] * 3)
+    result = merges.upsert_sessions(lines, table, site.dead_letters)
+    assert rows(result.select("user_id", "user_agent", "action")) == [
+        ("a", "new", "updated"),
+        ("apart", None, "kept"),
+        ("b", "x", "kept"),
+        ("neighbour", "agent/1", "kept"),
+    ]
+    assert table.read().count() == 4
+    assert live_files(table) & (loaded | apart) == apart
+
+
+@pytest.mark.parametrize("stops_after", ["append", "replace", "replace_periods"])
+def test_an_expiry_that_died_counts_nothing_twice(site, monkeypatch, stops_after):
+    old = [page_view(JULY), purchase(JULY, amount=2.675), purchase(AUGUST, amount=None)]
+    site.add_file(
+        "a.jsonl",
+        *[visit(user_id="gone", events=old)] * 2,
+        visit(user_id="back", events=[page_view(JULY), page_view(SEPTEMBER)]),
+        visit(user_id="on the day", events=[purchase("2024-08-02T00:00:00", amount=1.0)]),
+        visit(user_id="untimed", events=[page_view(JULY), cart_add(None)]),
+        visit(user_id="idle", events=[]),
+    )
+    site.batch_load()
+    views = site.warehouse.table(schemas.PAGEVIEWS)
+    september = live_files(views, "2024-09")
+    crash_after(monkeypatch, Table, stops_after)
+    with pytest.raises(Crash):
+        retention.expire(site.warehouse, date(2024, 8, 2))
+    retention.expire(site.warehouse, date(2024, 8, 2))
+    assert site.counts() == [4, 1, 1, 1]
+    retention.expire(site.warehouse, date(2024, 8, 3))
+    assert_rows(
+        retention.expired_totals(site.warehouse),
+        [
+            ("sessions", None, 3, 0.0),
+            ("pageview_events", date(2024, 7, 1), 4, 0.0),
+            ("purchase_events", date(2024, 7, 1), 2, 5.36),
+            ("purchase_events", date(2024, 8, 1), 2, 0.0),
+            ("purchase_events", date(2024, 8, 2), 1, 1.0),
+        ],
+    )
+    assert live_files(views, "2024-09") == september
+
+
+def test_nested_sessions_unnest_to_the_rows_that_they_came_from(spark, site):
+    tied = [purchase(JULY), page_view(None), cart_add(JULY), page_view(JULY, None), page_view(JULY)]
+    site.add_file("a.jsonl", visit(events=tied), visit(user_id="idle", events=[]))
+    site.batch_load()
+    nested = nesting.rebuild_nested(spark, site.warehouse.root, site.output, 2).read()
+    home = "https://shop.example/"
+    assert_rows(
+        nested.select("part", "events.event.event_type", "events.event.details.page_url"),
+        [
+            (0, [], []),
+            (0, ["page_view", "page_view"], [home, None]),
+            (1, ["add_item_to_cart", "purchase"], [None, None]),
+            (2, ["page_view"], [home]),
+        ],
+    )
+    for name, stored in site.warehouse.read().event_tables.items():
+        unnested = star_table(nested.drop("session_key"), name, "sha256").drop("amount")
+        own = [column for column in stored.columns if column != "amount"]
+        assert rows(unnested.select(own)) == rows(stored.select(own))
+
+
 def test_an_order_that_moves_to_another_month_leaves_no_copy(spark, site):
     stored = [purchase(JULY, "moves"), purchase(SEPTEMBER, "ties", 1.0), purchase(JULY, None)]
     site.add_file("a.jsonl", visit(events=stored))
     site.batch_load()
     table = site.warehouse.table(schemas.PURCHASES)
     quarantine = replace(table, path=site.output, layout=Layout())
-    september = data_files(f"{table.path}/month=2024-09")
+    september = live_files(table, "2024-09")
     sent = [
         purchase(AUGUST, "moves", 2.675),
         purchase(SEPTEMBER, "ties", 9.0),
@@ -86,7 +163,7 @@ def test_an_order_that_moves_to_another_month_leaves_no_copy(spark, site):
     files = data_files(table.path)
     merges.merge_orders(lines, table, quarantine, "load")
     assert data_files(table.path) == files
-    assert data_files(f"{table.path}/month=2024-09") == september
+    assert live_files(table, "2024-09") == september
     assert_rows(
         table.scan().select("order_id", "month"),
         [("moves", "2024-08"), ("ties", "2024-09"), ("new", "undated")],
@@ -99,7 +176,7 @@ def test_a_backfill_replaces_one_month_even_by_nothing(spark, site):
     site.batch_load()
     views = site.warehouse.table(schemas.PAGEVIEWS)
     views.append(frame(spark, [("streamed", at(AUGUST), "/", None)], views.schema), "stream")
-    july = data_files(f"{views.path}/month=2024-07")
+    july = live_files(views, "2024-07")
     sent = [page_view(time, "/new") for time in (JULY, AUGUST, AUGUST, SEPTEMBER, None)]
     for _ in range(2):
         maintenance.backfill_month(lines_of(spark, visit(events=sent)), site.warehouse, "2024-08")
@@ -108,7 +185,7 @@ def test_a_backfill_replaces_one_month_even_by_nothing(spark, site):
         [(at(JULY), "https://shop.example/"), (at(AUGUST), "/new"), (at(AUGUST), "/new")],
     )
     assert site.counts() == [1, 3, 0, 0]
-    assert data_files(f"{views.path}/month=2024-07") == july
+    assert live_files(views, "2024-07") == july
 
 
 def test_a_backfill_needs_a_real_month_and_monthly_tables(spark, site):
@@ -133,7 +210,7 @@ def test_compaction_keeps_each_distinct_row_in_one_file_per_day(spark, site, in_
             f"file:{source}" if in_place else site.output,
         )
     assert_rows(table.read(), distinct)
-    assert (table.periods(), len(data_files(table.path))) == (["2024-07-01", "undated"], 2)
+    assert (table.periods(), len(live_files(table))) == (["2024-07-01", "undated"], 2)
     assert in_place or data_files(source) == fragments
 
 
@@ -141,15 +218,15 @@ def test_a_purge_that_died_is_finished_by_running_it_again(site, monkeypatch, jo
     stays = visit(user_id="stays", events=[page_view(JULY), page_view(SEPTEMBER)])
     site.add_file("a.jsonl", visit(), visit(session_id="other"), stays, visit(user_id=None))
     site.batch_load()
-    september = f"{site.warehouse.table(schemas.PAGEVIEWS).path}/month=2024-09"
-    untouched = data_files(september)
-    crash_after(monkeypatch, Table, "_write_period")
+    views = site.warehouse.table(schemas.PAGEVIEWS)
+    untouched = live_files(views, "2024-09")
+    crash_after(monkeypatch, Table, "draft", lambda table, _: table.path == views.path)
     with pytest.raises(Crash):
         maintenance.purge_users(site.visits, site.warehouse, ["UID-5678"])
     maintenance.purge_users(site.visits, site.warehouse, ["UID-5678"])
     assert site.counts() == [1, 2, 0, 0]
     assert_rows(site.visits.read().select("user_id"), [("stays",), (None,)])
-    assert data_files(september) == untouched
+    assert untouched and live_files(views, "2024-09") == untouched
     files = data_files(site.root)
     maintenance.purge_users(site.visits, site.warehouse, ["UID-5678"])
     assert data_files(site.root) == files
