@@ -1,24 +1,20 @@
 """Running Python on executors, over Arrow batches of bounded size."""
 
-import io
-import zipfile
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import footfall
-from footfall import fs
 from footfall.llm.ragged import runs
-from footfall.runtime import scratch_folder, unset_among, unused_name
+from footfall.runtime import is_local, unset_among, unused_name
 
 BATCH_BYTES = 4 * 2**20
 BATCH_ROWS = 10_000
@@ -94,27 +90,17 @@ def in_batches(records: Iterable[dict]) -> Iterator[Columns]:
 
 
 def _prepare(spark: SparkSession) -> None:
-    """Bound the session's Arrow batches, unless it has a bound of its own, and send the code."""
+    """Bound the session's Arrow batches, unless it has a bound of its own.
+
+    Local workers are also shown where this library lies. A cluster gets it through ``--py-files``.
+    """
     bound = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
     for name, value in unset_among(spark, bound).items():
         spark.conf.set(name, value)
-    _send_library(spark.sparkContext)
-
-
-@cache
-def _send_library(context: SparkContext) -> None:
-    """Let executors import this library. One that was loaded from an archive is there already."""
-    package = Path(footfall.__file__).parent
-    if not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    spark = SparkSession.active()
-    path = f"{scratch_folder(spark, 'code')}.zip"
-    fs.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(fs.qualified(spark, path))
+    if is_local(spark):
+        environment, home = spark.sparkContext.environment, str(Path(footfall.__file__).parents[1])
+        paths = [*filter(None, environment.get("PYTHONPATH", "").split(os.pathsep)), home]
+        environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(paths))
 
 
 def _sizes(values: pa.Array) -> np.ndarray:
