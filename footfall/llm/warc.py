@@ -13,11 +13,12 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import __version__
-from footfall.llm.folders import Folder, in_files
+from footfall.llm.folders import Folder
 from footfall.llm.tasks import Columns, as_list, in_batches, map_tasks, whole_text
 from footfall.llm.warc_records import (
     PAGE_ID,
@@ -44,21 +45,18 @@ _ID_FIELDS = {"warc-record-id", "warc-concurrent-to", "warc-refers-to", "warc-se
 
 
 def write_pages(
-    pages: DataFrame,
-    path: str,
-    captured_at: datetime | None = None,
-    file_bytes: int = 2**30,
-    level: int = 1,
+    pages: DataFrame, path: str, captured_at: datetime | None = None, level: int = 1
 ) -> int:
     """Write a response for each row of ``page_id``, ``url`` and ``html``, and say how many.
 
     The folder must be new or empty. Null html is an empty payload, a missing URL becomes
-    ``about:blank``, and a null id is left out. Repeated rows get a record each.
+    ``about:blank``, and a null id is left out. Repeated rows get a record each. Each partition
+    becomes one archive, so a task that runs again replaces all of its earlier output.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
     rows = pages.select(F.col("page_id").cast("bigint"), whole_text("url").alias("url"), payload)
     output = _Output(Folder.new(pages.sparkSession, path), captured_at, level)
-    return _run(rows, partial(_write_responses, output, file_bytes))
+    return _run(rows, partial(_write_responses, output))
 
 
 def read(spark: SparkSession, path: str, payloads: bool = False) -> DataFrame:
@@ -145,8 +143,9 @@ class _Output:
     def new_id(self, *origin: object) -> str:
         return record_id(self._folder.uri, self.date, *origin)
 
-    def write(self, name: str, records: Iterable[Record]) -> Columns:
+    def write(self, number: int, records: Iterable[Record]) -> Columns:
         """Write an archive that starts with its ``warcinfo``, and count the other records."""
+        name = f"part-{number:07d}{SUFFIX}"
         info_id, count = self.new_id(name), 0
         fields = {
             "WARC-Type": "warcinfo",
@@ -168,9 +167,7 @@ def _run(rows: DataFrame, write: partial) -> int:
     return map_tasks(rows, write, "records bigint").agg(F.sum("records")).first()[0] or 0
 
 
-def _write_responses(
-    output: _Output, file_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[Columns]:
+def _write_responses(output: _Output, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     def response(own_id: str, page_id: int | None, url: str | None, payload: bytes) -> Record:
         fields = {
             "WARC-Type": "response",
@@ -187,9 +184,9 @@ def _write_responses(
         zip(b["page_id"].to_pylist(), as_list(b["url"]), as_list(b["payload"]), strict=True)
         for b in batches
     )
-    for name, own in in_files(pages, lambda page: len(page[2]), file_bytes, SUFFIX):
-        numbered = enumerate(own)
-        yield output.write(name, (response(output.new_id(name, n), *page) for n, page in numbered))
+    task = TaskContext.get().partitionId()
+    records = (response(output.new_id(task, n), *page) for n, page in enumerate(pages))
+    yield output.write(task, records)
 
 
 def _read(spark: SparkSession, folder: Folder, names: list[str], payloads: bool) -> DataFrame:
@@ -252,8 +249,7 @@ def _rewrite(
     for first in verdicts:
         number = first["file_number"]
         with folder.open(names[number]) as file:
-            records = rewritten(read_records(file, names[number]))
-            yield output.write(f"part-{number:07d}{SUFFIX}", records)
+            yield output.write(number, rewritten(read_records(file, names[number])))
 
 
 def _with_new_ids(record: Record, output: _Output) -> Record:
