@@ -38,8 +38,8 @@ def fit_svm(
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     """The weights of a logistic regression, by Newton's method. The last is the intercept."""
-    mean, spread = features.mean(axis=0), features.std(axis=0)
-    spread = np.where(spread > 1e-9, spread, 1)
+    # Without the floor, a feature that hardly varies in the sample could get an enormous weight.
+    mean, spread = features.mean(axis=0), features.std(axis=0).clip(0.02)
     inputs = np.column_stack([(features - mean) / spread, np.ones(len(features))])
     penalty = np.append(np.full(len(mean), ridge), 1e-6)
 

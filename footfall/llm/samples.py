@@ -40,8 +40,8 @@ def agreed_labels(labels: DataFrame, column: str) -> DataFrame:
 def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int, text: str) -> DataFrame:
     """``label`` and ``text`` of at most ``per_label`` documents for each of ``agreed_labels``.
 
-    Of several texts under one id the least is taken. Texts with the same least shingle hash count
-    once, so that a large group of copies or near copies does not dominate what is learned.
+    Of several texts under one id the least is taken. Texts that share their least or their greatest
+    shingle hash count once, so that a large group of near copies does not dominate what is learned.
     """
     drawn = _lowest_draws(labels.withColumn("draw", F.xxhash64("doc_id")), per_label, 2)
     found = docs.select("doc_id", F.col(text).alias("text")).join(F.broadcast(drawn), "doc_id")
@@ -52,7 +52,10 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int, text: str
         found.groupBy("label", "doc_id")
         .agg(one_text)
         .withColumn("words", F.split("text", " "))
-        .groupBy("label", F.array_min(hashes))
+        .withColumn("hashes", hashes)
+        .groupBy("label", F.array_min("hashes"))
+        .agg(one_text, F.min_by(F.array_max("hashes"), "text").alias("greatest"))
+        .groupBy("label", "greatest")
         .agg(one_text)
         .select("label", "text")
     )

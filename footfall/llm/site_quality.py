@@ -93,8 +93,8 @@ def score(
 
     ``host_quality`` and ``path_quality`` are the posteriors without the document itself, whose
     evidence must not count twice. A document alone on its site, or without a host, thus starts from
-    the mean of the corpus. A null path is a path like any other. A text without words scores 0.
-    Repeated rows each count, and get the same score.
+    the mean of the corpus. A null path is a path like any other. A text without words scores 0,
+    and says nothing about its site. Repeated rows each count, and get the same score.
     """
     site = F.struct(host, path).cast("struct<host string, path string>")
     rows = docs.select("doc_id", site.alias("site"), whole_text(text).alias("text"))
@@ -111,7 +111,9 @@ def score(
     rows = Stage(rows.withColumn("chance", own_chance).drop("text")).rows
     chance = F.col("chance")
     paths = checkpointed(
-        rows.groupBy("site").agg(
+        rows.where("has_words")
+        .groupBy("site")
+        .agg(
             F.count("*").alias("n"),
             F.sum(chance).alias("good"),
             F.sum(chance * chance).alias("squares"),
