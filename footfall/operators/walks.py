@@ -73,10 +73,6 @@ def _solve(steps: DataFrame, states: DataFrame) -> DataFrame:
         tile[entries["row"], entries["column"]] -= entries["weight"].to_numpy()
         return pd.DataFrame([(*cell, tile.tobytes())])
 
-    @F.udf("array<double>")
-    def every(numbers: bytes, stride: int) -> list[float]:
-        return np.frombuffer(numbers)[::stride].tolist()
-
     moves = placed(placed(steps, "src", "down", "row"), "dst", "across", "column")
     zero = F.lit(0)
     entries = (
@@ -88,7 +84,11 @@ def _solve(steps: DataFrame, states: DataFrame) -> DataFrame:
     inverse = _invert(entries.groupBy(*_CELL).applyInPandas(filled, _TILE), blocks, size)
 
     def picked(tiles: str, stride: int, name: str) -> DataFrame:
-        numbers = F.posexplode(every("numbers", F.lit(stride))).alias("place", name)
+        @F.pandas_udf("array<double>")
+        def every_nth(numbers: pd.Series) -> pd.Series:
+            return numbers.map(lambda tile: np.frombuffer(tile)[::stride].tolist())
+
+        numbers = F.posexplode(every_nth("numbers")).alias("place", name)
         return inverse.where(tiles).select(F.col("down").alias("block"), numbers)
 
     return checkpointed(
