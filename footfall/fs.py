@@ -96,20 +96,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    write_bytes(spark, path, text.encode())
-
-
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create or replace a small file, and any folders above it. Nobody sees it half written."""
     system, location = _resolve_plain(spark, path)
     draft = _hadoop(spark, "Path")(location.getParent(), f".{uuid.uuid4().hex}.tmp")
     stream = system.create(draft, True)
     try:
-        stream.write(content)
+        stream.write(text.encode())
     finally:
         stream.close()
-    if not system.rename(draft, location):
-        # Most file systems replace a file by a rename only through this other interface.
+    if not (_is_local(system) and system.rename(draft, location)):
+        # Other file systems replace a file by a rename only through this second interface.
         rename = _hadoop(spark, "Options$Rename")
         options = spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
@@ -120,8 +116,13 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 def _resolve_plain(spark: SparkSession, path: str):
     """Like :func:`resolve`, without the checksum file that would make one local file two."""
     system, location = resolve(spark, path)
-    is_local = system.getUri().getScheme() == "file"
-    return system.getRawFileSystem() if is_local else system, location
+    if _is_local(system):
+        system = (system.getChildFileSystems() or [system])[0]
+    return system, location
+
+
+def _is_local(system) -> bool:
+    return system.getUri().getScheme() == "file"
 
 
 def _hadoop(spark: SparkSession, name: str):

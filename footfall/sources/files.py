@@ -76,7 +76,7 @@ def watch_visit_files(spark: SparkSession, folder: str, notes: str) -> DataFrame
         # By default a source overlooks a new file that was last changed a week before the newest.
         return spark.readStream.option("maxFileAge", "36500d")
 
-    listed = reader().load(folder, "binaryFile", _LISTING, pathGlobFilter=_VISIT_FILES)
+    listed = reader().load(str(folder), "binaryFile", _LISTING, pathGlobFilter=_VISIT_FILES)
     return listed.select("path").union(reader().text(notes, wholetext=True))
 
 

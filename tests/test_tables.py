@@ -194,6 +194,15 @@ def test_a_write_that_fails_changes_no_table_and_needs_no_cleanup(site, table, v
     assert_rows(missing.read(), [JANUARY])
 
 
+def test_a_table_is_replaced_on_a_file_system_that_is_not_local(spark, site, views):
+    mount = "fs.viewfs.mounttable.remote.link./site"
+    spark._jsc.hadoopConfiguration().set(mount, f"file://{site.root}")
+    remote = Table(spark, "viewfs://remote/site/views", SCHEMA, Layout("month"))
+    for rows in (ALL, [JANUARY]):
+        remote.replace(views(*rows))
+        assert_rows(remote.read(), rows)
+
+
 def test_a_keyed_table_shows_the_newest_rows_and_folds_old_ones_away(spark, site, monkeypatch):
     monkeypatch.setattr("footfall.sinks.keyed.MAX_UNFOLDED_UPSERTS", 2)
     changes = [[("a", 1), (None, 1)], [("a", 2), ("b", 1)], [(None, 5)]]
