@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from footfall import fs
 from footfall.functions.encoding import to_base64
-from footfall.runtime import no_rows
+from footfall.runtime import checkpointed, no_rows
 from footfall.schemas import TEXT, record
 
 VISIT_FILE_SUFFIX = ".jsonl"
@@ -161,6 +161,8 @@ def _files_with_a_mark(text: DataFrame) -> list[str]:
 
 def _with_marks(lines: DataFrame) -> DataFrame:
     """Put the mark back before the first line of each file. One row per file is broadcast."""
+    # Positions are the same only within one scan, and these lines are read twice.
+    lines = checkpointed(lines)
     first = F.min(F.struct("split_start", "scan_position")).alias("first")
     firsts = F.broadcast(lines.groupBy("file_path").agg(first))
     mark = F.when(F.struct("split_start", "scan_position") == F.col("first"), _BYTE_ORDER_MARK)
