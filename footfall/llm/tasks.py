@@ -16,7 +16,7 @@ import footfall
 from footfall.llm.ragged import runs
 from footfall.runtime import is_local, unset_among, unused_name
 
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2**20
 BATCH_ROWS = 10_000
 
 type Columns = Mapping[str, pa.Array | np.ndarray | list]

@@ -28,6 +28,7 @@ MANIFEST = "manifest"
 
 _FILES = "file string, first_id bigint, last_id bigint, n_docs bigint, n_tokens bigint"
 _FRAME_OVERHEAD_BYTES = 34
+_MEMO_BYTES = 64 * 2**20
 _READ_AHEAD_BYTES = 2**20
 
 
@@ -99,7 +100,7 @@ class _WriteTask:
         self._folder, self._vocabulary, self._end_id = folder, vocabulary, end_id
         self._file_bytes, self._level = file_bytes, level
         self._id_bytes = 2 if max(end_id, *vocabulary.tokenizer.get_vocab().values()) < 2**16 else 4
-        self._ids_of_words = Memo(vocabulary.encode_words, pa.binary())
+        self._ids_of_words = Memo(vocabulary.encode_words, pa.binary(), _MEMO_BYTES)
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         files = in_files(self._documents(batches), self._size, self._file_bytes, SUFFIX)

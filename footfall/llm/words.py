@@ -10,9 +10,7 @@ import pyarrow.compute as pc
 from footfall.llm.ragged import Ragged, offsets_of, spans
 from footfall.llm.tasks import as_list
 
-MEMO_BYTES = 64 * 2**20
-
-_SLOT_BITS = 22
+_BYTES_PER_SLOT = 12
 _HASHED_PLACES = 32
 _RANDOM_NUMBERS = np.random.default_rng(0).integers(2**64, size=_HASHED_PLACES * 256, dtype="u8")
 
@@ -52,32 +50,59 @@ class Words:
 
 
 class Memo:
-    """Remembers what ``compute`` gives for distinct words, and starts afresh at ``MEMO_BYTES``.
+    """Remembers what ``compute`` gives for distinct words, and starts afresh at ``max_bytes``.
 
-    Words and values lie in flat arrays, which hold five times as many as a dictionary would and
+    Words and values lie in flat buffers, which hold five times as many as a dictionary would and
     are looked up a batch at a time. A word's hash leads to one slot, which the last word to want it
     has taken. The word found there is compared, so a collision only costs a recomputation.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Sequence | pa.Array], kind: pa.DataType):
-        self._compute, self._kind = compute, kind
+    def __init__(
+        self,
+        compute: Callable[[list[str]], Sequence | pa.Array],
+        kind: pa.DataType,
+        max_bytes: int = 24 * 2**20,
+    ):
+        self._compute, self._kind, self._max_bytes = compute, kind, max_bytes
         self._slots: np.ndarray | None = None
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        if self._slots is None or self._words.nbytes + self._values.nbytes > MEMO_BYTES:
-            self._slots = np.zeros(2**_SLOT_BITS, np.int32)
-            self._words, self._values = pa.nulls(1, pa.string()), pa.nulls(1, self._kind)
-        slots = _hashes(words) >> np.uint64(64 - _SLOT_BITS)
+        if self._slots is None or self._words.nbytes + self._values.nbytes > self._max_bytes:
+            self._slots = np.zeros(self._max_bytes // _BYTES_PER_SLOT, np.int32)
+            self._words, self._values = _Strings(pa.string()), _Strings(self._kind)
+        slots = _hashes(words) % np.uint64(len(self._slots))
         places = self._slots[slots]
-        is_new = np.asarray(pc.not_equal(self._words.take(places), words).fill_null(True))
+        is_new = (places == 0) | np.asarray(pc.not_equal(self._words.take(places), words))
         if len(new := words.filter(is_new)):
-            values = pa.array(self._compute(as_list(new)), self._kind)
+            self._values.extend(pa.array(self._compute(as_list(new)), self._kind))
             places[is_new] = self._slots[slots[is_new]] = len(self._words) + np.arange(len(new))
-            self._words = pa.concat_arrays([self._words, new])
-            self._values = pa.concat_arrays([self._values, values])
+            self._words.extend(new)
         return self._values.take(places)
 
 
+class _Strings:
+    """A list of texts or byte strings that grows in place. Its first entry is an empty one."""
+
+    def __init__(self, kind: pa.DataType):
+        self._kind, self._offsets, self._content = kind, bytearray(8), bytearray()
+
+    def __len__(self) -> int:
+        return len(self._offsets) // 4 - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._offsets) + len(self._content)
+
+    def extend(self, strings: pa.Array) -> None:
+        added = Ragged.unpack(strings, np.uint8)
+        self._offsets += (len(self._content) + added.offsets[1:]).astype(np.int32).tobytes()
+        self._content += added.values.tobytes()
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._content)]
+        return pa.Array.from_buffers(self._kind, len(self), buffers).take(places)
+
+
 def code_points(words: pa.Array) -> Ragged:
     points = np.frombuffer("".join(as_list(words)).encode("utf-32-le"), "<u4")
     return Ragged(points, offsets_of(pc.utf8_length(words).to_numpy()))

@@ -9,11 +9,13 @@ from tests.builders import frame
 from tests.compare import assert_rows
 
 
-def test_a_memo_is_right_whatever_collides_or_is_forgotten(monkeypatch):
-    monkeypatch.setattr(words, "_SLOT_BITS", 5)
-    monkeypatch.setattr(words, "MEMO_BYTES", 2_000)
+def test_a_memo_is_right_whatever_collides_or_is_forgotten():
+    def capitals(new: list[str]) -> list[str]:
+        computed.extend(new)
+        return [word.upper() for word in new]
+
     computed, asked, draw = [], 0, random.Random(0)
-    memo = words.Memo(lambda new: computed.extend(new) or [w.upper() for w in new], pa.string())
+    memo = words.Memo(capitals, pa.string(), max_bytes=2_000)
     for size in [0, *[12] * 50]:
         batch = draw.sample([f"{'é' * n}{n}" for n in range(40)], size)
         assert memo(pa.array(batch, pa.string())).to_pylist() == [word.upper() for word in batch]
