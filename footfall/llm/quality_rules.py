@@ -68,6 +68,7 @@ def judge(
       Null and empty texts end here, with counts of zero.
     * ``character_classes`` or ``common_words``: that histogram is beyond its limit even for
       ``reference_lang``, the reference that suits the document best (the first, on a tie).
+    * ``both``: each of the two diverges by over half of what it may.
 
     A distance is null, and counts as passed, under its minimum length or without any reference.
     """
@@ -185,31 +186,41 @@ def _reference(lang: str, steps: pa.Table, words: pa.Table) -> Reference:
     return Reference(lang, shares(medians), words["item"].to_pylist(), word_shares)
 
 
+def _compare(
+    stats: TextStats, plain: pa.Array, reference: Reference, limits: Limits
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distances from a reference, and how much of its allowance each uses up.
+
+    Both have a row for the character classes and one for the words.
+    """
+    codes, bins = stats.words.codes, len(reference.word_shares)
+    places = pc.index_in(plain, pa.array(reference.common_words, plain.type))
+    cells = codes.owners * bins + places.fill_null(bins - 1).to_numpy()[codes.values]
+    word_counts = np.bincount(cells, minlength=len(codes) * bins).reshape(-1, bins)
+    by_class = jensen_shannon(stats.class_counts, reference.class_shares)
+    distances = np.stack([by_class, jensen_shannon(word_counts, reference.word_shares)])
+    draws = np.stack([stats.class_counts.sum(axis=1) / _CHARS_PER_DRAW, stats.n_words]).clip(1)
+    by_chance = [[len(CLASSES) - 1], [bins - 1]] / (8 * np.log(2) * draws)
+    tolerated = np.array([[limits.class_distance], [limits.word_distance]]) ** 2
+    return distances, distances**2 / (tolerated + limits.chance * by_chance)
+
+
 def _verdicts(references: list[Reference], limits: Limits, texts: pa.Array) -> Columns:
-    stats = TextStats(texts)
-    plain, codes = _plain(stats.words.vocabulary), stats.words.codes
-    owners, size = codes.owners, len(texts)
-    # Everything below has a row for the character classes and one for the words.
+    stats, size = TextStats(texts), len(texts)
+    plain = _plain(stats.words.vocabulary)
     lengths = np.stack([stats.class_counts.sum(axis=1), stats.n_words])
-    draws = (lengths / [[_CHARS_PER_DRAW], [1]]).clip(1)
     is_asked = (lengths >= [[limits.min_chars], [limits.min_words]]) & bool(references)
-    tolerated = np.array([[limits.class_distance], [limits.word_distance]]) ** 2
     langs, least = np.full(size, None), np.full(size, np.inf)
-    distances, is_beyond = np.zeros((2, size)), np.zeros((2, size), bool)
+    distances, broken = np.zeros((2, size)), np.zeros((3, size), bool)
     for reference in references:
-        bins = len(reference.word_shares)
-        places = pc.index_in(plain, pa.array(reference.common_words, plain.type))
-        cells = owners * bins + places.fill_null(bins - 1).to_numpy()[codes.values]
-        word_counts = np.bincount(cells, minlength=size * bins).reshape(size, bins)
-        by_class = jensen_shannon(stats.class_counts, reference.class_shares)
-        found = np.stack([by_class, jensen_shannon(word_counts, reference.word_shares)])
-        by_chance = [[len(CLASSES) - 1], [bins - 1]] / (8 * np.log(2) * draws)
-        beyond = is_asked & (found**2 > tolerated + limits.chance * by_chance)
-        misfit = beyond.sum(axis=0) + found.mean(axis=0)
+        found, used = _compare(stats, plain, reference, limits)
+        used *= is_asked
+        rules = np.vstack([used > 1, (used > 0.5).all(axis=0)])
+        misfit = rules.any(axis=0) + found.mean(axis=0)
         better = misfit < least
         langs[better], least[better] = reference.lang, misfit[better]
-        distances[:, better], is_beyond[:, better] = found[:, better], beyond[:, better]
-    faults = [stats.base_failed, *is_beyond]
+        distances[:, better], broken[:, better] = found[:, better], rules[:, better]
+    faults = [stats.base_failed, *broken]
     return {
         "n_words": stats.n_words,
         "word_chars": stats.word_chars,
@@ -218,7 +229,7 @@ def _verdicts(references: list[Reference], limits: Limits, texts: pa.Array) -> C
         "n_repeat_words": stats.n_repeat_words,
         "base_failed": stats.base_failed,
         "kept": ~np.any(faults, axis=0),
-        "reason": np.select(faults, ["base", "character_classes", "common_words"], None),
+        "reason": np.select(faults, ["base", "character_classes", "common_words", "both"], None),
         "reference_lang": langs,
         "class_distance": pa.array(distances[0], mask=~is_asked[0]),
         "word_distance": pa.array(distances[1], mask=~is_asked[1]),

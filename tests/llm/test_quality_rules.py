@@ -66,6 +66,16 @@ def test_junk_goes_and_prose_of_any_length_stays(spark, references):
     assert rows(found.select("doc_id", "reason", "kept")) == expected
 
 
+def test_two_distances_near_their_limits_reject_a_text_but_one_does_not(spark, references):
+    docs = documents(spark, [prose(100)])
+    found = quality_rules.judge(docs, references).first()
+    for room, reason in ((1.2, "both"), (2.0, None)):
+        limits = quality_rules.Limits(
+            1.2 * found.class_distance, room * found.word_distance, chance=0
+        )
+        assert quality_rules.judge(docs, references, limits).first().reason == reason
+
+
 def test_repeats_null_ids_and_clashing_columns(spark, references):
     docs = with_clashes(documents(spark, [(None, prose(1, lang="fr"))] * 2), "Kept", "n_words")
     found = quality_rules.judge(docs, references)
