@@ -73,7 +73,8 @@ def out_of_order(data_dir: str, parts: int) -> list[list[dict]]:
     return [messages[start : start + size] for start in range(0, len(messages), size)]
 
 
-def test_minutes_close_once_and_late_messages_still_reach_storage(spark, site):
+def test_minutes_close_once_and_late_messages_still_reach_storage(spark, site, caplog):
+    caplog.set_level("INFO", "footfall")
     for number, clock in enumerate(["10:00:05", "10:00:59", "10:01:00", "10:06:00", "10:00:30"]):
         site.publish(number, f"2024-08-01T{clock}", visit())
         job = main_job(site)
@@ -93,6 +94,7 @@ def test_minutes_close_once_and_late_messages_still_reach_storage(spark, site):
     lines = [line for (line,) in rows(traffic.read_metric_lines(spark, site.output))]
     counts = [json.loads(line.removeprefix("stats:pageviews:"))["count"] for line in lines]
     assert counts == [2, 2, 4]
+    assert sorted(text for text in caplog.messages if text.startswith("stats:")) == lines
     with pytest.raises(JobDrained):
         main_job(site).catch_up()
 
