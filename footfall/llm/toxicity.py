@@ -4,8 +4,8 @@ Texts are folded to one plain spelling (see ``folding``) and searched for all en
 an Aho-Corasick automaton. Matches inside a harmless phrase are dropped. The weights of the others
 are added up and divided by the length of the text. Scoring is one scan without a shuffle.
 
-A lexicon is a plain table of words and weights that people can read and edit. It can be written by
-hand, or learned from labelled documents.
+A lexicon is a plain table of words, stems and weights that people can read and edit. It can be
+written by hand, or learned from labelled documents.
 """
 
 import math
@@ -16,7 +16,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from footfall.llm.folding import fold, without_accents
@@ -27,18 +27,28 @@ from footfall.llm.words import Memo, Words
 from footfall.runtime import staged
 
 SCORES = "score double, predicted int, n_matches bigint, top_match string"
+ANY_ENDING = "*"
 
 # Learning expects one word in so many to be toxic, and this share of its uses to be in toxic texts.
-_WORDS_PER_TOXIC_WORD = 300
+_WORDS_PER_TOXIC_WORD = 3_000
 _TOXIC_USE = 0.9
+# Of the words that start with a toxic stem, it expects one in so many to be harmless.
+_FORMS_PER_HARMLESS_FORM = 30
+# A stem has so many letters, and must start at least so many different words of toxic texts.
+_STEM_LETTERS = range(3, 13)
+_MIN_FORMS = 3
+
+# How many toxic and clean texts use a word, and the range of the hashes of the toxic ones.
+_USES = "word string, toxic bigint, clean bigint, lowest bigint, highest bigint"
 
 
 @dataclass(frozen=True)
 class Lexicon:
     """Words and phrases with positive weights, and phrases in which they are harmless.
 
-    A text scores 0.5 at a weight of ``threshold`` per word. It counts as ``padding`` words longer
-    than it is, so that a mild word cannot condemn a very short text.
+    An entry that ends in ``*`` is a stem, which takes any ending. A text scores 0.5 at a weight of
+    ``threshold`` per word. It counts as ``padding`` words longer than it is, so that a mild word
+    cannot condemn a very short text.
     """
 
     weights: Mapping[str, float]
@@ -73,8 +83,9 @@ ENGLISH = Lexicon(
 def score(docs: DataFrame, lexicon: Lexicon = ENGLISH, text: str = "text") -> DataFrame:
     """Add the ``SCORES``, which depend on the text alone. ``predicted`` is 1 from a score of 0.5.
 
-    Entries match whole words, and every match counts, also where entries overlap. ``top_match`` is
-    the heaviest entry found, the last in the alphabet on a tie. Null and empty texts score 0.
+    Entries match whole words, and stems their beginnings. Of the entries that start at one word,
+    the longest counts. ``top_match`` is the heaviest entry found, the last in the alphabet on a
+    tie. Null and empty texts score 0.
     """
     return with_columns_from(docs, whole_text(text), _Scorer(lexicon), SCORES)
 
@@ -88,33 +99,37 @@ def learn(
     label: str = "toxic",
     text: str = "text",
 ) -> Lexicon:
-    """Extend ``start`` by the words that mark toxic documents, and correct its single words.
+    """Extend ``start`` by the words and stems that mark toxic documents, and correct its words.
+
+    It learns from at most ``texts_per_label`` toxic and as many clean documents, and adds at most
+    ``max_words`` entries and as many exceptions. An entry must be more likely toxic than not, so
+    the many rare words that met a toxic text by chance stay out. The forms of a stem pool their
+    evidence, which finds inflected insults from few labels; a form that clean texts keep using
+    becomes an exception.
 
-    It learns from at most ``texts_per_label`` toxic and as many clean documents. A word's weight is
-    the chance that it is a toxic word, times how much more it is used in toxic texts than others
-    are. Null and contradictory labels are ignored, and without both kinds ``start`` is returned.
+    Null and contradictory labels are ignored, and without both kinds ``start`` is returned.
     """
     sample = labelled_texts(docs, agreed_labels(labels, label), texts_per_label, text)
-    uses = map_tasks(sample, _count_uses, "word string, toxic bigint, clean bigint").groupBy("word")
-    given = {" ".join(fold(entry)): entry for entry in start.weights}
-    with staged(uses.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))) as words:
+    uses = map_tasks(sample.withColumn("draw", F.xxhash64("text")), _count_uses, _USES)
+    given = {" ".join(fold(e)): e for e in start.weights if not e.endswith(ANY_ENDING)}
+    with staged(uses.groupBy("word").agg(*_summed_uses())) as words:
         all_toxic, all_clean = words.agg(F.sum("toxic"), F.sum("clean")).first()
         if not (all_toxic and all_clean):
             return start
-        usual = all_toxic / (all_toxic + all_clean)
-        marked = usual + (1 - usual) * _TOXIC_USE
-        toxic, clean, is_given = F.col("toxic"), F.col("clean"), F.col("word").isin(list(given))
-        log_odds = (
-            F.when(is_given, 0).otherwise(-math.log(_WORDS_PER_TOXIC_WORD))
-            + toxic * math.log(marked / usual)
-            + clean * math.log((1 - marked) / (1 - usual))
-        )
-        excess = ((toxic + usual) / (toxic + clean + 1) - usual) / (1 - usual)
-        weights = words.select("word", F.round(excess / (1 + F.exp(-log_odds)), 2).alias("weight"))
-        heaviest = weights.where("weight > 0").orderBy(F.desc("weight"), "word").limit(max_words)
-        learned = heaviest.union(weights.where(is_given)).collect()
-    weights = {**start.weights, **{given.get(word, word): weight for word, weight in learned}}
-    return replace(start, weights={entry: w for entry, w in sorted(weights.items()) if w > 0})
+        usual, is_given = all_toxic / (all_toxic + all_clean), F.col("word").isin(list(given))
+        rare = -math.log(_WORDS_PER_TOXIC_WORD)
+        words = _weighed(words, usual, F.when(is_given, 0).otherwise(rare))
+        candidates = words.unionByName(_weighed(_stems(words), usual, F.lit(rare)))
+        likely = candidates.where("log_odds > 0").orderBy(F.desc("log_odds"), "word")
+        learned = _best_explanations(likely.limit(max_words).collect())
+        corrected = {given[row.word]: row.weight for row in words.where(is_given).collect()}
+        harmless = _harmless_forms(words, [*learned], max_words)
+    weights = {**start.weights, **{e: w for e, w in learned.items() if e not in given}, **corrected}
+    return replace(
+        start,
+        weights={entry: weight for entry, weight in sorted(weights.items()) if weight > 0},
+        exceptions=(*start.exceptions, *harmless),
+    )
 
 
 def _spaced(words: list[str]) -> str:
@@ -122,14 +137,81 @@ def _spaced(words: list[str]) -> str:
 
 
 def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """For each folded word, the numbers of toxic and of clean texts that use it."""
+    """The ``_USES`` of each folded word of a batch."""
     folded = Memo(lambda chunks: [_spaced(fold(chunk)) for chunk in chunks], pa.string())
     for batch in batches:
         words = Words(Words(batch["text"]).respell(folded))
         pairs = distinct(words.codes.owners << 32 | words.codes.values)
-        cells = 2 * (pairs & 0xFFFFFFFF) + batch["label"].to_numpy()[pairs >> 32]
-        clean, toxic = np.bincount(cells, minlength=2 * len(words.vocabulary)).reshape(-1, 2).T
-        yield {"word": words.vocabulary, "toxic": toxic, "clean": clean}
+        texts, codes, size = pairs >> 32, pairs & 0xFFFFFFFF, len(words.vocabulary)
+        is_toxic = batch["label"].to_numpy()[texts] == 1
+        clean, toxic = np.bincount(2 * codes + is_toxic, minlength=2 * size).reshape(-1, 2).T
+        draws = batch["draw"].to_numpy()[texts[is_toxic]]
+        lowest, highest = np.full(size, 2**63 - 1), np.full(size, -(2**63))
+        np.minimum.at(lowest, codes[is_toxic], draws)
+        np.maximum.at(highest, codes[is_toxic], draws)
+        counts = {"toxic": toxic, "clean": clean, "lowest": lowest, "highest": highest}
+        yield {"word": words.vocabulary, **counts}
+
+
+def _summed_uses() -> list[Column]:
+    merges = {"toxic": F.sum, "clean": F.sum, "lowest": F.min, "highest": F.max}
+    return [merge(name).alias(name) for name, merge in merges.items()]
+
+
+def _stems_of(word: str) -> Column:
+    """The stems that a word could be a form of, spelled as entries."""
+    stems = [
+        F.when(F.length(word) >= letters, F.concat(F.left(word, F.lit(letters)), F.lit(ANY_ENDING)))
+        for letters in _STEM_LETTERS
+    ]
+    return F.array_compact(F.array(*stems))
+
+
+def _stems(words: DataFrame) -> DataFrame:
+    """The ``_USES`` of the stems that have enough forms, in more than one toxic text."""
+    return (
+        words.withColumn("word", F.explode(_stems_of("word")))
+        .groupBy("word")
+        .agg(*_summed_uses(), F.count_if(F.col("toxic") > 0).alias("forms"))
+        .where((F.col("forms") >= _MIN_FORMS) & (F.col("lowest") < F.col("highest")))
+        .drop("forms")
+    )
+
+
+def _weighed(uses: DataFrame, usual: float, prior_log_odds: Column) -> DataFrame:
+    """Add the ``evidence`` and the ``log_odds`` that an entry is toxic, and its ``weight``.
+
+    The weight is that chance, times how far its share of toxic uses is above the ``usual`` one.
+    """
+    marked, toxic, clean = usual + (1 - usual) * _TOXIC_USE, F.col("toxic"), F.col("clean")
+    evidence = toxic * math.log(marked / usual) + clean * math.log((1 - marked) / (1 - usual))
+    log_odds = prior_log_odds + evidence
+    excess = ((toxic + usual) / (toxic + clean + 1) - usual) / (1 - usual)
+    weight = F.round(excess / (1 + F.exp(-log_odds)), 2)
+    return uses.withColumns({"evidence": evidence, "log_odds": log_odds, "weight": weight})
+
+
+def _best_explanations(candidates: list[Row]) -> dict[str, float]:
+    """The weights of the candidates, but for those that a likelier one covers or lies within.
+
+    On equal evidence the longer entry wins, since it claims less.
+    """
+    weights, ruled_out = {}, set()
+    for row in sorted(candidates, key=lambda row: (-row.log_odds, -len(row.word), row.word)):
+        letters = row.word.removesuffix(ANY_ENDING)
+        stems = {letters[:length] + ANY_ENDING for length in _STEM_LETTERS}
+        if row.word not in ruled_out and weights.keys().isdisjoint(stems):
+            weights[row.word] = row.weight
+            ruled_out |= stems
+    return weights
+
+
+def _harmless_forms(words: DataFrame, entries: list[str], limit: int) -> list[str]:
+    """The words that start with a stem among ``entries``, although their own uses clear them."""
+    stems = [entry for entry in entries if entry.endswith(ANY_ENDING)]
+    cleared = words.where(F.col("evidence") < -math.log(_FORMS_PER_HARMLESS_FORM))
+    forms = cleared.where(F.exists(_stems_of("word"), lambda stem: stem.isin(stems)))
+    return [row.word for row in forms.orderBy("evidence", "word").limit(limit).collect()]
 
 
 class _Scorer:
@@ -144,6 +226,8 @@ class _Scorer:
         for weight, entry in [*entries, *((None, phrase) for phrase in lexicon.exceptions)]:
             if words := fold(entry):
                 pattern = f" {_spaced(words)}"
+                if entry.endswith(ANY_ENDING):
+                    pattern = pattern.rstrip()
                 self._automaton.add_word(pattern, (len(pattern), weight, entry))
                 self._words.update(words)
         self._automaton.make_automaton()
@@ -177,10 +261,10 @@ class _Scorer:
             return []
         # From the end backward, and longest first, an exception comes before all that it covers.
         found = sorted(self._automaton.iter(text), key=lambda hit: (-hit[0], -hit[1][0]))
-        matches, excused_from = [], len(text)
+        matches, excused_from = {}, len(text)
         for end, (length, weight, entry) in found:
             if weight is None:
                 excused_from = min(excused_from, end - length)
             elif end - length < excused_from:
-                matches.append((weight, entry))
-        return matches
+                matches.setdefault(end - length, (weight, entry))
+        return list(matches.values())

@@ -29,6 +29,19 @@ def test_disguises_are_seen_through_and_harmless_uses_excused(spark):
     assert dict(rows(found.select("text", "n_matches"))) == matches
 
 
+def test_a_stem_takes_any_ending_and_yields_to_longer_entries(spark):
+    lexicon = toxicity.Lexicon({"scum*": 0.5, "scumbag": 1.0}, ["scumble*", "pond scum"])
+    matches = {
+        "scum 5CUMMY scumé": (3, "scum*"),
+        "scumbag": (1, "scumbag"),
+        "scumbags": (1, "scum*"),
+        "scu descum scumble scumbled pond scum": (0, None),
+    }
+    found = toxicity.score(documents(spark, matches), lexicon)
+    expected = [(text, *match) for text, match in matches.items()]
+    assert_rows(found.select("text", "n_matches", "top_match"), expected)
+
+
 def test_weights_are_divided_by_the_length_of_the_whole_text(spark):
     texts = ["word " * (words - 2) + "loser idiot" for words in (100, 200, 50_000)]
     found = toxicity.score(documents(spark, texts), LEXICON)
@@ -61,6 +74,20 @@ def test_a_learned_lexicon_finds_new_insults_and_drops_harmless_ones(spark):
     assert rows(unseen.select("doc_id", "predicted")) == [(n, n % 5 == 0) for n in range(200, 300)]
 
 
+def test_rare_forms_are_learned_as_one_stem_with_its_harmless_form_as_exception(spark):
+    def text(n: int) -> str:
+        forms = [f"grob{vowel}{'z' * (n // 20)}" for vowel in "aeou"]
+        return " ".join([prose(n, 80), *(forms if n % 20 == 0 else ["grobian"] * (n % 50 == 1))])
+
+    docs = documents(spark, map(text, range(300)))
+    labels = frame(spark, [(n, int(n % 20 == 0)) for n in range(150)], LABELS)
+    lexicon = toxicity.learn(docs, labels, start=toxicity.Lexicon({}))
+    assert (list(lexicon.weights), lexicon.exceptions) == (["grob*"], ("grobian",))
+    unseen = toxicity.score(docs.where("doc_id >= 150"), lexicon)
+    expected = [(n, n % 20 == 0, 4 * (n % 20 == 0)) for n in range(150, 300)]
+    assert rows(unseen.select("doc_id", "predicted", "n_matches")) == expected
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     assert toxicity.learn(docs, frame(spark, [], LABELS)) == toxicity.ENGLISH
