@@ -2,7 +2,7 @@
 
 Texts are folded to one plain spelling (see ``folding``) and searched for all entries at once with
 an Aho-Corasick automaton. Matches inside a harmless phrase are dropped. The weights of the others
-are added up and divided by the length of the text. Scoring is one scan without a shuffle.
+are added up and divided by the root of the text's length. Scoring is one scan without a shuffle.
 
 A lexicon is a plain table of words, stems and weights that people can read and edit. It can be
 written by hand, or learned from labelled documents.
@@ -47,13 +47,14 @@ class Lexicon:
     """Words and phrases with positive weights, and phrases in which they are harmless.
 
     An entry that ends in ``*`` is a stem, which takes any ending. A text scores 0.5 at a weight of
-    ``threshold`` per word. It counts as ``padding`` words longer than it is, so that a mild word
-    cannot condemn a very short text.
+    ``threshold`` times the square root of its words; the root keeps boilerplate from drowning out
+    an abusive paragraph. A text counts as ``padding`` words longer than it is, so that a mild word
+    cannot condemn a very short one.
     """
 
     weights: Mapping[str, float]
     exceptions: Sequence[str] = ()
-    threshold: float = 0.005
+    threshold: float = 0.08
     padding: int = 100
 
 
@@ -238,7 +239,7 @@ class _Scorer:
         matches = [self._matches(f" {text}") for text in as_list(folded)]
         weights = np.array([sum(weight for weight, _ in found) for found in matches], float)
         lengths = pc.count_substring(folded, " ").to_numpy() + self._lexicon.padding
-        densities = weights / lengths.clip(1)
+        densities = weights / np.sqrt(lengths.clip(1))
         scores = densities / (densities + self._lexicon.threshold)
         return {
             "score": scores,

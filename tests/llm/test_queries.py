@@ -30,6 +30,7 @@ def column(corpus: str, table: str, name: str) -> dict:
     ("query", "size", "answer", "table", "truth", "accuracy"),
     [
         (queries.quality_scores, "sf0.01", "kept", "labels", "quality", 0.97),
+        (queries.toxicity_scores, "sf0.01", "predicted", "labels", "toxic", 0.98),
         (queries.toxicity_scores, "sf0.1", "predicted", "labels", "toxic", 0.98),
         (queries.languages, "sf0.01", "lang_pred", "documents", "lang", 0.98),
     ],

@@ -42,15 +42,21 @@ def test_a_stem_takes_any_ending_and_yields_to_longer_entries(spark):
     assert_rows(found.select("text", "n_matches", "top_match"), expected)
 
 
-def test_weights_are_divided_by_the_length_of_the_whole_text(spark):
-    texts = ["word " * (words - 2) + "loser idiot" for words in (100, 200, 50_000)]
+def test_weights_are_divided_by_the_root_of_the_whole_length(spark):
+    texts = ["word " * (words - 2) + "loser idiot" for words in (44, 300, 62_400)]
     found = toxicity.score(documents(spark, texts), LEXICON)
     assert_rows(
         found.select("score", "predicted", "top_match"),
-        [(0.6, 1, "idiot"), (0.5, 1, "idiot"), (1.5 / 252, 0, "idiot")],
+        [(1.5 / 2.46, 1, "idiot"), (1.5 / 3.1, 0, "idiot"), (1.5 / 21.5, 0, "idiot")],
     )
 
 
+def test_a_text_exactly_at_the_threshold_is_toxic(spark):
+    lexicon = toxicity.Lexicon({"idiot": 1.0}, threshold=0.25, padding=15)
+    found = toxicity.score(documents(spark, ["idiot"]), lexicon)
+    assert_rows(found.select("score", "predicted"), [(0.5, 1)])
+
+
 @pytest.mark.parametrize("lexicon", [LEXICON, toxicity.Lexicon({})])
 def test_odd_rows_score_zero(spark, lexicon):
     docs = with_clashes(documents(spark, [(None, text) for text in ODD_TEXTS * 2]), "Score")
