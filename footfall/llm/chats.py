@@ -4,8 +4,8 @@ A service that logs each request logs a conversation again and again, a little l
 Every turn gets a rolling hash of the conversation so far. A conversation whose last hash is also an
 inner hash of another one is a snapshot of it, and an anti-join removes it.
 
-All of this runs in the JVM, and only the rendering shuffles any text. Long conversations are
-handled in parts, so no task ever holds one whole.
+All of this runs in the JVM. The hashes of the turns are shuffled once, and so are their texts, for
+the rendering. Long conversations are handled in parts, so no task ever holds one whole.
 """
 
 from dataclasses import dataclass
@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.runtime import checkpointed
+from footfall.operators.joins import lookup
+from footfall.runtime import Stage
 
 TURNS_PER_PART = 4_096
 
@@ -40,9 +41,13 @@ def format_chats(turns: DataFrame, template: Template = Template()) -> DataFrame
     conversation is one row. A new ``part`` starts every ``TURNS_PER_PART`` turn numbers.
     """
     turns = _cleaned(turns)
-    spoken = F.struct("turn", "role", "digest", "text")
-    parts = turns.groupBy("place").agg(F.sort_array(F.collect_set(spoken)).alias("turns"))
-    kept = turns.select("chat", "place").distinct().join(_maximal(turns), "chat")
+    hashed = _hashed_parts(turns)
+    kept = hashed.select("chat", "place").join(_maximal(hashed), "chat").drop("chat")
+    spoken = F.transform(
+        F.collect_set(F.struct("turn", "role", "text")),
+        lambda row: _hashed(row.turn, row.role, row.text).withField("text", row.text),
+    )
+    parts = turns.groupBy("place").agg(F.sort_array(spoken).alias("turns"))
 
     def opening(turn: Column) -> Column:
         return F.concat(F.lit(template.before_role), turn.role, F.lit(template.after_role))
@@ -81,69 +86,91 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     then by a hash of the text; rows without a number open the conversation. A null text is empty,
     a null role is ``unknown``, and the rows without an id form one conversation.
     """
-    return _maximal(_cleaned(turns)).select("chat.conv_id", "n_copies")
+    return _maximal(_hashed_parts(_cleaned(turns))).select("chat.conv_id", "n_copies")
 
 
 def _cleaned(turns: DataFrame) -> DataFrame:
-    """Turns with their ``chat`` and ``place`` as structs, which join even with nulls inside."""
-    role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """Turns with their ``place`` as a struct, which joins even with nulls inside."""
     part = F.coalesce(F.expr(f"CAST(turn AS BIGINT) DIV {TURNS_PER_PART}"), F.lit(0))
+    # Stored rows come back nullable. A join across two types would shuffle the texts once more.
+    as_stored = f"struct<conv_id {dict(turns.dtypes)['conv_id']}, part bigint>"
     return turns.select(
-        F.struct(F.isnull("conv_id").alias("no_id"), "conv_id").alias("chat"),
-        F.struct("conv_id", part.alias("part")).alias("place"),
+        F.struct("conv_id", part).cast(as_stored).alias("place"),
         "turn",
-        role.alias("role"),
-        F.unhex(F.sha2(text, 256)).alias("digest"),
-        text.alias("text"),
+        F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role"),
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
 
 
-def _maximal(turns: DataFrame) -> DataFrame:
-    prefixes = _prefix_hashes(turns.drop("text").distinct())
-    inner = prefixes.where(~F.col("is_last")).select(*_LANES).distinct()
+def _hashed(turn: Column, role: Column, text: Column) -> Column:
+    """A turn with hashes in place of its text. Turns are ordered as these structs are."""
+    hashes = (F.xxhash64(F.lit(lane), text).alias(lane) for lane in _LANES)
+    return F.struct(turn.alias("turn"), role.alias("role"), *hashes)
+
+
+def _hashed_parts(turns: DataFrame) -> DataFrame:
+    """For each ``place`` its ``chat``, and in each lane the hashes of its turns in order."""
+    in_order = F.sort_array(F.collect_set(_hashed(*map(F.col, ("turn", "role", "text")))))
+    chat = F.struct(F.isnull("place.conv_id").alias("no_id"), "place.conv_id")
+
+    def hashes(lane: str) -> Column:
+        return F.transform("turns", lambda turn: F.xxhash64(turn[lane], turn.role)).alias(lane)
+
+    parts = turns.groupBy("place").agg(in_order.alias("turns"))
+    return Stage(parts.select("place", *map(hashes, _LANES))).rows.withColumn("chat", chat)
+
+
+def _maximal(parts: DataFrame) -> DataFrame:
+    prefixes = _prefix_hashes(parts)
+    all_but_last = F.slice("prefixes", 1, F.size("prefixes") - 1)
     return (
         prefixes.where("is_last")
-        .groupBy(*_LANES)
+        .groupBy(F.element_at("prefixes", -1).alias("hash"))
         .agg(F.min("chat").alias("chat"), F.count("*").alias("n_copies"))
-        .join(inner, list(_LANES), "left_anti")
-        .drop(*_LANES)
+        .join(prefixes.select(F.explode(all_but_last).alias("hash")).distinct(), "hash", "anti")
+        .drop("hash")
     )
 
 
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """For each turn, the hash of its ``chat`` up to there and whether it ``is_last``.
+def _prefix_hashes(parts: DataFrame) -> DataFrame:
+    """For each part of a ``chat``, whether it ``is_last``, and the hashes of its ``prefixes``.
 
-    The hash rolls on by XOR with the hash of the next turn and its position. Positions and hashes
-    are first run up within each part, and then shifted by the totals of the parts before.
+    They begin with the hash of all before the part, which rolls on by XOR with the hash of each
+    turn and its position. Only the rare conversations of several parts need anything from another
+    row, and that is a few numbers per part.
     """
-    in_part = Window.partitionBy("place").orderBy("turn", "role", "digest")
     in_chat = Window.partitionBy("chat")
     earlier = in_chat.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
 
-    sizes = turns.groupBy("chat", "place").count()
-    sizes = sizes.select(
+    def steps(lane: str) -> Column:
+        before = F.zeroifnull("before")
+        return F.transform(lane, lambda turn, position: F.xxhash64(turn, before + position))
+
+    def total(lane: str) -> Column:
+        return F.aggregate(steps(lane), F.lit(0).cast("bigint"), _xor).alias(lane)
+
+    def rolling(lane: str) -> Column:
+        return F.aggregate(
+            steps(lane),
+            F.array(F.zeroifnull(f"carried.{lane}")),
+            lambda hashes, step: F.array_append(hashes, _xor(F.element_at(hashes, -1), step)),
+        ).alias(lane)
+
+    sizes = parts.select("chat", "place", F.size(_LANES[0]).alias("size")).select(
         "place",
-        F.zeroifnull(F.sum("count").over(earlier)).alias("before"),
-        F.sum("count").over(in_chat).alias("total"),
+        F.sum("size").over(earlier).alias("before"),
+        (F.col("place") != F.max("place").over(in_chat)).alias("goes_on"),
     )
-    position = F.col("before") + F.row_number().over(in_part)
-    placed = turns.join(sizes, "place").withColumn("position", position)
-    steps = checkpointed(
-        placed.select(
-            "chat",
-            "place",
-            "position",
-            (F.col("position") == F.col("total")).alias("is_last"),
-            *(F.xxhash64(F.lit(lane), "position", "role", "digest").alias(lane) for lane in _LANES),
-        )
-    )
-    totals = steps.groupBy("chat", "place").agg(*(F.bit_xor(lane).alias(lane) for lane in _LANES))
+    is_split = F.isnotnull("before") | F.col("goes_on")
+    parts = lookup(parts, sizes.where(is_split), "place")
+    totals = parts.where(is_split).select("chat", "place", *map(total, _LANES))
     carried = F.struct(*(F.bit_xor(lane).over(earlier).alias(lane) for lane in _LANES))
-    so_far = Window.partitionBy("place").orderBy("position")
+    return lookup(parts, totals.select("place", carried.alias("carried")), "place").select(
+        "chat",
+        F.coalesce(~F.col("goes_on"), F.lit(True)).alias("is_last"),
+        F.arrays_zip(*map(rolling, _LANES)).alias("prefixes"),
+    )
 
-    def rolling(lane: str) -> Column:
-        return F.bit_xor(lane).over(so_far).bitwiseXOR(F.zeroifnull(f"carried.{lane}")).alias(lane)
 
-    joined = steps.join(totals.select("place", carried.alias("carried")), "place")
-    return joined.select("chat", "is_last", *map(rolling, _LANES))
+def _xor(one: Column, other: Column) -> Column:
+    return one.bitwiseXOR(other)

@@ -1,10 +1,12 @@
 """The chat turns here are made up."""
 
 import random
+import re
 
 import pytest
 
 from footfall.llm import chats
+from footfall.runtime import settings
 from tests.builders import frame
 from tests.compare import assert_rows, records
 from tests.llm.corpus import with_clashes
@@ -62,5 +64,13 @@ def test_nulls_repeats_ties_and_very_long_conversations(spark):
     )
 
 
+def test_the_texts_are_shuffled_once(spark, capsys):
+    turns = frame(spark, [(n, 0, "user", f"hello {n}") for n in range(9)], TURNS)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        chats.format_chats(turns).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum(bool(re.search(r"\b(buf|turns|text)#", columns)) for columns in shuffled) == 1
+
+
 def test_no_turns(spark):
     assert chats.format_chats(frame(spark, [], TURNS)).isEmpty()
