@@ -19,10 +19,17 @@ from footfall.reports.feeds import schema_census
 from footfall.schemas import REALTIME_EVENTS, VISITS
 from footfall.sinks.warehouse import Warehouse, lake_table
 from footfall.sources.files import read_raw_location
-from footfall.streaming.traffic import corrected_page_views
+from footfall.streaming.quality import corrected_reject_rates
+from footfall.streaming.sales import corrected_sales
+from footfall.streaming.traffic import corrected_page_views, corrected_traffic_alerts
 
 commands = o.Commands()
 
+_CORRECTED = {
+    "reject-rates": corrected_reject_rates,
+    "sales": corrected_sales,
+    "traffic-alerts": corrected_traffic_alerts,
+}
 _SAVE = o.location(
     "--save", "new folder for the whole result; else its top is shown", required=False
 )
@@ -111,6 +118,17 @@ def minute_counts(spark: SparkSession, args: Namespace) -> None:
     _deliver(counts.orderBy("timestamp", ascending=False), args.save)
 
 
+@commands.command(
+    o.option("table", "a table that monitor keeps", choices=_CORRECTED),
+    o.existing("--monitored", "the --output of monitor"),
+    _SAVE,
+)
+def corrected(spark: SparkSession, args: Namespace) -> None:
+    """A live table's closed windows, newest first, as if no delivery had been late."""
+    windows = _CORRECTED[args.table](spark, args.monitored)
+    _deliver(windows.orderBy("window_end", ascending=False), args.save)
+
+
 @commands.command(o.SOURCE, _SAVE)
 def census(spark: SparkSession, args: Namespace) -> None:
     """List the JSON paths and types in raw files, rarest first, to see drift before loading."""

@@ -2,20 +2,23 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.events import event_values
 from footfall.operators import routing
 from footfall.operators.parsing import is_valid
-from footfall.schemas import DEAD_LETTERS
+from footfall.schemas import DEAD_LETTERS, INTEGER, NUMBER, TEXT, TIME, record
 from footfall.sinks.dead_letters import DeadLetters
-from footfall.sinks.tables import Table
-from footfall.streaming.runner import LateDeliveries, StreamJob, window_end, windows
+from footfall.sinks.tables import Layout, Table
+from footfall.streaming.runner import LateDeliveries, StreamJob, missed_by, window_end, windows
 from footfall.streaming.visits import parsed_messages
 
 REPORT_INTERVAL = timedelta(minutes=5)
 
+_RATES = "reject_rates"
+_RATE = record(window_end=TIME, level=TEXT, outcome=TEXT, records=INTEGER, share=NUMBER)
+
 
 def report_reject_rates(job: StreamJob, messages: DataFrame, folder: str) -> Table:
     """Append the number and share of messages and events per outcome, every five minutes.
@@ -30,14 +33,18 @@ def report_reject_rates(job: StreamJob, messages: DataFrame, folder: str) -> Tab
         visits.where(has_rejects),
         lambda rows, batch: letters.write(routing.dead_letters(rows), batch.load_id),
     )
-    counts = (
-        job.watermarked(outcomes(visits))
-        .groupBy(windows(REPORT_INTERVAL), "level", "outcome")
-        .agg(F.count("*").alias("records"))
-        .select(F.col("window.end").alias("window_end"), "level", "outcome", "records")
-    )
+    counts = _per_window(job.watermarked(outcomes(visits)))
     late = LateDeliveries(messages, folder, window_end(REPORT_INTERVAL))
-    return job.append_to("reject_rates", counts, "window_end", late, _with_shares)
+    return job.append_to(_RATES, counts, "window_end", late, _with_shares)
+
+
+def corrected_reject_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The reject rates of the closed windows, with the deliveries that came after they closed."""
+    stored = Table(spark, f"{folder}/{_RATES}", _RATE, Layout("day", time_column="window_end"))
+    missed = _per_window(outcomes(parsed_messages(missed_by(spark, folder, _RATES))))
+    counts = stored.read().drop("share").unionByName(missed)
+    summed = counts.groupBy("window_end", "level", "outcome").agg(F.sum("records").alias("records"))
+    return _with_shares(summed)
 
 
 def outcomes(visits: DataFrame) -> DataFrame:
@@ -53,6 +60,14 @@ def outcomes(visits: DataFrame) -> DataFrame:
     return visits.select("publish_time", F.inline(records))
 
 
+def _per_window(records: DataFrame) -> DataFrame:
+    return (
+        records.groupBy(windows(REPORT_INTERVAL), "level", "outcome")
+        .agg(F.count("*").alias("records"))
+        .select(F.col("window.end").alias("window_end"), "level", "outcome", "records")
+    )
+
+
 def _with_shares(counts: DataFrame) -> DataFrame:
     """A window closes all at once, so a batch holds every outcome of its windows."""
     all_records = F.sum("records").over(Window.partitionBy("window_end", "level"))

@@ -104,6 +104,12 @@ def late_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/{LATE_DELIVERIES}", LATE_DELIVERY, layout)
 
 
+def missed_by(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """The messages that came too late for one ``output`` in ``folder``."""
+    late = late_table(spark, folder).read()
+    return late.where(F.col("output") == output).select(*MESSAGE.names)
+
+
 class StreamJob:
     """Outputs are added to a job first. It is then run in one of three ways.
 

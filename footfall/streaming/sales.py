@@ -3,7 +3,7 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import money
@@ -13,7 +13,14 @@ from footfall.operators.ordered import as_of
 from footfall.runtime import concurrently
 from footfall.schemas import CART_ADD, INTEGER, NUMBER, PURCHASE, TEXT, TIME, record
 from footfall.sinks.tables import Layout, Table
-from footfall.streaming.runner import Batch, LateDeliveries, StreamJob, window_end, windows
+from footfall.streaming.runner import (
+    Batch,
+    LateDeliveries,
+    StreamJob,
+    missed_by,
+    window_end,
+    windows,
+)
 from footfall.streaming.visits import valid_events, valid_visits
 
 QUARTER_HOUR = timedelta(minutes=15)
@@ -21,6 +28,9 @@ TREND_SPAN = timedelta(hours=1)
 TRENDING_PRODUCTS = 5
 RECOVERY_WAIT = timedelta(hours=2)
 
+_SALES_OUTPUT = "sales"
+# What is kept of a purchase event. The least of an order's events is its first.
+_ORDER_EVENT = ["publish_time", "message_id", "event_index", "amount", "units"]
 _ORDER_KEY = ["session_key", "order_id"]
 _ORDER = record(
     session_key=TEXT,
@@ -43,18 +53,12 @@ def report_sales(job: StreamJob, messages: DataFrame, folder: str) -> Table:
     Each order is written once to the table ``orders``. Its key stays in the stream's state, so it
     is recognised if it is submitted again weeks later, and no batch reads any history.
     """
-    orders = Table(job.spark, f"{folder}/orders", _ORDER, Layout("day", _ORDER_KEY, "window_end"))
+    orders = _orders(job.spark, folder)
     sales = Table(job.spark, f"{folder}/sales", _SALES, Layout("day", time_column="window_end"))
-    arrival = ["publish_time", "message_id", "event_index"]
-    purchases = (
-        valid_events(messages, PURCHASE, "order_id", "amount", "items")
-        .where(F.col("order_id").isNotNull())
-        .select(*_ORDER_KEY, *arrival, "amount", sum_of(F.col("items.quantity")).alias("units"))
-    )
     firsts_per_window = (
-        job.watermarked(purchases)
+        job.watermarked(_order_events(messages))
         .groupBy(windows(QUARTER_HOUR), *_ORDER_KEY)
-        .agg(F.min(F.struct(*arrival, "amount", "units")).alias("first"))
+        .agg(F.min(F.struct(*_ORDER_EVENT)).alias("first"))
         .select(*_ORDER_KEY, F.col("window.end").alias("window_end"), "first")
     )
     # Each closed row brings a twin without a window. Only an order's very first twin gets through.
@@ -65,22 +69,29 @@ def report_sales(job: StreamJob, messages: DataFrame, folder: str) -> Table:
 
     def write(closed: DataFrame, batch: Batch) -> None:
         new = _new_orders(closed)
-        totals = new.groupBy("window_end").agg(
-            F.count("*").alias("order_count"),
-            money.total(money.cents(F.col("amount"))).alias("revenue"),
-            F.try_sum("units").alias("units"),
-        )
         writes = [
             partial(orders.append, new, batch.load_id),
-            partial(sales.append, totals, batch.load_id),
+            partial(sales.append, _totals(new), batch.load_id),
         ]
         concurrently(job.spark, writes)
 
     late = LateDeliveries(messages, folder, window_end(QUARTER_HOUR))
-    job.on_closed("sales", marked, write, late)
+    job.on_closed(_SALES_OUTPUT, marked, write, late)
     return sales
 
 
+def corrected_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales of the closed quarter hours, with the orders that came after they closed.
+
+    An order still counts once. If a late event of it was published before the one that was counted,
+    the order moves to that quarter hour; at the very same instant the counted one stays.
+    """
+    missed = _order_events(missed_by(spark, folder, _SALES_OUTPUT))
+    events = _orders(spark, folder).read().unionByName(missed, allowMissingColumns=True)
+    firsts = events.groupBy(*_ORDER_KEY).agg(F.min(F.struct(*_ORDER_EVENT)).alias("first"))
+    return _totals(firsts.select("first.*").withColumn("window_end", window_end(QUARTER_HOUR)))
+
+
 def rank_trending_products(job: StreamJob, messages: DataFrame, folder: str) -> Table:
     """Append the most carted products of the last hour, every quarter hour. Messages count once."""
     carted = F.array_compact(valid_events_of(CART_ADD, "product_id")["product_id"])
@@ -161,6 +172,27 @@ def track_cart_recovery(job: StreamJob, messages: DataFrame, folder: str) -> Tab
     return outcomes
 
 
+def _orders(spark: SparkSession, folder: str) -> Table:
+    return Table(spark, f"{folder}/orders", _ORDER, Layout("day", _ORDER_KEY, "window_end"))
+
+
+def _order_events(messages: DataFrame) -> DataFrame:
+    return (
+        valid_events(messages, PURCHASE, "order_id", "amount", "items")
+        .where(F.col("order_id").isNotNull())
+        .withColumn("units", sum_of(F.col("items.quantity")))
+        .select(*_ORDER_KEY, *_ORDER_EVENT)
+    )
+
+
+def _totals(orders: DataFrame) -> DataFrame:
+    return orders.groupBy("window_end").agg(
+        F.count("*").alias("order_count"),
+        money.total(money.cents(F.col("amount"))).alias("revenue"),
+        F.try_sum("units").alias("units"),
+    )
+
+
 def _new_orders(closed: DataFrame) -> DataFrame:
     """The first event of each order that comes with the twin that marks it as new."""
     return (

@@ -22,7 +22,7 @@ from footfall.streaming.runner import (
     Batch,
     LateDeliveries,
     StreamJob,
-    late_table,
+    missed_by,
     window_end,
     windows,
 )
@@ -42,7 +42,9 @@ MAX_EVENT_LEAD = timedelta(minutes=10)
 
 _BY_DAY = Layout("day", time_column="window_end")
 _ALERT = record(window_end=TIME, page_views=INTEGER, baseline=NUMBER)
+_MINUTE_VIEWS = record(window_end=TIME, page_views=INTEGER)
 _MINUTE_COUNTS = "minute_counts"
+_ALERTS = "traffic_alerts"
 
 log = logging.getLogger(__name__)
 
@@ -85,8 +87,7 @@ def count_page_views(
 
 def corrected_page_views(warehouse: Warehouse) -> DataFrame:
     """``realtime_events`` with the views of the deliveries that came after their minute closed."""
-    late = late_table(warehouse.spark, warehouse.root).read()
-    missed = _minute_counts(late.where(F.col("output") == _MINUTE_COUNTS))
+    missed = _minute_counts(missed_by(warehouse.spark, warehouse.root, _MINUTE_COUNTS))
     counts = warehouse.realtime_events.read().unionByName(missed)
     corrected = counts.groupBy("event_type", "timestamp").agg(F.sum("count").alias("count"))
     return corrected.select(*counts.columns)
@@ -142,8 +143,8 @@ def raise_traffic_alerts(job: StreamJob, messages: DataFrame, folder: str) -> Ta
     it has seen a full baseline's worth of time.
     """
     minutes = page_views_per_minute(job.watermarked(messages))
-    history = Table(job.spark, f"{folder}/traffic_minutes", minutes.schema, _BY_DAY)
-    alerts = Table(job.spark, f"{folder}/traffic_alerts", _ALERT, _BY_DAY)
+    history = _traffic_history(job.spark, folder)
+    alerts = Table(job.spark, f"{folder}/{_ALERTS}", _ALERT, _BY_DAY)
 
     def alert(closed: DataFrame, batch: Batch) -> None:
         history.append(closed, batch.load_id)
@@ -157,10 +158,22 @@ def raise_traffic_alerts(job: StreamJob, messages: DataFrame, folder: str) -> Ta
         alerts.append(traffic_jumps(recent).where(is_due), batch.load_id)
 
     late = LateDeliveries(messages, folder, window_end(MINUTE))
-    job.on_closed("traffic_alerts", minutes, alert, late)
+    job.on_closed(_ALERTS, minutes, alert, late)
     return alerts
 
 
+def corrected_traffic_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The alerts that the closed minutes would have raised if no delivery had been late.
+
+    Late views can add an alert, and can take one back by raising its baseline.
+    """
+    missed = page_views_per_minute(missed_by(spark, folder, _ALERTS))
+    minutes = _traffic_history(spark, folder).read().unionByName(missed)
+    started = minutes.agg(F.min("window_end")).scalar()
+    is_due = F.col("window_end") >= started + BASELINE_MINUTES * MINUTE
+    return traffic_jumps(minutes).where(is_due)
+
+
 def traffic_jumps(minutes: DataFrame) -> DataFrame:
     """The minutes that stand out from their ``baseline``. Missing minutes count as 0."""
     ahead, views = F.col("ahead"), F.col("page_views")
@@ -177,6 +190,10 @@ def traffic_jumps(minutes: DataFrame) -> DataFrame:
     )
 
 
+def _traffic_history(spark: SparkSession, folder: str) -> Table:
+    return Table(spark, f"{folder}/traffic_minutes", _MINUTE_VIEWS, _BY_DAY)
+
+
 def _minute_counts(messages: DataFrame) -> DataFrame:
     return (
         page_views_per_minute(messages)

@@ -75,6 +75,19 @@ def test_streams(spark, site, run):
     assert (site.counts(), site.warehouse.realtime_events.read().count()) == ([2, 4, 2, 2], 1)
 
 
+def test_an_order_moves_to_its_first_event_when_that_turns_up_late(spark, site, run):
+    for until, clocks in (("caught-up", ["12:00", "15:00"]), ("drained", ["10:00"])):
+        for clock in clocks:
+            site.publish(int(clock[:2]), f"2024-08-01T{clock}", visit())
+        run(f"monitor sales --source @feed --checkpoint @one --until {until} --output @output")
+    run("corrected sales --monitored @output --save @corrected")
+    live = Table.open(spark, f"{site.output}/sales").read()
+    for sales, end in ((live, "12:15"), (spark.read.parquet(f"{site.root}/corrected"), "10:15")):
+        assert_rows(sales.select("window_end", "order_count"), [(at(f"2024-08-01T{end}"), 1)])
+    for never_kept in ("reject-rates", "traffic-alerts"):
+        run(f"corrected {never_kept} --monitored @output")
+
+
 def test_the_push_subscriber(site, run):
     site.deliver([(1, at("2024-08-01"), envelope(visit()))], schemas.PUSH_REQUEST)
     for _ in range(2):

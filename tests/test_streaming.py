@@ -119,6 +119,25 @@ def test_a_delivery_that_is_hours_late_is_stored_and_can_be_counted(spark, site)
     )
 
 
+def test_corrected_tables_are_those_of_a_feed_in_which_nothing_is_late(spark, datasets, site):
+    corrected = {
+        "alerts": traffic.corrected_traffic_alerts,
+        "reject rates": quality.corrected_reject_rates,
+        "sales": sales.corrected_sales,
+    }
+    data_dir = datasets["awkward"]
+    messages = read_table(data_dir, "topic_messages")
+    for run, part in ((StreamJob.catch_up, messages[::2]), (StreamJob.drain, messages[1::2])):
+        site.deliver(part)
+        job = new_job(site)
+        for name in corrected:
+            LIVE_TABLES[name][0](job, site.messages(), site.output)
+        run(job)
+    assert late_table(spark, site.output).read().select("output").distinct().count() == 3
+    for name, correct in corrected.items():
+        assert_matches_sql(correct(spark, site.output), LIVE_TABLES[name][1], data_dir)
+
+
 def test_a_replay_in_bounded_batches_gives_the_same_result(spark, datasets, site, monkeypatch):
     site.feed = f"{site.root}/topic_messages.parquet"
     os.mkdir(site.feed)
