@@ -1,15 +1,23 @@
 """Rebuild nested sessions from the star tables, which also hold visits that the lake never got."""
 
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.errors import BadArgument
+from footfall.operators.joins import Dimension
 from footfall.operators.ordered import with_places
-from footfall.operators.star import DETAIL_COLUMNS, Star, with_sessions
-from footfall.schemas import DETAILS, EVENT_TABLES, SMALL_INTEGER, TEXT, VISIT, record
+from footfall.operators.star import (
+    DETAIL_COLUMNS,
+    SESSION_ATTRIBUTES,
+    Star,
+    counts_per_key,
+    unique_sessions,
+    with_sessions,
+)
+from footfall.schemas import DETAILS, EVENT_TABLES, SMALL_INTEGER, STAR, TEXT, VISIT, record
 from footfall.sinks.tables import Table
 from footfall.sinks.warehouse import Warehouse
 
@@ -32,38 +40,75 @@ def nested_sessions(star: Star, events_per_row: int = EVENTS_PER_ROW) -> DataFra
     Events are ordered by time, type and page, product or order, nulls last. They continue in a
     further ``part`` after ``events_per_row``, so no row and no task holds all of a busy key. A key
     without events has an empty list, and one without a session has null session fields.
+
+    Events are counted first. Only those of keys that need several rows have to be numbered; all
+    others are shuffled once, straight to their session.
     """
     if events_per_row < 1:
         raise BadArgument(f"A row must hold at least one event, not {events_per_row}")
-    events = reduce(DataFrame.unionByName, [_elements(star, name) for name in EVENT_TABLES])
-    ties = [F.col("type_rank"), F.col("detail").asc_nulls_last(), F.col("element")]
-    placed = with_places(events, ["session_key"], "timestamp", ties, "place").select(
-        "session_key",
-        F.floor(F.col("place") / events_per_row).cast(SMALL_INTEGER).alias("part"),
-        F.struct("place", "element").alias("entry"),
+    counts = counts_per_key(star.events(), "events")
+    busy = Dimension(counts.where(F.col("events") > events_per_row).drop("events"), "session_key")
+    whole = _in_one_row(Star(lambda name: busy.join(star.table(name), "left_anti")))
+    split = _in_parts(Star(lambda name: busy.join(star.table(name), "left_semi")), events_per_row)
+    return whole.unionByName(split).select(*NESTED_SESSION.names)
+
+
+def _in_one_row(star: Star) -> DataFrame:
+    """Nest keys whose events fit one row. Events travel with just their own table's columns."""
+    narrow = [
+        rows.select("session_key", F.struct(*STAR[name].names[1:]).alias(name))
+        for name, rows in star.event_tables.items()
+    ]
+    # A null key matches nothing, neither events nor a session.
+    has_key = F.col("session_key").isNotNull()
+    attributes = [F.when(has_key, F.col(name)).alias(name) for name in SESSION_ATTRIBUTES]
+    lists = (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), narrow)
+        .where(has_key)
+        .groupBy("session_key")
+        .agg(*[F.collect_list(name).alias(name) for name in EVENT_TABLES])
+    )
+
+    def entries(name: str) -> Column:
+        return F.transform(F.coalesce(name, F.array()), lambda row: F.struct(*_entry(name, row)))
+
+    events = F.sort_array(F.concat(*map(entries, EVENT_TABLES)))["element"]
+    # Both sides were just grouped by the key, so this join shuffles nothing and has no hot key.
+    return lists.join(unique_sessions(star.sessions), "session_key", "full").select(
+        "session_key", F.lit(0).alias("part"), events.alias("events"), *attributes
     )
-    first_parts = star.sessions.select("session_key", F.lit(0).alias("part"))
+
+
+def _in_parts(star: Star, events_per_row: int) -> DataFrame:
+    """Nest keys that have events, however many."""
+    entries = [
+        rows.select("session_key", *_entry(name, rows)) for name, rows in star.event_tables.items()
+    ]
+    events = reduce(DataFrame.unionByName, entries)
+    ties = [F.col(name) for name in ("type_rank", "lacks_detail", "detail", "element")]
+    part = F.floor(F.col("place") / events_per_row).cast(SMALL_INTEGER)
     parts = (
-        placed.unionByName(first_parts, allowMissingColumns=True)
-        .groupBy("session_key", "part")
-        .agg(F.sort_array(F.collect_list("entry"))["element"].alias("events"))
+        with_places(events, ["session_key"], "timestamp", ties, "place")
+        .groupBy("session_key", part.alias("part"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "element")))["element"].alias("events"))
     )
-    return with_sessions(parts, star.sessions).select(*NESTED_SESSION.names)
+    return with_sessions(parts, star.sessions)
 
 
-def _elements(star: Star, name: str) -> DataFrame:
-    """The rows of one event table, each as an ``element`` of a visit's events."""
-    rows = star.table(name)
+def _entry(name: str, row: Column | DataFrame) -> list[Column]:
+    """What a row of an event table is ordered by, and last the row as an ``element`` of a visit."""
     details = [
-        F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+        (row[f.name] if f.name in STAR[name].names else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in DETAILS
     ]
+    time, detail = row["timestamp"], row[DETAIL_COLUMNS[name]]
     event_type = F.lit(EVENT_TABLES[name]).alias("event_type")
-    event = F.struct(event_type, "timestamp", F.struct(*details).alias("details"))
-    return rows.select(
-        "session_key",
-        "timestamp",
+    event = F.struct(event_type, time.alias("timestamp"), F.struct(*details).alias("details"))
+    return [
+        time.isNull().alias("lacks_time"),
+        time.alias("timestamp"),
         F.lit(list(EVENT_TABLES).index(name)).alias("type_rank"),
-        F.col(DETAIL_COLUMNS[name]).alias("detail"),
+        detail.isNull().alias("lacks_detail"),
+        detail.alias("detail"),
         F.struct(event.alias("event")).alias("element"),
-    )
+    ]

@@ -11,6 +11,8 @@ from footfall.errors import BadArgument, TableMismatch
 from footfall.jobs import maintenance, merges, nesting, retention
 from footfall.jobs.redrive import redrive_run, redriven_id
 from footfall.operators.lake import star_table
+from footfall.operators.ordered import with_places
+from footfall.operators.star import Star
 from footfall.sinks.tables import Layout, Table
 from footfall.sinks.warehouse import Warehouse
 from footfall.sources.files import read_visit_files
@@ -137,6 +139,66 @@ def test_nested_sessions_unnest_to_the_rows_that_they_came_from(spark, site):
         assert rows(unnested.select(own)) == rows(stored.select(own))
 
 
+def star_of(spark, **tables) -> Star:
+    return Star(lambda name: frame(spark, tables.get(name, []), schemas.STAR[name]))
+
+
+def test_only_the_events_of_keys_that_overflow_a_row_are_numbered(spark, monkeypatch):
+    numbered = []
+
+    def watched(events, *arguments):
+        numbered.extend(rows(events.select("session_key")))
+        return with_places(events, *arguments)
+
+    monkeypatch.setattr(nesting, "with_places", watched)
+    views = [{"session_key": key} for key in ["short", *["full"] * 2, *["busy"] * 3]]
+    nested = nesting.nested_sessions(star_of(spark, pageview_events=views), 2)
+    assert_rows(
+        nested.selectExpr("session_key", "part", "size(events)"),
+        [("short", 0, 1), ("full", 0, 2), ("busy", 0, 2), ("busy", 1, 1)],
+    )
+    assert numbered == [("busy",)] * 3
+
+
+@pytest.mark.parametrize("events_per_row", [4, 8])
+def test_events_nest_alike_in_one_row_and_in_several(spark, events_per_row, join_strategy):
+    early, late = at(JULY), at(AUGUST)
+    ordered = [
+        ("purchase", early, None, None, "o"),
+        ("page_view", late, "/a", None, None),
+        ("page_view", late, "/b", None, None),
+        ("page_view", late, "/b", None, None),
+        ("page_view", late, None, None, None),
+        ("add_item_to_cart", late, None, "p", None),
+        ("purchase", late, None, None, None),
+        ("page_view", None, "/a", None, None),
+    ]
+    fields = ["timestamp", "page_url", "product_id", "order_id"]
+    tables = {
+        name: [
+            {"session_key": key, **dict(zip(fields, values))}
+            for key in ("known", "orphan")
+            for event_type, *values in reversed(ordered)
+            if event_type == own_type
+        ]
+        for name, own_type in schemas.EVENT_TABLES.items()
+    }
+    users = [("known", "second"), ("known", "first"), ("idle", "third")]
+    sessions = [{"session_key": key, "user_id": user} for key, user in users]
+    nested = nesting.nested_sessions(star_of(spark, sessions=sessions, **tables), events_per_row)
+    unnested = nested.selectExpr("*", "posexplode_outer(events.event) AS (place, event)")
+    values = ["event.event_type", "event.timestamp", *[f"event.details.{f}" for f in fields[1:]]]
+    expected = [
+        (key, user, *divmod(place, events_per_row), *own)
+        for key, user in [("known", "first"), ("orphan", None)]
+        for place, own in enumerate(ordered)
+    ]
+    assert_rows(
+        unnested.select("session_key", "user_id", "part", "place", *values),
+        [*expected, ("idle", "third", 0, *[None] * 6)],
+    )
+
+
 def test_an_order_that_moves_to_another_month_leaves_no_copy(spark, site):
     stored = [purchase(JULY, "moves"), purchase(SEPTEMBER, "ties", 1.0), purchase(JULY, None)]
     site.add_file("a.jsonl", visit(events=stored))
