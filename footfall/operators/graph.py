@@ -1,15 +1,16 @@
 """Iteration over graphs that are too large for one machine and have very uneven degrees."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.errors import NotConverged
 from footfall.operators import joins
 from footfall.operators.joins import lookup
-from footfall.runtime import cached, checkpointed
+from footfall.runtime import cached, checkpointed, in_session
 
 # This many steps are planned and run as one query before lineage is cut.
 STEPS_PER_CHECKPOINT = 6
@@ -19,6 +20,9 @@ NEAR_STEPS = 2 * STEPS_PER_CHECKPOINT
 # A node with more outgoing edges than this is dealt out over several tasks.
 EDGES_PER_SHARD = 1_000_000
 
+# A step has one task per core, and more only if each would get more edges than this.
+EDGES_PER_TASK = 2_000_000
+
 
 def propagate(
     edges: DataFrame,
@@ -32,13 +36,16 @@ def propagate(
     In a step each edge is joined to the values of its ``src``, and kept if ``sends`` holds. The
     aggregates ``updates`` then give each ``dst`` its new values. This goes on for ``steps``, or
     else until the update named ``moved`` is false everywhere.
+
+    Values only move between executors. A broadcast would take them through the driver in every
+    step, which adds up even for a graph of modest size.
     """
     edges = checkpointed(edges)
     names, node_id = _node_ids(edges)
-    edges = edges.withColumns({"src": node_id("src"), "dst": node_id("dst")})
-    values = values.withColumn("node", node_id("node"))
-    place = _by_target if joins.fits_broadcast(names.select("node")) else _by_source
-    with place(edges) as send:
+    stepping = _session_for_steps(edges)
+    edges = in_session(edges.withColumns({"src": node_id("src"), "dst": node_id("dst")}), stepping)
+    values = in_session(values.withColumn("node", node_id("node")), stepping)
+    with _by_source(edges) as send:
         for step in range(1, (MAX_STEPS if steps is None else steps) + 1):
             received = send(values.withColumnRenamed("node", "src"))
             received = received if sends is None else received.where(sends)
@@ -50,6 +57,7 @@ def propagate(
         else:
             if steps is None:
                 raise NotConverged(f"Values were still moving after {MAX_STEPS} steps")
+    values = in_session(values, names.sparkSession)
     return values.join(names, "node").drop("node", "moved").withColumnRenamed("name", "node")
 
 
@@ -187,28 +195,38 @@ def _node_ids(edges: DataFrame) -> tuple[DataFrame, Callable[[str], Column]]:
     return names.withColumn("node", node_id("name")), node_id
 
 
-@contextmanager
-def _by_target(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """For values that fit a broadcast. Edges lie by ``dst``, so a step shuffles nothing."""
-    cores = edges.sparkSession.sparkContext.defaultParallelism
-    with cached(edges.repartition(cores, "dst")) as placed:
-        placed.count()
-        yield lambda values: placed.join(F.broadcast(values), "src")
+def _session_for_steps(edges: DataFrame) -> SparkSession:
+    """A session whose shuffles all have the same partitions, as many as ``edges`` call for.
+
+    One step then leaves each value where the next needs it, so that a step takes one shuffle.
+    The caller's session, which other threads may be using, keeps its settings.
+    """
+    spark = edges.sparkSession.newSession()
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(edges.count() / EDGES_PER_TASK))
+    spark.conf.set("spark.sql.shuffle.partitions", str(tasks))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    return spark
 
 
 @contextmanager
 def _by_source(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """For values of any size. Edges lie by ``src``, a hub's in shards that each get its values."""
+    """Keep edges in place by ``src``, a hub's in shards that each get its values."""
     degrees = edges.groupBy("src").agg(F.ceil(F.count("*") / EDGES_PER_SHARD).alias("shards"))
     hubs = degrees.where(F.col("shards") > 1).orderBy(F.desc("shards"), "src").limit(joins.HOT_KEYS)
     hubs = F.broadcast(checkpointed(hubs))
-    shards, place = F.coalesce("shards", F.lit(1)), ["src", "shard"]
+    # Dealing values out to shards takes a second shuffle in every step.
+    has_hubs = not hubs.isEmpty()
+    shards = F.coalesce("shards", F.lit(1))
+    place = ["src", "shard"] if has_hubs else ["src"]
 
     def in_shard(rows: DataFrame, shard: Column) -> DataFrame:
+        if not has_hubs:
+            return rows
         return rows.join(hubs, "src", "left").withColumn("shard", shard).drop("shards")
 
     sharded = in_shard(edges, F.pmod(F.xxhash64("dst"), shards))
     every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
     with cached(sharded.repartition(*place).sortWithinPartitions(*place)) as placed:
         placed.count()
-        yield lambda values: placed.join(in_shard(values, every_shard), place)
+        # Without the hint, Spark would broadcast whichever side it finds small.
+        yield lambda values: placed.join(in_shard(values, every_shard).hint("merge"), place)

@@ -98,6 +98,16 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same ``rows`` under the settings of another session of the same application."""
+    view = f"footfall_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def unset_among(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """The ``defaults`` for which the session has no setting of its own."""
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

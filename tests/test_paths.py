@@ -7,9 +7,11 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.operators import graph
 from footfall.plans import audience, journeys
+from footfall.runtime import checkpointed
 from tests.builders import at, flat_events, frame, page_view, purchase, read_table, write_dataset
 from tests.compare import assert_rows
 
@@ -60,6 +62,28 @@ def test_page_rank_is_the_stationary_distribution(spark, datasets, dataset, join
     assert_rows(journeys.page_rank(spark, datasets[dataset]), zip(urls, scores), tolerance=1e-8)
 
 
+def test_a_step_is_one_shuffle_and_takes_no_values_through_the_driver(spark, monkeypatch, capsys):
+    plans, before = [], spark.conf.getAll
+
+    def watched(rows):
+        result = checkpointed(rows)
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        assert spark.conf.getAll == before
+        return result
+
+    monkeypatch.setattr(graph, "checkpointed", watched)
+    ring = frame(spark, [(n, (n + 1) % 5) for n in range(5)], "src int, dst int")
+    values = frame(spark, [(n, n) for n in range(5)], "node int, origin int")
+    found = graph.propagate(ring, values, [F.min("origin").alias("origin")], steps=3)
+    assert_rows(found.select("node", "origin"), [((n + 3) % 5, n) for n in range(5)])
+    assert "Broadcast" not in plans[-1]
+    # One more shuffle puts the first values in place. The edges come from the cache.
+    assert plans[-1].count("ENSURE_REQUIREMENTS") == 3 + 1
+    assert plans[-1].count("REPARTITION") == plans[-1].count("InMemoryRelation") == 3
+    assert found.sparkSession is spark and not spark.catalog.listTables("global_temp", "footfall*")
+
+
 @CASES
 def test_click_depth_is_a_breadth_first_search(spark, datasets, dataset, join_strategy):
     links, depths = set(clicks(datasets[dataset])), {}
